@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.messy import write_messy_tables
+from tests.support import settings
 from tierhouse.runtime import build_session
 
 PROJECT_ROOT = Path(__file__).resolve().parent.parent
@@ -10,26 +12,42 @@ PROJECT_ROOT = Path(__file__).resolve().parent.parent
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    values = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(PROJECT_ROOT),
     }
-    session = build_session("tierhouse-tests", "local[*]", settings)
+    session = build_session("tierhouse-tests", "local[*]", values)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Make Spark shuffle and split small tables as it would large ones."""
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, values):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """A regular data folder and, if there is one, its copy with extra nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("there is no data folder named odd")
-    return str(folder)
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    """A small generated data folder in which ties, repeats and damage are the rule."""
+    return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
+
+
+@pytest.fixture(scope="session", params=["regular", "messy"])
+def data_dir(request) -> str:
+    """Each of the two data folders that whole queries are checked on."""
+    if request.param == "messy":
+        return request.getfixturevalue("messy_dir")
+    return str(request.getfixturevalue("data_root") / "sf0.01")

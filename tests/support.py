@@ -2,13 +2,74 @@
 
 from __future__ import annotations
 
-import inspect
+import json
 import math
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tierhouse.listings import FIELDS
+from tierhouse.runtime import report_frame
+from tierhouse.sources.api import REQUEST_LOG_SCHEMA
+from tierhouse.sources.tables import Table
+
+
+def frame(spark, rows: list[dict], schema: StructType | str) -> DataFrame:
+    """A DataFrame of some rows; keys that a row lacks are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return report_frame(spark, rows, schema)
+
+
+def write_parquet(path: Path, rows: list[dict], schema: StructType) -> str:
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
+    return str(path)
+
+
+def read_table(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def day(number: float) -> datetime:
+    """A time that many days after the start of May 2025."""
+    return datetime(2025, 5, 1) + timedelta(days=number)
+
+
+def listing(key: str | None, **values) -> dict:
+    """A valid raw record, made up for the tests."""
+    usual = {"name": "Mill", "brewery_type": "micro", "city": "Elby", "state": "Wen", "country": "Ost"}
+    return {**dict.fromkeys(FIELDS), "id": key, **usual, **values}
+
+
+def version(key: str | None, start: float, end: float | None = None, **values) -> dict:
+    """A bronze row whose validity is given in days."""
+    validity = {"start_timestamp": day(start), "end_timestamp": None if end is None else day(end)}
+    return listing(key, **validity, **values)
+
+
+def feed_record(record_no: int, batch: float, key: str | None, **values) -> dict:
+    return listing(key, **{"record_no": record_no, "batch_ts": day(batch), "landed_at": day(batch), **values})
+
+
+def request(fetch_id: int, page: int, body, attempt: int = 1, status: int | None = 200) -> dict:
+    """A row of a request log. A list as body is written as JSON."""
+    text = json.dumps(body) if isinstance(body, list) else body
+    logged = (fetch_id, page, attempt, day(7), status, text)
+    return dict(zip(REQUEST_LOG_SCHEMA.names, logged))
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def run_sql(data_dir: str, statement: str) -> list[dict]:
@@ -38,17 +99,6 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def queries_of(module) -> dict:
-    """The public functions of a module that turn ``(spark, data_dir)`` into a DataFrame."""
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and function.__annotations__.get("return") == "DataFrame"
-    }
-
-
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
@@ -65,6 +115,21 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_commit(table_path: str):
+    """Expect the block to die after writing the files of a table but before committing them."""
+    publish = Table._publish
+
+    def publish_elsewhere(table: Table, commit):
+        if table.path == table_path:
+            raise RuntimeError("stopped for the test")
+        return publish(table, commit)
+
+    with patch.object(Table, "_publish", publish_elsewhere):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [repr(value) for value in values if not isinstance(value, float)]

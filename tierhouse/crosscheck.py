@@ -10,12 +10,12 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_PACKAGES = ("plans", "analytics", "monitoring", "streaming")
+from tierhouse.catalog import PACKAGES
 
 
 def load_sql(name: str) -> str:
     """The statement of that name, with everything that it includes filled in."""
-    for package in _PACKAGES:
+    for package in PACKAGES:
         file = files(f"tierhouse.{package}") / "sql" / f"{name}.sql"
         if file.is_file():
             text = file.read_text(encoding="utf-8").rstrip()

@@ -52,11 +52,17 @@ def _one_area_each(points: DataFrame, positions: list[list[float]]) -> DataFrame
 
 def _coarse_centres(located: DataFrame, areas: int) -> np.ndarray:
     """Starting centres; fewer than asked for if the points fill only a few cells."""
-    cells = located.groupBy(grid_cell(_COARSE_CELL_KM)).agg(
-        array_to_vector(F.array(*map(F.avg, AXES))).alias("features"), F.count("*").alias("weight")
+    cells = materialize(
+        located.groupBy(grid_cell(_COARSE_CELL_KM)).agg(
+            F.array(*map(F.avg, AXES)).alias("middle"), F.count("*").alias("weight")
+        )
     )
-    model = KMeans(k=max(areas, 2), weightCol="weight", tol=1.0, seed=_SEED).fit(cells)
-    return _on_surface(np.array(model.clusterCenters()))[:areas]
+    centres = [cell.middle for cell in cells.take(areas + 1)]
+    if len(centres) > areas > 1:
+        clustering = KMeans(k=areas, weightCol="weight", tol=1.0, seed=_SEED)
+        model = clustering.fit(cells.withColumn("features", array_to_vector(F.col("middle"))))
+        centres = model.clusterCenters()
+    return _on_surface(np.array(centres[:areas]))
 
 
 def _settle(located: DataFrame, centres: np.ndarray, areas: int, tolerance_km: float) -> np.ndarray:

@@ -16,7 +16,7 @@ from tierhouse.errors import IncompleteFetchError
 from tierhouse.functions.times import moment
 from tierhouse.listings import BATCH, BRONZE_SCHEMA, HISTORY, KEY, READ_ORDER, RECORD_NO
 from tierhouse.operators import history
-from tierhouse.operators.history import ACTION, INSERT
+from tierhouse.operators.history import ACTION, CLOSE, INSERT
 from tierhouse.operators.quality import require_rows, require_unique
 from tierhouse.plans.lake import bronze_table, landing_table
 from tierhouse.plans.landing import run_landing
@@ -106,5 +106,5 @@ def publish_change_set(
 
 
 def _commit(bronze: HistoryTable, rows: DataFrame, run_time: datetime) -> Commit:
-    counts = {"closed": ~history.is_open(), "inserted": F.col(ACTION) == INSERT}
+    counts = {"closed": F.col(ACTION) == CLOSE, "inserted": F.col(ACTION) == INSERT}
     return bronze.replace_open(rows, progress=Progress.of_run(run_time), counts=counts)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.plans.bronze import load_snapshot
 from tierhouse.plans.gold import run_gold
-from tierhouse.plans.lake import LakePaths, report_path
+from tierhouse.plans.lake import report_path
 from tierhouse.plans.silver import run_silver
 from tierhouse.plans.validation import run_validation
 from tierhouse.runtime import report_frame
@@ -22,35 +22,38 @@ _JOURNAL_COLUMNS = """
 """
 
 
-def journal_table(spark: SparkSession, paths: LakePaths) -> Table:
+def journal_table(spark: SparkSession, bronze_path: str) -> Table:
     """One line per finished catch-up run."""
-    return Table(spark, report_path(paths.bronze, "catch_up"), StructType.fromDDL(_JOURNAL_COLUMNS))
+    return Table(spark, report_path(bronze_path, "catch_up"), StructType.fromDDL(_JOURNAL_COLUMNS))
 
 
-def catch_up(feed: DataFrame, paths: LakePaths) -> DataFrame:
+def catch_up(feed: DataFrame, bronze_path: str, silver_path: str, gold_path: str) -> DataFrame:
     """Run every snapshot of the feed that the journal does not list yet, and return the journal.
 
     A failed validation keeps gold as it is but does not hold up later runs. A run's line is
     written last, so after a stop the work resumes with the first unfinished snapshot.
     """
     spark = feed.sparkSession
-    journal = journal_table(spark, paths)
+    journal = journal_table(spark, bronze_path)
     finished = journal.latest()
     for run_time in batch_times(feed):
         progress = Progress.of_run(run_time)
         if not finished.covers(progress):
-            line = _run_snapshot(snapshot_at(feed, run_time), paths, run_time)
+            records = snapshot_at(feed, run_time)
+            line = _run_snapshot(records, bronze_path, silver_path, gold_path, run_time)
             journal.append(report_frame(spark, [line], journal.schema), progress=progress)
     return journal.read_or_empty()
 
 
-def _run_snapshot(records: DataFrame, paths: LakePaths, run_time: datetime) -> dict:
+def _run_snapshot(
+    records: DataFrame, bronze_path: str, silver_path: str, gold_path: str, run_time: datetime
+) -> dict:
     spark = records.sparkSession
-    bronze = load_snapshot(records, paths.bronze, run_time).counts
-    silver = run_silver(spark, paths.bronze, paths.silver, run_time).counts
-    validation = run_validation(spark, paths.silver, gate=False).first()
+    bronze = load_snapshot(records, bronze_path, run_time).counts
+    silver = run_silver(spark, bronze_path, silver_path, run_time).counts
+    validation = run_validation(spark, silver_path, gate=False).first()
     if validation.passed:
-        run_gold(spark, paths.silver, paths.gold)
+        run_gold(spark, silver_path, gold_path)
     return {
         "batch_ts": run_time,
         "bronze_closed": bronze["closed"],

@@ -73,7 +73,8 @@ def daily_run_quarantine(
 
 def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily run per waiting snapshot: what each closed, inserted, updated and found invalid."""
-    return catch_up(FEED.read(spark, data_dir), stored_lake(spark, data_dir))
+    paths = stored_lake(spark, data_dir)
+    return catch_up(FEED.read(spark, data_dir), paths.bronze, paths.silver, paths.gold)
 
 
 def raw_landing(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
