@@ -126,6 +126,7 @@ def test_records_keep_their_written_form(spark):
         '[{"a": 1.50}, {"a":-0.0}, {"a" :\n1E+400}]': ["1.50", "-0.0", "1E+400"],
         '[{"a": "\\u00e9 \\": 1.0 \\\\"}, {"b": {"a": [1]}, "a": 20}]': ['é ": 1.0 \\', "20"],
         '[{}, {"A": "x"}, {"a": null}, {"a": "first", "a": "last"}]': [None, None, None, "last"],
+        '[{"a": ":1.0"}, {"a": "x\\":1.0"}, {"\\u0061": 1.0e0}]': [":1.0", 'x":1.0', "1.0e0"],
         f'[{{"b": "{long_text}", "a": 1.10}}]': ["1.10"],
     }
     schema = StructType.fromDDL("a string")

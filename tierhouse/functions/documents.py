@@ -11,10 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
-# String and number tokens as RFC 8259 defines them.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# The inside of a string, and a number, as RFC 8259 defines them.
+_TEXT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+# A number after a key. A quote that follows a letter or digit can only be a closing one.
+_NUMBER_VALUE = rf'"(?<=[\p{{L}}\w]")[ \t\r\n]*+:[ \t\r\n]*+({_NUMBER})'
+
+# Any string; its text is captured if it is a key.
+_KEY_OR_STRING = rf'"(?:({_TEXT})"(?=\s*+:)|{_TEXT}")'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,7 +33,7 @@ def parse_records(body: Column | str, schema: StructType) -> Column:
 
     Numbers keep their written form, absent keys are null and undeclared keys are ignored.
     """
-    return _objects(_rewrite_values(body, _NUMBER, '"$2"'), schema)
+    return _objects(F.regexp_replace(body, _NUMBER_VALUE, '":"$1"'), schema)
 
 
 def count_records(body: Column | str) -> Column:
@@ -40,9 +46,9 @@ def object_shapes(body: Column | str) -> Column:
 
     Each element is a struct of two arrays, ``fields`` and ``json_types``, in written order.
     """
-    objects = _objects(_rewrite_values(body, _STRING, '""'), MapType(StringType(), StringType()))
+    emptied = F.regexp_replace(body, _KEY_OR_STRING, '"$1"')
     return F.transform(
-        objects,
+        _objects(emptied, MapType(StringType(), StringType())),
         lambda members: F.struct(
             F.map_keys(members).alias("fields"),
             F.transform(F.map_values(members), _json_type).alias("json_types"),
@@ -62,12 +68,6 @@ def _json_type(value: Column) -> Column:
     )
 
 
-def _rewrite_values(body: Column | str, token: str, replacement: str) -> Column:
-    """Replace each token that follows a colon, stepping over strings; ``$2`` is the token."""
-    up_to_token = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{token}))*+:\s*+)'
-    return F.regexp_replace(body, f"{up_to_token}({token})", f"$1{replacement}")
-
-
 def _objects(body: Column | str, element: DataType) -> Column:
     """Parse the body inside an envelope, whose end is reached only if the body is one value."""
     envelope_type = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.text import digest
 from tierhouse.functions.times import moment
 from tierhouse.operators.keyed import latest_per_key, lookup
+from tierhouse.runtime import materialize
 
 START = "start_timestamp"
 END = "end_timestamp"
@@ -119,7 +120,8 @@ def merge_backlog(
     open_rows: DataFrame, records: DataFrame, spec: HistorySpec, time: str, order: Sequence[str]
 ) -> DataFrame:
     """Merge many snapshots in one pass, as if ``merge_snapshot`` ran once per value of ``time``."""
-    versions = _versions(records, spec, time, order)
+    # The versions are a small part of the records, and both joins of the merge read them.
+    versions = materialize(_versions(records, spec, time, order))
     keyless = open_versions(records.filter(F.isnull(spec.key)), spec, F.col(time))
     return _merge_versions(open_rows, versions, spec, moment(None)).unionByName(keyless)
 
@@ -128,7 +130,7 @@ def build_history(
     records: DataFrame, spec: HistorySpec, time: str, order: Sequence[str]
 ) -> DataFrame:
     """The history that a series of snapshots makes on its own. Keyless records are ignored."""
-    return _versions(records, spec, time, order).select(*spec.columns, START, END)
+    return _versions(records, spec, time, order).drop("_digest", "_first")
 
 
 def restate(
@@ -182,8 +184,12 @@ def _versions(records: DataFrame, spec: HistorySpec, time: str, order: Sequence[
         latest.withColumn("_digest", spec.digest())
         .withColumn("_before", F.lag("_digest").over(by_time))
         .filter(~F.equal_null("_digest", "_before"))
-        .withColumns(
-            {START: F.col(time), END: F.lead(time).over(by_time), "_first": F.isnull("_before")}
+        .select(
+            *spec.columns,
+            F.col(time).alias(START),
+            F.lead(time).over(by_time).alias(END),
+            "_digest",
+            F.isnull("_before").alias("_first"),
         )
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.times import hour_start
 from tierhouse.listings import BATCH, FEED_SCHEMA, KEY, RECORD_NO, REQUIRED, is_late
+from tierhouse.operators.keyed import latest_per_key
 from tierhouse.operators.quality import invalid_rows, lacks_any, valid_rows
 from tierhouse.plans.validation import quarantine_table
 from tierhouse.runtime import materialize
@@ -77,7 +78,7 @@ def delivery_summary(records: DataFrame) -> DataFrame:
 
 def _unseen(batch: DataFrame, *tables: Table) -> DataFrame:
     """One copy of each record of a micro-batch that none of the tables holds."""
-    once = batch.dropDuplicates([RECORD_NO])
+    once = latest_per_key(batch, [RECORD_NO], [RECORD_NO])
     stored = [table.read().select(RECORD_NO) for table in tables if table.exists()]
     if not stored:
         return once
