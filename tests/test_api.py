@@ -98,8 +98,9 @@ def test_where_a_fetch_ends(spark):
         *(request(6, 1, None, status=None), request(6, 1, [], attempt=3)),
     ]
     log = frame(spark, log, REQUEST_LOG_SCHEMA)
-    read = pages.pages_read(log)
-    assert sorted(map(tuple, pages.fetch_report(read).collect())) == [
+    outcomes = pages.page_outcomes(log)
+    fetches = pages.fetch_report(outcomes)
+    assert sorted(map(tuple, fetches.collect())) == [
         (1, True, 2, 1, 0),
         (2, False, 2, 0, 0),
         (3, False, 2, 0, 0),
@@ -107,7 +108,8 @@ def test_where_a_fetch_ends(spark):
         (5, False, 1, 0, 0),
         (6, True, 1, 0, 1),
     ]
-    assert [row.id for row in pages.fetched_records(log, read, RECORD_SCHEMA).collect()] == ["kept"]
+    records = pages.fetched_records(log, outcomes, fetches, RECORD_SCHEMA)
+    assert [row.id for row in records.collect()] == ["kept"]
 
 
 def test_schema_drift_tells_text_from_what_it_spells(spark):

@@ -39,7 +39,7 @@ def test_cleaning_trims_nothing_but_spaces_and_spares_the_id(spark):
 def test_digest_keeps_nulls_and_borders_apart(spark):
     pairs = [("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("ab", None), ("null", "ab"), ('a","b', "")]
     rows = frame(spark, [{"a": a, "b": b} for a, b in pairs], "a string, b string")
-    assert rows.select(text.digest([F.col("a"), F.col("b")])).distinct().count() == len(pairs)
+    assert rows.select(digest(["a", "b"])).distinct().count() == len(pairs)
 
 
 def test_spelling_is_folded_to_letters_and_digits(spark):

@@ -69,7 +69,8 @@ def test_restating_equals_building_from_all_records(spark, late_from):
     feed = Messy(5).feed()
     late = [record for record in feed[:60] if record["batch_ts"] >= day(late_from)]
     known, arrived = frame(spark, feed[60:], FEED_SCHEMA), frame(spark, late, FEED_SCHEMA)
-    restated = history.restate(history.build_history(known, *BY_BATCH), known, arrived, *BY_BATCH)
+    stored = history.build_history(known, *BY_BATCH)
+    restated = history.restate(stored, known, arrived, day(late_from), *BY_BATCH)
     assert_same_rows(restated, history.build_history(known.union(arrived), *BY_BATCH))
 
 

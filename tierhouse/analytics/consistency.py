@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.text import digest
+from tierhouse.functions.rows import digest
 from tierhouse.listings import COORDINATES, GOLD_DIMENSIONS, KEY, SILVER_VALUES, clean, cleaned
-from tierhouse.operators.history import END, START, is_open, valid_at
+from tierhouse.operators.history import START, is_open
 from tierhouse.operators.keyed import lookup
+from tierhouse.operators.point_in_time import trace
 from tierhouse.operators.quality import lacks_any
+from tierhouse.operators.running import has_hot_key
 from tierhouse.operators.upsert import UPDATED
 
 
@@ -20,12 +22,8 @@ def reconcile(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     differ although silver is the newer side, ``ambiguous`` ones, whose rows on one side disagree,
     or those with ``no_open_version``. The rest are ``equal``.
     """
-    # Adding zero turns -0.0 into 0.0, which is the same coordinate but another text.
-    values = digest(
-        F.col(name) + 0.0 if name in COORDINATES else F.col(name) for name in SILVER_VALUES
-    )
-    expected = clean(bronze.filter(is_open()), START).select(KEY, START, values.alias("expected"))
-    stored = silver.select(KEY, UPDATED, values.alias("stored"))
+    expected = _digested(clean(bronze.filter(is_open()), START), START, "expected")
+    stored = _digested(silver, UPDATED, "stored")
     disagree = (F.min("stored") != F.max("stored")) | (F.min("expected") != F.max("expected"))
     status = (
         F.when(F.min("stored").isNull(), "missing")
@@ -45,22 +43,13 @@ def reconcile(silver: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def lineage(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     """For each id and write time of silver, the version valid then and the versions since."""
-    writes = silver.select(KEY, UPDATED).dropna().distinct()
-    # One row per id and run, valid for as long as any row that began in that run.
-    starts = (
-        bronze.filter(F.isnotnull(KEY))
-        .groupBy(KEY, START)
-        .agg(F.when(~F.bool_or(is_open()), F.max(END)).alias(END))
-    )
-    newer = F.when(F.col(START) > F.col(UPDATED), F.col(START))
-    return (
-        writes.join(starts, KEY, "left")
-        .groupBy(KEY, UPDATED)
-        .agg(
-            F.max(F.when(valid_at(F.col(UPDATED)), F.col(START))).alias("source_start"),
-            F.count(newer).alias("newer_versions"),
-            F.min(newer).alias("behind_since"),
-        )
+    hot = has_hot_key(silver.select(KEY).union(bronze.select(KEY)).dropna(), [KEY])
+    return trace(silver, bronze, KEY, UPDATED, hot).select(
+        KEY,
+        UPDATED,
+        F.col("valid_start").alias("source_start"),
+        F.col("later_starts").alias("newer_versions"),
+        F.col("next_start").alias("behind_since"),
     )
 
 
@@ -83,3 +72,9 @@ def repair_proposals(silver: DataFrame, bronze: DataFrame) -> DataFrame:
         .agg(best["value"].alias("proposed_value"), best[START].alias("source_start"))
     )
     return gaps.join(proposals, [KEY, "field"], "left")
+
+
+def _digested(listings: DataFrame, time: str, name: str) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, which is the same coordinate but another text.
+    comparable = listings.withColumns({axis: F.col(axis) + 0.0 for axis in COORDINATES})
+    return comparable.select(KEY, time, digest(SILVER_VALUES).alias(name))

@@ -12,7 +12,7 @@ from tierhouse.operators.keyed import latest_per_key, lookup
 def deduplicate(feed: DataFrame) -> DataFrame:
     """Per snapshot and id the record that was read last, and the number of ``copies`` it beat."""
     records = feed.filter(F.isnotnull(KEY)).select(BATCH, RECORD_NO, *FIELDS)
-    latest = latest_per_key(records, [BATCH, KEY], [RECORD_NO], F.count("*").alias("copies"))
+    latest = latest_per_key(records, [BATCH, KEY], [RECORD_NO], copies=F.count("*"))
     return latest.select(*records.columns, "copies")
 
 

@@ -7,26 +7,30 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.text import digest
+from tierhouse.functions.rows import digest
 from tierhouse.functions.times import days_from_to, hours, last_day_before, seconds_between
 from tierhouse.listings import ATTRIBUTES, HISTORY, KEY, PLACE, cleaned
 from tierhouse.operators.history import END, START, is_open
+from tierhouse.operators.running import following, has_hot_key, with_totals
 from tierhouse.operators.successions import successions
 
 
 def integrity_audit(bronze: DataFrame) -> DataFrame:
     """Per id the damage that stopped runs and repeated keys leave: gaps, overlaps, open rows."""
-    intervals = (
-        bronze.filter(F.isnotnull(KEY))
-        .groupBy(KEY, START, END)
-        .agg(F.count("*").alias("rows"), F.count_distinct(_row_digest()).alias("different"))
+    keyed = bronze.filter(F.isnotnull(KEY))
+    hot = has_hot_key(keyed, [KEY])
+    rows = keyed.select(KEY, START, END, _row_digest().alias("row"))
+    if not hot:
+        # One shuffle then serves all the steps below.
+        rows = rows.repartition(KEY)
+    intervals = rows.groupBy(KEY, START, END).agg(
+        F.count("*").alias("rows"), F.count_distinct("row").alias("different")
     )
-    # Intervals begin and end at run times, which bounds the window however many rows an id has.
-    in_order = Window.partitionBy(KEY).orderBy(START, F.asc_nulls_last(END))
+    in_order = [START, F.asc_nulls_last(END)]
     overlaps = F.isnotnull("next_start") & (is_open() | (F.col(END) > F.col("next_start")))
     longest_gap = F.max(seconds_between(END, "next_start")).cast("double")
     audit = (
-        intervals.withColumn("next_start", F.lead(START).over(in_order))
+        with_totals(intervals, [KEY], in_order, hot, next_start=following(F.col(START)))
         .groupBy(KEY)
         .agg(
             F.sum("rows").alias("row_count"),
@@ -168,7 +172,7 @@ def _value_changes(bronze: DataFrame, value: Column) -> DataFrame:
 
 def _row_digest() -> Column:
     """Tells apart the rows of one id and start."""
-    return digest(map(F.col, (*ATTRIBUTES, END)))
+    return digest((*ATTRIBUTES, END))
 
 
 def _sum_where(condition: Column, name: str) -> Column:

@@ -12,7 +12,7 @@ from tierhouse.listings import COORDINATES, KEY, PLACE
 from tierhouse.operators.components import connected_components
 from tierhouse.operators.keyed import lookup
 from tierhouse.operators.proximity import links_within, nearest_other
-from tierhouse.operators.running import exact_percentiles
+from tierhouse.operators.running import exact_percentiles, has_hot_key
 
 
 def located_points(silver: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def misplaced_listings(
     """
     entries = silver.filter(is_located()).select(KEY, *PLACE, *COORDINATES).dropna().distinct()
     values = entries.unpivot(list(PLACE), list(COORDINATES), "axis", "degrees")
-    medians = exact_percentiles(values, [*PLACE, "axis"], "degrees", {"median": 50})
+    hot = has_hot_key(silver, PLACE)
+    medians = exact_percentiles(values, [*PLACE, "axis"], "degrees", {"median": 50}, hot)
     centre = F.struct(
         *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in COORDINATES)
     )

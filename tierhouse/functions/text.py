@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Iterable
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,21 +16,9 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_DECIMAL)), F.trim(text).try_cast("double"))
 
 
-def digest(values: Iterable[Column]) -> Column:
-    """A 32-byte SHA-256 stand-in for several values, so that comparing rows shuffles little.
-
-    The values are hashed as a JSON array, which keeps null apart from ``''`` and the border
-    between neighbours unambiguous.
-    """
-    return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
-
-
 def fold_spelling(text: Column | str) -> Column:
     """Reduce a name to its lower-case letters and digits, without accents or punctuation."""
-
-    # Spark has no Unicode decomposition of its own.
-    @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFD", name), na_action="ignore")
-
-    return F.regexp_replace(F.lower(decompose(text)), r"[^\p{L}\p{Nd}]+", "")
+    # Spark has no function for Unicode decomposition (NFD), but it ships the ICU library.
+    decompose = F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose")
+    decomposed = F.when(F.isnotnull(text), F.java_method(*decompose, text, F.lit(False)))
+    return F.regexp_replace(F.lower(decomposed), r"[^\p{L}\p{Nd}]+", "")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def moment(value: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal; ``None`` gives a null of that type."""
-    return F.lit(value and value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'" if value else "NULL::timestamp_ntz")
 
 
 def hours(count: int) -> Column:

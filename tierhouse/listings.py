@@ -5,6 +5,8 @@ The operators know nothing about breweries; this module is what binds them to th
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -128,7 +130,12 @@ _CLEANERS = {
 
 def cleaned(*names: str) -> list[Column]:
     """The named raw fields as silver holds them."""
-    return [_CLEANERS.get(name, F.col)(name).alias(name) for name in names]
+    return list(map(_cleaned_field, names))
+
+
+@cache
+def _cleaned_field(name: str) -> Column:
+    return _CLEANERS.get(name, F.col)(name).alias(name)
 
 
 def clean(records: DataFrame, *carried: Column | str) -> DataFrame:

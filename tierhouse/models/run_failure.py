@@ -6,13 +6,13 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.times import moment
 from tierhouse.monitoring.runs import DATE, JOB, dated_outcomes, failed
 from tierhouse.operators.keyed import lookup
-from tierhouse.operators.running import max_before, sum_before, with_totals
+from tierhouse.operators.running import has_hot_key, previous, sum_before, with_totals
 from tierhouse.runtime import materialize
 
 # A job's own record outweighs the overall failure rate once it has this many runs.
@@ -61,9 +61,10 @@ def _track_records(outcomes: DataFrame, overall_rate: float) -> DataFrame:
         dates,
         [JOB],
         [DATE],
+        has_hot_key(outcomes, [JOB]),
         earlier_runs=sum_before(F.col("runs")),
         earlier_failures=sum_before(F.col("failures")),
-        previous=max_before(F.struct(DATE, rate)),
+        previous=previous(F.struct(DATE, rate)),
     )
     job_rate = (F.col("earlier_failures") + _PRIOR_RUNS * overall_rate) / (
         F.col("earlier_runs") + _PRIOR_RUNS

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.times import days_from_to, last_day_before
 from tierhouse.monitoring.runs import JOB, duration_seconds
-from tierhouse.operators.running import exact_percentiles, sum_before, with_totals
+from tierhouse.operators.running import exact_percentiles, has_hot_key, sum_before, with_totals
 
 _DAILY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
@@ -16,7 +16,8 @@ def duration_statistics(runs: DataFrame) -> DataFrame:
     """Per job the exact total, median, 95th percentile and maximum of its run times."""
     percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
     durations = runs.select(JOB, duration_seconds().alias("seconds"))
-    return exact_percentiles(durations, [JOB], "seconds", percents).select(
+    hot = has_hot_key(runs, [JOB])
+    return exact_percentiles(durations, [JOB], "seconds", percents, hot).select(
         JOB,
         F.col("count").alias("runs"),
         F.col("sum").cast("double").alias("total_seconds"),

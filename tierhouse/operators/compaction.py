@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.text import digest
+from tierhouse.functions.rows import digest, packed
 from tierhouse.operators.history import END, START
+from tierhouse.operators.running import (
+    following,
+    max_overall,
+    previous,
+    sum_before,
+    sum_overall,
+    with_totals,
+)
 
 
 def ambiguous_keys(history: DataFrame, key: str) -> DataFrame:
     """The keys whose versions cannot be ordered, because two different rows share a start."""
-    row = digest(F.col(name) for name in history.columns if name not in (key, START))
+    row = digest(name for name in history.columns if name not in (key, START))
     return (
         history.filter(F.isnotnull(key))
         .select(key, START, row.alias("_row"))
@@ -25,33 +33,34 @@ def ambiguous_keys(history: DataFrame, key: str) -> DataFrame:
     )
 
 
-def fold_periods(history: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def fold_periods(
+    history: DataFrame, key: str, values: Sequence[str], hot: bool = True
+) -> DataFrame:
     """Fold consecutive versions with equal ``values`` into one period each.
 
     A period lasts from its first start to the next period's; the last one ends with its last
-    version. ``versions`` counts what was folded. The history must have no ambiguous keys, so
-    that once copies are gone a key's window holds at most one row per run.
+    version. ``versions`` counts what was folded. The history must have no ambiguous keys.
     """
-    by_start = Window.partitionBy(key).orderBy(START)
-    whole_key = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    versions = (
-        history.select(key, START, END, *values)
-        .distinct()
-        .select(key, START, END, F.struct(*values).alias("_values"))
-        .withColumns(
-            {
-                "_continues": F.equal_null("_values", F.lag("_values").over(by_start)),
-                "_number": F.row_number().over(by_start),
-                "_after_last": F.count("*").over(whole_key) + 1,
-                "_last_end": F.last(END).over(whole_key),
-            }
-        )
+    rows = history.select(key, START, END, packed(*values).alias("_values"))
+    if not hot:
+        # One shuffle then serves both the removal of copies and the windows.
+        rows = rows.repartition(key)
+    versions = with_totals(
+        rows.distinct(),
+        [key],
+        [START],
+        hot,
+        _before=previous(packed(START, "_values")),
+        _number=sum_before(F.lit(1)),
+        _size=sum_overall(F.lit(1)),
+        _last=max_overall(packed(START, END)),
     )
-    next_number = F.coalesce(F.lead("_number").over(by_start), "_after_last")
-    return versions.filter(~F.col("_continues")).select(
+    heads = versions.filter(~F.equal_null("_values", "_before._values")).drop("_before")
+    periods = with_totals(heads, [key], [START], hot, _next=following(packed(START, "_number")))
+    return periods.select(
         key,
         "_values.*",
         F.col(START).alias("valid_from"),
-        F.coalesce(F.lead(START).over(by_start), "_last_end").alias("valid_to"),
-        (next_number - F.col("_number")).alias("versions"),
+        F.coalesce(f"_next.{START}", f"_last.{END}").alias("valid_to"),
+        (F.coalesce("_next._number", "_size") - F.col("_number")).alias("versions"),
     )

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.text import digest
+from tierhouse.functions.rows import digest, packed
 from tierhouse.functions.times import moment
 from tierhouse.operators.keyed import latest_per_key, lookup
 from tierhouse.runtime import materialize
@@ -50,7 +50,7 @@ class HistorySpec:
 
     def digest(self) -> Column:
         """Equal for two rows exactly when no tracked column differs."""
-        return digest(self._comparable(name, F.col(name)) for name in self.tracked)
+        return digest(self.tracked, {**dict.fromkeys(self.tracked, ""), **self.null_as})
 
     def _comparable(self, name: Column | str, value: Column) -> Column:
         if isinstance(name, str):
@@ -66,6 +66,11 @@ def is_open() -> Column:
     return F.isnull(END)
 
 
+def is_unsettled(since: datetime) -> Column:
+    """Whether a version is open, or began or ended at or after a time."""
+    return is_open() | (F.col(END) >= moment(since)) | (F.col(START) >= moment(since))
+
+
 def valid_at(time: Column) -> Column:
     """Whether a version has started and not yet ended at a time."""
     return (F.col(START) <= time) & (is_open() | (F.col(END) > time))
@@ -86,9 +91,7 @@ def restore(history: DataFrame, time: datetime) -> DataFrame:
 
 def open_versions(records: DataFrame, spec: HistorySpec, start: Column) -> DataFrame:
     """Make every record an inserted, open version. This is the whole of a first load."""
-    return records.select(
-        *spec.columns, start.alias(START), moment(None).alias(END), F.lit(INSERT).alias(ACTION)
-    )
+    return _as_inserted(records.select(*spec.columns, start.alias(START), moment(None).alias(END)))
 
 
 def merge_snapshot(
@@ -106,50 +109,53 @@ def merge_snapshot(
     nothing and are all inserted. Open rows that no record matches stay open, unless
     ``close_absent`` declares the snapshot to be the full truth.
     """
-    start = moment(run_time)
-    latest = latest_per_key(_keyed(records, spec, *order), [spec.key], order)
-    versions = latest.withColumns(
-        {START: start, END: moment(None), "_digest": spec.digest(), "_first": F.lit(True)}
-    )
-    absent_end = start if close_absent else moment(None)
-    keyless = open_versions(records.filter(F.isnull(spec.key)), spec, start)
-    return _merge_versions(open_rows, versions, spec, absent_end).unionByName(keyless)
+    now, never = moment(run_time), moment(None)
+    offered = records.filter(F.isnotnull(spec.key)).withColumns({START: now, END: never})
+    merged = _merge(open_rows, offered, spec, order, absent_end=now if close_absent else never)
+    return merged.unionByName(open_versions(records.filter(F.isnull(spec.key)), spec, now))
 
 
 def merge_backlog(
     open_rows: DataFrame, records: DataFrame, spec: HistorySpec, time: str, order: Sequence[str]
 ) -> DataFrame:
-    """Merge many snapshots in one pass, as if ``merge_snapshot`` ran once per value of ``time``."""
-    # The versions are a small part of the records, and both joins of the merge read them.
+    """Merge many snapshots in one pass, as if ``merge_snapshot`` ran once per value of ``time``.
+
+    The snapshots are first folded into versions. Only a key's first version meets its stored
+    rows; the later ones are inserted as they are.
+    """
     versions = materialize(_versions(records, spec, time, order))
+    first, later = (versions.filter(rule).drop("_first") for rule in ("_first", "NOT _first"))
     keyless = open_versions(records.filter(F.isnull(spec.key)), spec, F.col(time))
-    return _merge_versions(open_rows, versions, spec, moment(None)).unionByName(keyless)
+    merged = _merge(open_rows, first, spec, [START], absent_end=moment(None))
+    return merged.unionByName(_as_inserted(later)).unionByName(keyless)
 
 
 def build_history(
     records: DataFrame, spec: HistorySpec, time: str, order: Sequence[str]
 ) -> DataFrame:
     """The history that a series of snapshots makes on its own. Keyless records are ignored."""
-    return _versions(records, spec, time, order).drop("_digest", "_first")
+    return _versions(records, spec, time, order).drop("_first")
 
 
 def restate(
     history: DataFrame,
     known: DataFrame,
     arrived: DataFrame,
+    since: datetime,
     spec: HistorySpec,
     time: str,
     order: Sequence[str],
 ) -> DataFrame:
     """Correct the history built from ``known`` records with records that arrived out of order.
 
-    A late record can split, move or cancel a version, so the keys that it touches are rebuilt.
-    Before the oldest arrival their stored versions stand in for the known records, of which only
-    the recent ones are read. The versions of all other keys pass through.
+    A late record can split, move or cancel a version, so the keys that it touches are rebuilt;
+    the versions of all other keys pass through. No arrival may be older than ``since``. Up to
+    then the stored versions stand in for the known records, of which only the recent ones are
+    read, and versions that ended earlier may be left out of ``history``.
     """
-    since = moment(arrived.agg(F.min(time)).first()[0])
-    settled = history.filter(F.col(START) < since).select(*spec.columns, F.col(START).alias(time))
-    earlier = known.filter(F.col(time) >= since).unionByName(settled, allowMissingColumns=True)
+    start = moment(since)
+    settled = history.filter(F.col(START) < start).drop(END).withColumnRenamed(START, time)
+    earlier = known.filter(F.col(time) >= start).unionByName(settled, allowMissingColumns=True)
     touched = arrived.select(spec.key).dropna().distinct()
     records = lookup(earlier, touched, [spec.key], "left_semi").unionByName(arrived)
     untouched = lookup(history, touched, [spec.key], "left_anti")
@@ -171,56 +177,98 @@ def corrections(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _keyed(records: DataFrame, spec: HistorySpec, *extra: str) -> DataFrame:
-    return records.filter(F.isnotnull(spec.key)).select(*dict.fromkeys((*spec.columns, *extra)))
+def _as_inserted(versions: DataFrame) -> DataFrame:
+    return versions.withColumn(ACTION, F.lit(INSERT))
 
 
 def _versions(records: DataFrame, spec: HistorySpec, time: str, order: Sequence[str]) -> DataFrame:
     """The records at which a key's values change, each ending where the next one starts."""
-    latest = latest_per_key(_keyed(records, spec, time, *order), [spec.key, time], order)
-    # However hot a key was, its window now holds one row per snapshot.
+    needed = dict.fromkeys((*spec.columns, time, *order))
+    keyed = records.filter(F.isnotnull(spec.key)).select(*needed)
+    # However hot a key was, its window holds one row per snapshot after the aggregation.
     by_time = Window.partitionBy(spec.key).orderBy(time)
     return (
-        latest.withColumn("_digest", spec.digest())
+        latest_per_key(keyed, [spec.key, time], order)
+        .withColumn("_digest", spec.digest())
         .withColumn("_before", F.lag("_digest").over(by_time))
         .filter(~F.equal_null("_digest", "_before"))
         .select(
             *spec.columns,
             F.col(time).alias(START),
             F.lead(time).over(by_time).alias(END),
-            "_digest",
             F.isnull("_before").alias("_first"),
         )
     )
 
 
-def _merge_versions(
-    open_rows: DataFrame, versions: DataFrame, spec: HistorySpec, absent_end: Column
+def _merge(
+    open_rows: DataFrame,
+    offered: DataFrame,
+    spec: HistorySpec,
+    order: Sequence[str],
+    absent_end: Column,
 ) -> DataFrame:
-    """Continue the stored open rows with incoming versions.
+    """Continue the stored open rows with the last offered version of each key.
 
-    Only a key's first incoming version meets stored rows. An open row that differs from it ends
-    where it starts. An equal open row stands in for it and ends where it would have ended.
-
-    A left join and an anti join are used instead of one full outer join, because Spark cannot
-    split a hot key of a full outer join.
+    An open row that differs from that version ends where the version starts. An equal one stands
+    in for it and ends where it would have ended.
     """
-    stored_digest = spec.digest()
-    first = versions.filter("_first").select(
-        spec.key, "_digest", F.col(START).alias("_from"), F.col(END).alias("_until")
-    )
+    changes = materialize(_changes(open_rows, offered, spec, order, absent_end))
     end = (
-        F.when(F.isnull("_digest"), absent_end)
-        .when(F.col("_digest") == stored_digest, F.col("_until"))
+        F.when(F.isnull("_digest"), F.col("_from"))
+        .when(F.col("_digest") == spec.digest(), F.col("_until"))
         .otherwise(F.col("_from"))
     )
     continued = (
-        lookup(open_rows, first, [spec.key])
-        .select(*spec.columns, START, end.alias(END))
-        .withColumn(ACTION, F.when(~is_open(), CLOSE))
+        lookup(open_rows, changes.drop("_new"), [spec.key])
+        .withColumn(END, end)
+        .withColumn(ACTION, F.when(F.isnotnull(END), CLOSE))
+        .drop("_digest", "_from", "_until")
+    )
+    inserted = changes.filter(F.isnotnull("_new")).select(spec.key, "_new.*")
+    return continued.unionByName(_as_inserted(inserted))
+
+
+def _changes(
+    open_rows: DataFrame,
+    offered: DataFrame,
+    spec: HistorySpec,
+    order: Sequence[str],
+    absent_end: Column,
+) -> DataFrame:
+    """One row per key that a merge affects, which on a usual day is a small share of them.
+
+    ``_digest``, ``_from`` and ``_until`` describe the key's last offered version. ``_new`` is
+    that version if no open row equals it. Both sides meet in two aggregations, by values and then
+    by key, so a hot key is spread over tasks at first and down to one row per task after that.
+    """
+    values = spec.digest().alias("_digest")
+    version = packed(*spec.tracked, START, END).alias("version")
+    sent = offered.select(spec.key, values, packed(*order).alias("order"), version)
+    variants = (
+        sent.unionByName(open_rows.select(spec.key, values), allowMissingColumns=True)
+        .groupBy(spec.key, "_digest")
+        .agg(
+            F.expr("max(order) AS order"),
+            F.expr("max_by(version, order) AS version"),
+            F.expr("bool_or(order IS NULL) AS stored"),
+        )
+    )
+    last_offer = f"""max_by(
+        struct(
+            _digest,
+            version.{START} AS _from,
+            version.{END} AS _until,
+            if(stored, NULL, version) AS _new
+        ),
+        order
+    )"""
+    return (
+        variants.groupBy(spec.key)
+        .agg(F.expr(f"{last_offer} AS last"), F.expr("count_if(stored) AS stored_variants"))
+        .select(spec.key, "last.*", "stored_variants")
+        .withColumn("_from", F.coalesce("_from", absent_end))
+        .filter("_from IS NOT NULL")
+        .filter("_digest IS NULL OR _new IS NOT NULL OR _until IS NOT NULL OR stored_variants > 1")
+        .drop("stored_variants")
     )
-    stored = open_rows.select(spec.key, stored_digest.alias("_digest")).distinct()
-    inserted = versions.join(
-        stored.withColumn("_first", F.lit(True)), [spec.key, "_digest", "_first"], "left_anti"
-    ).select(*spec.columns, START, END, F.lit(INSERT).alias(ACTION))
-    return continued.unionByName(inserted)

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.rows import packed
+
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column
 ) -> DataFrame:
     """The last row of each key by ``order`` (nulls lowest), plus any extra aggregates.
 
@@ -17,9 +19,14 @@ def latest_per_key(
     Rows that tie on ``order`` are expected to be copies of each other.
     """
     others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    reduced = rows.groupBy(*keys).agg(latest, *extras)
-    return reduced.select(*("_latest.*" if name == "_latest" else name for name in reduced.columns))
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.max_by(packed(*others), packed(*order)).alias("_latest"),
+            *(aggregate.alias(name) for name, aggregate in extras.items()),
+        )
+        .select(*keys, "_latest.*", *extras)
+    )
 
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.errors import DuplicateKeyError, EmptyDataError
+from tierhouse.runtime import is_empty
 
 NULL_FIELDS = "null_fields"
 
@@ -41,7 +42,7 @@ def null_report(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def require_rows(rows: DataFrame, description: str) -> None:
     """Stop unless there is at least one row."""
-    if rows.isEmpty():
+    if is_empty(rows):
         raise EmptyDataError(f"No rows in {description}")
 
 

@@ -1,8 +1,9 @@
-"""Running totals that do not put a key into a single task.
+"""Running totals and neighbouring rows, without putting a hot key into a single task.
 
 A window sends all rows of a key to one task, which stalls when one key holds a third of the data.
-Here the rows are cut into equal slices by key and order. Each slice is windowed on its own, and
-the few keys that cross a border get the totals of their other slices added afterwards.
+Where there is such a key, the rows are cut into equal slices by key and order. Each slice is
+windowed on its own, and the few keys that cross a border get the results of their other slices
+added afterwards.
 """
 
 from __future__ import annotations
@@ -14,73 +15,93 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierhouse.operators.keyed import lookup
-from tierhouse.runtime import materialize
+from tierhouse.runtime import is_empty, materialize
+
+# The session setting for the most rows of one key that are left to one task, and its default.
+HOT_KEY_SETTING = "tierhouse.hotKeyRows"
+HOT_KEY_ROWS = 100_000
+
+_EARLIER = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Total:
-    """An aggregate over a key's rows, and how a slice's own result joins that of the others."""
+    """A window function that can be computed slice by slice.
+
+    ``over`` is applied to the rows of a slice, and to the ``summary`` of each slice of a key.
+    ``combine`` joins these two results.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    last_row: int = -1
-
-    def over(self, value: Column, window: WindowSpec) -> Column:
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, self.last_row))
 
 
 def sum_before(value: Column) -> Total:
     """The sum over the key's earlier rows, 0 for its first row."""
-    return Total(value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
 
+    def over(values: Column, window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(values).over(window.rowsBetween(*_EARLIER)))
 
-def min_before(value: Column) -> Total:
-    """The least value of the key's earlier rows."""
-    return Total(value, F.min, F.least)
+    return Total(value, over, F.sum, lambda own, carried: own + F.zeroifnull(carried))
 
 
-def max_before(value: Column) -> Total:
-    """The greatest value of the key's earlier rows."""
-    return Total(value, F.max, F.greatest)
+def min_before(value: Column) -> Total:
+    """The least value of the key's earlier rows."""
+    return Total(value, _framed(F.min, _EARLIER), F.min, F.least)
 
 
 def sum_overall(value: Column) -> Total:
     """The sum over all rows of the key."""
-    return Total(
-        value, F.sum, lambda own, carried: F.coalesce(carried, own), Window.unboundedFollowing
-    )
+    return Total(value, _framed(F.sum, _ALL), F.sum, lambda own, carried: F.coalesce(carried, own))
+
+
+def max_overall(value: Column) -> Total:
+    """The greatest value of all rows of the key."""
+    return Total(value, _framed(F.max, _ALL), F.max, F.greatest)
+
+
+def previous(value: Column) -> Total:
+    """The value of the row before. It must never be null, nor fall along the order."""
+    return Total(value, lambda values, window: F.lag(values).over(window), F.max, F.coalesce)
+
+
+def following(value: Column) -> Total:
+    """The value of the row after. It must never be null, nor fall along the order."""
+    return Total(value, lambda values, window: F.lead(values).over(window), F.min, F.coalesce)
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows for one task. Only the key columns are read."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    return not is_empty(rows.groupBy(*keys).count().filter(F.col("count") > limit))
 
 
 def with_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Total
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    hot: bool = True,
+    **totals: Total,
 ) -> DataFrame:
-    """Add one column per total. Within a key, no two rows may tie on ``order``."""
+    """Add one column per total. Rows of a key that tie on ``order`` come in any order.
+
+    Callers that have ruled out a ``hot`` key, by ``has_hot_key`` on these rows or on the table
+    behind them, get a plain window, which saves a shuffle and a checkpoint.
+    """
+    if not hot:
+        return _windowed(rows, Window.partitionBy(*keys).orderBy(*order), totals)
+
     # Slice borders come from a sample, so they are fixed before two plans depend on them.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
-    pieces = sliced.groupBy(*keys, "_slice").agg(
-        *(total.aggregate(total.value).alias(name) for name, total in totals.items())
-    )
-    same_key = Window.partitionBy(*keys)
-    carried = (
-        pieces.select(
-            *keys,
-            "_slice",
-            F.count("*").over(same_key).alias("_pieces"),
-            *(
-                total.over(F.col(name), same_key.orderBy("_slice")).alias(f"_carried_{name}")
-                for name, total in totals.items()
-            ),
-        )
-        .filter(F.col("_pieces") > 1)
-        .drop("_pieces")
-    )
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    own = sliced.withColumns({name: total.over(total.value, within) for name, total in totals.items()})
+    own = _windowed(sliced, Window.partitionBy(*keys, "_slice").orderBy(*order), totals)
     # Only the first and the last key of a slice can cross a border: two rows per slice at most.
-    return lookup(own, F.broadcast(carried), [*keys, "_slice"]).select(
+    carried = F.broadcast(_carried_across_slices(sliced, keys, totals))
+    return lookup(own, carried, [*keys, "_slice"]).select(
         *rows.columns,
         *(
             total.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
@@ -90,27 +111,50 @@ def with_totals(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], hot: bool = True
 ) -> DataFrame:
     """Per key the ``count`` and ``sum`` of its values, and their nearest-rank percentiles.
 
     Percentile p of n values is the one at ascending position p * n / 100, counted from 1 and
     taken upwards. Spark's ``percentile`` would hold all values of a key in one buffer.
     """
-    copies = F.col("count")
-    ranked = with_totals(
-        rows.filter(F.isnotnull(value)).groupBy(*keys, value).count(),
-        keys,
-        [value],
-        smaller=sum_before(copies),
-        size=sum_overall(copies),
-    )
-    reached = (F.col("smaller") + copies) * 100
+    values, one = rows.filter(F.isnotnull(value)).select(*keys, value), F.lit(1)
+    ranked = with_totals(values, keys, [value], hot, smaller=sum_before(one), size=sum_overall(one))
+    reached = (F.col("smaller") + 1) * 100
     return ranked.groupBy(*keys).agg(
-        F.sum(copies).alias("count"),
-        F.sum(F.col(value) * copies).alias("sum"),
+        F.count("*").alias("count"),
+        F.sum(value).alias("sum"),
         *(
             F.min(F.when(reached >= F.col("size") * percent, F.col(value))).alias(name)
             for name, percent in percents.items()
         ),
     )
+
+
+def _framed(
+    aggregate: Callable[[Column], Column], frame: tuple[int, int]
+) -> Callable[[Column, WindowSpec], Column]:
+    return lambda values, window: aggregate(values).over(window.rowsBetween(*frame))
+
+
+def _windowed(rows: DataFrame, window: WindowSpec, totals: Mapping[str, Total]) -> DataFrame:
+    return rows.withColumns({name: item.over(item.value, window) for name, item in totals.items()})
+
+
+def _carried_across_slices(
+    sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]
+) -> DataFrame:
+    """For each slice of a key that spans several, what the key's other slices contribute."""
+    pieces = sliced.groupBy(*keys, "_slice").agg(
+        *(total.summary(total.value).alias(name) for name, total in totals.items())
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_slice")
+    return pieces.select(
+        *keys,
+        "_slice",
+        F.count("*").over(in_order.rowsBetween(*_ALL)).alias("_pieces"),
+        *(
+            total.over(F.col(name), in_order).alias(f"_carried_{name}")
+            for name, total in totals.items()
+        ),
+    ).filter("_pieces > 1")

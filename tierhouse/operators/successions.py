@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.history import START
 from tierhouse.operators.keyed import lookup
+from tierhouse.operators.running import following, has_hot_key, with_totals
 from tierhouse.runtime import materialize
 
 
@@ -25,10 +26,10 @@ def successions(
     the key, the start and the ``matching`` columns. The result has these, with the later start,
     and the remaining columns of the two sides in the structs ``old`` and ``new``.
     """
-    # Versions start at run times, so the window holds at most one row per run.
-    following = F.lead(START).over(Window.partitionBy(key).orderBy(START))
+    starts = history.select(key, START).dropna()
+    hot, next_start = has_hot_key(starts, [key]), following(F.col(START))
     steps = materialize(
-        history.select(key, START).dropna().distinct().withColumn("_next", following).dropna()
+        with_totals(starts.distinct(), [key], [START], hot, _next=next_start).dropna()
     )
     earlier = lookup(history, steps, [key, START], "inner").withColumn(START, F.col("_next"))
     arrivals = steps.select(key, F.col("_next").alias(START))

@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions.rows import packed
 from tierhouse.functions.times import moment
 from tierhouse.operators.history import ACTION, INSERT
 from tierhouse.operators.keyed import latest_per_key, lookup
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, materialize_counting
 
 UPDATED = "update_timestamp"
 UPDATE = "update"
@@ -23,6 +24,7 @@ class Upsert:
 
     rows: DataFrame
     conflicts: DataFrame
+    conflict_count: int
 
 
 def insert_all(source: DataFrame, run_time: datetime) -> DataFrame:
@@ -40,66 +42,61 @@ def upsert(
     A null key matches nothing, and no row is ever deleted.
     """
     values = [name for name in stored.columns if name not in (key, UPDATED)]
+    sent = source.select(key, packed(*values).alias("_offer"), changed_at)
     written = stored.filter(F.isnotnull(key)).groupBy(key).agg(F.min(UPDATED).alias("_written"))
     unknown = F.isnull("_written")
     # On a usual day few source rows are news; only those take part in the remaining steps.
     news = materialize(
-        lookup(source.select(key, *values, changed_at), written, [key]).filter(
-            unknown | (F.col(changed_at) > F.col("_written"))
-        )
+        lookup(sent, written, [key]).filter(unknown | (F.col(changed_at) > F.col("_written")))
     )
-    offers = _offers(news.filter(~unknown), key, values, changed_at)
+    candidates, disputed = news.filter(~unknown), F.isnotnull("_disputed_at")
+    offers, disputes = materialize_counting(_offers(candidates, key, changed_at), disputed)
 
-    newer = F.col("_offered_at") > F.col(UPDATED)
-    undisputed = F.isnull("_disputed_at") | (F.col("_disputed_at") <= F.col(UPDATED))
+    outdated = F.expr(f"_offered_at > {UPDATED} AND (_disputed_at > {UPDATED}) IS NOT TRUE")
     offered = F.col("_offer").withField(UPDATED, moment(run_time))
-    refreshed = _overwrite(lookup(stored, offers, [key]), key, values, newer & undisputed, offered)
-    inserted = insert_all(news.filter(unknown).select(key, *values), run_time)
-    return Upsert(
-        rows=refreshed.unionByName(inserted),
-        conflicts=offers.filter(F.isnotnull("_disputed_at")).select(key),
-    )
+    refreshed = _overwrite(lookup(stored, offers, [key]), key, values, outdated, offered)
+    inserted = insert_all(news.filter(unknown).select(key, "_offer.*"), run_time)
+    return Upsert(refreshed.unionByName(inserted), offers.filter(disputed).select(key), disputes)
 
 
-def upsert_latest(stored: DataFrame, records: DataFrame, key: str, sequence: str) -> DataFrame:
-    """Upsert records that may arrive in any order; both sides have the same columns.
+def upsert_latest(stored: DataFrame, latest: DataFrame, key: str, sequence: str) -> DataFrame:
+    """Upsert one record per key, which may be older than what is stored.
 
-    A record overwrites a row if it has a later ``update_timestamp``, or the same one and a
-    greater ``sequence``. A row without a sequence number yields only to a later timestamp.
-    Records without a key are ignored.
+    Both sides have the same columns. A record overwrites a row if it has a later
+    ``update_timestamp``, or the same one and a greater ``sequence``. A row without a sequence
+    number yields only to a later timestamp.
     """
     values = [name for name in stored.columns if name not in (key, UPDATED)]
-    latest = latest_per_key(records.filter(F.isnotnull(key)), [key], [UPDATED, sequence])
-    offers = latest.select(key, F.struct(*values, UPDATED).alias("_offer"))
+    offers = materialize(latest.select(key, packed(*values, UPDATED).alias("_offer")))
     offer = F.col("_offer")
     newer = (offer[UPDATED] > F.col(UPDATED)) | (
         (offer[UPDATED] == F.col(UPDATED)) & (offer[sequence] > F.col(sequence))
     )
     refreshed = _overwrite(lookup(stored, offers, [key]), key, values, newer, offer)
-    inserted = latest.join(stored.select(key).distinct(), key, "left_anti")
-    return refreshed.unionByName(inserted.withColumn(ACTION, F.lit(INSERT)))
+    unknown = offers.join(stored.select(key).distinct(), key, "left_anti")
+    return refreshed.unionByName(unknown.select(key, "_offer.*", F.lit(INSERT).alias(ACTION)))
 
 
-def _offers(candidates: DataFrame, key: str, values: list[str], changed_at: str) -> DataFrame:
+def _offers(candidates: DataFrame, key: str, changed_at: str) -> DataFrame:
     """Per key the newest values, their time, and the time of the newest values that differ.
 
     These two times decide every stored row of the key, so stored and source rows never need to
     be paired. Spark applies the top-two filter before the shuffle as well as after it.
     """
-    variants = candidates.groupBy(key, *values).agg(F.max(changed_at).alias("_offered_at"))
+    variants = candidates.groupBy(key, "_offer").agg(F.max(changed_at).alias("_offered_at"))
     newest_first = Window.partitionBy(key).orderBy(F.desc("_offered_at"))
     return (
         variants.withColumn("_place", F.row_number().over(newest_first))
-        .filter(F.col("_place") <= 2)
+        .filter("_place <= 2")
         .withColumn("_disputed_at", F.lead("_offered_at").over(newest_first))
-        .filter(F.col("_place") == 1)
-        .select(key, F.struct(*values).alias("_offer"), "_offered_at", "_disputed_at")
+        .filter("_place = 1")
+        .drop("_place")
     )
 
 
 def _overwrite(
     rows: DataFrame, key: str, values: list[str], condition: Column, replacement: Column
 ) -> DataFrame:
-    chosen = F.when(condition, replacement).otherwise(F.struct(*values, UPDATED))
+    chosen = F.when(condition, replacement).otherwise(packed(*values, UPDATED))
     labelled = rows.select(key, chosen.alias("_row"), F.when(condition, UPDATE).alias(ACTION))
     return labelled.select(key, "_row.*", ACTION)

@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 from tierhouse.listings import RECORD_SCHEMA
 from tierhouse.plans.lake import landing_table, report_path
 from tierhouse.sources.api import PageSource
-from tierhouse.sources.pages import fetch_report, fetched_records, pages_read
+from tierhouse.sources.pages import fetch_report, fetched_records, page_outcomes
 from tierhouse.sources.tables import Progress, Table
 
 logger = logging.getLogger(__name__)
 
-_FETCH_COLUMNS = "fetch_id long, complete boolean, last_page int, records long, failed_attempts long"
+_FETCH_COLUMNS = """
+    fetch_id long, complete boolean, last_page int, records long, failed_attempts long
+"""
 
 
 def fetch_report_table(spark: SparkSession, landing_path: str) -> Table:
@@ -39,13 +41,13 @@ def run_landing(
         return True
 
     log = source.request_log(spark)
-    pages = pages_read(log, source.max_attempts)
+    pages = page_outcomes(log, source.max_attempts)
     report = fetch_report_table(spark, landing_path)
     fetches = report.overwrite(fetch_report(pages), counts={"complete": F.col("complete")}).counts
     if incomplete := fetches["rows"] - fetches["complete"]:
         logger.warning("%d fetches are incomplete and not landed; see %s", incomplete, report.path)
 
     landed = fetches["complete"] > 0
-    records = fetched_records(log, pages, RECORD_SCHEMA)
+    records = fetched_records(log, pages, report.read(), RECORD_SCHEMA)
     landing.overwrite(records, progress=progress if landed else None)
     return landed

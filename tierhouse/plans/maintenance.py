@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 from tierhouse.listings import BATCH, CLEAN_SCHEMA, HISTORY, KEY, RECORD_NO, SILVER_VALUES, clean
 from tierhouse.operators import history
 from tierhouse.operators.compaction import ambiguous_keys, fold_periods
+from tierhouse.operators.running import has_hot_key
 from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, report_path
 from tierhouse.sources.tables import Commit, Progress, Table, extend_schema
 
@@ -47,18 +48,29 @@ def compact(spark: SparkSession, bronze_path: str, compacted_path: str) -> Commi
     if set_aside := report.overwrite(ambiguous_keys(versions, KEY)).counts["rows"]:
         logger.warning("%d ids have versions without an order; see %s", set_aside, report.path)
     ordered = clean(versions.join(report.read(), KEY, "left_anti"), history.START, history.END)
-    return compacted_table(spark, compacted_path).overwrite(
-        fold_periods(ordered, KEY, SILVER_VALUES)
-    )
+    periods = fold_periods(ordered, KEY, SILVER_VALUES, has_hot_key(versions, [KEY]))
+    return compacted_table(spark, compacted_path).overwrite(periods)
 
 
-def rebuild_history(feed: DataFrame, history_path: str) -> Commit:
+def rebuild_history(feed: DataFrame, history_path: str, progress: Progress | None = None) -> Commit:
     """Store the history that the records of a feed make on their own."""
     versions = history.build_history(feed, HISTORY, BATCH, [RECORD_NO])
-    return bronze_table(feed.sparkSession, history_path).overwrite(versions)
+    return bronze_table(feed.sparkSession, history_path).overwrite(versions, progress=progress)
 
 
-def apply_late_records(merged: DataFrame, late: DataFrame, history_path: str) -> Commit:
-    """Correct the stored history of the ``merged`` feed records with records that came late."""
+def apply_late_records(
+    merged: DataFrame, late: DataFrame, history_path: str, progress: Progress | None = None
+) -> Commit:
+    """Correct the stored history of the ``merged`` feed records with records that came late.
+
+    Versions that ended before the oldest late record cannot change, and stay in their files.
+    """
     table = bronze_table(late.sparkSession, history_path)
-    return table.overwrite(history.restate(table.read(), merged, late, HISTORY, BATCH, [RECORD_NO]))
+    since = late.agg(F.min(BATCH)).first()[0]
+    if since is None:
+        return table.latest()
+
+    def restate(recent: DataFrame) -> DataFrame:
+        return history.restate(recent, merged, late, since, HISTORY, BATCH, [RECORD_NO])
+
+    return table.revise(since, restate, progress=progress)

@@ -86,12 +86,12 @@ def raw_landing(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per download: whether it completed, where it ended and how many attempts failed."""
-    return pages.fetch_report(pages.pages_read(API_PAGES.read(spark, data_dir)))
+    return pages.fetch_report(pages.page_outcomes(recorded_api(data_dir).request_log(spark)))
 
 
 def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every delivered body. Corrupt bodies are marked, and quarantined in full."""
-    log = API_PAGES.read(spark, data_dir)
+    log = recorded_api(data_dir).request_log(spark)
     corrupt = pages.corrupt_documents(log)
     Table(spark, new_work_folder(spark, "corrupt-documents"), corrupt.schema).overwrite(corrupt)
     return pages.scan_documents(log, RECORD_SCHEMA)
@@ -99,7 +99,7 @@ def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the API really sends, against the declared fields."""
-    return pages.schema_drift(API_PAGES.read(spark, data_dir), RECORD_SCHEMA)
+    return pages.schema_drift(recorded_api(data_dir).request_log(spark), RECORD_SCHEMA)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

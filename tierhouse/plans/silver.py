@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tierhouse.listings import KEY, clean
 from tierhouse.operators.history import ACTION, INSERT, START
 from tierhouse.operators.quality import require_rows
-from tierhouse.operators.upsert import UPDATE, insert_all, upsert
+from tierhouse.operators.upsert import UPDATE, Upsert, insert_all, upsert
 from tierhouse.plans.lake import bronze_table, report_path, silver_table
 from tierhouse.sources.tables import Commit, Progress, Table
 
@@ -20,7 +20,10 @@ logger = logging.getLogger(__name__)
 
 
 def conflict_table(spark: SparkSession, silver_path: str) -> Table:
-    """The ids that the last refresh left alone because their open bronze rows disagree."""
+    """The ids that the last refresh left alone because their open bronze rows disagree.
+
+    The table is created by the first refresh that meets such an id.
+    """
     return Table(spark, report_path(silver_path, "conflicts"), StructType().add(KEY, StringType()))
 
 
@@ -42,7 +45,7 @@ def run_silver(
     require_rows(open_rows, f"the open versions of {bronze_path}")
     if stored.version:
         result = upsert(silver.read(), clean(open_rows, START), KEY, START, run_time)
-        _report_conflicts(result.conflicts, silver_path)
+        _report_conflicts(result, conflict_table(spark, silver_path))
         rows = result.rows
     else:
         rows = insert_all(clean(open_rows), run_time)
@@ -50,7 +53,9 @@ def run_silver(
     return silver.overwrite(rows, progress=progress, counts=counts, allow_empty=False)
 
 
-def _report_conflicts(ids: DataFrame, silver_path: str) -> None:
-    report = conflict_table(ids.sparkSession, silver_path)
-    if conflicts := report.overwrite(ids).counts["rows"]:
-        logger.warning("%d ids have open versions that disagree; see %s", conflicts, report.path)
+def _report_conflicts(result: Upsert, report: Table) -> None:
+    if result.conflict_count or report.latest().counts.get("rows"):
+        report.overwrite(result.conflicts)
+    if result.conflict_count:
+        message = "%d ids have open versions that disagree; see %s"
+        logger.warning(message, result.conflict_count, report.path)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +63,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counting(
+    rows: DataFrame, condition: Column | None = None
+) -> tuple[DataFrame, int]:
+    """``materialize`` rows and count them, or those that meet a condition, in the same pass."""
+    observation = Observation()
+    tally = F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(rows.observe(observation, tally.alias("rows")))
+    return stored, observation.get["rows"]
+
+
+def is_empty(rows: DataFrame) -> bool:
+    """Whether there are no rows. ``DataFrame.isEmpty`` would start a task for every partition."""
+    return not rows.select().take(1)
+
+
 def report_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
     """Turn the few lines of a job's report into a DataFrame without starting Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

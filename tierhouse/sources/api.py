@@ -60,7 +60,10 @@ class RecordedApi:
     max_attempts: int = MAX_ATTEMPTS
 
     def request_log(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(REQUEST_LOG_SCHEMA).parquet(self.path)
+        log = spark.read.schema(REQUEST_LOG_SCHEMA).parquet(self.path)
+        # Bodies compress so well that a few small files can hold work for every core.
+        cores = spark.sparkContext.defaultParallelism
+        return log.repartition(cores, "fetch_id", "page") if len(log.inputFiles()) < cores else log
 
 
 def http_get(url: str, timeout_seconds: float) -> Response:

@@ -22,40 +22,73 @@ from tierhouse.sources.api import FIRST_ERROR_STATUS, MAX_ATTEMPTS
 DOCUMENT = ("fetch_id", "page", "attempt")
 
 
-def pages_read(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One row for each page that a fetch needed, up to the page where it ended.
+def page_outcomes(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The answer and failed attempts of each logged page, of the page after it, and of page 1.
+
+    ``attempt`` and ``records`` describe the answer and are null without one. The extra pages give
+    every hole in a fetch a row, which then shows up as unanswered. The result is kept, so the
+    bodies are not parsed again for each use.
+    """
+    permitted = F.col("attempt").between(1, max_attempts)
+    accepted = permitted & (F.col("status") < FIRST_ERROR_STATUS)
+    attempts = log.select(
+        "fetch_id",
+        F.col("page").alias("logged_page"),
+        F.when(permitted, F.col("attempt")).alias("attempt"),
+        F.when(accepted, count_records("body")).alias("records"),
+    )
+    needed = F.expr("array_distinct(array(logged_page, try_add(logged_page, 1), 1))")
+    tried = F.expr("if(page = logged_page, attempt, NULL)")
+    answered = F.when(F.isnotnull("records"), tried)
+    failed = F.expr("filter(tried, number -> attempt IS NULL OR number < attempt)")
+    return materialize(
+        attempts.withColumn("page", F.explode(needed))
+        .filter("page >= 1")
+        .groupBy("fetch_id", "page")
+        .agg(
+            F.min(answered).alias("attempt"),
+            F.min_by("records", answered).alias("records"),
+            # At most max_attempts numbers.
+            F.collect_set(tried).alias("tried"),
+        )
+        .select(*DOCUMENT, "records", F.array_size(failed).alias("failed_attempts"))
+    )
 
-    ``attempt`` and ``records`` describe the page's answer and are null without one.
-    ``last_page`` and ``complete`` describe the fetch. The end of a fetch is found by
-    aggregation, so its pages are never walked in one task.
+
+def fetch_report(pages: DataFrame) -> DataFrame:
+    """Per fetch: whether and where it ended, the records it yields and its failed attempts.
+
+    The end of a fetch is found by aggregation, so its pages are never walked in one task.
     """
-    pages = materialize(_page_outcomes(log, max_attempts))
     ends = (
-        pages.filter(F.isnull("records") | (F.col("records") == 0))
+        pages.filter("records IS NULL OR records = 0")
         .groupBy("fetch_id")
         .agg(
             F.min("page").alias("last_page"),
             F.min_by(F.isnotnull("records"), "page").alias("complete"),
         )
     )
-    return lookup(pages, ends, ["fetch_id"], "inner").filter(F.col("page") <= F.col("last_page"))
-
-
-def fetch_report(pages: DataFrame) -> DataFrame:
-    """Per fetch: whether and where it ended, the records it yields and its failed attempts."""
-    return pages.groupBy("fetch_id", "complete", "last_page").agg(
-        F.sum(F.when(F.col("complete"), F.col("records")).otherwise(0)).alias("records"),
-        F.sum("failed_attempts").alias("failed_attempts"),
+    return (
+        lookup(pages, ends, ["fetch_id"], "inner")
+        .filter("page <= last_page")
+        .groupBy("fetch_id", "complete", "last_page")
+        .agg(
+            F.sum(F.expr("if(complete, records, 0)")).alias("records"),
+            F.sum("failed_attempts").alias("failed_attempts"),
+        )
     )
 
 
-def fetched_records(log: DataFrame, pages: DataFrame, schema: StructType) -> DataFrame:
-    """The records of the complete fetches, with their page and their position on it from 1."""
-    answers = pages.filter(F.col("complete") & (F.col("records") > 0)).select(*DOCUMENT)
+def fetched_records(
+    log: DataFrame, pages: DataFrame, fetches: DataFrame, schema: StructType
+) -> DataFrame:
+    """The records of the complete ``fetches``, with their page and their position on it from 1."""
+    complete = fetches.filter("complete").selectExpr("fetch_id AS complete_id", "last_page")
+    answers = pages.join(complete, F.expr("fetch_id = complete_id AND page < last_page"), "semi")
     return (
-        log.join(answers, list(DOCUMENT), "left_semi")
+        log.join(answers, list(DOCUMENT), "semi")
         .select("fetch_id", "page", F.posexplode(parse_records("body", schema)))
-        .select("fetch_id", "page", (F.col("pos") + 1).alias("position"), "col.*")
+        .selectExpr("fetch_id", "page", "pos + 1 AS position", "col.*")
     )
 
 
@@ -111,35 +144,3 @@ def schema_drift(log: DataFrame, schema: StructType) -> DataFrame:
 
 def _delivered() -> Column:
     return F.col("status") == HTTPStatus.OK.value
-
-
-def _page_outcomes(log: DataFrame, max_attempts: int) -> DataFrame:
-    """The answer and failed attempts of each logged page, of the page after it, and of page 1.
-
-    The extra pages give every hole in a fetch a row, which then shows up as unanswered.
-    """
-    permitted = F.col("attempt").between(1, max_attempts)
-    attempts = log.select(
-        "fetch_id",
-        F.col("page").alias("logged_page"),
-        F.when(permitted, F.col("attempt")).alias("attempt"),
-        F.when(permitted & (F.col("status") < FIRST_ERROR_STATUS), count_records("body")).alias(
-            "records"
-        ),
-    )
-    needed = F.array_distinct(F.array("logged_page", F.try_add("logged_page", F.lit(1)), F.lit(1)))
-    tried = F.when(F.col("page") == F.col("logged_page"), F.col("attempt"))
-    answered = F.when(F.isnotnull("records"), tried)
-    failed = F.filter("tried", lambda n: F.isnull("attempt") | (n < F.col("attempt")))
-    return (
-        attempts.withColumn("page", F.explode(needed))
-        .filter(F.col("page") >= 1)
-        .groupBy("fetch_id", "page")
-        .agg(
-            F.min(answered).alias("attempt"),
-            F.min_by("records", answered).alias("records"),
-            # At most max_attempts numbers.
-            F.collect_set(tried).alias("tried"),
-        )
-        .select(*DOCUMENT, "records", F.array_size(failed).alias("failed_attempts"))
-    )

@@ -16,16 +16,17 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.errors import ConcurrentWriteError, EmptyDataError, JobError, MissingTableError
-from tierhouse.operators.history import is_open
+from tierhouse.operators.history import is_open, is_unsettled
 from tierhouse.runtime import report_frame
 from tierhouse.sources.files import Folder
 
@@ -83,7 +84,12 @@ def folder_key(value: Column) -> Column:
     """
     words = F.trim(F.regexp_replace(F.lower(value), r"[^\p{L}\p{Nd}]+", " "))
     name = F.left(F.translate(F.url_encode(words), "+%", "_"), F.lit(_FOLDER_NAME_LENGTH))
-    return F.coalesce(F.nullif(name, F.lit("")), F.lit("none"))
+    return F.when(F.rlike(value, F.lit(r"[\p{L}\p{Nd}]")), name).otherwise("none")
+
+
+@cache
+def _folder_key_of(column: str) -> Column:
+    return folder_key(F.col(column))
 
 
 class Table:
@@ -163,23 +169,25 @@ class Table:
         other_spellings = self._read(base, in_folder).filter(~self._has_value(value))
         rows = rows.filter(self._has_value(value)).unionByName(other_spellings)
         key = self.spark.range(1).select(folder_key(F.lit(value).cast("string"))).first()[0]
-        kept = self._folders_except(base, f"{self._key_column}={key}")
+        kept = [name for name in self._partitions(base) if not name.endswith(f"={key}")]
         return self._commit(base, self._with_adopted(base, rows, ~in_folder), kept, **options)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which may be expired once no job uses them."""
         used = {folder.split("/")[0] for folder in self.latest().folders}
-        return [f"{self.path}/{name}" for name in self._folder.matches("write=*") if name not in used]
+        writes = self._folder.matches("write=*")
+        return [f"{self.path}/{name}" for name in writes if name not in used]
 
     @property
     def _key_column(self) -> str:
         return f"{self.partition_by}_key"
 
+    @cached_property
     def _layout(self) -> dict[str, Column]:
         """The folder levels below a write, outermost first."""
         if self.partition_by is None:
             return {}
-        return {self._key_column: folder_key(F.col(self.partition_by))}
+        return {self._key_column: _folder_key_of(self.partition_by)}
 
     def _has_value(self, value: str | None) -> Column:
         return F.col(self.partition_by).eqNullSafe(value)
@@ -190,21 +198,23 @@ class Table:
     def _with_folder_columns(self, *names: str) -> StructType:
         return StructType([*self.schema, *(StructField(name, StringType()) for name in names)])
 
-    def _read(self, commit: Commit, folders: Column | None = None) -> DataFrame:
-        """The rows of a commit, narrowed by a condition on the folder levels."""
+    def _scan(self, commit: Commit) -> DataFrame:
+        """The rows of a commit, with one more column for each folder level."""
         if not commit.version:
             raise MissingTableError(f"No table has been written to {self.path}")
-        layout = self._layout()
         reader = self.spark.read.format(self.file_format)
         if commit.adopted:
-            rows = reader.schema(self.schema).load(commit.adopted).withColumns(layout)
-        else:
-            rows = (
-                reader.schema(self._with_folder_columns("write", *layout))
-                .option("basePath", self.path)
-                .load([f"{self.path}/{folder}" for folder in commit.folders])
-            )
-        return (rows if folders is None else rows.filter(folders)).drop("write", *layout)
+            return reader.schema(self.schema).load(commit.adopted).withColumns(self._layout)
+        return (
+            reader.schema(self._with_folder_columns("write", *self._layout))
+            .options(basePath=self.path, mode="FAILFAST")
+            .load([f"{self.path}/{folder}" for folder in commit.folders])
+        )
+
+    def _read(self, commit: Commit, folders: Column | None = None) -> DataFrame:
+        """The rows of a commit, narrowed by a condition on the folder levels."""
+        rows = self._scan(commit)
+        return (rows if folders is None else rows.filter(folders)).drop("write", *self._layout)
 
     def _with_adopted(
         self, base: Commit, rows: DataFrame, folders: Column | None = None
@@ -214,12 +224,12 @@ class Table:
             return rows
         return rows.unionByName(self._read(base, folders), allowMissingColumns=True)
 
-    def _folders_except(self, base: Commit, replaced: str) -> list[str]:
-        """The outermost partition folders of a commit, without those of one name."""
-        partitions = [folder for folder in base.folders if "/" in folder]
-        for write in (folder for folder in base.folders if "/" not in folder):
+    def _partitions(self, commit: Commit) -> list[str]:
+        """The folders of a commit, with whole writes spelled out as their outermost partitions."""
+        partitions = [folder for folder in commit.folders if "/" in folder]
+        for write in (folder for folder in commit.folders if "/" not in folder):
             partitions += [f"{write}/{name}" for name in self._folder.matches(f"{write}/*=*")]
-        return [folder for folder in partitions if not folder.endswith(f"/{replaced}")]
+        return partitions
 
     def _commit(
         self,
@@ -244,10 +254,11 @@ class Table:
     def _write_files(
         self, rows: DataFrame, folder: str, counts: Mapping[str, Column]
     ) -> dict[str, int]:
-        layout = self._layout()
+        layout = self._layout
         if layout:
+            unassigned = {name: value for name, value in layout.items() if name not in rows.columns}
             # Rebalancing splits a large partition over many tasks and packs small ones together.
-            rows = rows.withColumns(layout).hint("rebalance", *layout)
+            rows = rows.withColumns(unassigned).hint("rebalance", *layout)
         observation = Observation()
         tallies = [F.count_if(condition).alias(name) for name, condition in counts.items()]
         (
@@ -271,25 +282,51 @@ class Table:
 class HistoryTable(Table):
     """A table of versions that keeps open and closed rows in separate folders.
 
-    Closed rows never change, so a merge reads and rewrites the open rows only. Its cost follows
-    the size of the directory, not the length of its history.
+    A merge reads and rewrites the open rows only, and a correction only the recent ones. Their
+    cost follows the size of the directory, not the length of its history.
     """
 
     def read_open(self, near: str | None = None) -> DataFrame:
         """The open rows; with ``near``, only those in the folder of that partition value."""
-        folders = F.col("validity") == "open"
+        commit = self.latest()
+        # Leaving the closed folders out here saves Spark from even listing them.
+        listed = [folder for folder in commit.folders if not folder.endswith("=closed")]
+        folders = F.expr("validity = 'open'")
         if near is not None:
             folders &= self._in_folder_of(near)
-        return self._read(self.latest(), folders).filter(is_open())
+        return self._read(replace(commit, folders=listed), folders).filter(is_open())
 
     def replace_open(self, rows: DataFrame, **options) -> Commit:
         """Replace the open rows by the result of a merge, which also holds the rows it closed."""
         base = self.latest()
-        rows = self._with_adopted(base, rows, F.col("validity") == "closed")
-        return self._commit(base, rows, self._folders_except(base, "validity=open"), **options)
+        rows = self._with_adopted(base, rows, F.expr("validity = 'closed'"))
+        kept = [folder for folder in self._partitions(base) if not folder.endswith("=open")]
+        return self._commit(base, rows, kept, **options)
+
+    def revise(
+        self, since: datetime, change: Callable[[DataFrame], DataFrame], **options
+    ) -> Commit:
+        """Replace the versions that are open, or began or ended from a time on, by ``change``.
+
+        Only the folders that hold such versions are rewritten. The closed ones among them get a
+        folder of their own, so that the next revision does not drag older rows along again.
+        """
+        base, unsettled = self.latest(), is_unsettled(since)
+        touched = [] if base.adopted else self._folders_holding(base, unsettled)
+        rows = self._read(replace(base, folders=touched))
+        revised = change(rows.filter(unsettled)).unionByName(rows.filter(~unsettled))
+        validity = F.when(is_open(), "open").when(unsettled, "recent").otherwise("closed")
+        kept = [folder for folder in self._partitions(base) if folder not in touched]
+        return self._commit(base, revised.withColumn("validity", validity), kept, **options)
 
     def replace_partition(self, rows: DataFrame, value: str | None, **options) -> Commit:
         raise JobError("The versions of a key span partitions and cannot be replaced by partition")
 
+    @cached_property
     def _layout(self) -> dict[str, Column]:
-        return {"validity": F.when(is_open(), "open").otherwise("closed"), **super()._layout()}
+        return {"validity": F.when(is_open(), "open").otherwise("closed"), **super()._layout}
+
+    def _folders_holding(self, commit: Commit, condition: Column) -> list[str]:
+        """The outermost partitions with a row that meets a condition: three per write at most."""
+        found = self._scan(commit).filter(condition).select("write", "validity").distinct()
+        return [f"write={row.write}/validity={row.validity}" for row in found.collect()]

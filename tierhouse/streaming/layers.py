@@ -22,10 +22,10 @@ from tierhouse.listings import (
     cleaned,
 )
 from tierhouse.operators.counts import COUNT, adjust_counts
-from tierhouse.operators.history import build_history, restate
 from tierhouse.operators.keyed import latest_per_key
 from tierhouse.operators.upsert import UPDATED, upsert_latest
 from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, gold_table
+from tierhouse.plans.maintenance import apply_late_records, rebuild_history
 from tierhouse.runtime import materialize
 from tierhouse.sources.tables import Progress, Table, extend_schema
 from tierhouse.streaming.runner import StreamRunner, state_table
@@ -35,18 +35,15 @@ def maintain_history(records: DataFrame, bronze_path: str, runner: StreamRunner)
     """Keep a history of versions. Records without an id are ignored."""
 
     def handle(batch: DataFrame, progress: Progress) -> None:
-        bronze = bronze_table(batch.sparkSession, bronze_path)
         # Records that changed nothing are kept too: a late one before them can make them matter.
         known = state_table(batch, bronze_path)
-        if bronze.exists():
-            stored = bronze.read()
-            versions = restate(stored, known.read_or_empty(), batch, HISTORY, BATCH, [RECORD_NO])
+        if bronze_table(batch.sparkSession, bronze_path).exists():
+            apply_late_records(known.read_or_empty(), batch, bronze_path, progress)
         else:
-            versions = build_history(batch, HISTORY, BATCH, [RECORD_NO])
-        bronze.overwrite(versions, progress=progress)
+            rebuild_history(batch, bronze_path, progress)
         known.append(batch, progress=progress)
 
-    return runner.start(records.filter(F.isnotnull(KEY)).select(BATCH, RECORD_NO, *FIELDS), handle)
+    return runner.start(_keyed(records), handle)
 
 
 def maintain_silver(records: DataFrame, silver_path: str, runner: StreamRunner) -> StreamingQuery:
@@ -59,10 +56,12 @@ def maintain_silver(records: DataFrame, silver_path: str, runner: StreamRunner)
 
     def handle(batch: DataFrame, progress: Progress) -> None:
         silver = Table(batch.sparkSession, silver_path, schema, PARTITION_COLUMN)
-        rows = upsert_latest(silver.read_or_empty(), batch, KEY, RECORD_NO)
+        latest = latest_per_key(batch, [KEY], [BATCH, RECORD_NO])
+        stamped = clean(latest, F.col(BATCH).alias(UPDATED), RECORD_NO)
+        rows = upsert_latest(silver.read_or_empty(), stamped, KEY, RECORD_NO)
         silver.overwrite(rows, progress=progress)
 
-    return runner.start(clean(records, F.col(BATCH).alias(UPDATED), RECORD_NO), handle)
+    return runner.start(_keyed(records), handle)
 
 
 def maintain_gold(records: DataFrame, gold_path: str, runner: StreamRunner) -> StreamingQuery:
@@ -71,7 +70,7 @@ def maintain_gold(records: DataFrame, gold_path: str, runner: StreamRunner) -> S
     def handle(batch: DataFrame, progress: Progress) -> None:
         gold, places = gold_table(batch.sparkSession, gold_path), state_table(batch, gold_path)
         old = places.read_or_empty().withColumnRenamed("entry", "old")
-        new = latest_per_key(batch, [KEY], [f"entry.{BATCH}", f"entry.{RECORD_NO}"])
+        new = batch.groupBy(KEY).agg(F.max("entry").alias("entry"))
         entries = materialize(
             old.join(new, KEY, "full").withColumn("entry", F.greatest("old", "entry"))
         )
@@ -85,4 +84,8 @@ def maintain_gold(records: DataFrame, gold_path: str, runner: StreamRunner) -> S
         places.overwrite(entries, progress=progress)
 
     entry = F.struct(BATCH, RECORD_NO, F.struct(*cleaned(*GOLD_DIMENSIONS)).alias("group"))
-    return runner.start(records.filter(F.isnotnull(KEY)).select(KEY, entry.alias("entry")), handle)
+    return runner.start(_keyed(records).select(KEY, entry.alias("entry")), handle)
+
+
+def _keyed(records: DataFrame) -> DataFrame:
+    return records.filter(F.isnotnull(KEY)).select(BATCH, RECORD_NO, *FIELDS)
