@@ -21,25 +21,33 @@ def rows() -> list[dict]:
     return [{"key": pick(keys), "at": at, "value": pick([None, *range(-20, 20)])} for at in range(600)]
 
 
+@pytest.mark.parametrize("hot", [True, False])
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_totals_equal_those_of_a_plain_window(spark, rows, keys):
-    table, value = frame(spark, rows, SCHEMA), F.col("value")
+def test_totals_equal_those_of_a_plain_window(spark, rows, keys, hot):
+    table, at, value = frame(spark, rows, SCHEMA), F.col("at"), F.col("value")
     actual = running.with_totals(
         table,
         keys,
         [F.desc("at")],
+        hot,
         sum=running.sum_before(value),
         min=running.min_before(value),
-        max=running.max_before(value),
+        max=running.max_overall(value),
         all=running.sum_overall(value),
+        previous=running.previous(-at),
+        following=running.following(-at),
     )
-    before = Window.partitionBy(*keys).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    in_order = whole.orderBy(F.desc("at"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     expected = table.withColumns(
         {
             "sum": F.zeroifnull(F.sum(value).over(before)),
             "min": F.min(value).over(before),
-            "max": F.max(value).over(before),
-            "all": F.sum(value).over(Window.partitionBy(*keys)),
+            "max": F.max(value).over(whole),
+            "all": F.sum(value).over(whole),
+            "previous": F.lag(-at).over(in_order),
+            "following": F.lead(-at).over(in_order),
         }
     )
     assert_same_rows(actual, expected)
