@@ -5,7 +5,7 @@ import pytest
 
 from tests.messy import write_messy_tables
 from tests.support import settings
-from tierhouse.runtime import build_session
+from tierhouse.runtime import BROADCAST_BYTES, build_session
 
 PROJECT_ROOT = Path(__file__).resolve().parent.parent
 
@@ -28,6 +28,7 @@ def as_if_large(spark):
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        BROADCAST_BYTES.setting: "-1",
     }
     with settings(spark, values):
         yield

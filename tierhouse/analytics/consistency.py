@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tierhouse.functions.rows import digest
 from tierhouse.listings import COORDINATES, GOLD_DIMENSIONS, KEY, SILVER_VALUES, clean, cleaned
 from tierhouse.operators.history import START, is_open
-from tierhouse.operators.keyed import lookup
+from tierhouse.operators.keyed import has_hot_key, lookup
 from tierhouse.operators.point_in_time import trace
 from tierhouse.operators.quality import lacks_any
-from tierhouse.operators.running import has_hot_key
 from tierhouse.operators.upsert import UPDATED
 
 

@@ -5,22 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions.rows import packed
 from tierhouse.listings import ATTRIBUTES, BATCH, FIELDS, HISTORY, KEY, RECORD_NO
-from tierhouse.operators.keyed import latest_per_key, lookup
+from tierhouse.operators.counts import count_by
+from tierhouse.operators.keyed import gather, has_hot_key, latest_per_key, lookup
+from tierhouse.runtime import measure
 
 
 def deduplicate(feed: DataFrame) -> DataFrame:
-    """Per snapshot and id the record that was read last, and the number of ``copies`` it beat."""
-    records = feed.filter(F.isnotnull(KEY)).select(BATCH, RECORD_NO, *FIELDS)
-    latest = latest_per_key(records, [BATCH, KEY], [RECORD_NO], copies=F.count("*"))
-    return latest.select(*records.columns, "copies")
+    """Per snapshot and id the record that was read last, and how many ``copies`` there were."""
+    latest = F.max_by(packed(RECORD_NO, *ATTRIBUTES), RECORD_NO)
+    return (
+        feed.filter(F.isnotnull(KEY))
+        .groupBy(KEY, BATCH)
+        .agg(latest.alias("latest"), F.count("*").alias("copies"))
+        .select("*", "latest.*")
+        .select(BATCH, RECORD_NO, *FIELDS, "copies")
+    )
 
 
 def key_conflicts(feed: DataFrame) -> DataFrame:
     """The ids that a snapshot repeats. They are ``ambiguous`` if their values differ."""
+    keyed = feed.filter(F.isnotnull(KEY))
+    # Few ids repeat, and the keys alone tell which. Only their rows are compared.
+    repeated = measure(count_by(keyed, [BATCH, KEY]).filter("count > 1"))
     per_record = (
-        feed.filter(F.isnotnull(KEY))
-        .groupBy(BATCH, KEY, HISTORY.digest().alias("variant"), RECORD_NO)
+        keyed.select(BATCH, KEY, HISTORY.digest().alias("variant"), RECORD_NO)
+        .join(repeated.join_side, [BATCH, KEY], "left_semi")
+        .groupBy(BATCH, KEY, "variant", RECORD_NO)
         .count()
     )
     return (
@@ -65,9 +77,7 @@ def preview_changes(snapshot: DataFrame, open_rows: DataFrame) -> DataFrame:
 
 def snapshot_differences(feed: DataFrame) -> DataFrame:
     """Per snapshot, how its ids compare with those of the snapshot before."""
-    records = feed.filter(F.isnotnull(KEY)).select(
-        KEY, BATCH, RECORD_NO, HISTORY.digest().alias("variant")
-    )
+    records = _by_id(feed.select(KEY, BATCH, RECORD_NO, HISTORY.digest().alias("variant")))
     by_batch = Window.partitionBy(KEY).orderBy(BATCH)
     # Ids are counted by when they were last seen first, so only counts meet the calendar.
     sightings = (
@@ -106,7 +116,8 @@ def snapshot_differences(feed: DataFrame) -> DataFrame:
 def absences(feed: DataFrame) -> DataFrame:
     """Each stretch of snapshots from which an id was missing, and when it came back, if it did."""
     by_batch = Window.partitionBy(KEY).orderBy(BATCH)
-    sightings = lookup(feed.select(KEY, BATCH).dropna().distinct(), _calendar(feed), [BATCH])
+    sightings = _by_id(feed.select(KEY, BATCH)).distinct()
+    sightings = sightings.join(measure(_calendar(feed)).join_side, BATCH)
     next_number = F.coalesce(F.lead("number").over(by_batch), F.col("batches") + 1)
     return sightings.select(
         KEY,
@@ -142,6 +153,12 @@ def column_profile(feed: DataFrame) -> DataFrame:
     )
 
 
+def _by_id(records: DataFrame) -> DataFrame:
+    """The records that have an id, gathered by it unless one is hot."""
+    keyed = records.filter(F.isnotnull(KEY))
+    return gather(keyed, [KEY], has_hot_key(keyed, [KEY]))
+
+
 def _calendar(feed: DataFrame) -> DataFrame:
     """The snapshots in order. With one row per scheduled run, a single window is enough."""
     in_order = Window.orderBy(BATCH)

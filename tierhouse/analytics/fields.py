@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions import phones
 from tierhouse.functions.geo import LATITUDE, LONGITUDE, in_range, is_origin
+from tierhouse.functions.text import strip_blanks
 from tierhouse.listings import COORDINATES, KEY, cleaned
 from tierhouse.operators.keyed import lookup
 
@@ -92,7 +93,7 @@ def international_phones(listings: DataFrame, calling_codes: DataFrame | None =
 
 
 def _country_name() -> Column:
-    return F.nullif(F.lower(F.btrim("country", F.lit(" \t\r\n "))), F.lit(""))
+    return F.nullif(F.lower(strip_blanks("country")), F.lit(""))
 
 
 def _shares_by_country(rows: DataFrame, verdict: Column) -> DataFrame:

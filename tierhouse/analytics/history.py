@@ -11,18 +11,16 @@ from tierhouse.functions.rows import digest
 from tierhouse.functions.times import days_from_to, hours, last_day_before, seconds_between
 from tierhouse.listings import ATTRIBUTES, HISTORY, KEY, PLACE, cleaned
 from tierhouse.operators.history import END, START, is_open
-from tierhouse.operators.running import following, has_hot_key, with_totals
-from tierhouse.operators.successions import successions
+from tierhouse.operators.keyed import gather, has_hot_key
+from tierhouse.operators.running import following, with_totals
+from tierhouse.operators.successions import value_changes
 
 
 def integrity_audit(bronze: DataFrame) -> DataFrame:
     """Per id the damage that stopped runs and repeated keys leave: gaps, overlaps, open rows."""
     keyed = bronze.filter(F.isnotnull(KEY))
     hot = has_hot_key(keyed, [KEY])
-    rows = keyed.select(KEY, START, END, _row_digest().alias("row"))
-    if not hot:
-        # One shuffle then serves all the steps below.
-        rows = rows.repartition(KEY)
+    rows = gather(keyed.select(KEY, START, END, digest(ATTRIBUTES).alias("row")), [KEY], hot)
     intervals = rows.groupBy(KEY, START, END).agg(
         F.count("*").alias("rows"), F.count_distinct("row").alias("different")
     )
@@ -47,28 +45,18 @@ def integrity_audit(bronze: DataFrame) -> DataFrame:
 
 def column_changes(bronze: DataFrame) -> DataFrame:
     """Which field of which listing changed when, from what to what, as the merge compares."""
-
-    def field_values(rows: DataFrame) -> DataFrame:
-        return rows.unpivot([KEY, START], list(ATTRIBUTES), "field", "value").distinct()
-
-    old, new = F.col("old.value"), F.col("new.value")
     return (
-        successions(bronze, KEY, field_values, matching=["field"])
-        .filter(HISTORY.differs(F.col("field"), old, new))
-        .select(
-            KEY,
-            F.col(START).alias("changed_at"),
-            "field",
-            old.alias("old_value"),
-            new.alias("new_value"),
-        )
+        value_changes(bronze, KEY, {name: F.col(name) for name in ATTRIBUTES})
+        .filter(HISTORY.differs(F.col("field"), F.col("old"), F.col("new")))
+        .select(KEY, START, "field", "old", "new")
+        .withColumnsRenamed({START: "changed_at", "old": "old_value", "new": "new_value"})
     )
 
 
 def type_transitions(bronze: DataFrame) -> DataFrame:
     """How often listings went from one type to another, and the share among that type's exits."""
     counted = (
-        _value_changes(bronze, F.trim("brewery_type"))
+        value_changes(bronze, KEY, {"type": F.trim("brewery_type")})
         .groupBy(F.col("old").alias("from_type"), F.col("new").alias("to_type"))
         .agg(F.sum("pairs").alias("transitions"), F.count_distinct(KEY).alias("listings"))
     )
@@ -84,7 +72,7 @@ def location_moves(bronze: DataFrame) -> DataFrame:
         for name in PLACE
     }
     return (
-        _value_changes(bronze, F.struct(*cleaned(*PLACE)))
+        value_changes(bronze, KEY, {"place": F.struct(*cleaned(*PLACE))})
         .withColumns({name: F.nullif(part, F.lit("")) for name, part in route.items()})
         .dropna(subset=list(route))
         .groupBy(*route)
@@ -150,30 +138,5 @@ def daily_counts(bronze: DataFrame, first_day: date, last_day: date, hour: int =
     )
 
 
-def _value_changes(bronze: DataFrame, value: Column) -> DataFrame:
-    """Where a value went from ``old`` to ``new``, and between how many ``pairs`` of distinct rows."""
-
-    def weigh(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(KEY, START, "value").agg(F.count_distinct("row").alias("rows"))
-
-    versions = bronze.select(KEY, START, value.alias("value"), _row_digest().alias("row"))
-    return (
-        successions(versions, KEY, weigh)
-        .filter(~F.equal_null("old.value", "new.value"))
-        .select(
-            KEY,
-            START,
-            F.col("old.value").alias("old"),
-            F.col("new.value").alias("new"),
-            (F.col("old.rows") * F.col("new.rows")).alias("pairs"),
-        )
-    )
-
-
-def _row_digest() -> Column:
-    """Tells apart the rows of one id and start."""
-    return digest((*ATTRIBUTES, END))
-
-
 def _sum_where(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)).otherwise(0))

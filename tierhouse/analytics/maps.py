@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tierhouse.functions.geo import LATITUDE, LONGITUDE, distance_km, is_located, position
 from tierhouse.listings import COORDINATES, KEY, PLACE
 from tierhouse.operators.components import connected_components
-from tierhouse.operators.keyed import lookup
+from tierhouse.operators.keyed import has_hot_key, lookup
 from tierhouse.operators.proximity import links_within, nearest_other
-from tierhouse.operators.running import exact_percentiles, has_hot_key
+from tierhouse.operators.running import exact_percentiles
 
 
 def located_points(silver: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tierhouse.analytics import (
     other_schemas,
 )
 from tierhouse.operators.history import as_of, is_open
-from tierhouse.sources.feed import batch_range, snapshot_at
+from tierhouse.sources.feed import nth_snapshot
 from tierhouse.sources.inputs import BRONZE, FEED, SILVER, Input
 
 PAST_MOMENT = datetime(2025, 4, 1, 12)
@@ -41,9 +41,8 @@ def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the first snapshot would find: new, changed, unchanged and absent ids."""
-    records = FEED.read(spark, data_dir)
-    first, _ = batch_range(records)
-    return feed.preview_changes(snapshot_at(records, first), bronze_open_rows(spark, data_dir))
+    first = nth_snapshot(FEED.read(spark, data_dir), 0)
+    return feed.preview_changes(first.records, bronze_open_rows(spark, data_dir))
 
 
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

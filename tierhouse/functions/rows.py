@@ -6,10 +6,13 @@ these trips would take longer than a small job itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+_BYTES_PER_VALUE = 16
 
 
 def packed(*names: str) -> Column:
@@ -20,20 +23,34 @@ def packed(*names: str) -> Column:
 def digest(names: Iterable[str], null_as: Mapping[str, str] | None = None) -> Column:
     """A 32-byte SHA-256 stand-in for several columns, so that comparing rows shuffles little.
 
-    The values are hashed as a JSON array of texts, which keeps the border between neighbours
-    unambiguous. Null differs from every text, except in a column for which ``null_as`` gives one.
+    The bytes FF and FE, which UTF-8 never uses, mark the borders between values and the nulls.
+    Null thus differs from every text, except in a column for which ``null_as`` gives one.
     """
 
-    def text(name: str) -> str:
-        value = f"string({_identifier(name)})"
-        return f"ifnull({value}, {_literal(null_as[name])})" if name in (null_as or {}) else value
+    def encoded(name: str) -> str:
+        stand_in = (null_as or {}).get(name)
+        null = "FE" if stand_in is None else stand_in.encode().hex()
+        return f"ifnull(binary(string({_identifier(name)})), X'{null}'), X'FF'"
 
-    return F.expr(f"unhex(sha2(to_json(array({', '.join(map(text, names))})), 256))")
+    return F.expr(f"unhex(sha2(concat({', '.join(map(encoded, names))}), 256))")
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def size_in_memory(schema: StructType) -> Column:
+    """A generous count of the bytes that a row takes: its text, and some for every value."""
+
+    def sizes(prefix: str, struct: StructType) -> Iterator[str]:
+        for item in struct:
+            path = prefix + _identifier(item.name)
+            if isinstance(item.dataType, StructType):
+                yield from sizes(f"{path}.", item.dataType)
+            elif isinstance(item.dataType, (StringType, BinaryType, ArrayType, MapType)):
+                yield f"ifnull(octet_length(string({path})), 0)"
+            else:
+                yield "0"
 
+    terms = list(sizes("", schema))
+    return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(terms)}L", *terms]))
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

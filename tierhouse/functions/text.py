@@ -16,6 +16,11 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_DECIMAL)), F.trim(text).try_cast("double"))
 
 
+def strip_blanks(text: Column | str) -> Column:
+    """Text without outer spaces, tabs, line breaks and no-break spaces."""
+    return F.btrim(text, F.lit(" \t\r\n\N{NO-BREAK SPACE}"))
+
+
 def fold_spelling(text: Column | str) -> Column:
     """Reduce a name to its lower-case letters and digits, without accents or punctuation."""
     # Spark has no function for Unicode decomposition (NFD), but it ships the ICU library.

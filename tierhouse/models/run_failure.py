@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.times import moment
 from tierhouse.monitoring.runs import DATE, JOB, dated_outcomes, failed
-from tierhouse.operators.keyed import lookup
-from tierhouse.operators.running import has_hot_key, previous, sum_before, with_totals
+from tierhouse.operators.keyed import has_hot_key, lookup
+from tierhouse.operators.running import previous, sum_before, with_totals
 from tierhouse.runtime import materialize
 
 # A job's own record outweighs the overall failure rate once it has this many runs.

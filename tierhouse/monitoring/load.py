@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.times import days_from_to, last_day_before
 from tierhouse.monitoring.runs import JOB, duration_seconds
-from tierhouse.operators.running import exact_percentiles, has_hot_key, sum_before, with_totals
+from tierhouse.operators.keyed import has_hot_key
+from tierhouse.operators.running import exact_percentiles, sum_before, with_totals
 
 _DAILY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.rows import digest, packed
 from tierhouse.operators.history import END, START
+from tierhouse.operators.keyed import gather
 from tierhouse.operators.running import (
     following,
     max_overall,
@@ -42,11 +43,8 @@ def fold_periods(
     version. ``versions`` counts what was folded. The history must have no ambiguous keys.
     """
     rows = history.select(key, START, END, packed(*values).alias("_values"))
-    if not hot:
-        # One shuffle then serves both the removal of copies and the windows.
-        rows = rows.repartition(key)
     versions = with_totals(
-        rows.distinct(),
+        gather(rows, [key], hot).distinct(),
         [key],
         [START],
         hot,

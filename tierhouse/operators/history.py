@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.rows import digest, packed
 from tierhouse.functions.times import moment
-from tierhouse.operators.keyed import latest_per_key, lookup
-from tierhouse.runtime import materialize
+from tierhouse.operators.keyed import gather, has_hot_key, latest_per_key, lookup
+from tierhouse.runtime import materialize, measure
 
 START = "start_timestamp"
 END = "end_timestamp"
@@ -156,7 +156,7 @@ def restate(
     start = moment(since)
     settled = history.filter(F.col(START) < start).drop(END).withColumnRenamed(START, time)
     earlier = known.filter(F.col(time) >= start).unionByName(settled, allowMissingColumns=True)
-    touched = arrived.select(spec.key).dropna().distinct()
+    touched = measure(arrived.select(spec.key).dropna().distinct()).join_side
     records = lookup(earlier, touched, [spec.key], "left_semi").unionByName(arrived)
     untouched = lookup(history, touched, [spec.key], "left_anti")
     return untouched.unionByName(build_history(records, spec, time, order))
@@ -185,7 +185,8 @@ def _versions(records: DataFrame, spec: HistorySpec, time: str, order: Sequence[
     """The records at which a key's values change, each ending where the next one starts."""
     needed = dict.fromkeys((*spec.columns, time, *order))
     keyed = records.filter(F.isnotnull(spec.key)).select(*needed)
-    # However hot a key was, its window holds one row per snapshot after the aggregation.
+    keyed = gather(keyed, [spec.key], has_hot_key(keyed, [spec.key]))
+    # However hot a key was, only one row per snapshot reaches its window.
     by_time = Window.partitionBy(spec.key).orderBy(time)
     return (
         latest_per_key(keyed, [spec.key, time], order)
@@ -213,19 +214,19 @@ def _merge(
     An open row that differs from that version ends where the version starts. An equal one stands
     in for it and ends where it would have ended.
     """
-    changes = materialize(_changes(open_rows, offered, spec, order, absent_end))
+    changes = measure(_changes(open_rows, offered, spec, order, absent_end))
     end = (
         F.when(F.isnull("_digest"), F.col("_from"))
         .when(F.col("_digest") == spec.digest(), F.col("_until"))
         .otherwise(F.col("_from"))
     )
     continued = (
-        lookup(open_rows, changes.drop("_new"), [spec.key])
+        lookup(open_rows, changes.join_side.drop("_new"), [spec.key])
         .withColumn(END, end)
         .withColumn(ACTION, F.when(F.isnotnull(END), CLOSE))
         .drop("_digest", "_from", "_until")
     )
-    inserted = changes.filter(F.isnotnull("_new")).select(spec.key, "_new.*")
+    inserted = changes.rows.filter(F.isnotnull("_new")).select(spec.key, "_new.*")
     return continued.unionByName(_as_inserted(inserted))
 
 

@@ -4,33 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.rows import packed
+from tierhouse.runtime import HOT_KEY_ROWS
 
+# A key with this share of all rows is hot however few they are.
+_HOT_SHARE = 0.2
+_COUNTERS = 1024
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column
-) -> DataFrame:
-    """The last row of each key by ``order`` (nulls lowest), plus any extra aggregates.
 
-    This is an aggregation, so each task reduces a hot key to one row before the shuffle.
-    Rows that tie on ``order`` are expected to be copies of each other.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key by ``order`` (nulls lowest). Rows that tie should be copies.
+
+    Spark applies a filter on the first rank before the shuffle as well as after it, so each task
+    sends on just one row of a hot key.
     """
-    others = [name for name in rows.columns if name not in keys]
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.max_by(packed(*others), packed(*order)).alias("_latest"),
-            *(aggregate.alias(name) for name, aggregate in extras.items()),
-        )
-        .select(*keys, "_latest.*", *extras)
-    )
+    last_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(last_first))
+    return ranked.filter("_rank = 1").drop("_rank")
 
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join each row to the one row of ``values`` that has its keys; null matches null.
+    """Join each row to the few rows of ``values`` that have its keys; null matches null.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a
     shuffle, which a side that was just grouped by the join keys does not. The null-safe
@@ -39,3 +35,23 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_keys = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(values.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows for one task. Only the key columns are read.
+
+    Keys are hashed to a fixed number of counters, among which that of a hot key stands out. The
+    answer chooses between plans with equal results, so an estimate is enough.
+    """
+    counters = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_COUNTERS))).count()
+    most, total = counters.selectExpr("ifnull(max(count), 0)", "ifnull(sum(count), 0)").first()
+    limit = min(HOT_KEY_ROWS.of(rows.sparkSession), _HOT_SHARE * total)
+    return most - total / _COUNTERS > limit
+
+
+def gather(rows: DataFrame, keys: Sequence[str], hot: bool) -> DataFrame:
+    """Shuffle rows by key once for all following steps, unless a key is too ``hot`` for that.
+
+    With a hot key each step shuffles on its own, finer columns and pre-aggregates before it does.
+    """
+    return rows if hot else rows.repartition(*keys)

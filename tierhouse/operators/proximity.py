@@ -26,7 +26,7 @@ from tierhouse.functions.geo import (
     position,
 )
 from tierhouse.operators.keyed import lookup
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, measure
 
 _SPOT = (LATITUDE, LONGITUDE)
 
@@ -102,23 +102,27 @@ def _search(spots: DataFrame, radius_km: float) -> DataFrame:
         "second",
     )
     probes = _with_cells_in_reach(lone, F.col("reach"), F.col("side")).select(
-        F.xxhash64("side", "near").alias("bucket"), F.col("first").alias("asker"), *_SPOT
+        F.xxhash64("side", "near").alias("bucket"), F.col("first").alias("asker"), "reach", *_SPOT
     )
 
-    # The probes of one key meet a bucket as one, so its many spots never pair with each other.
-    askers = probes.groupBy("bucket", "asker").agg(
-        (F.count("*") == 1).alias("single"), *(F.min(name).alias(name) for name in _SPOT)
-    )
-    other = F.when(F.col("first") != F.col("asker"), F.col("first")).otherwise(F.col("second"))
-    met = askers.join(candidates.hint("merge"), "bucket").withColumn("key", other).dropna(subset="key")
-    several = met.filter(~F.col("single")).drop(*_SPOT).join(probes.hint("merge"), ["bucket", "asker"])
+    def meet(askers: DataFrame) -> DataFrame:
+        other = F.expr("if(first != asker, first, second)")
+        met = askers.join(candidates.hint("merge"), "bucket")
+        return met.withColumn("key", other).dropna(subset="key")
+
+    spots_per_key = lone.groupBy(F.col("first").alias("asker")).count()
+    widespread = measure(spots_per_key.filter(F.col("count") > _FEW_SPOTS))
+    pairs = meet(probes.join(widespread.join_side, "asker", "left_anti"))
+    if widespread.count:
+        # The probes of such a key meet a bucket as one, so they never pair with each other.
+        crowd = probes.join(widespread.join_side, "asker", "left_semi")
+        shared = meet(crowd.select("bucket", "asker").distinct())
+        pairs = pairs.unionByName(shared.join(crowd.hint("merge"), ["bucket", "asker"]))
     return (
-        met.filter("single")
-        .unionByName(several)
-        .withColumn("distance_km", distance_km(position(), F.col("there")))
+        pairs.withColumn("distance_km", distance_km(position(), F.col("there")))
+        .filter(F.col("distance_km") <= F.least("reach", F.lit(radius_km)))
         .groupBy(*_SPOT)
         .agg(F.min(F.struct("distance_km", "key")).alias("best"))
-        .filter(F.col("best.distance_km") <= radius_km)
     )
 
 
@@ -167,18 +171,18 @@ def _links_between_cells(
     links = []
     pairs = _nearby_cells(cells, reach=limit + 2 * side)
     for cell_side in (side / 2**depth for depth in itertools.count()):
-        pairs = materialize(pairs.filter(may_touch))
+        undecided = measure(pairs.filter(may_touch), counting=~touches & ~small)
+        pairs = undecided.rows
         proven = pairs.filter(touches).select("a", "b")
-        single_spots = spots.select(grid_cell(cell_side).alias("whole"), F.struct(*AXES).alias("part"))
+        whole = grid_cell(cell_side).alias("whole")
+        single_spots = spots.select(whole, F.struct(*AXES).alias("part"))
         compared = _replace_by_parts(pairs.filter(~touches & small), single_spots)
         links += [proven, compared.filter(touches).select("a", "b")]
+        if not undecided.count:
+            return links
 
         crowded = pairs.filter(~touches & ~small)
-        if crowded.isEmpty():
-            return links
-        halves = _cells(spots, cell_side / 2).select(
-            grid_cell(cell_side).alias("whole"), F.col("box").alias("part")
-        )
+        halves = _cells(spots, cell_side / 2).select(whole, F.col("box").alias("part"))
         pairs = _replace_by_parts(crowded.join(proven, ["a", "b"], "left_anti"), halves)
 
 

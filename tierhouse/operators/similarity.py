@@ -1,12 +1,13 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
+Only texts that share a block are compared, and no block may be crowded. At first a block holds
+the texts of one group and length. A crowded one is refined by the pigeonhole filter of Li, Deng,
+Wang and Feng, "Pass-Join" (VLDB 2011), with more pieces for sharper blocks:
+
 Cut a text into five pieces. Two edits spoil at most two of them, so the other three recur in the
 edited text, moved by a known number of places at most. Each choice of two spoiled pieces
-therefore names a block, and only texts that share a block are compared. This is the pigeonhole
-filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011), with more pieces for sharper blocks.
-
-Texts with much in common, such as the numbered branches of a chain, can still crowd a block. They
-differ only in the spoiled pieces, so those are cut in five again, until no block is crowded.
+therefore names a smaller block. Texts with much in common, such as the numbered branches of a
+chain, can crowd that one too. They differ only in the spoiled pieces, which are then cut again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, measure
 
 MAX_EDITS = 2
 
@@ -33,33 +34,39 @@ def similar_texts(
     Returns the group columns, ``text_a``, ``text_b`` and ``edits``, each pair once. An edit
     inserts, deletes or replaces one code point. ``crowded_above`` affects only the speed.
     """
-    whole = F.col(text)
-    distinct = materialize(
-        texts.select(F.struct(*group).alias("group"), whole.alias("text")).distinct()
-    ).withColumns({"block": F.xxhash64("group"), "rest": F.col("text")})
+    distinct = texts.select(F.struct(*group).alias("group"), F.col(text).alias("text")).distinct()
+    distinct = materialize(distinct.withColumn("letters", _letter_parity()))
+    first_block = {"block": F.expr("xxhash64(group, length(text) - growth)"), "rest": F.col("text")}
     # Every text is listed at its own length and looks for the texts that are up to two shorter.
-    listed = distinct.withColumn("growth", F.lit(0))
-    looking = distinct.withColumn("growth", F.explode(F.lit(list(range(MAX_EDITS + 1))))).filter(
-        F.length("text") >= F.col("growth")
+    listed, looking = (
+        distinct.withColumn("growth", F.explode(F.lit(growths)))
+        .filter("length(text) >= growth")
+        .withColumns(first_block)
+        for growths in ([0], list(range(MAX_EDITS + 1)))
     )
 
     found = []
-    while True:
-        listed, looking = _into_blocks(listed, shifted=False), _into_blocks(looking, shifted=True)
-        crowded = materialize(
-            listed.filter(F.length("rest") > MAX_EDITS)
-            .groupBy("block")
-            .count()
-            .filter(F.col("count") > crowded_above)
-            .select("block")
+    while (crowded := measure(_crowded_blocks(listed, crowded_above))).count:
+        sparse, dense = (
+            [rows.join(crowded.join_side, "block", how) for rows in (listed, looking)]
+            for how in ("left_anti", "left_semi")
         )
-        if crowded.isEmpty():
-            found.append(_compare(listed, looking))
-            break
-        found.append(_compare(listed.join(crowded, "block", "left_anti"), looking))
-        listed = materialize(listed.join(crowded, "block", "left_semi"))
-        looking = materialize(looking.join(crowded, "block", "left_semi"))
-    return reduce(DataFrame.union, found).distinct().select("group.*", "text_a", "text_b", "edits")
+        found.append(_compare(*sparse))
+        listed, looking = map(_into_blocks, map(materialize, dense), (False, True))
+    pairs = reduce(DataFrame.union, found, _compare(listed, looking))
+    return pairs.distinct().select("group.*", "text_a", "text_b", "edits")
+
+
+def _letter_parity() -> Column:
+    """One bit per letter that occurs an odd number of times. An edit flips at most two bits."""
+    flip = "(bits, letter) -> bits ^ shiftleft(1L, ascii(letter))"
+    return F.expr(f"aggregate(array_remove(split(text, ''), ''), 0L, {flip})")
+
+
+def _crowded_blocks(listed: DataFrame, limit: int) -> DataFrame:
+    """The blocks to refine. Texts whose rest is tiny all match, so cutting would not help."""
+    sizes = listed.filter(F.length("rest") > MAX_EDITS).groupBy("block").count()
+    return sizes.filter(F.col("count") > limit).select("block")
 
 
 def _damage_patterns(growth: int, shifted: bool) -> list[tuple[int, int, int]]:
@@ -90,7 +97,7 @@ def _into_blocks(rows: DataFrame, shifted: bool) -> DataFrame:
     def cut(piece: Column) -> Column:
         return F.floor((length - growth) * piece / _PIECES).cast("int")
 
-    def part(start: Column | str, stop: Column | str) -> Column:
+    def part(start: str, stop: str) -> Column:
         return F.expr(f"substring(rest, {start} + 1, {stop} - {start})")
 
     first, second, shift = F.col("first"), F.col("second"), F.col("shift")
@@ -123,16 +130,16 @@ def _into_blocks(rows: DataFrame, shifted: bool) -> DataFrame:
 
 def _compare(listed: DataFrame, looking: DataFrame) -> DataFrame:
     """Measure the texts that share a block. Blocks are hashes, so the group is checked again."""
-    left = listed.select("block", "group", F.col("text").alias("text_a"))
-    right = looking.select(
-        "block", "growth", F.col("group").alias("group_b"), F.col("text").alias("text_b")
+    left = listed.selectExpr("block", "group", "letters", "text AS text_a")
+    right = looking.selectExpr(
+        "block", "growth", "group AS group_b", "letters AS letters_b", "text AS text_b"
     )
-    once = (F.col("growth") > 0) | (F.col("text_a") < F.col("text_b"))
+    alike = F.expr(f"bit_count(letters ^ letters_b) <= {2 * MAX_EDITS} - growth")
+    once = F.expr("(growth > 0 OR text_a < text_b) AND group = group_b")
+    edits = F.when(alike & once, F.levenshtein("text_a", "text_b", MAX_EDITS))
     return (
         # Spark underestimates exploded rows and might otherwise broadcast them.
         left.join(right.hint("merge"), "block")
-        .filter(once & (F.col("group") == F.col("group_b")))
-        .select("group", "text_a", "text_b")
-        .withColumn("edits", F.levenshtein("text_a", "text_b", MAX_EDITS))
-        .filter(F.col("edits") > 0)
+        .select("group", "text_a", "text_b", edits.alias("edits"))
+        .filter("edits > 0")
     )

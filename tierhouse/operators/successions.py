@@ -1,44 +1,75 @@
-"""Pairing what a history says about a key with what it says at the key's next start."""
+"""How the values of a key change from each start in its history to the next."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.rows import digest, packed
 from tierhouse.operators.history import START
-from tierhouse.operators.keyed import lookup
-from tierhouse.operators.running import following, has_hot_key, with_totals
-from tierhouse.runtime import materialize
-
-
-def successions(
-    history: DataFrame,
-    key: str,
-    summarise: Callable[[DataFrame], DataFrame],
-    matching: Sequence[str] = (),
-) -> DataFrame:
-    """Join the summary of each start of a key to the summary of its next greater start.
-
-    A damaged history can hold any number of rows per key and start, so rows are never paired
-    directly. ``summarise`` first reduces them to the distinct values of interest; it must keep
-    the key, the start and the ``matching`` columns. The result has these, with the later start,
-    and the remaining columns of the two sides in the structs ``old`` and ``new``.
+from tierhouse.operators.keyed import gather, has_hot_key
+from tierhouse.operators.running import previous, with_totals
+from tierhouse.runtime import materialize, measure
+
+
+def value_changes(history: DataFrame, key: str, values: Mapping[str, Column]) -> DataFrame:
+    """Compare the distinct rows of each start of a key with those of its next greater start.
+
+    ``values`` are named expressions of one type. The result has the key, the later start, the
+    name as ``field``, an ``old`` and a different ``new`` value, and the number of ``pairs`` of
+    rows between which that change happens.
+
+    Nearly every start has one row, and a window compares it with the one before. A damaged
+    history can hold any number of rows per start. Those are counted by value, never paired.
     """
-    starts = history.select(key, START).dropna()
-    hot, next_start = has_hot_key(starts, [key]), following(F.col(START))
-    steps = materialize(
-        with_totals(starts.distinct(), [key], [START], hot, _next=next_start).dropna()
+    keyed = history.filter(F.isnotnull(key)).withColumn("_values", F.array(*values.values()))
+    steps = materialize(_steps(keyed.select(key, START, "_values"), key))
+    changes = steps.filter("NOT _crowded").selectExpr(key, START, "inline(_changes)", "1L AS pairs")
+
+    both_ends = f"stack(2, false, _earlier, true, {START}) AS (_later, {START})"
+    ends = measure(steps.filter("_crowded").selectExpr(key, f"{START} AS _step", both_ends))
+    if ends.count:
+        rows = keyed.select(key, START, "_values", digest(history.columns).alias("_row"))
+        changes = changes.unionByName(_counted(rows.join(ends.join_side, [key, START]), key))
+    return changes.withColumn("field", F.get(F.lit(list(values)), "field"))
+
+
+def _steps(rows: DataFrame, key: str) -> DataFrame:
+    """The steps between starts that change a value, or have several rows at either end."""
+    hot = has_hot_key(rows, [key])
+    starts = (
+        gather(rows, [key], hot)
+        .groupBy(key, START)
+        .agg(F.expr("min(_values) AS _values"), F.expr("count(*) > 1 AS _crowded"))
+    )
+    before = previous(packed(START, "_crowded", "_values"))
+    changes = """filter(
+        transform(_values, (new, i) -> struct(i AS field, _before._values[i] AS old, new AS new)),
+        change -> change.old IS DISTINCT FROM change.new
+    )"""
+    return (
+        with_totals(starts, [key], [START], hot, _before=before)
+        .filter("_before IS NOT NULL")
+        .withColumn("_crowded", F.expr("_crowded OR _before._crowded"))
+        .filter("_crowded OR _values != _before._values")
+        .selectExpr(key, START, f"_before.{START} AS _earlier", "_crowded", f"{changes} _changes")
     )
-    earlier = lookup(history, steps, [key, START], "inner").withColumn(START, F.col("_next"))
-    arrivals = steps.select(key, F.col("_next").alias(START))
-    later = lookup(history, arrivals, [key, START], "left_semi")
-    shared = [key, START, *matching]
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        summary = summarise(rows)
-        values = [column for column in summary.columns if column not in shared]
-        return summary.select(*shared, F.struct(*values).alias(name))
 
-    return side(earlier.drop("_next"), "old").join(side(later, "new"), shared)
+def _counted(rows: DataFrame, key: str) -> DataFrame:
+    """The changes of steps, from the rows at their earlier and ``_later`` ends."""
+    counts = materialize(
+        rows.selectExpr("*", "posexplode(_values) AS (field, value)")
+        .groupBy(key, "_step", "field", "value", "_later")
+        .agg(F.count_distinct("_row").alias("rows"))
+    )
+    step = [key, START, "field"]
+    old = counts.filter("NOT _later").drop("_later").toDF(*step, "old", "old_rows")
+    new = counts.filter("_later").drop("_later").toDF(*step, "new", "new_rows")
+    return (
+        old.join(new, step)
+        .filter("old IS DISTINCT FROM new")
+        .selectExpr(*step, "old", "new", "old_rows * new_rows AS pairs")
+    )

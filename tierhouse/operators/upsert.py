@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions.rows import packed
 from tierhouse.functions.times import moment
 from tierhouse.operators.history import ACTION, INSERT
-from tierhouse.operators.keyed import latest_per_key, lookup
-from tierhouse.runtime import materialize, materialize_counting
+from tierhouse.operators.keyed import lookup
+from tierhouse.runtime import materialize, measure
 
 UPDATED = "update_timestamp"
 UPDATE = "update"
@@ -50,13 +50,14 @@ def upsert(
         lookup(sent, written, [key]).filter(unknown | (F.col(changed_at) > F.col("_written")))
     )
     candidates, disputed = news.filter(~unknown), F.isnotnull("_disputed_at")
-    offers, disputes = materialize_counting(_offers(candidates, key, changed_at), disputed)
+    offers = measure(_offers(candidates, key, changed_at), counting=disputed)
 
     outdated = F.expr(f"_offered_at > {UPDATED} AND (_disputed_at > {UPDATED}) IS NOT TRUE")
     offered = F.col("_offer").withField(UPDATED, moment(run_time))
-    refreshed = _overwrite(lookup(stored, offers, [key]), key, values, outdated, offered)
+    refreshed = _overwrite(lookup(stored, offers.join_side, [key]), key, values, outdated, offered)
     inserted = insert_all(news.filter(unknown).select(key, "_offer.*"), run_time)
-    return Upsert(refreshed.unionByName(inserted), offers.filter(disputed).select(key), disputes)
+    conflicts = offers.rows.filter(disputed).select(key)
+    return Upsert(refreshed.unionByName(inserted), conflicts, offers.count)
 
 
 def upsert_latest(stored: DataFrame, latest: DataFrame, key: str, sequence: str) -> DataFrame:
@@ -67,13 +68,13 @@ def upsert_latest(stored: DataFrame, latest: DataFrame, key: str, sequence: str)
     number yields only to a later timestamp.
     """
     values = [name for name in stored.columns if name not in (key, UPDATED)]
-    offers = materialize(latest.select(key, packed(*values, UPDATED).alias("_offer")))
+    offers = measure(latest.select(key, packed(*values, UPDATED).alias("_offer")))
     offer = F.col("_offer")
     newer = (offer[UPDATED] > F.col(UPDATED)) | (
         (offer[UPDATED] == F.col(UPDATED)) & (offer[sequence] > F.col(sequence))
     )
-    refreshed = _overwrite(lookup(stored, offers, [key]), key, values, newer, offer)
-    unknown = offers.join(stored.select(key).distinct(), key, "left_anti")
+    refreshed = _overwrite(lookup(stored, offers.join_side, [key]), key, values, newer, offer)
+    unknown = offers.rows.join(stored.select(key).distinct(), key, "left_anti")
     return refreshed.unionByName(unknown.select(key, "_offer.*", F.lit(INSERT).alias(ACTION)))
 
 

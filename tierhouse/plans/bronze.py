@@ -21,7 +21,7 @@ from tierhouse.operators.quality import require_rows, require_unique
 from tierhouse.plans.lake import bronze_table, landing_table
 from tierhouse.plans.landing import run_landing
 from tierhouse.sources.api import PageSource
-from tierhouse.sources.feed import batch_times
+from tierhouse.sources.feed import snapshots
 from tierhouse.sources.tables import Commit, HistoryTable, Progress, Table, extend_schema
 
 
@@ -77,7 +77,8 @@ def load_backlog(feed: DataFrame, bronze_path: str) -> Commit:
     """
     bronze = bronze_table(feed.sparkSession, bronze_path)
     stored = bronze.latest()
-    waiting = [time for time in batch_times(feed) if not stored.covers(Progress.of_run(time))]
+    run_times = (snapshot.run_time for snapshot in snapshots(feed))
+    waiting = [time for time in run_times if not stored.covers(Progress.of_run(time))]
     if not waiting:
         return stored
     open_rows = bronze.read_open() if stored.version else bronze.read_or_empty()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,7 +11,7 @@ from tierhouse.plans.lake import report_path
 from tierhouse.plans.silver import run_silver
 from tierhouse.plans.validation import run_validation
 from tierhouse.runtime import report_frame
-from tierhouse.sources.feed import batch_times, snapshot_at
+from tierhouse.sources.feed import Snapshot, snapshots
 from tierhouse.sources.tables import Progress, Table
 
 _JOURNAL_COLUMNS = """
@@ -36,20 +34,17 @@ def catch_up(feed: DataFrame, bronze_path: str, silver_path: str, gold_path: str
     spark = feed.sparkSession
     journal = journal_table(spark, bronze_path)
     finished = journal.latest()
-    for run_time in batch_times(feed):
-        progress = Progress.of_run(run_time)
+    for snapshot in snapshots(feed):
+        progress = Progress.of_run(snapshot.run_time)
         if not finished.covers(progress):
-            records = snapshot_at(feed, run_time)
-            line = _run_snapshot(records, bronze_path, silver_path, gold_path, run_time)
+            line = _run_snapshot(snapshot, bronze_path, silver_path, gold_path)
             journal.append(report_frame(spark, [line], journal.schema), progress=progress)
     return journal.read_or_empty()
 
 
-def _run_snapshot(
-    records: DataFrame, bronze_path: str, silver_path: str, gold_path: str, run_time: datetime
-) -> dict:
-    spark = records.sparkSession
-    bronze = load_snapshot(records, bronze_path, run_time).counts
+def _run_snapshot(snapshot: Snapshot, bronze_path: str, silver_path: str, gold_path: str) -> dict:
+    spark, run_time = snapshot.records.sparkSession, snapshot.run_time
+    bronze = load_snapshot(snapshot.records, bronze_path, run_time).counts
     silver = run_silver(spark, bronze_path, silver_path, run_time).counts
     validation = run_validation(spark, silver_path, gate=False).first()
     if validation.passed:

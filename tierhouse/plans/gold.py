@@ -11,7 +11,7 @@ from tierhouse.errors import JobError
 from tierhouse.functions.times import moment
 from tierhouse.listings import GOLD_DIMENSIONS, REQUIRED, cleaned
 from tierhouse.operators.counts import COUNT, adjust_counts, count_by
-from tierhouse.operators.history import END, START, as_of, valid_at
+from tierhouse.operators.history import as_of, valid_at
 from tierhouse.operators.quality import require_rows, valid_rows
 from tierhouse.plans.lake import bronze_table, gold_table, silver_table
 from tierhouse.runtime import materialize
@@ -58,12 +58,10 @@ def refresh_incrementally(
         raise JobError(f"{gold_path} cannot be moved from {since} to {until}")
 
     before, after = moment(since), moment(until)
-    # The plain range conditions reach the Parquet scan and skip the files of earlier runs.
-    in_period = F.col(START).between(before, after) | F.col(END).between(before, after)
     changes = (
         bronze_table(spark, bronze_path)
-        .read()
-        .filter(in_period & (valid_at(before) != valid_at(after)))
+        .read_changed(since)
+        .filter(valid_at(before) != valid_at(after))
         .select(*cleaned(*GOLD_DIMENSIONS), valid_at(after).alias("entered"))
     )
     movements = materialize(adjust_counts(gold.read(), changes, GOLD_DIMENSIONS, "entered"))

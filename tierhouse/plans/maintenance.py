@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructType
 from tierhouse.listings import BATCH, CLEAN_SCHEMA, HISTORY, KEY, RECORD_NO, SILVER_VALUES, clean
 from tierhouse.operators import history
 from tierhouse.operators.compaction import ambiguous_keys, fold_periods
-from tierhouse.operators.running import has_hot_key
+from tierhouse.operators.keyed import has_hot_key
 from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, report_path
 from tierhouse.sources.tables import Commit, Progress, Table, extend_schema
 

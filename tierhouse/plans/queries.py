@@ -22,7 +22,7 @@ from tierhouse.plans.silver import run_silver
 from tierhouse.runtime import new_work_folder
 from tierhouse.sources import pages
 from tierhouse.sources.api import RecordedApi
-from tierhouse.sources.feed import batch_range, land_json, read_json, snapshot_at
+from tierhouse.sources.feed import land_json, nth_snapshot, read_json
 from tierhouse.sources.inputs import API_PAGES, BRONZE, FEED, SILVER
 from tierhouse.sources.tables import Table
 
@@ -112,10 +112,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 def bronze_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new bronze table made from the first snapshot, which is landed as JSON on the way."""
     paths = LakePaths.under(new_work_folder(spark, "lake"))
-    feed = FEED.read(spark, data_dir)
-    first, _ = batch_range(feed)
-    land_json(snapshot_at(feed, first), paths.landing)
-    bronze.load_snapshot(read_json(spark, paths.landing), paths.bronze, first)
+    first = nth_snapshot(FEED.read(spark, data_dir), 0)
+    land_json(first.records, paths.landing)
+    bronze.load_snapshot(read_json(spark, paths.landing), paths.bronze, first.run_time)
     return bronze_table(spark, paths.bronze).read()
 
 
@@ -129,18 +128,16 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the rows that merging the first snapshot closes and inserts."""
     paths, target = stored_lake(spark, data_dir), new_work_folder(spark, "change-set")
-    feed = FEED.read(spark, data_dir)
-    first, _ = batch_range(feed)
-    bronze.publish_change_set(snapshot_at(feed, first), paths.bronze, target, first)
+    first = nth_snapshot(FEED.read(spark, data_dir), 0)
+    bronze.publish_change_set(first.records, paths.bronze, target, first.run_time)
     return bronze.change_set_table(spark, target).read().select(ACTION, *BRONZE.schema.names)
 
 
 def bronze_merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the last snapshot was merged as the full truth, closing what it lacks."""
     paths = stored_lake(spark, data_dir)
-    feed = FEED.read(spark, data_dir)
-    _, last = batch_range(feed)
-    bronze.load_snapshot(snapshot_at(feed, last), paths.bronze, last, close_absent=True)
+    last = nth_snapshot(FEED.read(spark, data_dir), -1)
+    bronze.load_snapshot(last.records, paths.bronze, last.run_time, close_absent=True)
     return bronze_table(spark, paths.bronze).read()
 
 

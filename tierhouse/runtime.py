@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierhouse.functions.rows import size_in_memory
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -23,10 +26,28 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One daily run generates more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A threshold that a session setting can override. It affects speed, never results."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# The most memory that a broadcast side may take, and the most rows of a key left to one task.
+BROADCAST_BYTES = Limit("spark.tierhouse.broadcastBytes", 32 << 20)
+HOT_KEY_ROWS = Limit("spark.tierhouse.hotKeyRows", 100_000)
+
+
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -64,14 +85,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(
-    rows: DataFrame, condition: Column | None = None
-) -> tuple[DataFrame, int]:
-    """``materialize`` rows and count them, or those that meet a condition, in the same pass."""
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows, how many were counted, and about how much memory they take."""
+
+    rows: DataFrame
+    count: int
+    size_bytes: int
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows for a join: broadcast if their measured size allows it, else shuffled."""
+        fits = self.size_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+        return self.rows.hint("broadcast" if fits else "merge")
+
+
+def measure(rows: DataFrame, counting: Column | None = None) -> Measured:
+    """``materialize`` rows, and in the same pass size them and count all or some of them."""
     observation = Observation()
-    tally = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, tally.alias("rows")))
-    return stored, observation.get["rows"]
+    count = F.count("*") if counting is None else F.count_if(counting)
+    size = F.sum(size_in_memory(rows.schema))
+    stored = materialize(rows.observe(observation, count.alias("count"), size.alias("size")))
+    seen = observation.get
+    return Measured(stored, seen["count"], seen["size"] or 0)
 
 
 def is_empty(rows: DataFrame) -> bool:

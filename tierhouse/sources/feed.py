@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +10,38 @@ from pyspark.sql import functions as F
 
 from tierhouse.errors import EmptyDataError
 from tierhouse.functions.times import moment
-from tierhouse.listings import BATCH, FEED_SCHEMA
+from tierhouse.listings import BATCH, FEED_SCHEMA, RECORD_NO
 from tierhouse.sources.tables import JSON_WRITE_OPTIONS
 
 
-def batch_times(feed: DataFrame) -> list[datetime]:
-    """The run times of the snapshots, oldest first. There is one per scheduled run."""
-    return sorted(row[BATCH] for row in feed.select(BATCH).distinct().collect())
+@dataclass(frozen=True)
+class Snapshot:
+    """The records that one scheduled run delivered."""
 
+    run_time: datetime
+    records: DataFrame
 
-def batch_range(feed: DataFrame) -> tuple[datetime, datetime]:
-    """The run times of the first and the last snapshot. Fails if the feed is empty."""
-    first, last = feed.agg(F.min(BATCH), F.max(BATCH)).first()
-    if first is None:
-        raise EmptyDataError("The feed holds no snapshot")
-    return first, last
 
+def snapshots(feed: DataFrame) -> list[Snapshot]:
+    """The snapshots of a feed, oldest first. There is one per scheduled run.
 
-def snapshot_at(feed: DataFrame, run_time: datetime) -> DataFrame:
-    """The records of one snapshot. The filter is a literal, so it reaches the scan."""
-    return feed.filter(F.col(BATCH) == moment(run_time))
+    Spark cannot skip Parquet row groups by a zone-less time. Each snapshot is therefore also
+    filtered by the range of its record numbers, which grow as the feed is written.
+    """
+
+    def snapshot(run_time: datetime, first: int, last: int) -> Snapshot:
+        in_range = F.col(RECORD_NO).between(first, last)
+        return Snapshot(run_time, feed.filter(in_range & (F.col(BATCH) == moment(run_time))))
+
+    ranges = feed.groupBy(BATCH).agg(F.min(RECORD_NO), F.max(RECORD_NO)).collect()
+    return [snapshot(*row) for row in sorted(ranges)]
+
+
+def nth_snapshot(feed: DataFrame, index: int) -> Snapshot:
+    """One of ``snapshots``, such as the first (0) or the last (-1). Fails if the feed is empty."""
+    if found := snapshots(feed):
+        return found[index]
+    raise EmptyDataError("The feed holds no snapshot")
 
 
 def land_json(records: DataFrame, folder: str) -> None:

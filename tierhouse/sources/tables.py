@@ -23,10 +23,11 @@ from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tierhouse.errors import ConcurrentWriteError, EmptyDataError, JobError, MissingTableError
-from tierhouse.operators.history import is_open, is_unsettled
+from tierhouse.functions.text import strip_blanks
+from tierhouse.operators.history import END, START, is_open, is_unsettled
 from tierhouse.runtime import report_frame
 from tierhouse.sources.files import Folder
 
@@ -82,9 +83,9 @@ def folder_key(value: Column) -> Column:
 
     The value itself stays in the files, because folder names cannot tell null from ``''``.
     """
-    words = F.trim(F.regexp_replace(F.lower(value), r"[^\p{L}\p{Nd}]+", " "))
-    name = F.left(F.translate(F.url_encode(words), "+%", "_"), F.lit(_FOLDER_NAME_LENGTH))
-    return F.when(F.rlike(value, F.lit(r"[\p{L}\p{Nd}]")), name).otherwise("none")
+    encoded = F.url_encode(F.lower(strip_blanks(value)))
+    name = F.replace(F.replace(encoded, F.lit("+"), F.lit("_")), F.lit("%"))
+    return F.coalesce(F.nullif(F.left(name, F.lit(_FOLDER_NAME_LENGTH)), F.lit("")), F.lit("none"))
 
 
 @cache
@@ -189,32 +190,40 @@ class Table:
             return {}
         return {self._key_column: _folder_key_of(self.partition_by)}
 
+    @cached_property
+    def _day_columns(self) -> dict[str, Column]:
+        """Hidden dates kept in the files. Spark skips files by them, but not by zone-less times."""
+        return {}
+
     def _has_value(self, value: str | None) -> Column:
         return F.col(self.partition_by).eqNullSafe(value)
 
     def _in_folder_of(self, value: str | None) -> Column:
         return F.col(self._key_column) == folder_key(F.lit(value).cast("string"))
 
-    def _with_folder_columns(self, *names: str) -> StructType:
-        return StructType([*self.schema, *(StructField(name, StringType()) for name in names)])
+    def _stored_schema(self, *folder_levels: str) -> StructType:
+        days = (StructField(name, DateType()) for name in self._day_columns)
+        folders = (StructField(name, StringType()) for name in folder_levels)
+        return StructType([*self.schema, *days, *folders])
 
     def _scan(self, commit: Commit) -> DataFrame:
-        """The rows of a commit, with one more column for each folder level."""
+        """The rows of a commit, with their hidden dates and folder levels."""
         if not commit.version:
             raise MissingTableError(f"No table has been written to {self.path}")
         reader = self.spark.read.format(self.file_format)
         if commit.adopted:
-            return reader.schema(self.schema).load(commit.adopted).withColumns(self._layout)
+            rows = reader.schema(self.schema).load(commit.adopted)
+            return rows.withColumns({**self._day_columns, **self._layout})
         return (
-            reader.schema(self._with_folder_columns("write", *self._layout))
+            reader.schema(self._stored_schema("write", *self._layout))
             .options(basePath=self.path, mode="FAILFAST")
             .load([f"{self.path}/{folder}" for folder in commit.folders])
         )
 
     def _read(self, commit: Commit, folders: Column | None = None) -> DataFrame:
-        """The rows of a commit, narrowed by a condition on the folder levels."""
-        rows = self._scan(commit)
-        return (rows if folders is None else rows.filter(folders)).drop("write", *self._layout)
+        """The rows of a commit, narrowed by a condition on hidden dates and folder levels."""
+        rows = self._scan(commit) if folders is None else self._scan(commit).filter(folders)
+        return rows.drop("write", *self._day_columns, *self._layout)
 
     def _with_adopted(
         self, base: Commit, rows: DataFrame, folders: Column | None = None
@@ -263,7 +272,8 @@ class Table:
         tallies = [F.count_if(condition).alias(name) for name, condition in counts.items()]
         (
             rows.observe(observation, F.count("*").alias("rows"), *tallies)
-            .to(self._with_folder_columns(*layout))
+            .withColumns(self._day_columns)
+            .to(self._stored_schema(*layout))
             .write.format(self.file_format)
             .options(**(JSON_WRITE_OPTIONS if self.file_format == "json" else {}))
             .partitionBy(*layout)
@@ -296,6 +306,10 @@ class HistoryTable(Table):
             folders &= self._in_folder_of(near)
         return self._read(replace(commit, folders=listed), folders).filter(is_open())
 
+    def read_changed(self, since: datetime) -> DataFrame:
+        """The versions that began or ended on a time's day or later. Older files are skipped."""
+        return self._read(self.latest(), F.col("changed_on") >= since.date())
+
     def replace_open(self, rows: DataFrame, **options) -> Commit:
         """Replace the open rows by the result of a merge, which also holds the rows it closed."""
         base = self.latest()
@@ -312,7 +326,7 @@ class HistoryTable(Table):
         folder of their own, so that the next revision does not drag older rows along again.
         """
         base, unsettled = self.latest(), is_unsettled(since)
-        touched = [] if base.adopted else self._folders_holding(base, unsettled)
+        touched = [] if base.adopted else self._unsettled_folders(base, since)
         rows = self._read(replace(base, folders=touched))
         revised = change(rows.filter(unsettled)).unionByName(rows.filter(~unsettled))
         validity = F.when(is_open(), "open").when(unsettled, "recent").otherwise("closed")
@@ -326,7 +340,13 @@ class HistoryTable(Table):
     def _layout(self) -> dict[str, Column]:
         return {"validity": F.when(is_open(), "open").otherwise("closed"), **super()._layout}
 
-    def _folders_holding(self, commit: Commit, condition: Column) -> list[str]:
-        """The outermost partitions with a row that meets a condition: three per write at most."""
-        found = self._scan(commit).filter(condition).select("write", "validity").distinct()
-        return [f"write={row.write}/validity={row.validity}" for row in found.collect()]
+    @cached_property
+    def _day_columns(self) -> dict[str, Column]:
+        return {"changed_on": F.greatest(START, END).cast("date")}
+
+    def _unsettled_folders(self, commit: Commit, since: datetime) -> list[str]:
+        """The outermost partitions that hold an unsettled version: three per write at most."""
+        recent = is_open() | (F.col("changed_on") >= since.date())
+        rows = self._scan(commit).filter(recent & is_unsettled(since))
+        found = rows.select("write", "validity").distinct().collect()
+        return [f"write={row.write}/validity={row.validity}" for row in found]

@@ -38,12 +38,15 @@ def maintain_history(records: DataFrame, bronze_path: str, runner: StreamRunner)
         # Records that changed nothing are kept too: a late one before them can make them matter.
         known = state_table(batch, bronze_path)
         if bronze_table(batch.sparkSession, bronze_path).exists():
-            apply_late_records(known.read_or_empty(), batch, bronze_path, progress)
+            first_day = batch.agg(F.min("day")).first()[0]
+            recent = known.read_or_empty().filter(F.col("day") >= first_day)
+            apply_late_records(recent, batch, bronze_path, progress)
         else:
             rebuild_history(batch, bronze_path, progress)
         known.append(batch, progress=progress)
 
-    return runner.start(_keyed(records), handle)
+    # Spark can skip the files of old records by a date, but not by a zone-less time.
+    return runner.start(_keyed(records).withColumn("day", F.col(BATCH).cast("date")), handle)
 
 
 def maintain_silver(records: DataFrame, silver_path: str, runner: StreamRunner) -> StreamingQuery:
