@@ -10,7 +10,9 @@ from tierhouse.listings import ATTRIBUTES, COORDINATES, FIELDS, REQUIRED, SILVER
 
 def attributes(row: dict) -> tuple:
     return tuple(
-        ("0" if name in COORDINATES else "") if row[name] is None else row[name] for name in ATTRIBUTES
+        (
+            "0" if name in COORDINATES else ""
+        ) if row[name] is None else row[name] for name in ATTRIBUTES
     )
 
 
@@ -62,7 +64,9 @@ def refresh(silver: list[dict], bronze: list[dict], run_time) -> tuple[int, int,
     by_id.pop(None, None)
     updated, disputed = 0, set()
     for index, row in enumerate(silver):
-        newer = [values for start, values in by_id.get(row["id"], []) if start > row["update_timestamp"]]
+        newer = [
+            values for start, values in by_id.get(row["id"], []) if start > row["update_timestamp"]
+        ]
         if any(values != newer[0] for values in newer):
             disputed.add(row["id"])
         elif newer:
@@ -108,4 +112,7 @@ def components(edges) -> list[dict]:
         if one != other and other not in groups.get(one, ()):
             merged = groups.get(one, {one}) | groups.get(other, {other})
             groups.update(dict.fromkeys(merged, merged))
-    return [{"node": node, "component": min(group), "size": len(group)} for node, group in groups.items()]
+    return [
+        {"node": node, "component": min(group), "size": len(group)}
+        for node, group in groups.items()
+    ]

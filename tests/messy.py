@@ -75,14 +75,20 @@ class Messy:
         for record_no in self.random.sample(range(10 * size), size):
             batch = day(self.pick(0, 1, 2, 4))
             landed = batch + timedelta(hours=self.pick(0, 1, 24, 50), microseconds=self.pick(-1, 0))
-            rows.append({"record_no": record_no, "batch_ts": batch, "landed_at": landed, **self.record()})
+            rows.append(
+                {"record_no": record_no, "batch_ts": batch, "landed_at": landed, **self.record()}
+            )
         keyless_batch = {"record_no": -1, "batch_ts": day(3), "landed_at": day(3), **listing(None)}
         return self._with_copies([*rows, keyless_batch])
 
     def bronze(self, size: int = 200) -> list[dict]:
         return self._with_copies(
             [
-                {**self.record(), "start_timestamp": self.time(), "end_timestamp": self.pick(None, self.time())}
+                {
+                    **self.record(),
+                    "start_timestamp": self.time(),
+                    "end_timestamp": self.pick(None, self.time()),
+                }
                 for _ in range(size)
             ]
         )
@@ -192,7 +198,11 @@ def _retail_tables(messy: Messy):
     for name, key, label, link, size in chain:
         schema = StructType().add(key, LongType()).add(label, StringType()).add(link, LongType())
         rows = [
-            {key: number, label: messy.pick("a", "A", None), link: messy.pick(None, *range(targets + 1))}
+            {
+                key: number,
+                label: messy.pick("a", "A", None),
+                link: messy.pick(None, *range(targets + 1)),
+            }
             for number in range(size)
         ]
         targets = size

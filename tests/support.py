@@ -45,7 +45,13 @@ def day(number: float) -> datetime:
 
 def listing(key: str | None, **values) -> dict:
     """A valid raw record, made up for the tests."""
-    usual = {"name": "Mill", "brewery_type": "micro", "city": "Elby", "state": "Wen", "country": "Ost"}
+    usual = {
+        "name": "Mill",
+        "brewery_type": "micro",
+        "city": "Elby",
+        "state": "Wen",
+        "country": "Ost",
+    }
     return {**dict.fromkeys(FIELDS), "id": key, **usual, **values}
 
 
@@ -56,7 +62,9 @@ def version(key: str | None, start: float, end: float | None = None, **values) -
 
 
 def feed_record(record_no: int, batch: float, key: str | None, **values) -> dict:
-    return listing(key, **{"record_no": record_no, "batch_ts": day(batch), "landed_at": day(batch), **values})
+    return listing(
+        key, **{"record_no": record_no, "batch_ts": day(batch), "landed_at": day(batch), **values}
+    )
 
 
 def request(fetch_id: int, page: int, body, attempt: int = 1, status: int | None = 200) -> dict:

@@ -33,7 +33,9 @@ class FakeApi:
 
 
 def fake_source(failures=None, **options) -> HttpApi:
-    return HttpApi("https://api.example/list", get=FakeApi(failures), retry_pause_seconds=0, **options)
+    return HttpApi(
+        "https://api.example/list", get=FakeApi(failures), retry_pause_seconds=0, **options
+    )
 
 
 def landed_ids(spark, path) -> list[str]:
@@ -68,7 +70,8 @@ def test_a_landing_is_redone_after_an_outage_kept_on_restart_and_replaced_next_d
 
 def test_page_parameters_join_an_existing_query():
     source = HttpApi("https://api.example/list?sort=id", slices=[{"by_city": "A B"}])
-    assert source.page_url(1, 3) == "https://api.example/list?sort=id&by_city=A+B&page=3&per_page=50"
+    expected = "https://api.example/list?sort=id&by_city=A+B&page=3&per_page=50"
+    assert source.page_url(1, 3) == expected
 
 
 def test_http_outcomes_become_log_values(monkeypatch):

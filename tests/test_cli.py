@@ -13,7 +13,10 @@ def call(spark, tmp_path):
     """Run a command line in which ``@name`` stands for ``--name`` and a path of that name."""
 
     def run(line: str) -> int:
-        words = (f"--{word[1:]}={tmp_path / word[1:]}" if word[0] == "@" else word for word in line.split())
+        words = (
+            f"--{word[1:]}={tmp_path / word[1:]}" if word[0] == "@" else word
+            for word in line.split()
+        )
         return main(list(words))
 
     return run

@@ -30,7 +30,9 @@ def test_distinct_ids_are_within_five_percent(spark, data_dir):
 
 def test_heavy_cities_are_all_found_and_light_ones_left_out(spark, data_dir):
     places = ([row[name] for name in PLACE] for row in read_table(data_dir, "brewery_feed"))
-    exact = Counter(tuple(part.strip(" ") for part in place) for place in places if None not in place)
+    exact = Counter(
+        tuple(part.strip(" ") for part in place) for place in places if None not in place
+    )
     reported = {row[:3]: row.approx_rows for row in approx_heavy_cities(spark, data_dir).collect()}
     assert {place for place, rows in exact.items() if rows >= 0.01 * exact.total()} <= set(reported)
     for place, estimate in reported.items():

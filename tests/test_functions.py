@@ -19,7 +19,21 @@ def apply(spark, function, values, data_type="string") -> dict:
 
 def test_only_decimal_numbers_are_parsed(spark):
     numbers = {"1.50": 1.5, "-.5": -0.5, "+7.": 7.0, "1E+2": 100.0, " \t12\r\n": 12.0, "007": 7.0}
-    others = ["", " ", ".", "1,5", "n/a", "NaN", "Infinity", "1.5d", "0x1p3", "1e", "１２", "1 ", None]
+    others = [
+        "",
+        " ",
+        ".",
+        "1,5",
+        "n/a",
+        "NaN",
+        "Infinity",
+        "1.5d",
+        "0x1p3",
+        "1e",
+        "１２",
+        "1 ",
+        None,
+    ]
     expected = {**numbers, **dict.fromkeys(others)}
     assert apply(spark, text.parse_decimal, expected) == expected
 
@@ -38,7 +52,15 @@ def test_cleaning_trims_nothing_but_spaces_and_spares_the_id(spark):
 
 
 def test_digest_keeps_nulls_and_borders_apart(spark):
-    pairs = [("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("ab", None), ("null", "ab"), ('a","b', "")]
+    pairs = [
+        ("a", "b"),
+        ("ab", ""),
+        ("", "ab"),
+        (None, "ab"),
+        ("ab", None),
+        ("null", "ab"),
+        ('a","b', ""),
+    ]
     rows = frame(spark, [{"a": a, "b": b} for a, b in pairs], "a string, b string")
     assert rows.select(digest(["a", "b"])).distinct().count() == len(pairs)
 
@@ -58,7 +80,9 @@ def test_spelling_is_folded_to_letters_and_digits(spark):
 def test_time_functions_ignore_the_session_zone(spark):
     # This local time does not exist in New York: the clocks jump from 02:00 to 03:00.
     skipped = datetime(2025, 3, 9, 2, 30, 0, 250)
-    rows = frame(spark, [{"a": datetime(2025, 3, 9), "b": skipped}], "a timestamp_ntz, b timestamp_ntz")
+    rows = frame(
+        spark, [{"a": datetime(2025, 3, 9), "b": skipped}], "a timestamp_ntz, b timestamp_ntz"
+    )
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         result = rows.select(
             times.hour_start("b"),
@@ -74,7 +98,10 @@ def test_time_functions_ignore_the_session_zone(spark):
     [((0, 179.5), (0, -179.5), 1), ((89, 0), (89, 180), 2), ((10, 20), (-10, -160), 180)],
 )
 def test_distance_crosses_meridian_and_pole(spark, one, other, degrees):
-    ends = [F.struct(F.lit(lat).alias("latitude"), F.lit(lon).alias("longitude")) for lat, lon in (one, other)]
+    ends = [
+        F.struct(F.lit(lat).alias("latitude"), F.lit(lon).alias("longitude"))
+        for lat, lon in (one, other)
+    ]
     [distance] = spark.range(1).select(geo.distance_km(*ends)).first()
     assert distance == pytest.approx(math.radians(degrees) * geo.EARTH_RADIUS_KM)
 
@@ -131,6 +158,7 @@ def test_records_keep_their_written_form(spark):
         f'[{{"b": "{long_text}", "a": 1.10}}]': ["1.10"],
     }
     schema = StructType.fromDDL("a string")
-    assert apply(spark, lambda body: documents.parse_records(body, schema)["a"], expected) == expected
+    parsed = apply(spark, lambda body: documents.parse_records(body, schema)["a"], expected)
+    assert parsed == expected
     sizes = {body: len(values) for body, values in expected.items()}
     assert apply(spark, documents.count_records, expected) == sizes

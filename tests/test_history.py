@@ -84,7 +84,9 @@ def test_a_version_includes_its_start_but_not_its_end(spark):
 
 def test_any_schema_can_have_a_history(spark):
     spec = HistorySpec("sku", ("price",), null_as={"price": "0"})
-    prices = [{"sku": 7, "price": price, "at": day(n)} for n, price in enumerate([0, None, 5, 5, 0])]
+    prices = [
+        {"sku": 7, "price": price, "at": day(n)} for n, price in enumerate([0, None, 5, 5, 0])
+    ]
     rows = frame(spark, prices, "sku long, price int, at timestamp_ntz")
     versions = history.build_history(rows, spec, "at", ["price"]).orderBy(START).collect()
     assert list(map(tuple, versions)) == [

@@ -71,14 +71,21 @@ def test_two_days_flow_through_all_layers(spark, paths, run):
 
     assert outcomes(report) == [("success", 5), ("success", 4), ("success", 0), ("success", 2)]
     assert city_counts(spark, paths) == {"Elby": 3, "Oru": 1}
-    written = {row.id: row.update_timestamp for row in silver_table(spark, paths.silver).read().collect()}
+    written = {
+        row.id: row.update_timestamp for row in silver_table(spark, paths.silver).read().collect()
+    }
     assert written == {"a": day(0), "gone": day(0), "b": day(1), "c": day(1)}
 
 
 def test_failed_validation_leaves_gold_untouched(spark, paths, run):
     run(0, [listing("a")])
     report = run(1, [listing("a", city="Oru"), listing("b", state=None)])
-    assert outcomes(report) == [("success", 3), ("success", 2), ("failed", 1), ("upstream_failed", None)]
+    assert outcomes(report) == [
+        ("success", 3),
+        ("success", 2),
+        ("failed", 1),
+        ("upstream_failed", None),
+    ]
     assert city_counts(spark, paths) == {"Elby": 1}
     with pytest.raises(InvalidRowsError, match=f"1 rows of {paths.silver}"):
         report.raise_on_failure()
@@ -171,7 +178,9 @@ def test_snapshot_gates_come_before_any_write(spark, paths):
     assert not bronze_table(spark, paths.bronze).exists()
 
     unique = [feed_record(n, 0, key) for n, key in enumerate(["a", "a ", "A", None, None])]
-    commit = load_snapshot(frame(spark, unique, FEED_SCHEMA), paths.bronze, day(0), refuse_repeats=True)
+    commit = load_snapshot(
+        frame(spark, unique, FEED_SCHEMA), paths.bronze, day(0), refuse_repeats=True
+    )
     assert commit.counts["inserted"] == 5
 
 
@@ -195,7 +204,9 @@ def test_compaction_reports_the_ids_that_it_sets_aside(spark, paths, tmp_path):
     target = str(tmp_path / "compacted")
     maintenance.compact(spark, paths.bronze, target)
     [period] = maintenance.compacted_table(spark, target).read().collect()
-    assert (period.id, period.valid_from, period.valid_to, period.versions) == ("a", day(0), day(3), 2)
+    assert (
+        period.id, period.valid_from, period.valid_to, period.versions
+    ) == ("a", day(0), day(3), 2)
     assert_same_rows(maintenance.set_aside_table(spark, target).read(), [{"id": "b"}])
 
 
@@ -221,7 +232,9 @@ def test_catching_up_equals_the_runs_made_by_hand(spark, data_dir):
 
 def test_catching_up_resumes_and_writes_gold_only_for_valid_runs(spark, paths):
     cities = ["Elby", None, "Oru"]
-    feed = frame(spark, [feed_record(n, n, "a", city=city) for n, city in enumerate(cities)], FEED_SCHEMA)
+    feed = frame(
+        spark, [feed_record(n, n, "a", city=city) for n, city in enumerate(cities)], FEED_SCHEMA
+    )
     layers = (paths.bronze, paths.silver, paths.gold)
     catch_up(feed.filter("record_no = 0"), *layers)
     for table_path in (paths.silver, journal_table(spark, paths.bronze).path):

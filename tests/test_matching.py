@@ -92,7 +92,11 @@ def test_crowded_streets_are_linked_only_if_they_come_close(spark, gap_degrees,
     # Two diagonal streets about 200 m apart: their boxes are much closer than any two points.
     generator = random.Random(6)
     points = [
-        {"id": f"{generator.random()}", "latitude": 0.3 + along + shift, "longitude": 40 + along - shift}
+        {
+            "id": f"{generator.random()}",
+            "latitude": 0.3 + along + shift,
+            "longitude": 40 + along - shift,
+        }
         for shift in (0, gap_degrees)
         for along in (generator.uniform(0, 0.0006) for _ in range(400))
     ]
@@ -106,13 +110,24 @@ def test_all_texts_within_two_edits_are_found(spark, crowded_above):
     def edited(text: str) -> str:
         for _ in range(generator.randrange(4)):
             at = generator.randrange(len(text) + 1)
-            text = text[:at] + generator.choice(["", *"ab é🍺"]) + text[at + generator.randrange(2) :]
+            inserted = generator.choice(["", *"ab é🍺"])
+            text = text[:at] + inserted + text[at + generator.randrange(2) :]
         return text
 
-    stems = ["", "ab", "abab", "mill ale", "the old mill brewing company", "🍺é" * 9, "long name " * 6]
+    stems = [
+        "",
+        "ab",
+        "abab",
+        "mill ale",
+        "the old mill brewing company",
+        "🍺é" * 9,
+        "long name " * 6,
+    ]
     texts = {(group, edited(stem)) for stem in stems for group in (1, 2) for _ in range(18)}
     texts |= {(1, f"chain branch {number:03d} taproom") for number in range(0, 1000, 23)}
-    rows = frame(spark, [{"city": group, "name": text} for group, text in texts], "city int, name string")
+    rows = frame(
+        spark, [{"city": group, "name": text} for group, text in texts], "city int, name string"
+    )
 
     expected = [
         (group, one, other, edits)

@@ -1,4 +1,4 @@
-"""The models on held-out rows, against simple baselines, and with little or nothing to learn from."""
+"""The models on held-out rows against simple baselines, and with little to learn from."""
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,9 @@ def to_pandas(result) -> pd.DataFrame:
 
 def unit_vectors(latitudes, longitudes) -> np.ndarray:
     north, east = np.radians(np.asarray(latitudes)), np.radians(np.asarray(longitudes))
-    return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    return np.column_stack(
+        [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+    )
 
 
 def kilometres(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -39,7 +41,9 @@ def kilometres(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def training_listings(folder: str, label: str) -> pd.DataFrame:
     silver = pd.DataFrame(read_table(folder, "brewery_silver")).drop_duplicates()
-    return silver[silver[label].notna() & (silver.update_timestamp < queries.LISTINGS_TRAINED_BEFORE)]
+    return silver[
+        silver[label].notna() & (silver.update_timestamp < queries.LISTINGS_TRAINED_BEFORE)
+    ]
 
 
 def training_runs(folder: str) -> pd.DataFrame:
@@ -48,7 +52,8 @@ def training_runs(folder: str) -> pd.DataFrame:
 
 
 def assert_settled(result: pd.DataFrame, areas: int) -> None:
-    centres = result[["area", "centre_latitude", "centre_longitude"]].drop_duplicates().sort_values("area")
+    centres = result[["area", "centre_latitude", "centre_longitude"]].drop_duplicates()
+    centres = centres.sort_values("area")
     assert list(centres.area) == list(range(areas))
     points = unit_vectors(result.latitude, result.longitude)
     centres = unit_vectors(centres.centre_latitude, centres.centre_longitude)
@@ -61,7 +66,8 @@ def assert_settled(result: pd.DataFrame, areas: int) -> None:
 
 def test_types_beat_the_most_common_type(spark, folder):
     result = to_pandas(queries.type_imputation(spark, folder))
-    training, known = training_listings(folder, "brewery_type"), result.dropna(subset="brewery_type")
+    training = training_listings(folder, "brewery_type")
+    known = result.dropna(subset="brewery_type")
     assert result.predicted_type.isin(training.brewery_type).all()
     assert result.confidence.between(0, 1).all()
     baseline = (known.brewery_type == training.brewery_type.mode()[0]).mean()
@@ -115,7 +121,9 @@ def test_a_failure_probability_knows_nothing_of_its_own_date_or_later(spark, mes
     flipped = runs.withColumn("state", F.when(flip, "failed").otherwise(F.col("state")))
     up_to_cut = runs.filter(F.col("execution_date") <= cut).select("id")
     results = [
-        rows_of(predict_failures(log, queries.RUNS_TRAINED_BEFORE).join(up_to_cut, "id").drop("failed"))
+        rows_of(
+            predict_failures(log, queries.RUNS_TRAINED_BEFORE).join(up_to_cut, "id").drop("failed")
+        )
         for log in (runs, flipped)
     ]
     assert results[0]
@@ -124,10 +132,19 @@ def test_a_failure_probability_knows_nothing_of_its_own_date_or_later(spark, mes
 
 @pytest.mark.parametrize("examples", [0, 1, 4])
 def test_listing_models_answer_whenever_they_have_an_example(spark, examples):
-    example = {"name": None, "brewery_type": "", "state": "Wen", "latitude": 50.0, "longitude": 10.0}
+    example = {
+        "name": None,
+        "brewery_type": "",
+        "state": "Wen",
+        "latitude": 50.0,
+        "longitude": 10.0,
+    }
     training = frame(spark, [example] * examples, LISTING_SCHEMA)
-    antipode = frame(spark, [{"name": "🍺 unseen", "latitude": -50.0, "longitude": -170.0}], LISTING_SCHEMA)
-    typed, placed = predict_types(training, antipode).first(), predict_states(training, antipode).first()
+    antipode = frame(
+        spark, [{"name": "🍺 unseen", "latitude": -50.0, "longitude": -170.0}], LISTING_SCHEMA
+    )
+    typed = predict_types(training, antipode).first()
+    placed = predict_states(training, antipode).first()
     answers = (typed.predicted_type, typed.confidence, placed.predicted_state)
     assert answers == (("", 1.0, "Wen") if examples else (None, None, None))
 
@@ -135,10 +152,15 @@ def test_listing_models_answer_whenever_they_have_an_example(spark, examples):
 @pytest.mark.parametrize("examples", [0, 1, 3])
 def test_run_models_answer_for_an_unseen_job(spark, examples):
     def run(number: int, job: str) -> dict:
-        times = {"execution_date": day(number), "start_date": day(number), "end_date": day(number + 0.1)}
+        times = {
+            "execution_date": day(number),
+            "start_date": day(number),
+            "end_date": day(number + 0.1),
+        }
         return {"id": number, "dag_id": job, "state": "success", **times}
 
     runs = frame(spark, [*(run(n, "old") for n in range(examples)), run(9, "new")], RUN_SCHEMA)
-    [risk], [duration] = predict_failures(runs, day(5)).collect(), forecast_durations(runs, day(5)).collect()
+    [risk] = predict_failures(runs, day(5)).collect()
+    [duration] = forecast_durations(runs, day(5)).collect()
     assert 0 < risk.failure_probability <= 0.5
     assert duration.predicted_seconds == pytest.approx(8640 if examples else 60)

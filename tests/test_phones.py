@@ -35,7 +35,9 @@ def test_a_calling_code_needs_a_majority_or_must_be_given(spark):
     phones = ["+830 555 0100 200", "+831 555 0100 200", "555 0100 200"]
     rows = frame(spark, [listing(phone, phone=phone) for phone in phones], RECORD_SCHEMA)
     assert learn_calling_codes(rows).count() == 0
-    given = frame(spark, [{"country": "Ost", "calling_code": "89"}], "country string, calling_code string")
+    given = frame(
+        spark, [{"country": "Ost", "calling_code": "89"}], "country string, calling_code string"
+    )
     national = international_phones(rows, given).filter("status = 'national'").collect()
     assert [row.e164 for row in national] == ["+895550100200"]
 
@@ -43,7 +45,9 @@ def test_a_calling_code_needs_a_majority_or_must_be_given(spark):
 def test_nearly_all_real_phones_of_the_directory_are_converted(spark, data_root):
     folder = str(data_root / "sf0.01")
     result = rows_of(phone_full_e164(spark, folder))
-    assert len(result) == sum(not row["end_timestamp"] for row in read_table(folder, "brewery_bronze"))
+    assert len(result) == sum(
+        not row["end_timestamp"] for row in read_table(folder, "brewery_bronze")
+    )
     numbers = [row["e164"] for row in result if row["status"] not in ("missing", "no_number")]
     converted = [number for number in numbers if number]
     assert len(converted) > 0.95 * len(numbers)

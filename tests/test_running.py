@@ -18,7 +18,9 @@ def rows() -> list[dict]:
     """Rows of which most belong to two keys, so that these span several slices."""
     pick = random.Random(1).choice
     keys = ["hot"] * 30 + [None] * 15 + list("abcdefghij")
-    return [{"key": pick(keys), "at": at, "value": pick([None, *range(-20, 20)])} for at in range(600)]
+    return [
+        {"key": pick(keys), "at": at, "value": pick([None, *range(-20, 20)])} for at in range(600)
+    ]
 
 
 @pytest.mark.parametrize("hot", [True, False])
@@ -57,8 +59,12 @@ def test_percentiles_are_taken_by_nearest_rank(spark, rows):
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
     expected = []
     for key in {row["key"] for row in rows}:
-        values = sorted(row["value"] for row in rows if row["key"] == key and row["value"] is not None)
-        ranked = {name: values[math.ceil(p * len(values) / 100) - 1] for name, p in percents.items()}
+        values = sorted(
+            row["value"] for row in rows if row["key"] == key and row["value"] is not None
+        )
+        ranked = {
+            name: values[math.ceil(p * len(values) / 100) - 1] for name, p in percents.items()
+        }
         expected.append({"key": key, "count": len(values), "sum": sum(values), **ranked})
     actual = running.exact_percentiles(frame(spark, rows, SCHEMA), ["key"], "value", percents)
     assert_same_rows(actual, expected)

@@ -53,7 +53,13 @@ def deliver(spark, messy_dir, tmp_path):
 @pytest.mark.parametrize(
     ("query", "table", "job", "result", "stops"),
     [
-        ("stream_bronze_history", FEED, layers.maintain_history, bronze_table, ["", "/stream_state"]),
+        (
+            "stream_bronze_history",
+            FEED,
+            layers.maintain_history,
+            bronze_table,
+            ["", "/stream_state"],
+        ),
         ("stream_gold_counts", FEED, layers.maintain_gold, gold_table, ["", "/stream_state"]),
         ("stream_silver_upsert", FEED, layers.maintain_silver, silver_table, [""]),
         ("stream_run_trend", RUNS, panels.maintain_trend, panels.trend_table, [""]),
@@ -71,12 +77,16 @@ def test_order_and_stops_do_not_change_the_table(
 ):
     if result is silver_table:
         silver_table(spark, target).adopt(SILVER.path(messy_dir))
-    deliver(table, lambda rows, runner: job(rows, target, runner), [target + stop for stop in stops])
+    deliver(
+        table, lambda rows, runner: job(rows, target, runner), [target + stop for stop in stops]
+    )
     assert_same_rows(result(spark, target).read(), run_sql(messy_dir, load_sql(query)))
 
 
 def test_the_gate_stores_and_counts_each_record_once(spark, messy_dir, deliver, target):
-    valid, invalid, quality = tables = [f"{target}/{name}" for name in ("valid", "invalid", "quality")]
+    valid, invalid, quality = tables = [
+        f"{target}/{name}" for name in ("valid", "invalid", "quality")
+    ]
     deliver(FEED, lambda rows, runner: ingest.gate_records(rows, *tables, runner), tables)
 
     expected = run_sql(messy_dir, load_sql("stream_null_gate"))
@@ -87,14 +97,18 @@ def test_the_gate_stores_and_counts_each_record_once(spark, messy_dir, deliver,
     assert_same_rows(stored, FEED.read(spark, messy_dir).distinct())
 
 
-def test_landed_files_are_stored_once_even_with_a_new_checkpoint(spark, messy_dir, target, tmp_path):
+def test_landed_files_are_stored_once_even_with_a_new_checkpoint(
+    spark, messy_dir, target, tmp_path
+):
     rows, landing = read_table(messy_dir, FEED.name), str(tmp_path / "landing")
     for checkpoint, part in [("one", rows[:150]), ("one", rows[100:250]), ("two", rows[200:])]:
         land_json(frame(spark, part, FEED_SCHEMA).coalesce(2), landing)
         stream = stream_json(spark, landing, files_per_batch=3)
         runner = StreamRunner(str(tmp_path / checkpoint))
         ingest.store_records(stream, target, runner).awaitTermination()
-    assert_same_rows(ingest.record_table(spark, target).read(), FEED.read(spark, messy_dir).distinct())
+    assert_same_rows(
+        ingest.record_table(spark, target).read(), FEED.read(spark, messy_dir).distinct()
+    )
 
 
 def test_a_running_stream_moves_a_listing_between_groups(spark, target, tmp_path):
@@ -106,7 +120,8 @@ def test_a_running_stream_moves_a_listing_between_groups(spark, target, tmp_path
     query = layers.maintain_gold(stream_json(spark, str(tmp_path / "landing")), target, runner)
     try:
         query.processAllAvailable()
-        for record in (feed_record(2, 2, "a", city="Oru"), feed_record(3, 0, "a", landed_at=day(3))):
+        late = feed_record(3, 0, "a", landed_at=day(3))
+        for record in (feed_record(2, 2, "a", city="Oru"), late):
             land(record)
             query.processAllAvailable()
             [group] = gold_table(spark, target).read().collect()

@@ -10,7 +10,21 @@ from tierhouse.listings import BRONZE_SCHEMA
 from tierhouse.sources.tables import HistoryTable, Progress, Table
 
 SCHEMA = StructType().add("country", StringType()).add("n", LongType())
-COUNTRIES = [None, "", "  ", "01", "Ost", " Ost", "OST", "A/B", "O'x=%", "..", "none", "Ю", "é" * 500]
+COUNTRIES = [
+    None,
+    "",
+    "  ",
+    "01",
+    "Ost",
+    " Ost",
+    "OST",
+    "A/B",
+    "O'x=%",
+    "..",
+    "none",
+    "Ю",
+    "é" * 500,
+]
 ROWS = [{"country": country, "n": n} for n, country in enumerate(COUNTRIES)]
 
 
@@ -114,10 +128,16 @@ def test_json_tables_keep_microseconds(spark, tmp_path):
 
 def test_closed_versions_are_written_once(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path / "history"), BRONZE_SCHEMA, "country")
-    table.adopt(write_parquet(tmp_path / "given", [version("a", 0, 1), version("a", 1)], BRONZE_SCHEMA))
+    table.adopt(
+        write_parquet(tmp_path / "given", [version("a", 0, 1), version("a", 1)], BRONZE_SCHEMA)
+    )
     closed_files = set()
     for run in (2, 3):
         assert [row.start_timestamp for row in table.read_open().collect()] == [day(run - 1)]
-        table.replace_open(frame(spark, [version("a", run - 1, run), version("a", run)], BRONZE_SCHEMA))
-        assert closed_files < (closed_files := {f for f in table.read().inputFiles() if "=closed" in f})
+        table.replace_open(
+            frame(spark, [version("a", run - 1, run), version("a", run)], BRONZE_SCHEMA)
+        )
+        assert closed_files < (
+            closed_files := {f for f in table.read().inputFiles() if "=closed" in f}
+        )
     assert_same_rows(table.read(), [*(version("a", n, n + 1) for n in range(3)), version("a", 3)])

@@ -40,6 +40,22 @@ def reconcile(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def count_differences(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The gold groups whose count differs from that of the open bronze rows, and by how much."""
+    counted = silver.select(*GOLD_DIMENSIONS, F.lit(True).alias("counted"))
+    current = bronze.filter(is_open()).select(*cleaned(*GOLD_DIMENSIONS), F.lit(False))
+    return (
+        counted.union(current)
+        .groupBy(*GOLD_DIMENSIONS)
+        .agg(
+            F.expr("count_if(counted) AS gold_count"),
+            F.expr("count_if(NOT counted) AS bronze_count"),
+        )
+        .withColumn("excess", F.expr("gold_count - bronze_count"))
+        .filter("excess != 0")
+    )
+
+
 def lineage(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     """For each id and write time of silver, the version valid then and the versions since."""
     hot = has_hot_key(silver.select(KEY).union(bronze.select(KEY)).dropna(), [KEY])

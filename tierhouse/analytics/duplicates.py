@@ -44,7 +44,7 @@ def similar_name_pairs(silver: DataFrame) -> DataFrame:
 def contact_clusters(
     silver: DataFrame, placeholder_websites: Sequence[str] = PLACEHOLDER_WEBSITES
 ) -> DataFrame:
-    """Group the ids that chains of shared phones or websites connect; a lone id is its own group."""
+    """Group the ids that chains of shared phones or websites connect. A lone id is a group."""
     listings = silver.filter(F.isnotnull(KEY))
     website = F.trim("website_url")
     usable = F.array(

@@ -45,7 +45,9 @@ def heavy_cities(feed: DataFrame, share: float = 0.01) -> DataFrame:
     )
     merged = (
         places.groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(place, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(place, {tracked}) AS sketch"), F.count("*").alias("n")
+        )
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
         .filter(F.col("n") > 0)
     )

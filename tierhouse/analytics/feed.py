@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.rows import packed
-from tierhouse.listings import ATTRIBUTES, BATCH, FIELDS, HISTORY, KEY, RECORD_NO
+from tierhouse.functions.times import seconds_between
+from tierhouse.listings import ATTRIBUTES, BATCH, FIELDS, HISTORY, KEY, RECORD_NO, is_late
 from tierhouse.operators.counts import count_by
 from tierhouse.operators.keyed import gather, has_hot_key, latest_per_key, lookup
 from tierhouse.runtime import measure
@@ -42,7 +43,6 @@ def key_conflicts(feed: DataFrame) -> DataFrame:
             F.count("*").alias("records"),
             F.count_distinct("variant").alias("variants"),
         )
-        .filter(F.col("row_count") > 1)
         .withColumn("ambiguous", F.col("variants") > 1)
     )
 
@@ -50,7 +50,7 @@ def key_conflicts(feed: DataFrame) -> DataFrame:
 def preview_changes(snapshot: DataFrame, open_rows: DataFrame) -> DataFrame:
     """Class each id as ``new``, ``changed``, ``unchanged`` or ``absent``, naming what changed."""
     names = sorted(ATTRIBUTES)
-    records = snapshot.filter(F.isnotnull(KEY)).select(KEY, RECORD_NO, F.struct(*names).alias("new"))
+    records = snapshot.filter(F.isnotnull(KEY)).select(KEY, RECORD_NO, packed(*names).alias("new"))
     compared = lookup(
         open_rows.filter(F.isnotnull(KEY)), latest_per_key(records, [KEY], [RECORD_NO]), [KEY]
     ).select(
@@ -153,6 +153,21 @@ def column_profile(feed: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag(feed: DataFrame) -> DataFrame:
+    """Per snapshot: its records, how many came again or late, and when the last one landed."""
+    return (
+        count_by(feed, [BATCH, RECORD_NO, "landed_at"], "deliveries")
+        .groupBy(BATCH)
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+            F.count_if(is_late()).alias("late_records"),
+            F.max("landed_at").alias("complete_at"),
+        )
+        .withColumn("lag_seconds", seconds_between(BATCH, "complete_at").cast("double"))
+    )
+
+
 def _by_id(records: DataFrame) -> DataFrame:
     """The records that have an id, gathered by it unless one is hot."""
     keyed = records.filter(F.isnotnull(KEY))

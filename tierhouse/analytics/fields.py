@@ -13,7 +13,7 @@ from tierhouse.operators.keyed import lookup
 
 
 def phone_audit(listings: DataFrame) -> DataFrame:
-    """Per country, how many phones cannot be international numbers as silver stores them, and why."""
+    """Per country, how many normalised phones cannot be international numbers, and why."""
     rows = listings.select(*cleaned("country"), phones.phone_digits("phone").alias("digits"))
     return _shares_by_country(rows, phones.digits_verdict(F.col("digits")))
 

@@ -85,7 +85,7 @@ def location_moves(bronze: DataFrame) -> DataFrame:
 
 
 def daily_churn(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """For every day of a period: versions opened and closed, new ids, and versions open at its end."""
+    """For every day of a period: versions opened, closed and open at its end, and new ids."""
     first, last, day = F.lit(first_day), F.lit(last_day), F.col("day")
     began, ended = F.col("began"), F.col("ended")
     # Versions are counted per pair of days first; only those counts are spread over the calendar.
@@ -103,7 +103,8 @@ def daily_churn(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame
         .filter(day.between(first, last))
         .select("day", F.lit(True).alias("debut"))
     )
-    calendar = bronze.sparkSession.range(1).select(F.explode(days_from_to(first, last)).alias("day"))
+    every_day = F.explode(days_from_to(first, last)).alias("day")
+    calendar = bronze.sparkSession.range(1).select(every_day)
     return (
         spans.withColumn("day", F.explode(touched))
         .unionByName(debuts, allowMissingColumns=True)

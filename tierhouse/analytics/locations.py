@@ -50,11 +50,12 @@ def top_cities(silver: DataFrame, ranks: int = 10) -> DataFrame:
     sizes = count_by(cities, ["country", "listings"], "cities")
     country = Window.partitionBy("country")
     larger_or_equal = F.sum("cities").over(country.orderBy(F.desc("listings")))
+    in_country = F.sum(F.col("listings") * F.col("cities")).over(country)
     ranked = sizes.select(
         "country",
         "listings",
         (larger_or_equal - F.col("cities") + 1).alias("city_rank"),
-        (F.col("listings") / F.sum(F.col("listings") * F.col("cities")).over(country)).alias("share"),
+        (F.col("listings") / in_country).alias("share"),
     ).filter(F.col("city_rank") <= ranks)
     return lookup(cities, ranked, ["country", "listings"], "inner").withColumn(
         "city_rank", F.col("city_rank").cast("int")

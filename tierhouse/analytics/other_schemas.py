@@ -20,7 +20,11 @@ def user_state_history(events: DataFrame) -> DataFrame:
 
 
 def order_lines_by_location(
-    lines: DataFrame, orders: DataFrame, customers: DataFrame, nations: DataFrame, regions: DataFrame
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    nations: DataFrame,
+    regions: DataFrame,
 ) -> DataFrame:
     """Count order lines by their customer's region, nation and segment and by return flag.
 

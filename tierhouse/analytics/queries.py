@@ -34,7 +34,7 @@ def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a snapshot repeats, telling harmless copies from conflicting records.
 
-    ``load_snapshot(..., refuse_repeats=True)`` is the gate that keeps such a snapshot out of bronze.
+    ``load_snapshot(..., refuse_repeats=True)`` is the gate that keeps such a snapshot out.
     """
     return feed.key_conflicts(FEED.read(spark, data_dir))
 
@@ -60,6 +60,11 @@ def feed_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.absences(FEED.read(spark, data_dir))
 
 
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each snapshot took to arrive in full, to decide how long a merge should wait."""
+    return feed.delivery_lag(FEED.read(spark, data_dir))
+
+
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listings per country, for each snapshot and over all of them."""
     return estimates.distinct_ids(FEED.read(spark, data_dir))
@@ -119,6 +124,11 @@ def silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.reconcile(SILVER.read(spark, data_dir), BRONZE.read(spark, data_dir))
 
 
+def gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold counts that are off because silver lags behind bronze or has drifted from it."""
+    return consistency.count_differences(SILVER.read(spark, data_dir), BRONZE.read(spark, data_dir))
+
+
 def silver_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze version behind each silver row, and how many versions have come since."""
     return consistency.lineage(SILVER.read(spark, data_dir), BRONZE.read(spark, data_dir))

@@ -3,30 +3,38 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 from urllib.parse import parse_qsl
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog import all_queries
 from tierhouse.errors import JobError
 from tierhouse.listings import FEED_SCHEMA
+from tierhouse.monitoring.dashboard import HISTORY_DAYS, publish_panels
 from tierhouse.plans.bronze import load_backlog, run_bronze
 from tierhouse.plans.catch_up import catch_up
 from tierhouse.plans.daily import OnInvalid, run_daily
-from tierhouse.plans.gold import run_gold
+from tierhouse.plans.gold import refresh_country, run_gold
 from tierhouse.plans.lake import LakePaths, bronze_table, gold_table, silver_table
 from tierhouse.plans.maintenance import compact, roll_back
 from tierhouse.plans.silver import run_silver
 from tierhouse.plans.validation import run_validation
 from tierhouse.runtime import build_session
 from tierhouse.sources.api import HttpApi, PageSource, RecordedApi
+from tierhouse.sources.feed import stream_json
+from tierhouse.sources.run_log import SchedulerDatabase
+from tierhouse.streaming.layers import maintain_gold, maintain_history, maintain_silver
+from tierhouse.streaming.runner import StreamRunner
 
 logger = logging.getLogger(__name__)
 
 _LAYERS = {"bronze": bronze_table, "silver": silver_table, "gold": gold_table}
+_STREAMS = {"bronze": maintain_history, "silver": maintain_silver, "gold": maintain_gold}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -72,6 +80,25 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
     run_gold(spark, options.silver, options.gold)
 
 
+def _recount(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recount one country of gold from bronze, leaving the others as they are."""
+    refresh_country(spark, options.bronze, options.gold, options.country)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a layer current from JSON files of feed records as they land."""
+    runner = StreamRunner(options.checkpoint, options.interval)
+    records = stream_json(spark, options.landing)
+    _STREAMS[options.layer](records, options.table, runner).awaitTermination()
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the monitoring panels, read from the scheduler's database."""
+    database = SchedulerDatabase(**json.loads(Path(options.connection).read_text()))
+    runs, catalog = database.runs(spark), database.catalog(spark)
+    publish_panels(runs, catalog, options.output, options.run_time, options.days)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge all waiting snapshots of a Parquet feed into bronze in one pass."""
     load_backlog(spark.read.schema(FEED_SCHEMA).parquet(options.feed), options.bronze)
@@ -108,9 +135,20 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a data folder; print its first rows or write all as Parquet."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(all_queries()[options.name](spark, options.data), options.output)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run SQL on the given layers; print its first rows or write all as plain Parquet."""
+    for layer, table in _LAYERS.items():
+        if path := getattr(options, layer):
+            table(spark, path).read().createOrReplaceTempView(layer)
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -143,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     silver = command("silver", _silver, "bronze", "silver")
     command("validate", _validate, "silver")
     command("gold", _gold, "silver", "gold")
+    command("recount", _recount, "bronze", "gold").add_argument("--country", required=True)
+    stream = command("stream", _stream, "landing", "table", "checkpoint")
+    dashboard = command("dashboard", _dashboard, "connection", "output")
     command("backfill", _backfill, "feed", "bronze")
     command("catch-up", _catch_up, "feed", "bronze", "silver", "gold")
     command("rollback", _rollback, "bronze").add_argument("--to", type=_utc_time, required=True)
@@ -150,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command("adopt", _adopt, "table", "files").add_argument("layer", choices=_LAYERS)
     command("show", _show, "table").add_argument("layer", choices=_LAYERS)
     query = command("query", _query, "data")
+    sql = command("sql", _sql)
 
     for options in (daily, bronze):
         source = options.add_mutually_exclusive_group(required=True)
@@ -157,10 +199,17 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--recorded", metavar="PATH", help="a request log to replay instead")
         options.add_argument("--slice", action="append", help="query string of one fetch")
         options.add_argument("--readers", type=int, default=HttpApi.readers, help="per fetch")
-    for options in (daily, bronze, silver):
+    for options in (daily, bronze, silver, dashboard):
         options.add_argument("--run-time", type=_utc_time, default="now", help="ISO time, in UTC")
     daily.add_argument("--quarantine", metavar="PATH")
     daily.add_argument("--on-invalid", choices=[item.value for item in OnInvalid], default="stop")
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", metavar="PATH", help="a folder that does not exist yet")
+    stream.add_argument("layer", choices=_STREAMS)
+    stream.add_argument("--interval", help="such as '5 minutes'; else stop when no file is left")
+    dashboard.add_argument("--days", type=int, default=HISTORY_DAYS, help="of the history panel")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
+    sql.add_argument("statement")
+    for layer in _LAYERS:
+        sql.add_argument(f"--{layer}", metavar="PATH", help=f"the table to offer as '{layer}'")
+    for options in (query, sql):
+        options.add_argument("--output", metavar="PATH", help="a folder that does not exist yet")
     return parser

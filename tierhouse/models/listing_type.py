@@ -26,9 +26,8 @@ def predict_types(training: DataFrame, listings: DataFrame) -> DataFrame:
     try:
         size = examples.count()
         if not size:
-            return listings.withColumns(
-                {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            )
+            unknown = ("string(NULL) AS predicted_type", "double(NULL) AS confidence")
+            return listings.selectExpr("*", *unknown)
         stages = [
             StringIndexer(inputCol=TYPE, outputCol="label"),
             CountVectorizer(
@@ -50,7 +49,6 @@ def predict_types(training: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """The distinct words of the whole name. The empty word is always among them, so that even
-    nameless listings give the model a feature."""
+    """The distinct words of the whole name, and the empty word so that no row lacks a feature."""
     padded = F.concat_ws(" ", F.lit(""), F.lower("name"))
     return F.array_distinct(F.split(padded, r"[^\p{L}\p{M}\p{Nd}]+"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.errors import JobError
@@ -47,7 +47,8 @@ def assign_areas(points: DataFrame, areas: int = 20, tolerance_km: float = 10.0)
 def _one_area_each(points: DataFrame, positions: list[list[float]]) -> DataFrame:
     known = F.lit(positions).cast("array<array<double>>")
     area = (F.array_position(known, F.array(*COORDINATES)) - 1).cast("int")
-    return points.withColumns({"area": area, **{f"centre_{name}": F.col(name) for name in COORDINATES}})
+    centre = {f"centre_{name}": F.col(name) for name in COORDINATES}
+    return points.withColumns({"area": area, **centre})
 
 
 def _coarse_centres(located: DataFrame, areas: int) -> np.ndarray:
@@ -66,7 +67,7 @@ def _coarse_centres(located: DataFrame, areas: int) -> np.ndarray:
 
 
 def _settle(located: DataFrame, centres: np.ndarray, areas: int, tolerance_km: float) -> np.ndarray:
-    """Move each centre to the mean of its points until none moves far. A pass returns one row per area."""
+    """Move each centre to the mean of its points until none moves far."""
     for _ in range(_MAX_PASSES):
         assigned = _with_nearest(located, centres)
         sums = np.array(sorted(assigned.groupBy("area").sum(*AXES).collect()))
@@ -83,18 +84,15 @@ def _settle(located: DataFrame, centres: np.ndarray, areas: int, tolerance_km: f
 
 
 def _with_nearest(located: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre as ``area``. Straight-line distance ranks like great-circle distance."""
-    # The centres are array literals, so that every pass can reuse the same generated code.
-    tables = {axis: F.lit(centres[:, index]) for index, axis in enumerate(AXES)}
-
-    def squared_distance(area: Column) -> Column:
-        return sum(F.pow(F.col(axis) - F.get(table, area), 2) for axis, table in tables.items())
-
-    distances = F.transform(F.sequence(F.lit(0), F.lit(len(centres) - 1)), squared_distance)
+    """Add the nearest centre as ``area``. Straight lines rank like great circles."""
+    distances = (
+        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(AXES, centre))
+        for centre in centres.tolist()
+    )
     return (
-        located.withColumn("distances", distances)
-        .withColumn("squared_distance", F.array_min("distances"))
-        .withColumn("area", (F.array_position("distances", F.col("squared_distance")) - 1).cast("int"))
+        located.selectExpr("*", f"array({', '.join(distances)}) AS distances")
+        .selectExpr("*", "array_min(distances) AS squared_distance")
+        .selectExpr("*", "int(array_position(distances, squared_distance) - 1) AS area")
     )
 
 

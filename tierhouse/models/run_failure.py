@@ -27,7 +27,8 @@ def predict_failures(runs: DataFrame, trained_before: datetime) -> DataFrame:
     """
     outcomes = dated_outcomes(runs).select("id", JOB, DATE, failed().alias("failed"))
     in_training = F.col(DATE) < moment(trained_before)
-    examples, failures = outcomes.filter(in_training).agg(F.count("*"), F.count_if("failed")).first()
+    training = outcomes.filter(in_training)
+    examples, failures = training.agg(F.count("*"), F.count_if("failed")).first()
     overall_rate = (failures + 1) / (examples + 2)
     described = materialize(lookup(outcomes, _track_records(outcomes, overall_rate), [JOB, DATE]))
 
@@ -70,4 +71,6 @@ def _track_records(outcomes: DataFrame, overall_rate: float) -> DataFrame:
         F.col("earlier_runs") + _PRIOR_RUNS
     )
     previous_rate = F.coalesce("previous.rate", F.lit(overall_rate))
-    return records.select(JOB, DATE, job_rate.alias("job_rate"), previous_rate.alias("previous_rate"))
+    return records.select(
+        JOB, DATE, job_rate.alias("job_rate"), previous_rate.alias("previous_rate")
+    )

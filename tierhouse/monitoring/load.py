@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.times import days_from_to, last_day_before
 from tierhouse.monitoring.runs import JOB, duration_seconds
 from tierhouse.operators.keyed import has_hot_key
-from tierhouse.operators.running import exact_percentiles, sum_before, with_totals
+from tierhouse.operators.running import exact_percentiles
 
 _DAILY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
@@ -72,13 +72,29 @@ def concurrency_peaks(runs: DataFrame) -> DataFrame:
         .groupBy(day.alias("day"), "at")
         .agg(F.sum("arrived").alias("arrived"), F.sum(F.expr("arrived - left")).alias("change"))
     )
+    # The running sum is taken within each second, and then over the seconds of the day. Neither
+    # window can exceed a million rows, however many runs there are.
+    second = (F.col("at") - F.col("day").cast("timestamp_ntz")).cast("long")
+    moments = instants.withColumns({"second": second, "rise": F.col("change")})
+    days = _join_periods(_join_periods(moments, "day", "second"), "day")
+    return days.selectExpr("day", "arrived AS active_runs", "rise AS peak_runs", "at AS peak_at")
+
+
+def _join_periods(periods: DataFrame, *keys: str) -> DataFrame:
+    """Join consecutive periods into one per key.
+
+    A period has the runs that ``arrived``, its net ``change`` of load, its greatest ``rise``
+    above the load at its beginning, and the first instant ``at`` which it rose that far.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    rise = F.sum("change").over(in_order) - F.col("change") + F.col("rise")
     return (
-        with_totals(instants, ["day"], ["at"], before=sum_before(F.col("change")))
-        .withColumn("load", F.col("before") + F.col("change"))
-        .groupBy("day")
+        periods.withColumn("rise", rise)
+        .groupBy(*keys)
         .agg(
-            F.sum("arrived").alias("active_runs"),
-            F.max("load").alias("peak_runs"),
-            F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_at"),
+            F.sum("arrived").alias("arrived"),
+            F.sum("change").alias("change"),
+            F.max("rise").alias("rise"),
+            F.expr("min_by(at, struct(-rise, at)) AS at"),
         )
     )

@@ -51,6 +51,16 @@ def job_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.job_health(CATALOG.read(spark, data_dir), RUNS.read(spark, data_dir))
 
 
+def owner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team its jobs and runs, and how many of the jobs need attention."""
+    return incidents.owner_scorecard(CATALOG.read(spark, data_dir), RUNS.read(spark, data_dir))
+
+
+def stuck_runs(spark: SparkSession, data_dir: str, now: datetime = PANEL_UNTIL) -> DataFrame:
+    """The runs that are still queued or running long after they should have ended."""
+    return incidents.stuck_runs(RUNS.read(spark, data_dir), now)
+
+
 def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: unbroken series of failed runs of a job, and when it recovered."""
     return incidents.failure_streaks(RUNS.read(spark, data_dir))

@@ -11,6 +11,7 @@ JOB = "dag_id"
 DATE = "execution_date"
 FAILED = "failed"
 SUCCESS = "success"
+PENDING_STATES = ("queued", "running")
 
 
 def failed() -> Column:
@@ -25,6 +26,10 @@ def finished() -> Column:
     return F.col("state").isin(FAILED, SUCCESS)
 
 
+def pending() -> Column:
+    return F.col("state").isin(*PENDING_STATES)
+
+
 def dated_outcomes(runs: DataFrame) -> DataFrame:
     """The runs that have an execution date and either failed or succeeded."""
     return runs.filter(F.isnotnull(DATE) & finished())
@@ -36,5 +41,5 @@ def run_order() -> Column:
 
 
 def duration_seconds() -> Column:
-    """How long a run took, as an exact decimal; null if it lacks a time or ends before it starts."""
-    return F.when(F.col("end_date") >= F.col("start_date"), seconds_between("start_date", "end_date"))
+    """How long a run took, as an exact decimal; null if a time is missing or the end is first."""
+    return F.when(F.expr("end_date >= start_date"), seconds_between("start_date", "end_date"))

@@ -3,16 +3,28 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
 (ICDE 2020). Each step merges every node into the lowest-ranked node among itself and its
 neighbours. With fresh ranks per step the graph shrinks by a constant factor each time, so even a
-long chain takes a logarithmic number of steps, and no component is ever held by one task.
+long chain takes a logarithmic number of steps, and no task needs to hold a large component.
+
+Before a step, each task rewires the edges that it happens to hold into stars. That keeps the
+components as they are and saves most of the steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.keyed import lookup
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, materialize_as_parquet, measure
+
+# A task rewires this many Arrow batches at a time: a million edges with Spark's defaults.
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,18 +33,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node``, ``component`` (its smallest node) and ``size`` for every node that is linked
     to another one.
     """
-    edges = materialize(_simple_edges(links))
-    steps = [materialize(_leaders(edges, step=0))]
-    while not (edges := materialize(_contract(edges, steps[-1]))).isEmpty():
-        steps.append(materialize(_leaders(edges, len(steps))))
+    steps = []
+    while True:
+        stars = materialize_as_parquet(_local_stars(_simple_edges(links), seed=len(steps)))
+        leaders = measure(_leaders(stars), counting=F.col("joins_stars"))
+        steps.append(leaders.rows.select("node", "leader"))
+        if not leaders.count:
+            break
+        links = _contract(stars, leaders.join_side.select("node", "leader"))
 
     # Working backwards, each join is only as large as the graph was at that step.
     labels = steps.pop()
     while steps:
-        later = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        labels = lookup(steps.pop(), later, ["leader"]).select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
+        later = labels.selectExpr("node AS leader", "leader AS final")
+        labels = lookup(steps.pop(), later, ["leader"])
+        labels = labels.selectExpr("node", "ifnull(final, leader) AS leader")
     labels = materialize(labels)
     summary = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
@@ -41,21 +56,35 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
-    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return links.filter(F.col("a") != F.col("b")).select(*ordered).distinct()
+    return links.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Link each node ``a`` of a task to ``b``, the lowest in ``rank`` that it reaches there."""
+
+    # A nested function travels with the task, so the executors need not have this package.
+    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
+            a, b, rank_a, rank_b = pa.Table.from_batches(held).columns
+            sides = (pa.table(side, names=["node", "rank"]) for side in ([a, rank_a], [b, rank_b]))
+            nodes = pa.concat_tables(sides).group_by(["node", "rank"], False).aggregate([])
+            names, ranks = nodes.sort_by([("rank", "ascending"), ("node", "ascending")]).columns
+            ends = np.array([pc.index_in(end, names).to_numpy() for end in (a, b)])
+            root = np.arange(len(names))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            stars = pa.table({"a": names, "b": names.take(root), "rank": ranks.take(root)})
+            yield from stars.to_batches()
 
+    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank", f"xxhash64({seed}, b)")
+    return ranked.mapInArrow(rewire, ranked.schema[:3].toNullable())
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(name: str) -> Column:
-        # Callers link a group to its smallest member; ranking by value folds such a star at once.
-        rank = F.xxhash64(F.lit(step), name) if step else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(name).alias("node"))
 
-    best_end = F.least(ranked("a"), ranked("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), best_end.alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["node"].alias("leader"))
+def _leaders(stars: DataFrame) -> DataFrame:
+    return stars.groupBy(F.col("a").alias("node")).agg(
+        F.expr("min(struct(rank, b)).b AS leader"), F.expr("min(b) != max(b) AS joins_stars")
     )
 
 
@@ -63,4 +92,4 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         relabelled = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner")
         edges = relabelled.drop(end).withColumnRenamed("leader", end)
-    return _simple_edges(edges)
+    return edges

@@ -108,12 +108,16 @@ def exact_percentiles(
     Percentile p of n values is the one at ascending position p * n / 100, counted from 1 and
     taken upwards. Spark's ``percentile`` would hold all values of a key in one buffer.
     """
-    values, one = rows.filter(F.isnotnull(value)).select(*keys, value), F.lit(1)
-    ranked = with_totals(values, keys, [value], hot, smaller=sum_before(one), size=sum_overall(one))
-    reached = (F.col("smaller") + 1) * 100
+    values, weight = rows.filter(F.isnotnull(value)).select(*keys, value), F.lit(1)
+    if hot:
+        # Equal values cannot be cut into slices, so each is ranked once, with its count.
+        values, weight = values.groupBy(*keys, value).count(), F.col("count")
+    totals = {"smaller": sum_before(weight), "size": sum_overall(weight)}
+    ranked = with_totals(values, keys, [value], hot, **totals)
+    reached = (F.col("smaller") + weight) * 100
     return ranked.groupBy(*keys).agg(
-        F.count("*").alias("count"),
-        F.sum(value).alias("sum"),
+        F.sum(weight).alias("count"),
+        F.sum(F.col(value) * weight).alias("sum"),
         *(
             F.min(F.when(reached >= F.col("size") * percent, F.col(value))).alias(name)
             for name, percent in percents.items()

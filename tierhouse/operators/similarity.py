@@ -121,6 +121,7 @@ def _into_blocks(rows: DataFrame, shifted: bool) -> DataFrame:
         .select(
             "group",
             "text",
+            "letters",
             "growth",
             F.xxhash64("block", F.col("size") - growth, first, second, *intact).alias("block"),
             F.concat(*spoiled).alias("rest"),

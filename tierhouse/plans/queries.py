@@ -12,13 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.listings import KEY, RECORD_NO, RECORD_SCHEMA, SILVER_SCHEMA, clean, is_late
-from tierhouse.operators.history import ACTION, corrections
+from tierhouse.operators.history import ACTION, corrections, is_open
 from tierhouse.plans import bronze, gold, maintenance, validation
 from tierhouse.plans.catch_up import catch_up
 from tierhouse.plans.daily import OnInvalid, run_daily
 from tierhouse.plans.lake import LakePaths, bronze_table, gold_table, landing_table, silver_table
 from tierhouse.plans.landing import run_landing
-from tierhouse.plans.silver import run_silver
+from tierhouse.plans.silver import plan_refresh, run_silver
 from tierhouse.runtime import new_work_folder
 from tierhouse.sources import pages
 from tierhouse.sources.api import RecordedApi
@@ -89,6 +89,11 @@ def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.fetch_report(pages.page_outcomes(recorded_api(data_dir).request_log(spark)))
 
 
+def api_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why requests fail at each attempt, to tell whether more retries or fewer readers help."""
+    return pages.attempt_outcomes(recorded_api(data_dir).request_log(spark))
+
+
 def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every delivered body. Corrupt bodies are marked, and quarantined in full."""
     log = recorded_api(data_dir).request_log(spark)
@@ -189,6 +194,14 @@ def silver_upsert(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     return silver_table(spark, paths.silver).read()
 
 
+def silver_upsert_conflicts(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The ids that a refresh of silver leaves alone because their open bronze rows disagree."""
+    open_rows = BRONZE.read(spark, data_dir).filter(is_open())
+    return plan_refresh(SILVER.read(spark, data_dir), open_rows, run_time).conflicts
+
+
 def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that counts silver's nulls in critical fields and says whether it passes."""
     return validation.run_validation(spark, stored_lake(spark, data_dir).silver, gate=False)

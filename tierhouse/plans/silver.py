@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -44,7 +44,7 @@ def run_silver(
     open_rows = bronze_table(spark, bronze_path).read_open()
     require_rows(open_rows, f"the open versions of {bronze_path}")
     if stored.version:
-        result = upsert(silver.read(), clean(open_rows, START), KEY, START, run_time)
+        result = plan_refresh(silver.read(), open_rows, run_time)
         _report_conflicts(result, conflict_table(spark, silver_path))
         rows = result.rows
     else:
@@ -53,6 +53,11 @@ def run_silver(
     return silver.overwrite(rows, progress=progress, counts=counts, allow_empty=False)
 
 
+def plan_refresh(silver: DataFrame, open_rows: DataFrame, run_time: datetime) -> Upsert:
+    """What refreshing silver from the open bronze rows would give. No table is written."""
+    return upsert(silver, clean(open_rows, START), KEY, START, run_time)
+
+
 def _report_conflicts(result: Upsert, report: Table) -> None:
     if result.conflict_count or report.latest().counts.get("rows"):
         report.overwrite(result.conflicts)

@@ -45,7 +45,7 @@ class Limit:
 
 # The most memory that a broadcast side may take, and the most rows of a key left to one task.
 BROADCAST_BYTES = Limit("spark.tierhouse.broadcastBytes", 32 << 20)
-HOT_KEY_ROWS = Limit("spark.tierhouse.hotKeyRows", 100_000)
+HOT_KEY_ROWS = Limit("spark.tierhouse.hotKeyRows", 1_000_000)
 
 
 def build_session(
@@ -85,6 +85,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_parquet(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join their own results.
+
+    A checkpoint inherits Spark's size estimate, which such a loop multiplies by itself until the
+    arithmetic takes longer than the job. Files have a real size.
+    """
+    path = new_work_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Materialized rows, how many were counted, and about how much memory they take."""

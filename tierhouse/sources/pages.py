@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from http import HTTPStatus
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,6 +79,21 @@ def fetch_report(pages: DataFrame) -> DataFrame:
     )
 
 
+def attempt_outcomes(log: DataFrame) -> DataFrame:
+    """How the first, second and later attempts at a page end, in requests and as a share."""
+    status = F.col("status")
+    outcome = (
+        F.when(status.isNull(), "no_answer")
+        .when(status == HTTPStatus.TOO_MANY_REQUESTS.value, "throttled")
+        .when(status >= FIRST_ERROR_STATUS, "error_status")
+        .when(F.isnull(count_records("body")), "corrupt_body")
+        .otherwise("answered")
+    )
+    counted = log.groupBy("attempt", outcome.alias("outcome")).agg(F.count("*").alias("requests"))
+    of_attempt = F.sum("requests").over(Window.partitionBy("attempt"))
+    return counted.withColumn("share", F.col("requests") / of_attempt)
+
+
 def fetched_records(
     log: DataFrame, pages: DataFrame, fetches: DataFrame, schema: StructType
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from tierhouse.streaming.runner import StreamRunner
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each record of the landed JSON files once, and sum the table up by snapshot and country."""
+    """Store each landed JSON record once, and sum the table up by snapshot and country."""
     folder, runner = _new_stream(spark)
     land_json(FEED.read(spark, data_dir), f"{folder}/landing")
     records = ingest.record_table(spark, f"{folder}/records")
@@ -31,9 +31,8 @@ def stream_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine invalid records as they arrive, and report the quality of each hour."""
     folder, runner = _new_stream(spark)
     quality = ingest.quality_table(spark, f"{folder}/quality")
-    ingest.gate_records(
-        FEED.stream(spark, data_dir), f"{folder}/valid", f"{folder}/quarantine", quality.path, runner
-    ).awaitTermination()
+    paths = (f"{folder}/valid", f"{folder}/quarantine", quality.path)
+    ingest.gate_records(FEED.stream(spark, data_dir), *paths, runner).awaitTermination()
     return quality.read_or_empty()
 
 

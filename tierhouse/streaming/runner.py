@@ -51,5 +51,5 @@ class StreamRunner:
 
 
 def state_table(batch: DataFrame, table_path: str) -> Table:
-    """The rows that a stream remembers between micro-batches, kept beside the table it maintains."""
+    """What a stream remembers between micro-batches, kept beside the table it maintains."""
     return Table(batch.sparkSession, f"{table_path.rstrip('/')}/stream_state", batch.schema)
