@@ -15,6 +15,9 @@ def spark():
     values = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Small tables are done long before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.executorEnv.PYTHONPATH": str(PROJECT_ROOT),
     }
     session = build_session("tierhouse-tests", "local[*]", values)

@@ -56,14 +56,15 @@ EVENT_SCHEMA = (
 class Messy:
     """A seeded source of rows for each table."""
 
-    def __init__(self, seed: int, ids: int = 60) -> None:
+    def __init__(self, seed: int, ids: int = 60, hot: bool = True) -> None:
+        self.hot_keys = ["hot"] * 6 if hot else []
         self.random = random.Random(seed)
         self.ids = ["", "k1 ", "K1", *(f"k{number}" for number in range(ids))]
         self.usual = {key: self._values() for key in ["hot", None, *self.ids]}
 
     def record(self) -> dict:
         """A record that has its id's usual values, half the time with one of them changed."""
-        key = self.pick(*["hot"] * 6, None, *self.random.sample(self.ids, 11))
+        key = self.pick(*self.hot_keys, None, *self.random.sample(self.ids, 11))
         changed = self.random.sample(sorted(self._values().items(), key=str), self.pick(0, 1))
         return listing(key, **{**self.usual[key], **dict(changed)})
 
@@ -167,9 +168,9 @@ class Messy:
         return self.random.sample(rows, len(rows))
 
 
-def write_messy_tables(folder: Path, seed: int) -> str:
-    """Write a whole data folder and return its path."""
-    messy = Messy(seed)
+def write_messy_tables(folder: Path, seed: int, **options) -> str:
+    """Write a whole data folder and return its path. The options are those of ``Messy``."""
+    messy = Messy(seed, **options)
     tables = [
         (inputs.API_PAGES, messy.request_log()),
         (inputs.FEED, messy.feed()),

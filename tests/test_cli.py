@@ -1,11 +1,12 @@
 import pytest
 
-from tests.support import day, feed_record, listing, request, version, write_parquet
+from tests.support import day, feed_record, frame, listing, request, version, write_parquet
 from tierhouse.cli import main
 from tierhouse.listings import BRONZE_SCHEMA, FEED_SCHEMA
 from tierhouse.plans.lake import bronze_table, gold_table
 from tierhouse.plans.maintenance import compacted_table
 from tierhouse.sources.api import REQUEST_LOG_SCHEMA
+from tierhouse.sources.feed import land_json
 
 
 @pytest.fixture
@@ -50,6 +51,8 @@ def test_history_commands(spark, call, tmp_path, capsys):
         "backfill @feed @bronze",
         "rollback @bronze --to 2025-05-01",
         "catch-up @feed @bronze @silver @gold",
+        "silver @bronze @silver --rebuild",
+        "recount @bronze @gold --country Ost",
         "compact @bronze @output",
         f"show gold --table {tmp_path}/gold",
     ):
@@ -61,3 +64,13 @@ def test_history_commands(spark, call, tmp_path, capsys):
 def test_a_named_query_can_be_written(spark, call, messy_dir, tmp_path):
     assert call(f"query job_catalog --data {messy_dir} @output") == 0
     assert spark.read.parquet(str(tmp_path / "output")).count() == 50
+
+
+def test_a_streamed_layer_can_be_exported_with_sql(spark, call, tmp_path):
+    records = [feed_record(1, 0, "a"), feed_record(2, 0, "b", city=" Elby")]
+    land_json(frame(spark, records, FEED_SCHEMA), str(tmp_path / "landing"))
+    assert call("stream gold @landing @table @checkpoint") == 0
+
+    paths = [f"--gold={tmp_path}/table", f"--output={tmp_path}/export"]
+    assert main(["sql", "SELECT city, count FROM gold", *paths]) == 0
+    assert spark.read.parquet(f"{tmp_path}/export").collect() == [("Elby", 2)]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.messy import write_messy_tables
 from tests.support import assert_same_rows, run_sql, settings
 from tierhouse.catalog import all_queries
 from tierhouse.crosscheck import load_sql
@@ -20,6 +21,22 @@ WITHOUT_SQL = {
     "type_imputation",
 }
 
+# These choose their plan by the size of a key or of a join side.
+WITH_SEVERAL_PLANS = [
+    "bronze_backfill",
+    "bronze_column_changes",
+    "bronze_compaction",
+    "bronze_integrity_audit",
+    "bronze_late_records",
+    "feed_key_conflicts",
+    "feed_missing_ids",
+    "feed_snapshot_diff",
+    "location_moves",
+    "silver_lineage",
+    "silver_upsert",
+    "type_transitions",
+]
+
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name not in WITHOUT_SQL])
 def test_query_matches_its_sql(spark, data_dir, name):
@@ -32,6 +49,13 @@ def test_query_matches_its_sql(spark, data_dir, name):
         assert_same_rows(result, expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", WITH_SEVERAL_PLANS)
+def test_messy_rows_without_a_hot_key_or_a_broadcast(spark, tmp_path, name):
+    folder = write_messy_tables(tmp_path, seed=2, ids=12, hot=False)
+    assert_same_rows(all_queries()[name](spark, folder), run_sql(folder, load_sql(name)))
+
+
 def test_unknown_statement_is_an_error():
     with pytest.raises(KeyError):
         load_sql("no_such_query")

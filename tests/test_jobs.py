@@ -31,7 +31,7 @@ from tierhouse.plans.bronze import load_backlog, load_snapshot
 from tierhouse.plans.catch_up import catch_up, journal_table
 from tierhouse.plans.daily import OnInvalid, run_daily
 from tierhouse.plans.lake import LakePaths, bronze_table, gold_table, silver_table
-from tierhouse.plans.silver import conflict_table, run_silver
+from tierhouse.plans.silver import conflict_table, rebuild_silver, run_silver
 from tierhouse.plans.validation import quarantine_table, run_validation, split_silver
 from tierhouse.sources.api import REQUEST_LOG_SCHEMA, RecordedApi
 
@@ -248,3 +248,27 @@ def test_catching_up_resumes_and_writes_gold_only_for_valid_runs(spark, paths):
         (day(2), 1, 1, 0, 1, 1, 0, True),
     ]
     assert city_counts(spark, paths) == {"Oru": 1}
+
+
+def test_bad_runs_can_be_undone_and_made_again(spark, paths):
+    def feed(second_city: str):
+        records = [feed_record(0, 0, "a"), feed_record(1, 1, "a", city=second_city)]
+        return frame(spark, records, FEED_SCHEMA)
+
+    layers = (paths.bronze, paths.silver, paths.gold)
+    catch_up(feed("Wrong"), *layers)
+    maintenance.roll_back(spark, paths.bronze, day(0))
+    rebuild_silver(spark, paths.bronze, paths.silver, day(0))
+    assert silver_table(spark, paths.silver).read().first().city == "Elby"
+
+    assert catch_up(feed("Oru"), *layers).count() == 2
+    assert city_counts(spark, paths) == {"Oru": 1}
+
+
+def test_a_recounted_country_is_not_moved_a_second_time(spark, paths):
+    store_bronze(spark, paths, [version("a", 0, 2), version("a", 2, city="Oru")])
+    gold.rebuild_as_of(spark, paths.bronze, paths.gold, day(1))
+    gold.refresh_country(spark, paths.bronze, paths.gold, "Ost")
+    with pytest.raises(JobError):
+        gold.refresh_incrementally(spark, paths.bronze, paths.gold, day(1), day(3))
+    assert city_counts(spark, paths) == {"Oru": 1}

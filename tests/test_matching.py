@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 from tierhouse.operators.components import connected_components
 from tierhouse.operators.proximity import links_within, nearest_other
 from tierhouse.operators.similarity import similar_texts
@@ -44,16 +44,18 @@ def points() -> list[dict]:
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_components_of_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("batch_size", ["1", "10000"])
+def test_components_of_chains_stars_and_tangles(spark, batch_size):
     generator = random.Random(2)
     edges = [
-        *itertools.pairwise(range(300)),
+        *itertools.pairwise(range(-600, 300)),
         *((999, leaf) for leaf in range(500, 700)),
         *((generator.randrange(1000, 1200), generator.randrange(1000, 1200)) for _ in range(120)),
         (2000, 2000),
     ]
     links = frame(spark, [{"a": a, "b": b} for a, b in [*edges, (5, None)]], "a long, b long")
-    assert_same_rows(connected_components(links), brute_force.components(edges))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        assert_same_rows(connected_components(links), brute_force.components(edges))
 
 
 @pytest.mark.parametrize("split", [False, True])

@@ -141,3 +141,16 @@ def test_closed_versions_are_written_once(spark, tmp_path):
             closed_files := {f for f in table.read().inputFiles() if "=closed" in f}
         )
     assert_same_rows(table.read(), [*(version("a", n, n + 1) for n in range(3)), version("a", 3)])
+
+
+def test_a_revision_leaves_settled_versions_in_their_files(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), BRONZE_SCHEMA, "country")
+    old, recent, current = version("a", 0, 1), version("a", 1, 5), version("a", 5)
+    table.overwrite(frame(spark, [old, version("a", 1)], BRONZE_SCHEMA))
+    settled_files = {path for path in table.read().inputFiles() if "=closed" in path}
+    table.replace_open(frame(spark, [recent, current], BRONZE_SCHEMA))
+    assert_same_rows(table.read_changed(day(5)), [recent, current])
+
+    table.revise(day(5), lambda rows: rows.withColumn("name", F.lit("New")))
+    assert settled_files < set(table.read().inputFiles())
+    assert_same_rows(table.read(), [old, {**recent, "name": "New"}, {**current, "name": "New"}])

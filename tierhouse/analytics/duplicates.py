@@ -16,6 +16,8 @@ from tierhouse.runtime import materialize
 # Websites that unrelated listings enter when they have none of their own.
 PLACEHOLDER_WEBSITES = ("https://pages.example/",)
 
+_SHARES = 64
+
 
 def similar_name_pairs(silver: DataFrame) -> DataFrame:
     """The pairs of ids in one city whose lower-cased names are at most two edits apart."""
@@ -31,11 +33,14 @@ def similar_name_pairs(silver: DataFrame) -> DataFrame:
     matches = similar_texts(named, PLACE, "name").union(
         shared.select(*PLACE, "name", "name", F.lit(0))
     )
-    for side in ("a", "b"):
-        ids = named.withColumnsRenamed({"name": f"text_{side}", KEY: side})
-        matches = matches.join(ids, [*PLACE, f"text_{side}"])
+    ids_a, ids_b = (named.withColumnsRenamed({"name": f"text_{end}", KEY: end}) for end in "ab")
+    # The ids of a name are dealt into shares, so that many tasks pair up a very common one.
+    ids_b = ids_b.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(_SHARES)))
     return (
-        matches.filter(F.col("a") != F.col("b"))
+        matches.join(ids_b.drop("b").distinct(), [*PLACE, "text_b"])
+        .join(ids_a, [*PLACE, "text_a"])
+        .join(ids_b.hint("merge"), [*PLACE, "text_b", "share"])
+        .filter(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
         .agg(F.min("edits").alias("edits"))
     )

@@ -22,7 +22,7 @@ from tierhouse.plans.daily import OnInvalid, run_daily
 from tierhouse.plans.gold import refresh_country, run_gold
 from tierhouse.plans.lake import LakePaths, bronze_table, gold_table, silver_table
 from tierhouse.plans.maintenance import compact, roll_back
-from tierhouse.plans.silver import run_silver
+from tierhouse.plans.silver import rebuild_silver, run_silver
 from tierhouse.plans.validation import run_validation
 from tierhouse.runtime import build_session
 from tierhouse.sources.api import HttpApi, PageSource, RecordedApi
@@ -67,7 +67,8 @@ def _bronze(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the current, cleaned listings from the open bronze rows."""
-    run_silver(spark, options.bronze, options.silver, options.run_time)
+    job = rebuild_silver if options.rebuild else run_silver
+    job(spark, options.bronze, options.silver, options.run_time)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -203,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--run-time", type=_utc_time, default="now", help="ISO time, in UTC")
     daily.add_argument("--quarantine", metavar="PATH")
     daily.add_argument("--on-invalid", choices=[item.value for item in OnInvalid], default="stop")
+    silver.add_argument("--rebuild", action="store_true", help="start again from bronze alone")
     stream.add_argument("layer", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; else stop when no file is left")
     dashboard.add_argument("--days", type=int, default=HISTORY_DAYS, help="of the history panel")

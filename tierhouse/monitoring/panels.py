@@ -19,7 +19,7 @@ def latest_status(runs: DataFrame) -> DataFrame:
     """The runs at each job's latest execution date, newest first. Tied runs all appear."""
     dated = runs.filter(F.isnotnull(DATE)).select(JOB, DATE, "state")
     latest = dated.groupBy(JOB).agg(F.max(DATE).alias(DATE))
-    return lookup(dated, latest, [JOB, DATE], "left_semi").orderBy(F.desc(DATE))
+    return lookup(dated, latest, [JOB, DATE], "left_semi").orderBy(F.desc(DATE), JOB)
 
 
 def failures_by_date(runs: DataFrame, rows: int = PANEL_ROWS) -> DataFrame:

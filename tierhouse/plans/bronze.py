@@ -6,6 +6,7 @@ for the same time changes nothing. Its commit counts the rows ``closed`` and ``i
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -24,6 +25,8 @@ from tierhouse.sources.api import PageSource
 from tierhouse.sources.feed import snapshots
 from tierhouse.sources.tables import Commit, HistoryTable, Progress, Table, extend_schema
 
+logger = logging.getLogger(__name__)
+
 
 def run_bronze(
     spark: SparkSession, source: PageSource, landing_path: str, bronze_path: str, run_time: datetime
@@ -57,11 +60,15 @@ def load_snapshot(
     lacks, and therefore rejects an empty one.
     """
     bronze = bronze_table(records.sparkSession, bronze_path)
+    stored = bronze.latest()
+    if stored.covers(Progress.of_run(run_time)):
+        logger.warning("%s has had the run of %s or a later one; skipping", bronze_path, run_time)
+        return stored
     if close_absent:
         require_rows(records, "the snapshot, which would close every listing")
     if refuse_repeats:
         require_unique(records, [KEY], "the snapshot")
-    if bronze.exists():
+    if stored.version:
         open_rows = bronze.read_open()
         rows = history.merge_snapshot(open_rows, records, HISTORY, order, run_time, close_absent)
     else:

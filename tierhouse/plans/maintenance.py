@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tierhouse.functions.times import moment
 from tierhouse.listings import BATCH, CLEAN_SCHEMA, HISTORY, KEY, RECORD_NO, SILVER_VALUES, clean
 from tierhouse.operators import history
 from tierhouse.operators.compaction import ambiguous_keys, fold_periods
 from tierhouse.operators.keyed import has_hot_key
+from tierhouse.plans.catch_up import journal_table
 from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, report_path
 from tierhouse.sources.tables import Commit, Progress, Table, extend_schema
 
@@ -20,10 +22,16 @@ logger = logging.getLogger(__name__)
 
 
 def roll_back(spark: SparkSession, bronze_path: str, restore_point: datetime) -> Commit:
-    """Restore bronze to its state at a past moment, so that the later runs can be made again."""
-    bronze = bronze_table(spark, bronze_path)
-    restored = history.restore(bronze.read(), restore_point)
-    return bronze.reset(restored, Progress.of_run(restore_point))
+    """Restore bronze to its state at a past moment, so that the later runs can be made again.
+
+    Silver never goes back to older values on its own; follow this with ``rebuild_silver``.
+    """
+    bronze, journal = bronze_table(spark, bronze_path), journal_table(spark, bronze_path)
+    progress = Progress.of_run(restore_point)
+    restored = bronze.reset(history.restore(bronze.read(), restore_point), progress)
+    if journal.latest().covers(progress):
+        journal.reset(journal.read().filter(F.col(BATCH) <= moment(restore_point)), progress)
+    return restored
 
 
 def compacted_table(spark: SparkSession, path: str) -> Table:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -39,18 +39,23 @@ def run_silver(
     stored = silver.latest()
     progress = Progress.of_run(run_time)
     if stored.covers(progress):
+        logger.warning("%s has had the run of %s or a later one; skipping", silver_path, run_time)
         return stored
+    if not stored.version:
+        return rebuild_silver(spark, bronze_path, silver_path, run_time)
 
-    open_rows = bronze_table(spark, bronze_path).read_open()
-    require_rows(open_rows, f"the open versions of {bronze_path}")
-    if stored.version:
-        result = plan_refresh(silver.read(), open_rows, run_time)
-        _report_conflicts(result, conflict_table(spark, silver_path))
-        rows = result.rows
-    else:
-        rows = insert_all(clean(open_rows), run_time)
-    counts = {"inserted": F.col(ACTION) == INSERT, "updated": F.col(ACTION) == UPDATE}
-    return silver.overwrite(rows, progress=progress, counts=counts, allow_empty=False)
+    result = plan_refresh(silver.read(), _open_rows(spark, bronze_path), run_time)
+    _report_conflicts(result, conflict_table(spark, silver_path))
+    return silver.overwrite(result.rows, progress=progress, counts=_counts(), allow_empty=False)
+
+
+def rebuild_silver(
+    spark: SparkSession, bronze_path: str, silver_path: str, run_time: datetime
+) -> Commit:
+    """Make silver from the open bronze rows alone: the first load, or a repair after a rollback."""
+    rows = insert_all(clean(_open_rows(spark, bronze_path)), run_time)
+    silver = silver_table(spark, silver_path)
+    return silver.reset(rows, Progress.of_run(run_time), counts=_counts(), allow_empty=False)
 
 
 def plan_refresh(silver: DataFrame, open_rows: DataFrame, run_time: datetime) -> Upsert:
@@ -58,6 +63,16 @@ def plan_refresh(silver: DataFrame, open_rows: DataFrame, run_time: datetime) ->
     return upsert(silver, clean(open_rows, START), KEY, START, run_time)
 
 
+def _open_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
+    rows = bronze_table(spark, bronze_path).read_open()
+    require_rows(rows, f"the open versions of {bronze_path}")
+    return rows
+
+
+def _counts() -> dict[str, Column]:
+    return {"inserted": F.col(ACTION) == INSERT, "updated": F.col(ACTION) == UPDATE}
+
+
 def _report_conflicts(result: Upsert, report: Table) -> None:
     if result.conflict_count or report.latest().counts.get("rows"):
         report.overwrite(result.conflicts)

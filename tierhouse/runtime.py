@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One daily run generates more classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars, and generated code compiles much faster without a loader for them.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -16,25 +16,24 @@ from tierhouse.sources.tables import JSON_WRITE_OPTIONS
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The records that one scheduled run delivered."""
+    """The part of a feed that one scheduled run delivered."""
 
+    feed: DataFrame
     run_time: datetime
-    records: DataFrame
+    first_record: int
+    last_record: int
 
+    @property
+    def records(self) -> DataFrame:
+        # Spark cannot skip Parquet row groups by a zone-less time, but it can by these numbers.
+        in_range = F.col(RECORD_NO).between(self.first_record, self.last_record)
+        return self.feed.filter(in_range & (F.col(BATCH) == moment(self.run_time)))
 
-def snapshots(feed: DataFrame) -> list[Snapshot]:
-    """The snapshots of a feed, oldest first. There is one per scheduled run.
-
-    Spark cannot skip Parquet row groups by a zone-less time. Each snapshot is therefore also
-    filtered by the range of its record numbers, which grow as the feed is written.
-    """
-
-    def snapshot(run_time: datetime, first: int, last: int) -> Snapshot:
-        in_range = F.col(RECORD_NO).between(first, last)
-        return Snapshot(run_time, feed.filter(in_range & (F.col(BATCH) == moment(run_time))))
 
+def snapshots(feed: DataFrame) -> list[Snapshot]:
+    """The snapshots of a feed, oldest first. There is one per scheduled run."""
     ranges = feed.groupBy(BATCH).agg(F.min(RECORD_NO), F.max(RECORD_NO)).collect()
-    return [snapshot(*row) for row in sorted(ranges)]
+    return [Snapshot(feed, *row) for row in sorted(ranges)]
 
 
 def nth_snapshot(feed: DataFrame, index: int) -> Snapshot:

@@ -164,8 +164,11 @@ class Table:
         return self._commit(base, self._with_adopted(base, rows), base.folders, **options)
 
     def replace_partition(self, rows: DataFrame, value: str | None, **options) -> Commit:
-        """Replace the rows of one partition value, leaving the files of other folders in place."""
-        base = self.latest()
+        """Replace the rows of one partition value, leaving the files of other folders in place.
+
+        The table then mixes two states, so the progress of its writers is forgotten.
+        """
+        base = replace(self.latest(), progress={})
         in_folder = self._in_folder_of(value)
         other_spellings = self._read(base, in_folder).filter(~self._has_value(value))
         rows = rows.filter(self._has_value(value)).unionByName(other_spellings)

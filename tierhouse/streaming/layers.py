@@ -14,7 +14,6 @@ from tierhouse.listings import (
     BATCH,
     FIELDS,
     GOLD_DIMENSIONS,
-    HISTORY,
     KEY,
     RECORD_NO,
     SILVER_SCHEMA,

@@ -24,7 +24,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     records = ingest.record_table(spark, f"{folder}/records")
     landed = stream_json(spark, f"{folder}/landing")
     ingest.store_records(landed, records.path, runner).awaitTermination()
-    return ingest.delivery_summary(records.read())
+    return ingest.delivery_summary(records.read_or_empty())
 
 
 def stream_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
