@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.messy import write_messy_tables
-from tests.support import settings
-from tierhouse.runtime import BROADCAST_BYTES, build_session
+from tests.support import AS_IF_LARGE, settings
+from tierhouse.runtime import build_session
 
 PROJECT_ROOT = Path(__file__).resolve().parent.parent
 
@@ -16,8 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Small tables are done long before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.executorEnv.PYTHONPATH": str(PROJECT_ROOT),
     }
     session = build_session("tierhouse-tests", "local[*]", values)
@@ -27,13 +25,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make Spark shuffle and split small tables as it would large ones."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        BROADCAST_BYTES.setting: "-1",
-    }
-    with settings(spark, values):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

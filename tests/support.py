@@ -18,10 +18,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierhouse.listings import FIELDS
-from tierhouse.runtime import report_frame
+from tierhouse.runtime import BROADCAST_BYTES, report_frame
 from tierhouse.sources.api import REQUEST_LOG_SCHEMA
 from tierhouse.sources.tables import Table
 
+# Settings that make Spark shuffle and split small tables as it would large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    BROADCAST_BYTES.setting: "-1",
+}
+
 
 def frame(spark, rows: list[dict], schema: StructType | str) -> DataFrame:
     """A DataFrame of some rows; keys that a row lacks are null."""

@@ -9,7 +9,9 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tests.support import assert_same_rows, day, frame, request
+from tierhouse.errors import IncompleteFetchError
 from tierhouse.listings import RECORD_SCHEMA
+from tierhouse.plans.bronze import run_bronze
 from tierhouse.plans.lake import landing_table
 from tierhouse.plans.landing import fetch_report_table, run_landing
 from tierhouse.sources import pages
@@ -68,6 +70,18 @@ def test_a_landing_is_redone_after_an_outage_kept_on_restart_and_replaced_next_d
     assert landed_ids(spark, path) == [f"z{number}" for number in range(230)]
 
 
+def test_absent_listings_are_closed_only_after_a_whole_download(spark, tmp_path):
+    def merge(number: int, countries: str, failures=None, close_absent=True):
+        source = fake_source(failures, slices=[{"country": name} for name in countries])
+        paths = (f"{tmp_path}/landing", f"{tmp_path}/bronze")
+        return run_bronze(spark, source, *paths, day(number), close_absent).counts
+
+    merge(0, "abc", close_absent=False)
+    with pytest.raises(IncompleteFetchError):
+        merge(1, "ab", {("b", 1): 3})
+    assert merge(1, "ab")["closed"] == 230
+
+
 def test_page_parameters_join_an_existing_query():
     source = HttpApi("https://api.example/list?sort=id", slices=[{"by_city": "A B"}])
     expected = "https://api.example/list?sort=id&by_city=A+B&page=3&per_page=50"

@@ -1,9 +1,11 @@
 """Every query whose result SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.messy import write_messy_tables
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
 from tierhouse.catalog import all_queries
 from tierhouse.crosscheck import load_sql
 
@@ -38,22 +40,48 @@ WITH_SEVERAL_PLANS = [
 ]
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, load_sql(name))
-    assert expected, "the data must exercise the query"
+def run_selected(request, spark, folder: str, test) -> dict[str, Future]:
+    """Run the queries of a test's selected cases side by side; one alone leaves most cores idle."""
+
+    def run(name: str):
+        return all_queries()[name](spark, folder).toArrow()
+
+    names = {
+        item.callspec.params["name"] for item in request.session.items if item.function is test
+    }
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
     # An odd zone with daylight saving shows any result that depends on the session's zone.
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        result = all_queries()[name](spark, data_dir)
-        assert result.columns == list(expected[0])
-        assert_same_rows(result, expected)
+        return run_selected(request, spark, data_dir, test_query_matches_its_sql)
+
+
+@pytest.fixture(scope="module")
+def even_dir(tmp_path_factory) -> str:
+    return write_messy_tables(tmp_path_factory.mktemp("even"), seed=2, ids=12, hot=False)
+
+
+@pytest.fixture(scope="module")
+def shuffled_results(request, spark, even_dir) -> dict[str, Future]:
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, even_dir, test_without_a_hot_key_or_a_broadcast)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name not in WITHOUT_SQL])
+def test_query_matches_its_sql(data_dir, results, name):
+    expected, result = run_sql(data_dir, load_sql(name)), results[name].result()
+    assert expected, "the data must exercise the query"
+    assert result.column_names == list(expected[0])
+    assert_same_rows(result.to_pylist(), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", WITH_SEVERAL_PLANS)
-def test_messy_rows_without_a_hot_key_or_a_broadcast(spark, tmp_path, name):
-    folder = write_messy_tables(tmp_path, seed=2, ids=12, hot=False)
-    assert_same_rows(all_queries()[name](spark, folder), run_sql(folder, load_sql(name)))
+def test_without_a_hot_key_or_a_broadcast(even_dir, shuffled_results, name):
+    assert_same_rows(shuffled_results[name].result().to_pylist(), run_sql(even_dir, load_sql(name)))
 
 
 def test_unknown_statement_is_an_error():

@@ -51,6 +51,7 @@ def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
     )
     [heavy] = estimates.heavy_cities(feed).collect()
     assert (heavy.city, heavy.approx_rows) == ("heavy", pytest.approx(size / 100, abs=size / 400))
+    assert estimates.heavy_cities(feed.filter("city = 'nowhere'")).collect() == []
     for row in estimates.distinct_ids(feed).collect():
         assert row.approx_ids == pytest.approx(size, rel=0.05)
 

@@ -111,7 +111,12 @@ def test_landed_files_are_stored_once_even_with_a_new_checkpoint(
     )
 
 
-def test_a_running_stream_moves_a_listing_between_groups(spark, target, tmp_path):
+@pytest.mark.parametrize("fold_after", [1, 8])
+def test_a_running_stream_moves_a_listing_between_groups(
+    spark, target, tmp_path, monkeypatch, fold_after
+):
+    monkeypatch.setattr(layers, "_APPENDS_PER_FOLD", fold_after)
+
     def land(record):
         land_json(frame(spark, [record], FEED_SCHEMA), str(tmp_path / "landing"))
 

@@ -20,6 +20,7 @@ COUNTRIES = [
     "OST",
     "A/B",
     "O'x=%",
+    "a*b+c",
     "..",
     "none",
     "Ю",
@@ -58,7 +59,7 @@ def test_partition_values_come_back_as_they_were(filled):
 def test_a_table_can_be_replaced_by_a_query_on_itself(filled):
     before = filled.read()
     commit = filled.overwrite(before.withColumn("n", -F.col("n")), counts={"low": F.col("n") < -9})
-    assert commit.counts == {"rows": len(ROWS), "low": 3}
+    assert commit.counts == {"rows": len(ROWS), "low": sum(row["n"] > 9 for row in ROWS)}
     assert_same_rows(filled.read(), [{**row, "n": -row["n"]} for row in ROWS])
     assert_same_rows(before, ROWS)
 
@@ -89,6 +90,15 @@ def test_replacing_a_partition_leaves_the_other_files_in_place(spark, table):
     assert all("=ost/" in path for path in changed)
 
 
+@pytest.mark.parametrize("condition", ["country = 'Ost'", "true", "false"])
+def test_a_rewrite_sees_and_replaces_only_the_affected_folders(spark, table, condition):
+    table.overwrite(frame(spark, ROWS, SCHEMA))
+    table.rewrite(lambda rows: rows.filter(condition), lambda rows: rows.withColumn("n", F.lit(-1)))
+    seen = {"true": COUNTRIES, "false": []}.get(condition, ["Ost", " Ost", "OST"])
+    expected = [{**row, "n": -1} if row["country"] in seen else row for row in ROWS]
+    assert_same_rows(table.read(), expected)
+
+
 def test_failed_and_refused_writes_stay_invisible(spark, filled):
     breaking = filled.read().withColumn("n", F.raise_error("disk full").cast("long"))
     with pytest.raises((PySparkException, Py4JJavaError)):

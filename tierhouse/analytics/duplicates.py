@@ -11,7 +11,7 @@ from tierhouse.listings import KEY, PLACE
 from tierhouse.operators.components import connected_components
 from tierhouse.operators.keyed import lookup
 from tierhouse.operators.similarity import similar_texts
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, measure
 
 # Websites that unrelated listings enter when they have none of their own.
 PLACEHOLDER_WEBSITES = ("https://pages.example/",)
@@ -58,13 +58,13 @@ def contact_clusters(
     )
     contacts = listings.select(F.col(KEY).alias("a"), F.posexplode(usable).alias("kind", "contact"))
     # Linking each id to the smallest id of its contact takes one edge per id, not one per pair.
-    hubs = (
+    hubs = measure(
         contacts.dropna()
         .groupBy("kind", "contact")
         .agg(F.nullif(F.min("a"), F.max("a")).alias("b"))
         .dropna()
     )
-    links = lookup(contacts.dropna(), hubs, ["kind", "contact"], "inner")
+    links = lookup(contacts.dropna(), hubs.join_side, ["kind", "contact"], "inner")
     clusters = connected_components(links).withColumnRenamed("node", KEY)
     return (
         listings.select(KEY)

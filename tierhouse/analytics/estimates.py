@@ -48,8 +48,9 @@ def heavy_cities(feed: DataFrame, share: float = 0.01) -> DataFrame:
         .agg(
             F.expr(f"approx_top_k_accumulate(place, {tracked}) AS sketch"), F.count("*").alias("n")
         )
+        # Combining no sketches is an error, so an empty feed must make no group.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
-        .filter(F.col("n") > 0)
     )
     place = F.from_json("item", "array<string>")
     return (

@@ -62,7 +62,15 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download and land the API's records, and merge them into the history."""
-    run_bronze(spark, _source(options), options.landing, options.bronze, options.run_time)
+    run_bronze(
+        spark,
+        _source(options),
+        options.landing,
+        options.bronze,
+        options.run_time,
+        options.close_absent,
+        options.refuse_repeats,
+    )
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -204,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--run-time", type=_utc_time, default="now", help="ISO time, in UTC")
     daily.add_argument("--quarantine", metavar="PATH")
     daily.add_argument("--on-invalid", choices=[item.value for item in OnInvalid], default="stop")
+    bronze.add_argument("--close-absent", action="store_true", help="end what the API lacks")
+    bronze.add_argument("--refuse-repeats", action="store_true", help="fail if an id comes twice")
     silver.add_argument("--rebuild", action="store_true", help="start again from bronze alone")
     stream.add_argument("layer", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; else stop when no file is left")

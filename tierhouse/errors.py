@@ -14,7 +14,7 @@ class EmptyDataError(JobError):
 
 
 class IncompleteFetchError(JobError):
-    """No download reached its last page."""
+    """Too few downloads reached their last page."""
 
 
 class DuplicateKeyError(JobError):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.history import END, START, is_open
-from tierhouse.operators.keyed import lookup
+from tierhouse.operators.keyed import gather, lookup
 from tierhouse.operators.running import min_before, sum_before, sum_overall, with_totals
 from tierhouse.runtime import materialize
 
@@ -29,7 +29,7 @@ def trace(
     # Time runs backwards here. A start or end at the very time of a moment has already happened.
     timeline = materialize(
         with_totals(
-            _events(moments, history, key, time),
+            _events(moments, history, key, time, hot),
             [key],
             [F.desc(time), F.asc_nulls_first(START)],
             hot,
@@ -44,23 +44,26 @@ def trace(
         .withColumn("level", _levels_up_to(F.col("moments")))
         .withColumn("block", F.expr("shiftright(number, level)"))
     )
+    blocks = _blocks(gather(timeline.filter(~is_moment), [key], hot), key)
     return (
-        lookup(probes, _blocks(timeline.filter(~is_moment), key), [key, "level", "block"])
+        lookup(probes, blocks, [key, "level", "block"])
         .groupBy(key, time, "later_starts", "next_start")
         .agg(F.max("valid_start").alias("valid_start"))
     )
 
 
-def _events(moments: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+def _events(moments: DataFrame, history: DataFrame, key: str, time: str, hot: bool) -> DataFrame:
     """The moments, and each start and its latest end. Starts and ends carry the start."""
-    latest_end = F.when(~F.bool_or(is_open()), F.max(END))
-    borders = (
-        history.groupBy(key, START)
-        .agg(latest_end.alias(END))
-        .selectExpr(key, START, f"stack(2, true, {START}, false, {END}) AS (is_start, {time})")
+    versions = history.select(key, START, END)
+    rows = versions.unionByName(moments.select(key, time), allowMissingColumns=True)
+    events = f"stack(3, true, {START}, false, {END}, NULL, {time}) AS (is_start, {time})"
+    return (
+        gather(rows.dropna(subset=key), [key], hot)
+        .groupBy(key, START, time)
+        .agg(F.when(~F.bool_or(is_open()), F.max(END)).alias(END))
+        .selectExpr(key, START, events)
+        .dropna(subset=time)
     )
-    events = borders.unionByName(moments.select(key, time).distinct(), allowMissingColumns=True)
-    return events.dropna(subset=[key, time])
 
 
 def _blocks(borders: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tierhouse.functions.rows import packed
 from tierhouse.functions.times import moment
 from tierhouse.operators.history import ACTION, INSERT
 from tierhouse.operators.keyed import lookup
-from tierhouse.runtime import materialize, measure
+from tierhouse.runtime import Measured, materialize, measure
 
 UPDATED = "update_timestamp"
 UPDATE = "update"
@@ -60,7 +60,7 @@ def upsert(
     return Upsert(refreshed.unionByName(inserted), conflicts, offers.count)
 
 
-def upsert_latest(stored: DataFrame, latest: DataFrame, key: str, sequence: str) -> DataFrame:
+def upsert_latest(stored: DataFrame, latest: Measured, key: str, sequence: str) -> DataFrame:
     """Upsert one record per key, which may be older than what is stored.
 
     Both sides have the same columns. A record overwrites a row if it has a later
@@ -68,14 +68,14 @@ def upsert_latest(stored: DataFrame, latest: DataFrame, key: str, sequence: str)
     number yields only to a later timestamp.
     """
     values = [name for name in stored.columns if name not in (key, UPDATED)]
-    offers = measure(latest.select(key, packed(*values, UPDATED).alias("_offer")))
+    offers = latest.join_side.select(key, packed(*values, UPDATED).alias("_offer"))
     offer = F.col("_offer")
     newer = (offer[UPDATED] > F.col(UPDATED)) | (
         (offer[UPDATED] == F.col(UPDATED)) & (offer[sequence] > F.col(sequence))
     )
-    refreshed = _overwrite(lookup(stored, offers.join_side, [key]), key, values, newer, offer)
-    unknown = offers.rows.join(stored.select(key).distinct(), key, "left_anti")
-    return refreshed.unionByName(unknown.select(key, "_offer.*", F.lit(INSERT).alias(ACTION)))
+    refreshed = _overwrite(lookup(stored, offers, [key]), key, values, newer, offer)
+    unknown = latest.rows.join(stored.select(key).distinct(), key, "left_anti")
+    return refreshed.unionByName(unknown.withColumn(ACTION, F.lit(INSERT)))
 
 
 def _offers(candidates: DataFrame, key: str, changed_at: str) -> DataFrame:

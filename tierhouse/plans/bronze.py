@@ -29,19 +29,34 @@ logger = logging.getLogger(__name__)
 
 
 def run_bronze(
-    spark: SparkSession, source: PageSource, landing_path: str, bronze_path: str, run_time: datetime
+    spark: SparkSession,
+    source: PageSource,
+    landing_path: str,
+    bronze_path: str,
+    run_time: datetime,
+    close_absent: bool = False,
+    refuse_repeats: bool = False,
 ) -> Commit:
-    """Download and land the API's records, then load the landed files into bronze."""
-    records = fetch_records(spark, source, landing_path, run_time)
-    return load_snapshot(records, bronze_path, run_time, READ_ORDER)
+    """Download and land the API's records, then load the landed files into bronze.
+
+    The options are those of ``load_snapshot``. ``close_absent`` needs every fetch to be complete,
+    since the listings of a broken one only seem absent.
+    """
+    records = fetch_records(spark, source, landing_path, run_time, needs_all=close_absent)
+    return load_snapshot(records, bronze_path, run_time, READ_ORDER, close_absent, refuse_repeats)
 
 
 def fetch_records(
-    spark: SparkSession, source: PageSource, landing_path: str, run_time: datetime
+    spark: SparkSession,
+    source: PageSource,
+    landing_path: str,
+    run_time: datetime,
+    needs_all: bool = False,
 ) -> DataFrame:
-    """Land a download and read it back. Fails if no fetch is complete."""
-    if not run_landing(spark, source, landing_path, run_time):
-        raise IncompleteFetchError(f"No fetch reached its last page; see {landing_path}")
+    """Land a download and read it back. Fails unless some fetch, or all, are complete."""
+    if not run_landing(spark, source, landing_path, run_time, needs_all):
+        subject = "Not every" if needs_all else "No"
+        raise IncompleteFetchError(f"{subject} fetch reached its last page; see {landing_path}")
     return landing_table(spark, landing_path).read()
 
 

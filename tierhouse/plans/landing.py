@@ -28,26 +28,29 @@ def fetch_report_table(spark: SparkSession, landing_path: str) -> Table:
 
 
 def run_landing(
-    spark: SparkSession, source: PageSource, landing_path: str, run_time: datetime
+    spark: SparkSession,
+    source: PageSource,
+    landing_path: str,
+    run_time: datetime,
+    needs_all: bool = False,
 ) -> bool:
     """Land the records of the complete fetches in place of the earlier landing.
 
-    Returns whether any fetch was complete. Only then does the run count as landed, so a restart
-    downloads again after an outage but reuses a good landing.
+    Returns whether any fetch was complete, or with ``needs_all`` every one. Only then does the run
+    count as landed, so a restart downloads again after an outage but reuses a good landing.
     """
-    landing = landing_table(spark, landing_path)
-    progress = Progress.of_run(run_time)
+    landing, report = landing_table(spark, landing_path), fetch_report_table(spark, landing_path)
+    progress = Progress.of_run(run_time, "all fetches" if needs_all else "some fetches")
     if landing.latest().covers(progress):
         return True
 
     log = source.request_log(spark)
     pages = page_outcomes(log, source.max_attempts)
-    report = fetch_report_table(spark, landing_path)
     fetches = report.overwrite(fetch_report(pages), counts={"complete": F.col("complete")}).counts
     if incomplete := fetches["rows"] - fetches["complete"]:
         logger.warning("%d fetches are incomplete and not landed; see %s", incomplete, report.path)
 
-    landed = fetches["complete"] > 0
+    landed = fetches["complete"] > 0 and not (needs_all and incomplete)
     records = fetched_records(log, pages, report.read(), RECORD_SCHEMA)
-    landing.overwrite(records, progress=progress if landed else None)
+    landing.reset(records, progress if landed else None)
     return landed

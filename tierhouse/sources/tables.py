@@ -39,6 +39,8 @@ JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _COMMITS = "_commits"
 _FOLDER_NAME_LENGTH = 100
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -48,9 +50,9 @@ class Progress:
     position: int
 
     @classmethod
-    def of_run(cls, run_time: datetime) -> Progress:
-        """The progress of the batch jobs, which run in the order of their run times."""
-        return cls("batch", (run_time - datetime(1970, 1, 1)) // timedelta(microseconds=1))
+    def of_run(cls, run_time: datetime, writer: str = "batch") -> Progress:
+        """The progress of a batch job, whose runs come in the order of their run times."""
+        return cls(writer, (run_time - datetime(1970, 1, 1)) // timedelta(microseconds=1))
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,10 @@ def folder_key(value: Column) -> Column:
 
     The value itself stays in the files, because folder names cannot tell null from ``''``.
     """
-    encoded = F.url_encode(F.lower(strip_blanks(value)))
-    name = F.replace(F.replace(encoded, F.lit("+"), F.lit("_")), F.lit("%"))
+    name = F.url_encode(F.lower(strip_blanks(value)))
+    # What remains needs no escaping, so that the key reads the same in a row and in a path.
+    for unsafe, safe in {"+": "_", "*": "_", "%": ""}.items():
+        name = F.replace(name, F.lit(unsafe), F.lit(safe))
     return F.coalesce(F.nullif(F.left(name, F.lit(_FOLDER_NAME_LENGTH)), F.lit("")), F.lit("none"))
 
 
@@ -176,6 +180,20 @@ class Table:
         kept = [name for name in self._partitions(base) if not name.endswith(f"={key}")]
         return self._commit(base, self._with_adopted(base, rows, ~in_folder), kept, **options)
 
+    def rewrite(self, affected: Transform, change: Transform, **options) -> Commit:
+        """Replace by ``change`` the rows of those folders in which ``affected`` finds a row.
+
+        The files of all other folders stay in place.
+        """
+        base, level = self.latest(), next(iter(self._layout))
+        if base.adopted or not base.version:
+            return self._commit(base, change(self.read_or_empty()), [], **options)
+        found = affected(self._scan(base)).select("write", level).distinct().collect()
+        touched = [f"write={write}/{level}={value}" for write, value in found]
+        kept = [folder for folder in self._partitions(base) if folder not in touched]
+        rows = self._read(replace(base, folders=touched))
+        return self._commit(base, change(rows), kept, **options)
+
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which may be expired once no job uses them."""
         used = {folder.split("/")[0] for folder in self.latest().folders}
@@ -320,21 +338,20 @@ class HistoryTable(Table):
         kept = [folder for folder in self._partitions(base) if not folder.endswith("=open")]
         return self._commit(base, rows, kept, **options)
 
-    def revise(
-        self, since: datetime, change: Callable[[DataFrame], DataFrame], **options
-    ) -> Commit:
+    def revise(self, since: datetime, change: Transform, **options) -> Commit:
         """Replace the versions that are open, or began or ended from a time on, by ``change``.
 
-        Only the folders that hold such versions are rewritten. The closed ones among them get a
-        folder of their own, so that the next revision does not drag older rows along again.
+        The closed ones among them get a folder of their own, so that the next revision does not
+        drag older rows along again.
         """
-        base, unsettled = self.latest(), is_unsettled(since)
-        touched = [] if base.adopted else self._unsettled_folders(base, since)
-        rows = self._read(replace(base, folders=touched))
-        revised = change(rows.filter(unsettled)).unionByName(rows.filter(~unsettled))
+        unsettled, recent = is_unsettled(since), is_open() | (F.col("changed_on") >= since.date())
         validity = F.when(is_open(), "open").when(unsettled, "recent").otherwise("closed")
-        kept = [folder for folder in self._partitions(base) if folder not in touched]
-        return self._commit(base, revised.withColumn("validity", validity), kept, **options)
+
+        def revised(rows: DataFrame) -> DataFrame:
+            versions = change(rows.filter(unsettled)).unionByName(rows.filter(~unsettled))
+            return versions.withColumn("validity", validity)
+
+        return self.rewrite(lambda rows: rows.filter(recent & unsettled), revised, **options)
 
     def replace_partition(self, rows: DataFrame, value: str | None, **options) -> Commit:
         raise JobError("The versions of a key span partitions and cannot be replaced by partition")
@@ -346,10 +363,3 @@ class HistoryTable(Table):
     @cached_property
     def _day_columns(self) -> dict[str, Column]:
         return {"changed_on": F.greatest(START, END).cast("date")}
-
-    def _unsettled_folders(self, commit: Commit, since: datetime) -> list[str]:
-        """The outermost partitions that hold an unsettled version: three per write at most."""
-        recent = is_open() | (F.col("changed_on") >= since.date())
-        rows = self._scan(commit).filter(recent & is_unsettled(since))
-        found = rows.select("write", "validity").distinct().collect()
-        return [f"write={row.write}/validity={row.validity}" for row in found]

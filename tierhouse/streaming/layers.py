@@ -25,10 +25,13 @@ from tierhouse.operators.keyed import latest_per_key
 from tierhouse.operators.upsert import UPDATED, upsert_latest
 from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, gold_table
 from tierhouse.plans.maintenance import apply_late_records, rebuild_history
-from tierhouse.runtime import materialize
+from tierhouse.runtime import measure
 from tierhouse.sources.tables import Progress, Table, extend_schema
 from tierhouse.streaming.runner import StreamRunner, state_table
 
+# The remembered places are reduced to one per id after this many micro-batches.
+_APPENDS_PER_FOLD = 8
+
 
 def maintain_history(records: DataFrame, bronze_path: str, runner: StreamRunner) -> StreamingQuery:
     """Keep a history of versions. Records without an id are ignored."""
@@ -51,17 +54,21 @@ def maintain_history(records: DataFrame, bronze_path: str, runner: StreamRunner)
 def maintain_silver(records: DataFrame, silver_path: str, runner: StreamRunner) -> StreamingQuery:
     """Upsert cleaned records, stamped with their snapshot's time; an older one never wins.
 
-    The files get one more column, the record number, which settles ties within a snapshot.
-    Readers of the usual silver schema do not see it.
+    Only the countries that hold an id of the micro-batch are rewritten. The files get one more
+    column, the record number, which settles ties within a snapshot. Readers of the usual silver
+    schema do not see it.
     """
     schema = extend_schema(SILVER_SCHEMA, f"{RECORD_NO} long")
 
     def handle(batch: DataFrame, progress: Progress) -> None:
         silver = Table(batch.sparkSession, silver_path, schema, PARTITION_COLUMN)
         latest = latest_per_key(batch, [KEY], [BATCH, RECORD_NO])
-        stamped = clean(latest, F.col(BATCH).alias(UPDATED), RECORD_NO)
-        rows = upsert_latest(silver.read_or_empty(), stamped, KEY, RECORD_NO)
-        silver.overwrite(rows, progress=progress)
+        offers = measure(clean(latest, F.col(BATCH).alias(UPDATED), RECORD_NO))
+        silver.rewrite(
+            lambda stored: stored.join(offers.join_side, KEY, "left_semi"),
+            lambda stored: upsert_latest(stored, offers, KEY, RECORD_NO),
+            progress=progress,
+        )
 
     return runner.start(_keyed(records), handle)
 
@@ -69,21 +76,25 @@ def maintain_silver(records: DataFrame, silver_path: str, runner: StreamRunner)
 def maintain_gold(records: DataFrame, gold_path: str, runner: StreamRunner) -> StreamingQuery:
     """Count each id under its latest location and type, moving it when these change."""
 
+    def newest(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(KEY).agg(F.max("entry").alias("entry"))
+
     def handle(batch: DataFrame, progress: Progress) -> None:
         gold, places = gold_table(batch.sparkSession, gold_path), state_table(batch, gold_path)
-        old = places.read_or_empty().withColumnRenamed("entry", "old")
-        new = batch.groupBy(KEY).agg(F.max("entry").alias("entry"))
-        entries = materialize(
-            old.join(new, KEY, "full").withColumn("entry", F.greatest("old", "entry"))
-        )
-        moved = entries.filter(~F.equal_null("old.group", "entry.group"))
-        changes = moved.select("entry.group.*", F.lit(True).alias("entered")).union(
-            moved.dropna(subset="old").select("old.group.*", F.lit(False))
+        new = measure(newest(batch))
+        old = newest(places.read_or_empty().join(new.join_side, KEY, "left_semi"))
+        changes = (
+            new.rows.join(old.withColumnRenamed("entry", "old"), KEY, "left")
+            .filter("old IS NULL OR (entry > old AND entry.group != old.group)")
+            .selectExpr("stack(2, entry.group, true, old.group, false) AS (place, entered)")
+            .filter("place IS NOT NULL")
+            .select("place.*", "entered")
         )
         counts = adjust_counts(gold.read_or_empty(), changes, GOLD_DIMENSIONS, "entered")
         # The counts go first: once its places are stored, a repeated batch finds nothing moved.
         gold.overwrite(counts.filter(F.col(COUNT) > 0), progress=progress)
-        places.overwrite(entries, progress=progress)
+        if len(places.append(new.rows, progress=progress).folders) > _APPENDS_PER_FOLD:
+            places.overwrite(newest(places.read()))
 
     entry = F.struct(BATCH, RECORD_NO, F.struct(*cleaned(*GOLD_DIMENSIONS)).alias("group"))
     return runner.start(_keyed(records).select(KEY, entry.alias("entry")), handle)
