@@ -18,6 +18,7 @@ from tests.support import (
     write_parquet,
 )
 from tierhouse.errors import (
+    ConcurrentWriteError,
     DuplicateKeyError,
     EmptyDataError,
     IncompleteFetchError,
@@ -26,6 +27,7 @@ from tierhouse.errors import (
     MissingTableError,
 )
 from tierhouse.listings import BRONZE_SCHEMA, FEED_SCHEMA, RECORD_SCHEMA, SILVER_SCHEMA
+from tierhouse.operators import history
 from tierhouse.plans import gold, maintenance, queries
 from tierhouse.plans.bronze import load_backlog, load_snapshot
 from tierhouse.plans.catch_up import catch_up, journal_table
@@ -272,3 +274,17 @@ def test_a_recounted_country_is_not_moved_a_second_time(spark, paths):
     with pytest.raises(JobError):
         gold.refresh_incrementally(spark, paths.bronze, paths.gold, day(1), day(3))
     assert city_counts(spark, paths) == {"Oru": 1}
+
+
+def test_a_merge_that_another_run_overtakes_is_refused(spark, paths, monkeypatch):
+    store_bronze(spark, paths, [version("a", 0)])
+    merge, overtaking = history.merge_snapshot, [version("a", 0, 1), version("a", 1, city="Oru")]
+
+    def merge_slowly(*arguments):
+        store_bronze(spark, paths, overtaking)
+        return merge(*arguments)
+
+    monkeypatch.setattr(history, "merge_snapshot", merge_slowly)
+    with pytest.raises(ConcurrentWriteError):
+        load_snapshot(frame(spark, [feed_record(1, 2, "b")], FEED_SCHEMA), paths.bronze, day(2))
+    assert_same_rows(bronze_table(spark, paths.bronze).read(), overtaking)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierhouse.functions.rows import packed
 from tierhouse.functions.times import seconds_between
 from tierhouse.listings import ATTRIBUTES, BATCH, FIELDS, HISTORY, KEY, RECORD_NO, is_late
-from tierhouse.operators.counts import count_by
+from tierhouse.operators.counts import count_by, sum_where
 from tierhouse.operators.keyed import gather, has_hot_key, latest_per_key, lookup
-from tierhouse.runtime import measure
+from tierhouse.runtime import materialize, measure, report_frame
+from tierhouse.sources.feed import snapshots
 
 
 def deduplicate(feed: DataFrame) -> DataFrame:
@@ -98,31 +100,27 @@ def snapshot_differences(feed: DataFrame) -> DataFrame:
         "changed": stayed & ~F.col("same"),
         "unchanged": stayed & F.col("same"),
     }
-    totals = (
+    totals = materialize(
         _calendar(feed)
         .join(sightings, BATCH, "left")
-        .groupBy(BATCH)
-        .agg(
-            *(
-                F.zeroifnull(F.sum(F.when(condition, F.col("count")))).alias(name)
-                for name, condition in classes.items()
-            )
-        )
+        .groupBy(BATCH, "previous")
+        .agg(*(sum_where(condition).alias(name) for name, condition in classes.items()))
+    )
+    before = totals.selectExpr(f"{BATCH} AS previous", "ids AS previous_ids")
+    return totals.join(before, "previous", "left").selectExpr(
+        BATCH, *classes, "ifnull(previous_ids, 0) - changed - unchanged AS removed"
     )
-    previous_ids = F.lag("ids", default=0).over(Window.orderBy(BATCH))
-    return totals.withColumn("removed", previous_ids - F.col("changed") - F.col("unchanged"))
 
 
 def absences(feed: DataFrame) -> DataFrame:
     """Each stretch of snapshots from which an id was missing, and when it came back, if it did."""
     by_batch = Window.partitionBy(KEY).orderBy(BATCH)
-    sightings = _by_id(feed.select(KEY, BATCH)).distinct()
-    sightings = sightings.join(measure(_calendar(feed)).join_side, BATCH)
-    next_number = F.coalesce(F.lead("number").over(by_batch), F.col("batches") + 1)
+    sightings = _by_id(feed.select(KEY, BATCH)).distinct().join(_calendar(feed), BATCH)
+    next_number = F.coalesce(F.lead("number").over(by_batch), F.col("batches"))
     return sightings.select(
         KEY,
         F.col(BATCH).alias("last_seen"),
-        (next_number - F.col("number") - 1).cast("int").alias("batches_missed"),
+        (next_number - F.col("number") - 1).alias("batches_missed"),
         F.lead(BATCH).over(by_batch).alias("returned_at"),
     ).filter(F.col("batches_missed") > 0)
 
@@ -143,10 +141,7 @@ def column_profile(feed: DataFrame) -> DataFrame:
         .count()
         .groupBy(BATCH, "field")
         .agg(
-            *(
-                F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
-                for name, condition in classes.items()
-            ),
+            *(sum_where(condition).alias(name) for name, condition in classes.items()),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
         )
@@ -175,15 +170,11 @@ def _by_id(records: DataFrame) -> DataFrame:
 
 
 def _calendar(feed: DataFrame) -> DataFrame:
-    """The snapshots in order. With one row per scheduled run, a single window is enough."""
-    in_order = Window.orderBy(BATCH)
-    return (
-        feed.select(BATCH)
-        .distinct()
-        .select(
-            BATCH,
-            F.lag(BATCH).over(in_order).alias("previous"),
-            F.row_number().over(in_order).alias("number"),
-            F.count("*").over(Window.partitionBy()).alias("batches"),
-        )
-    )
+    """One row per snapshot, with its number from 0, the one before it, and how many there are."""
+    times = [snapshot.run_time for snapshot in snapshots(feed)]
+    rows = [
+        {BATCH: time, "previous": previous, "number": number, "batches": len(times)}
+        for number, (previous, time) in enumerate(zip([None, *times], times))
+    ]
+    columns = f"{BATCH} timestamp_ntz, previous timestamp_ntz, number int, batches int"
+    return report_frame(feed.sparkSession, rows, StructType.fromDDL(columns))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.rows import digest
 from tierhouse.functions.times import days_from_to, hours, last_day_before, seconds_between
 from tierhouse.listings import ATTRIBUTES, HISTORY, KEY, PLACE, cleaned
+from tierhouse.operators.counts import sum_where
 from tierhouse.operators.history import END, START, is_open
 from tierhouse.operators.keyed import gather, has_hot_key
 from tierhouse.operators.running import following, with_totals
@@ -32,8 +33,8 @@ def integrity_audit(bronze: DataFrame) -> DataFrame:
         .groupBy(KEY)
         .agg(
             F.sum("rows").alias("row_count"),
-            _sum_where(is_open(), "rows").alias("open_rows"),
-            _sum_where(F.col(END) <= F.col(START), "rows").alias("bad_intervals"),
+            sum_where(is_open(), "rows").alias("open_rows"),
+            sum_where(F.col(END) <= F.col(START), "rows").alias("bad_intervals"),
             F.sum(F.col("rows") - F.col("different")).alias("repeated_rows"),
             F.count_if(overlaps).alias("overlaps"),
             F.greatest(longest_gap, F.lit(0.0)).alias("max_gap_seconds"),
@@ -111,12 +112,10 @@ def daily_churn(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy("day")
         .agg(
-            _sum_where(began == day, "count").alias("opened"),
-            _sum_where(ended == day, "count").alias("closed"),
+            sum_where(began == day).alias("opened"),
+            sum_where(ended == day).alias("closed"),
             F.count("debut").alias("new_ids"),
-            _sum_where((began <= day) & (ended.isNull() | (ended > day)), "count").alias(
-                "open_at_end"
-            ),
+            sum_where((began <= day) & (ended.isNull() | (ended > day))).alias("open_at_end"),
         )
     )
 
@@ -137,7 +136,3 @@ def daily_counts(bronze: DataFrame, first_day: date, last_day: date, hour: int =
         .groupBy("day", *dimensions)
         .agg(F.sum("count").alias("count"))
     )
-
-
-def _sum_where(condition: Column, name: str) -> Column:
-    return F.sum(F.when(condition, F.col(name)).otherwise(0))

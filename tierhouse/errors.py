@@ -22,7 +22,7 @@ class DuplicateKeyError(JobError):
 
 
 class ConcurrentWriteError(JobError):
-    """Another job committed to the table while this one was writing."""
+    """Another job committed to the table while this one was working on it."""
 
 
 class InvalidRowsError(JobError):

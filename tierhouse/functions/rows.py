@@ -1,7 +1,7 @@
 """Expressions over many columns of a row.
 
-They are assembled as SQL text. Every ``Column`` call is a round trip to the JVM, and on wide rows
-these trips would take longer than a small job itself.
+They are assembled as SQL text. Every ``Column`` operation is a call into the JVM, and on wide rows
+these calls would take longer than a small job itself.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 _BYTES_PER_VALUE = 16
 
@@ -35,10 +35,10 @@ def digest(names: Iterable[str], null_as: Mapping[str, str] | None = None) -> Co
     return F.expr(f"unhex(sha2(concat({', '.join(map(encoded, names))}), 256))")
 
 
-def size_in_memory(schema: StructType) -> Column:
-    """A generous count of the bytes that a row takes: its text, and some for every value."""
+def size_in_memory(fields: Iterable[StructField]) -> Column:
+    """A generous count of the bytes that some fields take: their text, and some for every value."""
 
-    def sizes(prefix: str, struct: StructType) -> Iterator[str]:
+    def sizes(prefix: str, struct: Iterable[StructField]) -> Iterator[str]:
         for item in struct:
             path = prefix + _identifier(item.name)
             if isinstance(item.dataType, StructType):
@@ -48,7 +48,7 @@ def size_in_memory(schema: StructType) -> Column:
             else:
                 yield "0"
 
-    terms = list(sizes("", schema))
+    terms = list(sizes("", fields))
     return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(terms)}L", *terms]))
 
 

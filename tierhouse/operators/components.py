@@ -36,11 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps = []
     while True:
         stars = materialize_as_parquet(_local_stars(_simple_edges(links), seed=len(steps)))
-        leaders = measure(_leaders(stars), counting=F.col("joins_stars"))
+        leaders = measure(_leaders(stars), F.col("joins_stars"), unjoined=["joins_stars"])
         steps.append(leaders.rows.select("node", "leader"))
         if not leaders.count:
             break
-        links = _contract(stars, leaders.join_side.select("node", "leader"))
+        links = _contract(stars, leaders.join_side)
 
     # Working backwards, each join is only as large as the graph was at that step.
     labels = steps.pop()

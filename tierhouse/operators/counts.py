@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNT = "count"
@@ -15,6 +15,11 @@ def count_by(rows: DataFrame, dimensions: Sequence[str], measure: str = COUNT) -
     return rows.groupBy(*dimensions).agg(F.count("*").alias(measure))
 
 
+def sum_where(condition: Column, measure: str = COUNT) -> Column:
+    """An aggregate that adds up the counts of the groups that meet a condition; 0 for none."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(measure))))
+
+
 def roll_up(counts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Sum finished counts at every level; ``level`` is the number of dimensions in use.
 

@@ -214,14 +214,14 @@ def _merge(
     An open row that differs from that version ends where the version starts. An equal one stands
     in for it and ends where it would have ended.
     """
-    changes = measure(_changes(open_rows, offered, spec, order, absent_end))
+    changes = measure(_changes(open_rows, offered, spec, order, absent_end), unjoined=["_new"])
     end = (
         F.when(F.isnull("_digest"), F.col("_from"))
         .when(F.col("_digest") == spec.digest(), F.col("_until"))
         .otherwise(F.col("_from"))
     )
     continued = (
-        lookup(open_rows, changes.join_side.drop("_new"), [spec.key])
+        lookup(open_rows, changes.join_side, [spec.key])
         .withColumn(END, end)
         .withColumn(ACTION, F.when(F.isnotnull(END), CLOSE))
         .drop("_digest", "_from", "_until")

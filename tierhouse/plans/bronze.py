@@ -88,7 +88,7 @@ def load_snapshot(
         rows = history.merge_snapshot(open_rows, records, HISTORY, order, run_time, close_absent)
     else:
         rows = history.open_versions(records, HISTORY, moment(run_time))
-    return _commit(bronze, rows, run_time)
+    return _commit(bronze, stored, rows, run_time)
 
 
 def load_backlog(feed: DataFrame, bronze_path: str) -> Commit:
@@ -106,7 +106,7 @@ def load_backlog(feed: DataFrame, bronze_path: str) -> Commit:
     open_rows = bronze.read_open() if stored.version else bronze.read_or_empty()
     records = feed.filter(F.col(BATCH) >= moment(waiting[0]))
     rows = history.merge_backlog(open_rows, records, HISTORY, BATCH, [RECORD_NO])
-    return _commit(bronze, rows, waiting[-1])
+    return _commit(bronze, stored, rows, waiting[-1])
 
 
 def change_set_table(spark: SparkSession, path: str) -> Table:
@@ -128,6 +128,7 @@ def publish_change_set(
     return change_set_table(spark, change_set_path).overwrite(merged.filter(F.isnotnull(ACTION)))
 
 
-def _commit(bronze: HistoryTable, rows: DataFrame, run_time: datetime) -> Commit:
+def _commit(bronze: HistoryTable, stored: Commit, rows: DataFrame, run_time: datetime) -> Commit:
     counts = {"closed": F.col(ACTION) == CLOSE, "inserted": F.col(ACTION) == INSERT}
-    return bronze.replace_open(rows, progress=Progress.of_run(run_time), counts=counts)
+    progress = Progress.of_run(run_time)
+    return bronze.replace_open(rows, based_on=stored, progress=progress, counts=counts)

@@ -54,7 +54,8 @@ def refresh_incrementally(
     applying changes twice, or skipping some, would corrupt the counts for good.
     """
     gold = gold_table(spark, gold_path)
-    if until <= since or not gold.latest().stands_at(Progress.of_run(since)):
+    stored = gold.latest()
+    if until <= since or not stored.stands_at(Progress.of_run(since)):
         raise JobError(f"{gold_path} cannot be moved from {since} to {until}")
 
     before, after = moment(since), moment(until)
@@ -65,5 +66,6 @@ def refresh_incrementally(
         .select(*cleaned(*GOLD_DIMENSIONS), valid_at(after).alias("entered"))
     )
     movements = materialize(adjust_counts(gold.read(), changes, GOLD_DIMENSIONS, "entered"))
-    gold.overwrite(movements.filter(F.col(COUNT) > 0), progress=Progress.of_run(until))
+    remaining = movements.filter(F.col(COUNT) > 0)
+    gold.overwrite(remaining, based_on=stored, progress=Progress.of_run(until))
     return movements

@@ -46,7 +46,9 @@ def run_silver(
 
     result = plan_refresh(silver.read(), _open_rows(spark, bronze_path), run_time)
     _report_conflicts(result, conflict_table(spark, silver_path))
-    return silver.overwrite(result.rows, progress=progress, counts=_counts(), allow_empty=False)
+    return silver.overwrite(
+        result.rows, based_on=stored, progress=progress, counts=_counts(), allow_empty=False
+    )
 
 
 def rebuild_silver(

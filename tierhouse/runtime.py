@@ -100,27 +100,28 @@ def materialize_as_parquet(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Materialized rows, how many were counted, and about how much memory they take."""
+    """Materialized rows and their count. ``join_side`` is broadcast only if it proved small."""
 
     rows: DataFrame
     count: int
-    size_bytes: int
+    join_side: DataFrame
 
-    @property
-    def join_side(self) -> DataFrame:
-        """The rows for a join: broadcast if their measured size allows it, else shuffled."""
-        fits = self.size_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
-        return self.rows.hint("broadcast" if fits else "merge")
 
+def measure(
+    rows: DataFrame, counting: Column | None = None, unjoined: Sequence[str] = ()
+) -> Measured:
+    """``materialize`` rows, and in the same pass size them and count all or some of them.
 
-def measure(rows: DataFrame, counting: Column | None = None) -> Measured:
-    """``materialize`` rows, and in the same pass size them and count all or some of them."""
-    observation = Observation()
+    The ``unjoined`` columns are left out of the join side and of its size.
+    """
     count = F.count("*") if counting is None else F.count_if(counting)
-    size = F.sum(size_in_memory(rows.schema))
+    size = F.sum(size_in_memory(item for item in rows.schema if item.name not in unjoined))
+    observation = Observation()
     stored = materialize(rows.observe(observation, count.alias("count"), size.alias("size")))
     seen = observation.get
-    return Measured(stored, seen["count"], seen["size"] or 0)
+    fits = (seen["size"] or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+    join_side = stored.drop(*unjoined) if unjoined else stored
+    return Measured(stored, seen["count"], join_side.hint("broadcast" if fits else "merge"))
 
 
 def is_empty(rows: DataFrame) -> bool:

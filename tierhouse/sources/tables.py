@@ -104,6 +104,8 @@ class Table:
 
     ``progress``
         makes the write idempotent: it is skipped if the table already covers that progress.
+    ``based_on``
+        the commit that the rows were computed from. The write is refused if there is a newer one.
     ``counts``
         named conditions, counted over the written rows as they pass and kept in the commit
         beside ``rows``. They may use columns that the table does not store.
@@ -172,27 +174,20 @@ class Table:
 
         The table then mixes two states, so the progress of its writers is forgotten.
         """
-        base = replace(self.latest(), progress={})
-        in_folder = self._in_folder_of(value)
-        other_spellings = self._read(base, in_folder).filter(~self._has_value(value))
-        rows = rows.filter(self._has_value(value)).unionByName(other_spellings)
-        key = self.spark.range(1).select(folder_key(F.lit(value).cast("string"))).first()[0]
-        kept = [name for name in self._partitions(base) if not name.endswith(f"={key}")]
-        return self._commit(base, self._with_adopted(base, rows, ~in_folder), kept, **options)
+        own = self._has_value(value)
+        return self._rewrite(
+            replace(self.latest(), progress={}),
+            lambda stored: stored.filter(self._in_folder_of(value)),
+            lambda stored: stored.filter(~own).unionByName(rows.filter(own)),
+            **options,
+        )
 
     def rewrite(self, affected: Transform, change: Transform, **options) -> Commit:
         """Replace by ``change`` the rows of those folders in which ``affected`` finds a row.
 
         The files of all other folders stay in place.
         """
-        base, level = self.latest(), next(iter(self._layout))
-        if base.adopted or not base.version:
-            return self._commit(base, change(self.read_or_empty()), [], **options)
-        found = affected(self._scan(base)).select("write", level).distinct().collect()
-        touched = [f"write={write}/{level}={value}" for write, value in found]
-        kept = [folder for folder in self._partitions(base) if folder not in touched]
-        rows = self._read(replace(base, folders=touched))
-        return self._commit(base, change(rows), kept, **options)
+        return self._rewrite(self.latest(), affected, change, **options)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which may be expired once no job uses them."""
@@ -261,6 +256,16 @@ class Table:
             partitions += [f"{write}/{name}" for name in self._folder.matches(f"{write}/*=*")]
         return partitions
 
+    def _rewrite(self, base: Commit, affected: Transform, change: Transform, **options) -> Commit:
+        if base.adopted or not base.version or not self._layout:
+            return self._commit(base, change(self.read_or_empty()), [], **options)
+        level = next(iter(self._layout))
+        found = affected(self._scan(base)).select("write", level).distinct().collect()
+        touched = [f"write={write}/{level}={value}" for write, value in found]
+        kept = [folder for folder in self._partitions(base) if folder not in touched]
+        rows = self._read(replace(base, folders=touched))
+        return self._commit(base, change(rows), kept, **options)
+
     def _commit(
         self,
         base: Commit,
@@ -269,10 +274,13 @@ class Table:
         progress: Progress | None = None,
         counts: Mapping[str, Column] | None = None,
         allow_empty: bool = True,
+        based_on: Commit | None = None,
     ) -> Commit:
         if progress and base.covers(progress):
             logger.info("%s already covers %s", self.path, progress)
             return base
+        if based_on and based_on.version != base.version:
+            raise ConcurrentWriteError(f"{self.path} has changed since it was read")
         version = base.version + 1
         folder = f"write={version:06d}-{uuid.uuid4().hex[:12]}"
         counted = self._write_files(rows, folder, counts or {})
