@@ -68,8 +68,8 @@ def test_a_named_query_can_be_written(spark, call, messy_dir, tmp_path):
 
 def test_a_streamed_layer_can_be_exported_with_sql(spark, call, tmp_path):
     records = [feed_record(1, 0, "a"), feed_record(2, 0, "b", city=" Elby")]
-    land_json(frame(spark, records, FEED_SCHEMA), str(tmp_path / "landing"))
-    assert call("stream gold @landing @table @checkpoint") == 0
+    land_json(frame(spark, records, FEED_SCHEMA), str(tmp_path / "feed"))
+    assert call("stream gold @feed @table @checkpoint") == 0
 
     paths = [f"--gold={tmp_path}/table", f"--output={tmp_path}/export"]
     assert main(["sql", "SELECT city, count FROM gold", *paths]) == 0

@@ -77,6 +77,20 @@ def test_spelling_is_folded_to_letters_and_digits(spark):
     assert apply(spark, text.fold_spelling, expected) == expected
 
 
+def test_common_starts_and_ends_are_cut_off(spark):
+    expected = {
+        "mill|mall": ["i", "a"],
+        "aa|aaa": ["", "a"],
+        "🍺é🍻|🍺🍻": ["é", ""],
+        "ab|ba": ["ab", "ba"],
+    }
+
+    def parts(pair):
+        return text.differing_parts(*(F.substring_index(pair, "|", end) for end in (1, -1)))
+
+    assert apply(spark, parts, expected) == expected
+
+
 def test_time_functions_ignore_the_session_zone(spark):
     # This local time does not exist in New York: the clocks jump from 02:00 to 03:00.
     skipped = datetime(2025, 3, 9, 2, 30, 0, 250)

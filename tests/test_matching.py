@@ -140,3 +140,21 @@ def test_all_texts_within_two_edits_are_found(spark, crowded_above):
     ]
     found = similar_texts(rows, ["city"], "name", crowded_above).collect()
     assert sorted((row.city, *sorted(row[1:3]), row.edits) for row in found) == sorted(expected)
+
+
+def test_long_texts_that_vary_in_a_short_stretch(spark):
+    generator, filler = random.Random(8), "the old mill brewing company " * 60
+    codes = {"".join(generator.choices("abcd", k=generator.choice([6, 7]))) for _ in range(300)}
+    names = {f"{filler}{code}{filler}": code for code in codes}
+    original = min(names)
+    misspelt = f"X{original[:-1]}"
+    rows = frame(spark, [{"name": name} for name in (*names, misspelt)], "city int, name string")
+
+    expected = [
+        (one, other, edits)
+        for one, other in itertools.combinations(sorted(codes), 2)
+        if (edits := brute_force.edit_distance(one, other)) <= 2
+    ]
+    found = similar_texts(rows, ["city"], "name", crowded_above=16).collect()
+    pairs = [(*sorted(names.get(text, "") for text in row[1:3]), row.edits) for row in found]
+    assert sorted(pairs) == [("", names[original], 2), *expected]

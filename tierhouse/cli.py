@@ -97,7 +97,7 @@ def _recount(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a layer current from JSON files of feed records as they land."""
     runner = StreamRunner(options.checkpoint, options.interval)
-    records = stream_json(spark, options.landing)
+    records = stream_json(spark, options.feed)
     _STREAMS[options.layer](records, options.table, runner).awaitTermination()
 
 
@@ -191,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "silver")
     command("gold", _gold, "silver", "gold")
     command("recount", _recount, "bronze", "gold").add_argument("--country", required=True)
-    stream = command("stream", _stream, "landing", "table", "checkpoint")
+    stream = command("stream", _stream, "feed", "table", "checkpoint")
     dashboard = command("dashboard", _dashboard, "connection", "output")
     command("backfill", _backfill, "feed", "bronze")
     command("catch-up", _catch_up, "feed", "bronze", "silver", "gold")

@@ -27,3 +27,18 @@ def fold_spelling(text: Column | str) -> Column:
     decompose = F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose")
     decomposed = F.when(F.isnotnull(text), F.java_method(*decompose, text, F.lit(False)))
     return F.regexp_replace(F.lower(decomposed), r"[^\p{L}\p{Nd}]+", "")
+
+
+def differing_parts(one: Column | str, other: Column | str) -> Column:
+    """An array of two texts without their common start and end; the edits between them remain."""
+
+    def skip(texts: Column, length: Column) -> Column:
+        alike = F.left(texts[0], length) == F.left(texts[1], length)
+        shortened = F.transform(texts, lambda text: F.substr(text, length + 1))
+        return F.when(alike, shortened).otherwise(texts)
+
+    def trim_and_turn(texts: Column) -> Column:
+        halving = F.lit([1 << power for power in reversed(range(30))])
+        return F.transform(F.aggregate(halving, texts, skip), F.reverse)
+
+    return trim_and_turn(trim_and_turn(F.array(one, other).cast("array<string>")))

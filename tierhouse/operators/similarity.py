@@ -6,8 +6,9 @@ Wang and Feng, "Pass-Join" (VLDB 2011), with more pieces for sharper blocks:
 
 Cut a text into five pieces. Two edits spoil at most two of them, so the other three recur in the
 edited text, moved by a known number of places at most. Each choice of two spoiled pieces
-therefore names a smaller block. Texts with much in common, such as the numbered branches of a
-chain, can crowd that one too. They differ only in the spoiled pieces, which are then cut again.
+therefore names a smaller block. The cuts fall in the stretch where the texts of the block vary,
+which for the branches of a chain may be just a number. If a smaller block is still crowded, its
+texts differ only in the spoiled pieces, and those are cut again.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.text import differing_parts
 from tierhouse.runtime import materialize, measure
 
 MAX_EDITS = 2
 
 _PIECES = 5
 
+# Spark's edit distance takes quadratic time, so texts longer than this are trimmed for it.
+_LONG_TEXT = 200
+
 
 def similar_texts(
     texts: DataFrame, group: Sequence[str], text: str, crowded_above: int = 256
@@ -49,12 +54,19 @@ def similar_texts(
     while (crowded := measure(_crowded_blocks(listed, crowded_above))).count:
         sparse, dense = (
             [rows.join(crowded.join_side, "block", how) for rows in (listed, looking)]
-            for how in ("left_anti", "left_semi")
+            for how in ("left_anti", "inner")
         )
         found.append(_compare(*sparse))
         listed, looking = map(_into_blocks, map(materialize, dense), (False, True))
     pairs = reduce(DataFrame.union, found, _compare(listed, looking))
-    return pairs.distinct().select("group.*", "text_a", "text_b", "edits")
+    parts = differing_parts("text_a", "text_b")
+    edits = F.coalesce(F.nullifzero(F.max("edits")), F.levenshtein(parts[0], parts[1], MAX_EDITS))
+    return (
+        pairs.groupBy("group", "text_a", "text_b")
+        .agg(edits.alias("edits"))
+        .filter("edits > 0")
+        .select("group.*", "text_a", "text_b", "edits")
+    )
 
 
 def _letter_parity() -> Column:
@@ -64,9 +76,24 @@ def _letter_parity() -> Column:
 
 
 def _crowded_blocks(listed: DataFrame, limit: int) -> DataFrame:
-    """The blocks to refine. Texts whose rest is tiny all match, so cutting would not help."""
-    sizes = listed.filter(F.length("rest") > MAX_EDITS).groupBy("block").count()
-    return sizes.filter(F.col("count") > limit).select("block")
+    """The blocks to refine, with the ``prefix`` that all rests share and the ``width`` that varies.
+
+    Texts that vary in at most two places all match each other, so cutting them would not help.
+    """
+
+    def shared_start(text: str) -> Column:
+        letters = (F.split(bound(F.expr(text)), "") for bound in (F.min, F.max))
+        return F.array_position(F.zip_with(*letters, F.equal_null), False) - 1
+
+    prefix, suffix = shared_start("rest"), shared_start("reverse(rest)")
+    width = F.max(F.length("rest")) - prefix - suffix
+    return (
+        listed.groupBy("block")
+        .agg(F.when(F.count("*") > limit, F.struct(prefix.alias("prefix"), width.alias("width"))))
+        .toDF("block", "varying")
+        .select("block", "varying.*")
+        .filter(F.col("width") > MAX_EDITS)
+    )
 
 
 def _damage_patterns(growth: int, shifted: bool) -> list[tuple[int, int, int]]:
@@ -95,7 +122,8 @@ def _into_blocks(rows: DataFrame, shifted: bool) -> DataFrame:
     length, growth = F.length("rest"), F.col("growth")
 
     def cut(piece: Column) -> Column:
-        return F.floor((length - growth) * piece / _PIECES).cast("int")
+        inner = (F.col("prefix") + F.col("width") * piece / _PIECES).cast("int")
+        return F.when(piece == 0, 0).when(piece == _PIECES, length - growth).otherwise(inner)
 
     def part(start: str, stop: str) -> Column:
         return F.expr(f"substring(rest, {start} + 1, {stop} - {start})")
@@ -130,17 +158,19 @@ def _into_blocks(rows: DataFrame, shifted: bool) -> DataFrame:
 
 
 def _compare(listed: DataFrame, looking: DataFrame) -> DataFrame:
-    """Measure the texts that share a block. Blocks are hashes, so the group is checked again."""
+    """The close texts that share a block. Long ones that may be close get 0 ``edits`` for now."""
     left = listed.selectExpr("block", "group", "letters", "text AS text_a")
     right = looking.selectExpr(
         "block", "growth", "group AS group_b", "letters AS letters_b", "text AS text_b"
     )
     alike = F.expr(f"bit_count(letters ^ letters_b) <= {2 * MAX_EDITS} - growth")
+    # Blocks are hashes, so the group is checked again.
     once = F.expr("(growth > 0 OR text_a < text_b) AND group = group_b")
-    edits = F.when(alike & once, F.levenshtein("text_a", "text_b", MAX_EDITS))
+    distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
+    edits = F.when(alike & once, F.when(F.length("text_a") > _LONG_TEXT, 0).otherwise(distance))
     return (
         # Spark underestimates exploded rows and might otherwise broadcast them.
         left.join(right.hint("merge"), "block")
         .select("group", "text_a", "text_b", edits.alias("edits"))
-        .filter("edits > 0")
+        .filter("edits >= 0")
     )

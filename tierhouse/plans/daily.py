@@ -80,7 +80,7 @@ def run_daily(
 ) -> RunReport:
     """Run the steps in order until one refuses its data. Tables written before that stay."""
     if on_invalid is not OnInvalid.STOP and not paths.quarantine:
-        raise ValueError(f"A quarantine path is needed to {on_invalid.value} invalid rows")
+        raise JobError(f"A quarantine path is needed to {on_invalid.value} invalid rows")
 
     def bronze() -> int:
         records = fetch_records(spark, source, paths.landing, run_time)
