@@ -58,8 +58,8 @@ def test_components_of_chains_stars_and_tangles(spark, batch_size):
         assert_same_rows(connected_components(links), brute_force.components(edges))
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_nearest_neighbours_are_exact(spark, points, request, split):
+@pytest.mark.parametrize(("split", "crowded_above"), [(False, 512), (True, 16), (False, 0)])
+def test_nearest_neighbours_are_exact(spark, points, request, split, crowded_above):
     if split:
         request.getfixturevalue("as_if_large")
     expected = []
@@ -68,7 +68,8 @@ def test_nearest_neighbours_are_exact(spark, points, request, split):
         best = min((brute_force.distance_km(point, other), other["id"]) for other in others)
         distance, nearest = best if best[0] <= 25 else (None, None)
         expected.append({**point, "nearest": nearest, "distance_km": distance})
-    assert_same_rows(nearest_other(frame(spark, points, POINT_SCHEMA), "id", 25), expected)
+    actual = nearest_other(frame(spark, points, POINT_SCHEMA), "id", 25, crowded_above)
+    assert_same_rows(actual, expected)
 
 
 def assert_links_connect_like_all_close_pairs(spark, points, radius_km) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +27,7 @@ from tierhouse.functions.geo import (
     position,
 )
 from tierhouse.operators.keyed import lookup
-from tierhouse.runtime import materialize, measure
+from tierhouse.runtime import materialize, materialize_as_parquet, measure
 
 _SPOT = (LATITUDE, LONGITUDE)
 
@@ -36,19 +37,24 @@ _MARGIN_KM = 1e-6
 # Each grid of the nearest-neighbour search is this many times coarser than the one before.
 _GRID_RATIO = 4.0
 
-# Two cells are compared spot by spot once one of them has no more spots than this.
+# A cell with no more spots than this is compared spot by spot.
 _FEW_SPOTS = 32
 
 
-def nearest_other(points: DataFrame, key: str, radius_km: float) -> DataFrame:
+def nearest_other(
+    points: DataFrame, key: str, radius_km: float, crowded_above: int = 512
+) -> DataFrame:
     """Add ``nearest`` and ``distance_km``: the closest point of another key within a radius.
 
     Ties go to the smallest key. Points at one spot answer each other without a search. Any other
     point takes an upper bound from its neighbours on a space-filling curve and searches a grid
     as fine as that bound allows, so it meets few candidates in a city and in a desert alike.
+
+    Only the spots of one key can be many in a cell and yet far from their answers. Beyond
+    ``crowded_above`` of them, which affects only the speed, they close in grid by grid.
     """
     spots = materialize(_with_search_radius(_spots(points, key), radius_km))
-    answers = spots.join(_search(spots, radius_km), list(_SPOT), "left")
+    answers = spots.join(_search(spots, radius_km, crowded_above), list(_SPOT), "left")
     shared = F.isnotnull("second")
     beside = F.when(F.col(key) == F.col("first"), F.col("second")).otherwise(F.col("first"))
     return lookup(points, answers, _SPOT).select(
@@ -89,43 +95,76 @@ def _with_search_radius(spots: DataFrame, radius_km: float) -> DataFrame:
     ).withColumn("side", side)
 
 
-def _search(spots: DataFrame, radius_km: float) -> DataFrame:
+def _search(spots: DataFrame, radius_km: float, crowded_above: int) -> DataFrame:
     """The ``best`` distance and key for each spot that has a single key and a neighbour."""
-    spots = spots.withColumns(cartesian())
-    lone = spots.filter(F.isnull("second"))
-    # One value per grid between the margin and the radius: about a dozen.
-    sides = [row.side for row in lone.select("side").distinct().collect()]
-    candidates = spots.withColumn("side", F.explode(F.lit(sides).cast("array<double>"))).select(
-        F.xxhash64("side", grid_cell(F.col("side"))).alias("bucket"),
-        position().alias("there"),
-        "first",
-        "second",
-    )
-    probes = _with_cells_in_reach(lone, F.col("reach"), F.col("side")).select(
-        F.xxhash64("side", "near").alias("bucket"), F.col("first").alias("asker"), "reach", *_SPOT
+    spots, bucket = spots.withColumns(cartesian()), F.xxhash64("side", grid_cell(F.col("side")))
+    askers = spots.filter(F.isnull("second")).select(
+        F.col("first").alias("asker"), *_SPOT, *AXES, "reach", "side", bucket.alias("home")
     )
-
-    def meet(askers: DataFrame) -> DataFrame:
-        other = F.expr("if(first != asker, first, second)")
-        met = askers.join(candidates.hint("merge"), "bucket")
-        return met.withColumn("key", other).dropna(subset="key")
-
-    spots_per_key = lone.groupBy(F.col("first").alias("asker")).count()
-    widespread = measure(spots_per_key.filter(F.col("count") > _FEW_SPOTS))
-    pairs = meet(probes.join(widespread.join_side, "asker", "left_anti"))
-    if widespread.count:
-        # The probes of such a key meet a bucket as one, so they never pair with each other.
-        crowd = probes.join(widespread.join_side, "asker", "left_semi")
-        shared = meet(crowd.select("bucket", "asker").distinct())
-        pairs = pairs.unionByName(shared.join(crowd.hint("merge"), ["bucket", "asker"]))
+    # One value per grid between the margin and the radius: about a dozen.
+    sides = [row.side for row in askers.select("side").distinct().collect()]
+    in_all_grids = spots.withColumn("side", F.explode(F.lit(sides).cast("array<double>")))
+
+    crowds = measure(askers.groupBy("home").count().filter(F.col("count") > crowded_above))
+    apart = askers.join(crowds.join_side, "home", "left_anti")
+    probes = _with_cells_in_reach(apart, F.col("reach"), F.col("side"))
+    pairs = _meet(probes.withColumn("near", F.xxhash64("side", "near")), in_all_grids, bucket)
+    if crowds.count:
+        crowded = askers.join(crowds.join_side, "home", "left_semi")
+        pairs = reduce(DataFrame.union, _close_in(crowded, spots, max(sides)), pairs)
     return (
-        pairs.withColumn("distance_km", distance_km(position(), F.col("there")))
-        .filter(F.col("distance_km") <= F.least("reach", F.lit(radius_km)))
+        pairs.filter(F.col("distance_km") <= radius_km)
         .groupBy(*_SPOT)
         .agg(F.min(F.struct("distance_km", "key")).alias("best"))
     )
 
 
+def _meet(probes: DataFrame, spots: DataFrame, cell: Column) -> DataFrame:
+    """The distance from each probe to the spots of other keys in its cell ``near`` and in reach."""
+    candidates = spots.select(cell.alias("near"), position().alias("there"), "first", "second")
+    return (
+        probes.join(candidates.hint("merge"), "near")
+        .withColumn("key", F.expr("if(first != asker, first, second)"))
+        .withColumn("distance_km", distance_km(position(), F.col("there")))
+        .filter("key IS NOT NULL AND distance_km <= reach")
+        .select(*_SPOT, "distance_km", "key")
+    )
+
+
+def _close_in(askers: DataFrame, spots: DataFrame, side: float) -> Iterator[DataFrame]:
+    """Search ever finer grids, and meet the spots of a cell once it has few.
+
+    A sample spot of each cell bounds the distance to the answer, and rules out the cells beyond.
+    """
+    here, box = F.struct(*AXES), F.col("box")
+    sample = F.expr("CASE WHEN least.key != asker THEN least WHEN most.key != asker THEN most END")
+    gap = _gap(F.struct(here.alias("low"), here.alias("high")), box)
+    probes = _with_cells_in_reach(askers, F.col("reach"), F.lit(side))
+    while True:
+        parts = spots.groupBy(
+            grid_cell(side).alias("near"), grid_cell(side / _GRID_RATIO).alias("part")
+        ).agg(
+            F.struct(*_extent()).alias("box"),
+            F.min(F.struct(F.col("first").alias("key"), *AXES)).alias("least"),
+            F.max(F.struct(F.coalesce("second", "first").alias("key"), *AXES)).alias("most"),
+        )
+        side, parts = side / _GRID_RATIO, measure(parts).join_side
+        bound = (F.min(_length(here, sample)) + _MARGIN_KM).alias("bound")
+        bounds = probes.join(parts, "near").groupBy(*_SPOT).agg(bound)
+        full = (box["spots"] > _FEW_SPOTS) & F.lit(side > _MARGIN_KM)
+        narrowed = measure(
+            probes.join(bounds.hint("merge"), list(_SPOT))
+            .join(parts, "near")
+            .filter(sample.isNotNull() & (gap <= F.least("bound", "reach")))
+            .select(*askers.columns, F.col("part").alias("near"), full.alias("full")),
+            counting=F.col("full"),
+        )
+        yield _meet(narrowed.rows.filter(~F.col("full")), spots, grid_cell(side))
+        if not narrowed.count:
+            return
+        probes = materialize_as_parquet(narrowed.rows.filter(F.col("full")))
+
+
 def links_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
     """Edges ``a``, ``b`` that connect two keys exactly if a chain of short distances does.
 
@@ -146,15 +185,21 @@ def links_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
 def _cells(spots: DataFrame, side: float) -> DataFrame:
     """The occupied cells of a grid: one sample spot each, and a ``box`` that sums up all spots."""
     grouped = spots.groupBy(grid_cell(side).alias("cell")).agg(
-        F.min(F.struct("anchor", *AXES)).alias("sample"),
-        F.count("*").alias("spots"),
-        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
+        F.min(F.struct("anchor", *AXES)).alias("sample"), *_extent()
     )
     box = F.struct("cell", *(f"sample.{axis}" for axis in AXES), "spots", "low", "high")
     return grouped.select("cell", "sample.*", box.alias("box"))
 
 
+def _extent() -> list[Column]:
+    """Aggregates for the number of ``spots`` in a cell, and the corners of the box around them."""
+    return [
+        F.count("*").alias("spots"),
+        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
+    ]
+
+
 def _links_between_cells(
     spots: DataFrame, cells: DataFrame, side: float, limit: float
 ) -> list[DataFrame]:

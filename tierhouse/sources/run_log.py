@@ -68,4 +68,6 @@ class SchedulerDatabase:
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*(F.col(item.name).cast(item.dataType).alias(item.name) for item in schema))
+    """The declared columns, whatever case and types the database gives them."""
+    columns = (F.col(item.name).cast(item.dataType).alias(item.name) for item in schema)
+    return rows.toDF(*map(str.lower, rows.columns)).select(*columns)
