@@ -118,10 +118,11 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
 
 @pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
 def test_a_side_is_broadcast_by_its_measured_size(spark, length, join):
-    side = measure(spark.range(100).selectExpr("id AS key", f"struct(repeat('x', {length})) text"))
-    assert side.count == 100
+    rows = spark.range(100).selectExpr("id AS key", f"struct(repeat('x', {length})) AS text")
     with settings(spark, {BROADCAST_BYTES.setting: "50000"}):
-        assert join in final_plan(lookup(keyed_rows(spark, hot=False), side.join_side, ["key"]))
+        side = measure(rows)
+    assert side.count == 100
+    assert join in final_plan(lookup(keyed_rows(spark, hot=False), side.join_side, ["key"]))
 
 
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path):
