@@ -12,10 +12,12 @@ from tests.support import (
     read_table,
     run_sql,
     stop_before_commit,
+    version,
     write_parquet,
 )
 from tierhouse.crosscheck import load_sql
-from tierhouse.listings import FEED_SCHEMA
+from tierhouse.errors import JobError
+from tierhouse.listings import BRONZE_SCHEMA, FEED_SCHEMA, GOLD_SCHEMA
 from tierhouse.plans.lake import bronze_table, gold_table, silver_table
 from tierhouse.plans.validation import quarantine_table
 from tierhouse.sources.feed import land_json, stream_json
@@ -133,3 +135,20 @@ def test_a_running_stream_moves_a_listing_between_groups(
             assert (group.city, group["count"]) == ("Oru", 1)
     finally:
         query.stop()
+
+
+def test_a_late_record_fits_into_a_history_that_batch_jobs_built(spark, target, tmp_path):
+    stored = [version("a", 0, 2), version("a", 2, city="Oru"), version(None, 0)]
+    bronze_table(spark, target).overwrite(frame(spark, stored, BRONZE_SCHEMA))
+    landing, runner = str(tmp_path / "landing"), StreamRunner(str(tmp_path / "checkpoint"))
+    land_json(frame(spark, [feed_record(1, 1, "a", city="Late")], FEED_SCHEMA), landing)
+    layers.maintain_history(stream_json(spark, landing), target, runner).awaitTermination()
+
+    expected = [version("a", 0, 1), version("a", 1, 2, city="Late"), *stored[1:]]
+    assert_same_rows(bronze_table(spark, target).read(), expected)
+
+
+def test_a_stream_does_not_add_to_the_counts_of_a_batch_job(spark, messy_dir, target, tmp_path):
+    gold_table(spark, target).overwrite(frame(spark, [{"count": 1}], GOLD_SCHEMA))
+    with pytest.raises(JobError):
+        layers.maintain_gold(FEED.stream(spark, messy_dir), target, StreamRunner(str(tmp_path)))

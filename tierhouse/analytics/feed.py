@@ -81,7 +81,7 @@ def snapshot_differences(feed: DataFrame) -> DataFrame:
     """Per snapshot, how its ids compare with those of the snapshot before."""
     records = _by_id(feed.select(KEY, BATCH, RECORD_NO, HISTORY.digest().alias("variant")))
     by_batch = Window.partitionBy(KEY).orderBy(BATCH)
-    # Ids are counted by when they were last seen first, so only counts meet the calendar.
+    # Ids are first counted by when they were last seen, so only counts meet the calendar.
     sightings = (
         latest_per_key(records, [KEY, BATCH], [RECORD_NO])
         .select(
@@ -115,7 +115,7 @@ def snapshot_differences(feed: DataFrame) -> DataFrame:
 def absences(feed: DataFrame) -> DataFrame:
     """Each stretch of snapshots from which an id was missing, and when it came back, if it did."""
     by_batch = Window.partitionBy(KEY).orderBy(BATCH)
-    sightings = _by_id(feed.select(KEY, BATCH)).distinct().join(_calendar(feed), BATCH)
+    sightings = _by_id(feed.select(KEY, BATCH)).distinct().join(F.broadcast(_calendar(feed)), BATCH)
     next_number = F.coalesce(F.lead("number").over(by_batch), F.col("batches"))
     return sightings.select(
         KEY,
@@ -170,7 +170,7 @@ def _by_id(records: DataFrame) -> DataFrame:
 
 
 def _calendar(feed: DataFrame) -> DataFrame:
-    """One row per snapshot, with its number from 0, the one before it, and how many there are."""
+    """One row per scheduled run: its number from 0, the run before, and how many there are."""
     times = [snapshot.run_time for snapshot in snapshots(feed)]
     rows = [
         {BATCH: time, "previous": previous, "number": number, "batches": len(times)}

@@ -149,13 +149,13 @@ def restate(
     """Correct the history built from ``known`` records with records that arrived out of order.
 
     A late record can split, move or cancel a version, so the keys that it touches are rebuilt;
-    the versions of all other keys pass through. No arrival may be older than ``since``. Up to
-    then the stored versions stand in for the known records, of which only the recent ones are
+    the versions of all other keys pass through. No arrival may be older than ``since``. The
+    stored versions stand in for the records that made them, so only the recent known records are
     read, and versions that ended earlier may be left out of ``history``.
     """
-    start = moment(since)
-    settled = history.filter(F.col(START) < start).drop(END).withColumnRenamed(START, time)
-    earlier = known.filter(F.col(time) >= start).unionByName(settled, allowMissingColumns=True)
+    stand_ins = history.drop(END).withColumnRenamed(START, time)
+    recent = known.filter(F.col(time) >= moment(since))
+    earlier = recent.unionByName(stand_ins, allowMissingColumns=True)
     touched = measure(arrived.select(spec.key).dropna().distinct()).join_side
     records = lookup(earlier, touched, [spec.key], "left_semi").unionByName(arrived)
     untouched = lookup(history, touched, [spec.key], "left_anti")

@@ -52,12 +52,10 @@ def similar_texts(
 
     found = []
     while (crowded := measure(_crowded_blocks(listed, crowded_above))).count:
-        sparse, dense = (
-            [rows.join(crowded.join_side, "block", how) for rows in (listed, looking)]
-            for how in ("left_anti", "inner")
-        )
-        found.append(_compare(*sparse))
-        listed, looking = map(_into_blocks, map(materialize, dense), (False, True))
+        sides, blocks = (listed, looking), crowded.join_side
+        found.append(_compare(*(side.join(blocks, "block", "left_anti") for side in sides)))
+        listed = _into_blocks(materialize(listed.join(blocks, "block")), shifted=False)
+        looking = _into_blocks(materialize(looking.join(blocks, "block")), shifted=True)
     pairs = reduce(DataFrame.union, found, _compare(listed, looking))
     parts = differing_parts("text_a", "text_b")
     edits = F.coalesce(F.nullifzero(F.max("edits")), F.levenshtein(parts[0], parts[1], MAX_EDITS))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.errors import JobError
 from tierhouse.listings import (
     BATCH,
     FIELDS,
@@ -27,7 +28,7 @@ from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, gold_table
 from tierhouse.plans.maintenance import apply_late_records, rebuild_history
 from tierhouse.runtime import measure
 from tierhouse.sources.tables import Progress, Table, extend_schema
-from tierhouse.streaming.runner import StreamRunner, state_table
+from tierhouse.streaming.runner import StreamRunner, is_streamed, state_table
 
 # The remembered places are reduced to one per id after this many micro-batches.
 _APPENDS_PER_FOLD = 8
@@ -74,7 +75,13 @@ def maintain_silver(records: DataFrame, silver_path: str, runner: StreamRunner)
 
 
 def maintain_gold(records: DataFrame, gold_path: str, runner: StreamRunner) -> StreamingQuery:
-    """Count each id under its latest location and type, moving it when these change."""
+    """Count each id under its latest location and type, moving it when these change.
+
+    Counts that a batch job wrote are refused, since the stream cannot know which ids are in them.
+    """
+    stored = gold_table(records.sparkSession, gold_path).latest()
+    if stored.version and not is_streamed(stored):
+        raise JobError(f"{gold_path} was not written by a stream")
 
     def newest(entries: DataFrame) -> DataFrame:
         return entries.groupBy(KEY).agg(F.max("entry").alias("entry"))

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.sources.tables import Progress, Table
+from tierhouse.sources.tables import Commit, Progress, Table
+
+_WRITER = "stream"
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class StreamRunner:
             # The id belongs to the checkpoint: it outlives restarts, and a new checkpoint,
             # whose batch numbers begin at 0 again, gets a new one.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, Progress(f"stream {stream_id or self.checkpoint_path}", number))
+            handle(batch, Progress(f"{_WRITER} {stream_id or self.checkpoint_path}", number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -50,6 +52,11 @@ class StreamRunner:
         )
 
 
+def is_streamed(commit: Commit) -> bool:
+    """Whether a stream has written to a table since it was last rebuilt."""
+    return any(writer.startswith(_WRITER) for writer in commit.progress)
+
+
 def state_table(batch: DataFrame, table_path: str) -> Table:
     """What a stream remembers between micro-batches, kept beside the table it maintains."""
     return Table(batch.sparkSession, f"{table_path.rstrip('/')}/stream_state", batch.schema)
