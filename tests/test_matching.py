@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, frame, settings
 from tierhouse.operators.components import connected_components
 from tierhouse.operators.proximity import links_within, nearest_other
 from tierhouse.operators.similarity import similar_texts
+from tierhouse.runtime import EDGES_PER_TASK
 
 POINT_SCHEMA = "id string, latitude double, longitude double"
 
@@ -44,8 +45,8 @@ def points() -> list[dict]:
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("batch_size", ["1", "10000"])
-def test_components_of_chains_stars_and_tangles(spark, batch_size):
+@pytest.mark.parametrize(("batch_size", "edges_per_task"), [("1", "100"), ("10000", "1000000")])
+def test_components_of_chains_stars_and_tangles(spark, batch_size, edges_per_task):
     generator = random.Random(2)
     edges = [
         *itertools.pairwise(range(-600, 300)),
@@ -54,7 +55,8 @@ def test_components_of_chains_stars_and_tangles(spark, batch_size):
         (2000, 2000),
     ]
     links = frame(spark, [{"a": a, "b": b} for a, b in [*edges, (5, None)]], "a long, b long")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}
+    with settings(spark, {**batches, EDGES_PER_TASK.setting: edges_per_task}):
         assert_same_rows(connected_components(links), brute_force.components(edges))
 
 

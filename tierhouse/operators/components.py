@@ -6,86 +6,99 @@ neighbours. With fresh ranks per step the graph shrinks by a constant factor eac
 long chain takes a logarithmic number of steps, and no task needs to hold a large component.
 
 Before a step, each task rewires the edges that it happens to hold into stars. That keeps the
-components as they are and saves most of the steps.
+components as they are and saves most of the steps. It also finishes a graph that has shrunk to the
+number of edges which a task takes at a time.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.operators.keyed import lookup
-from tierhouse.runtime import materialize, materialize_as_parquet, measure
-
-# A task rewires this many Arrow batches at a time: a million edges with Spark's defaults.
-_BATCHES_AT_ONCE = 100
+from tierhouse.runtime import EDGES_PER_TASK, materialize, materialize_as_parquet, measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
+    """``component_labels``, with the ``size`` of each node's component."""
+    labels = component_labels(links)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return lookup(labels, sizes, ["component"], "inner")
+
+
+def component_labels(links: DataFrame) -> DataFrame:
     """Label the graph whose edges are the columns ``a`` and ``b``.
 
-    Returns ``node``, ``component`` (its smallest node) and ``size`` for every node that is linked
-    to another one.
+    Returns ``node`` and ``component`` (its smallest node) for every node that is linked to another.
     """
-    steps = []
+    limit, steps = EDGES_PER_TASK.of(links.sparkSession), []
     while True:
-        stars = materialize_as_parquet(_local_stars(_simple_edges(links), seed=len(steps)))
-        leaders = measure(_leaders(stars), F.col("joins_stars"), unjoined=["joins_stars"])
-        steps.append(leaders.rows.select("node", "leader"))
-        if not leaders.count:
+        seen = Observation()
+        proper = links.filter("a != b").select("a", "b").observe(seen, F.count("*").alias("edges"))
+        edges, tasks = materialize_as_parquet(proper), math.ceil(seen.get["edges"] / limit)
+        if tasks <= 1:
             break
-        links = _contract(stars, leaders.join_side)
+        stars = materialize_as_parquet(_local_stars(edges.coalesce(tasks), limit, len(steps)))
+        steps.append(measure(_leaders(stars)))
+        links = _contract(stars, steps[-1].join_side).select("a", "b").distinct()
+    stars = _local_stars(edges.coalesce(1), limit, seed=None)
+    labels = materialize_as_parquet(stars.selectExpr("a AS node", "b AS component"))
+    if not steps:
+        return labels
 
     # Working backwards, each join is only as large as the graph was at that step.
-    labels = steps.pop()
     while steps:
-        later = labels.selectExpr("node AS leader", "leader AS final")
-        labels = lookup(steps.pop(), later, ["leader"])
-        labels = labels.selectExpr("node", "ifnull(final, leader) AS leader")
-    labels = materialize(labels)
-    summary = labels.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(labels, summary, ["leader"], "inner").drop("leader")
+        later = labels.selectExpr("node AS leader", "component")
+        labels = lookup(steps.pop().rows, later, ["leader"])
+        labels = labels.selectExpr("node", "ifnull(component, leader) AS component")
+    labels = materialize(labels.withColumnRenamed("component", "leader"))
+    smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
+    return lookup(labels, smallest, ["leader"], "inner").drop("leader")
 
 
-def _simple_edges(links: DataFrame) -> DataFrame:
-    return links.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _local_stars(edges: DataFrame, limit: int, seed: int | None) -> DataFrame:
+    """Link each node ``a`` of a task to ``b``, the lowest in ``rank`` that it reaches there.
 
+    About ``limit`` edges are held at a time. Without a seed, the lowest is the smallest node.
+    """
 
-def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Link each node ``a`` of a task to ``b``, the lowest in ``rank`` that it reaches there."""
+    # Nested functions travel with the task, so the executors need not have this package.
+    def stars_of(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        a, b, rank_a, rank_b = pa.Table.from_batches(held).columns
+        sides = (pa.table(side, names=["node", "rank"]) for side in ([a, rank_a], [b, rank_b]))
+        nodes = pa.concat_tables(sides).group_by(["node", "rank"], False).aggregate([])
+        names, ranks = nodes.sort_by([("rank", "ascending"), ("node", "ascending")]).columns
+        ends = np.array([pc.index_in(end, names).to_numpy() for end in (a, b)])
+        root = np.arange(len(names))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return pa.table({"a": names, "b": names.take(root), "rank": ranks.take(root)}).to_batches()
 
-    # A nested function travels with the task, so the executors need not have this package.
     def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
-            a, b, rank_a, rank_b = pa.Table.from_batches(held).columns
-            sides = (pa.table(side, names=["node", "rank"]) for side in ([a, rank_a], [b, rank_b]))
-            nodes = pa.concat_tables(sides).group_by(["node", "rank"], False).aggregate([])
-            names, ranks = nodes.sort_by([("rank", "ascending"), ("node", "ascending")]).columns
-            ends = np.array([pc.index_in(end, names).to_numpy() for end in (a, b)])
-            root = np.arange(len(names))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            stars = pa.table({"a": names, "b": names.take(root), "rank": ranks.take(root)})
-            yield from stars.to_batches()
-
-    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank", f"xxhash64({seed}, b)")
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            if (count := count + len(batch)) >= limit:
+                yield from stars_of(held)
+                held, count = [], 0
+        if count:
+            yield from stars_of(held)
+
+    ranks = ["0L" if seed is None else f"xxhash64({seed}, {end})" for end in "ab"]
+    ranked = edges.selectExpr("a", "b", f"{ranks[0]} AS rank", f"{ranks[1]} AS rank_b")
     return ranked.mapInArrow(rewire, ranked.schema[:3].toNullable())
 
 
 def _leaders(stars: DataFrame) -> DataFrame:
-    return stars.groupBy(F.col("a").alias("node")).agg(
-        F.expr("min(struct(rank, b)).b AS leader"), F.expr("min(b) != max(b) AS joins_stars")
-    )
+    return stars.groupBy(F.col("a").alias("node")).agg(F.expr("min(struct(rank, b)).b AS leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs add no jars, and generated code compiles much faster without a loader for them.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Listing the few hundred folders of a table directly is faster than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.ui.enabled": "false",
 }
 
@@ -48,6 +50,10 @@ class Limit:
 # The most memory that a broadcast side may take, and the most rows of a key left to one task.
 BROADCAST_BYTES = Limit("spark.tierhouse.broadcastBytes", 32 << 20)
 HOT_KEY_ROWS = Limit("spark.tierhouse.hotKeyRows", 1_000_000)
+# The most edges of a graph that a task holds at a time.
+EDGES_PER_TASK = Limit("spark.tierhouse.edgesPerTask", 1_000_000)
+# Files below this size are folded together.
+SMALL_FILE_BYTES = Limit("spark.tierhouse.smallFileBytes", 16 << 20)
 
 
 def build_session(
@@ -100,11 +106,13 @@ def materialize_as_parquet(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Materialized rows and their count. ``join_side`` is broadcast only if it proved small."""
+    """Materialized rows and their count. ``join_side`` is broadcast only if it proved ``small``."""
 
     rows: DataFrame
     count: int
     join_side: DataFrame
+    small: bool
+    empty: bool
 
 
 def measure(
@@ -121,7 +129,8 @@ def measure(
     seen = observation.get
     fits = (seen["size"] or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
     join_side = stored.drop(*unjoined) if unjoined else stored
-    return Measured(stored, seen["count"], join_side.hint("broadcast" if fits else "merge"))
+    hinted = join_side.hint("broadcast" if fits else "merge")
+    return Measured(stored, seen["count"], hinted, fits, seen["size"] is None)
 
 
 def is_empty(rows: DataFrame) -> bool:
