@@ -18,5 +18,5 @@ def unpack_row(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns in ``row`` and the ``results``, which replace columns of the same name."""
     holder = f"_{uuid.uuid4().hex}"
     values = F.struct(*(value.alias(name) for name, value in results.items()))
-    unpacked = rows.select("row.*", values.alias(holder))
+    unpacked = rows.select("row", values.alias(holder)).select("row.*", holder)
     return unpacked.withColumns({name: F.col(holder)[name] for name in results}).drop(holder)
