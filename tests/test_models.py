@@ -164,3 +164,23 @@ def test_run_models_answer_for_an_unseen_job(spark, examples):
     [duration] = forecast_durations(runs, day(5)).collect()
     assert 0 < risk.failure_probability <= 0.5
     assert duration.predicted_seconds == pytest.approx(8640 if examples else 60)
+
+
+def test_every_word_counts_however_many_there_are(spark):
+    listings = spark.range(270_000).selectExpr(
+        "'word' || (id % 90000) AS name", "'type' || (id % 90000 % 4) AS brewery_type"
+    )
+    predicted = predict_types(listings, listings.distinct())
+    assert predicted.filter("predicted_type = brewery_type").count() == 90_000
+
+
+def test_a_drift_is_learnt_from_three_years_of_runs(spark):
+    def run(number: int) -> dict:
+        start, seconds = day(number), 100 * 1.002**number
+        times = {"start_date": start, "end_date": day(number + seconds / 86400)}
+        return {"id": number, "dag_id": "a", "state": "success", "execution_date": start, **times}
+
+    runs = frame(spark, [run(number) for number in range(-1100, 500)], RUN_SCHEMA)
+    result = to_pandas(forecast_durations(runs, day(0)))
+    assert len(result) == 500
+    assert np.allclose(result.predicted_seconds, result.actual_seconds, rtol=0.01)

@@ -1,54 +1,69 @@
-"""Guessing a listing's type from the words of its name."""
+"""Guessing a listing's type from the words of its name, by naive Bayes.
+
+The model is a table of words and types that names are joined to, so it holds every word however
+many there are.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.operators.keyed import lookup
+from tierhouse.runtime import measure
+
 TYPE = "brewery_type"
 
-# The model keeps the most common words that several listings share. A word of a single name,
-# such as that of its founder, says nothing about other listings.
-_VOCABULARY_SIZE = 1 << 15
-_MIN_LISTINGS_PER_WORD = 3
+# Each word is taken to have been seen so many more times, with the types in their usual shares.
+# A word of a single name, such as that of its founder, then says little.
+_USUAL_SIGHTINGS = 4
 
 
 def predict_types(training: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add ``predicted_type`` and its probability, ``confidence``, by naive Bayes.
+    """Add ``predicted_type`` and its probability, ``confidence``.
 
-    Both are null only if there is nothing to train on.
+    A name without a known word gets the most common type. Both are null only if there is nothing
+    to train on.
     """
-    examples = training.select(_words().alias("words"), TYPE).persist()
-    try:
-        size = examples.count()
-        if not size:
-            unknown = ("string(NULL) AS predicted_type", "double(NULL) AS confidence")
-            return listings.selectExpr("*", *unknown)
-        stages = [
-            StringIndexer(inputCol=TYPE, outputCol="label"),
-            CountVectorizer(
-                inputCol="words",
-                outputCol="features",
-                vocabSize=_VOCABULARY_SIZE,
-                minDF=min(size, _MIN_LISTINGS_PER_WORD),
-            ),
-            NaiveBayes(),
-        ]
-        labels, vocabulary, classifier = Pipeline(stages=stages).fit(examples).stages
-    finally:
-        examples.unpersist()
-
-    scored = classifier.transform(vocabulary.transform(listings.withColumn("words", _words())))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return naming.transform(scored).select(*listings.columns, "predicted_type", confidence)
+    examples = training.filter(F.isnotnull(TYPE))
+    types = measure(examples.groupBy(TYPE).agg(F.count("*").alias("listings")))
+    total, commonest = types.rows.agg(F.sum("listings"), F.max(F.struct("listings", TYPE))).first()
+    if not total:
+        unknown = ("string(NULL) AS predicted_type", "double(NULL) AS confidence")
+        return listings.selectExpr("*", *unknown)
+
+    prior = F.col("listings") / total
+    sightings = examples.select(_words(), TYPE).groupBy("word", TYPE).count()
+    evidence = sightings.join(types.join_side, TYPE).select(
+        "word",
+        TYPE,
+        prior.alias("prior"),
+        F.log1p(F.col("count") / (_USUAL_SIGHTINGS * prior)).alias("lift"),
+    )
+    names = listings.select("name").distinct().select("name", _words())
+    # The types that share no word with a name keep their prior, and so need no row.
+    scored = (
+        lookup(names, evidence, ["word"], "inner")
+        .groupBy("name", TYPE, "prior")
+        .agg((F.log("prior") + F.sum("lift")).alias("score"))
+        .withColumn("top", F.max("score").over(Window.partitionBy("name")))
+    )
+    verdicts = scored.groupBy("name", "top").agg(
+        F.max(F.struct("score", TYPE)).alias("_best"),
+        F.expr("top + ln(sum(exp(score - top)) + (1 - sum(prior)) * exp(-top)) AS _all"),
+    )
+
+    usual_score = F.lit(math.log(commonest.listings / total)).alias("score")
+    best = F.greatest("_best", F.struct(usual_score, F.lit(commonest[TYPE]).alias(TYPE)))
+    confidence = F.least(F.exp(best["score"] - F.zeroifnull("_all")), F.lit(1.0))
+    return lookup(listings, verdicts.drop("top"), ["name"]).select(
+        *listings.columns, best[TYPE].alias("predicted_type"), confidence.alias("confidence")
+    )
 
 
 def _words() -> Column:
-    """The distinct words of the whole name, and the empty word so that no row lacks a feature."""
-    padded = F.concat_ws(" ", F.lit(""), F.lower("name"))
-    return F.array_distinct(F.split(padded, r"[^\p{L}\p{M}\p{Nd}]+"))
+    """One row for each distinct word of the whole name."""
+    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    return F.explode(F.array_distinct(words)).alias("word")

@@ -7,6 +7,7 @@ job's average, so it has eight coefficients however many jobs there are.
 
 from __future__ import annotations
 
+import sys
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
@@ -21,9 +22,6 @@ from tierhouse.operators.keyed import lookup
 # What is forecast when there is nothing to learn from.
 _UNINFORMED_SECONDS = 60.0
 
-# The drift is carried no further than this from the end of training.
-_DRIFT_DAYS = 365
-
 
 def forecast_durations(runs: DataFrame, trained_before: datetime) -> DataFrame:
     """The actual and predicted seconds of each successful run from a date on."""
@@ -42,14 +40,15 @@ def forecast_durations(runs: DataFrame, trained_before: datetime) -> DataFrame:
         level = F.percentile_approx(F.col("log_seconds") - effect, 0.5, 1000).alias("level")
         usual_level = training.agg(level).first().level
         coming = lookup(coming, training.groupBy(JOB).agg(level), [JOB])
-        predicted = F.exp(F.coalesce("level", F.lit(usual_level)) + effect)
+        seconds = F.exp(F.coalesce("level", F.lit(usual_level)) + effect)
+        # Centuries of drift would leave the range of positive doubles.
+        predicted = F.least(F.greatest(seconds, F.lit(sys.float_info.min)), F.lit(sys.float_info.max))
     return coming.select("id", JOB, "actual_seconds", predicted.alias("predicted_seconds"))
 
 
 def _fit_calendar_effect(training: DataFrame, origin: datetime) -> Column:
     """What weekday and drift add to the logarithm of a duration, as an expression of the date."""
-    days = F.datediff(F.col(DATE).cast("date"), F.lit(origin.date()))
-    drift = F.greatest(F.least(days, F.lit(_DRIFT_DAYS)), F.lit(-_DRIFT_DAYS))
+    drift = F.datediff(F.col(DATE).cast("date"), F.lit(origin.date()))
     weekdays = [(F.weekday(DATE) == day).cast("int") for day in range(7)]
     terms = [drift, *weekdays]
 
