@@ -1,7 +1,9 @@
-"""True E.164 numbers. All phones and calling codes here are made up."""
+"""True E.164 numbers. All phones here are made up."""
 
 import re
 
+import pytest
+
 from tests.support import frame, listing, read_table, rows_of
 from tierhouse.analytics.fields import international_phones, learn_calling_codes
 from tierhouse.analytics.queries import phone_full_e164
@@ -42,6 +44,41 @@ def test_a_calling_code_needs_a_majority_or_must_be_given(spark):
     assert [row.e164 for row in national] == ["+895550100200"]
 
 
+PLANS = [
+    {"country": "US", "calling_code": "1", "trunk_prefix": "1", "exit_prefix": "011"},
+    {"country": "UK", "calling_code": "44", "trunk_prefix": "0", "national_length": 10},
+    {"country": "Italy", "calling_code": "39", "trunk_prefix": ""},
+]
+PLAN_COLUMNS = "trunk_prefix string, exit_prefix string, national_length int"
+PREFIXED = {
+    ("US", "1-303-555-0100"): "+13035550100",
+    ("US", "011 44 20 7946 0958"): "+442079460958",
+    ("UK", "+44 020 7946 0958"): "+442079460958",
+    ("UK", "442079460958"): "+442079460958",
+    ("UK", "020 7946 0958"): "+442079460958",
+    ("Italy", "06 6988 4857"): "+390669884857",
+    ("Italy", "+39 06 6988 4857"): "+390669884857",
+}
+
+
+@pytest.mark.parametrize("known", ["whole plans", "calling codes", "other phones", "nothing"])
+def test_trunk_and_exit_prefixes_are_resolved_or_called_ambiguous(spark, known):
+    rows = [listing(str(case), country=case[0], phone=case[1]) for case in PREFIXED]
+    plans = frame(spark, PLANS, f"country string, calling_code string, {PLAN_COLUMNS}")
+    given = {"whole plans": plans, "calling codes": plans.select("country", "calling_code")}
+    if known == "other phones":
+        others = {"US": "+1 303 555 0199", "UK": "+44 20 7946 0000", "Italy": "+39 02 1234 5678"}
+        rows += 3 * [listing(None, country=name, phone=phone) for name, phone in others.items()]
+    result = international_phones(frame(spark, rows, RECORD_SCHEMA), given.get(known)).collect()
+
+    outcomes = {row.id: row.e164 or row.status for row in result}
+    excuses = [] if known == "whole plans" else ["ambiguous", "unknown_country"]
+    for case, number in PREFIXED.items():
+        assert outcomes[str(case)] in [number, *excuses]
+    if known == "other phones":
+        assert list(outcomes.values()).count("ambiguous") == 1
+
+
 def test_nearly_all_real_phones_of_the_directory_are_converted(spark, data_root):
     folder = str(data_root / "sf0.01")
     result = rows_of(phone_full_e164(spark, folder))

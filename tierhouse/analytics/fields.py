@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierhouse.functions import phones
 from tierhouse.functions.geo import LATITUDE, LONGITUDE, in_range, is_origin
 from tierhouse.functions.text import strip_blanks
 from tierhouse.listings import COORDINATES, KEY, cleaned
 from tierhouse.operators.keyed import lookup
+from tierhouse.runtime import report_frame
+
+_PLAN_COLUMNS = """
+    country string, calling_code string, national_length int, trunk_prefix string, exit_prefix string
+"""
+# A few zeros after the calling code are more likely slips than the country's rule.
+_MIN_KEPT_ZEROS = 3
 
 
 def phone_audit(listings: DataFrame) -> DataFrame:
@@ -33,65 +41,116 @@ def coordinate_audit(listings: DataFrame) -> DataFrame:
 
 
 def learn_calling_codes(listings: DataFrame) -> DataFrame:
-    """Per ``country`` the ``calling_code`` that most of its internationally written phones use."""
-    code = phones.written_calling_code(phones.dialled_part("phone"))
-    votes = (
-        listings.select(_country_name().alias("country"), code.alias("calling_code"))
-        .groupBy("country", "calling_code")
-        .agg(F.count("calling_code").alias("votes"))
+    """Per ``country``, what most of its internationally written phones have in common.
+
+    That is the ``calling_code``, and among the phones with that code the ``national_length`` and,
+    if their zeros stay after the code, a ``trunk_prefix`` of ''. These two are null otherwise.
+    """
+    dialled = phones.dialled_part("phone")
+    code = phones.written_calling_code(dialled)
+    national = phones.without_prefix(phones.digits_after_exit(dialled), code)
+    shapes = listings.groupBy(
+        _country_name().alias("country"),
+        code.alias("calling_code"),
+        F.length(national).alias("length"),
+    ).agg(F.count("*").alias("votes"), F.count_if(national.startswith("0")).alias("zeros"))
+
+    def majority(value: Column | str) -> Column:
+        return F.when(2 * F.max("votes") > F.sum("votes"), F.max_by(value, "votes"))
+
+    keeps_zero = (2 * F.sum("zeros") > F.sum("votes")) & (F.sum("zeros") >= _MIN_KEPT_ZEROS)
+    codes = shapes.dropna().groupBy("country", "calling_code").agg(
+        majority("length").alias("national_length"),
+        F.when(keeps_zero, "").alias("trunk_prefix"),
+        F.sum("votes").alias("votes"),
     )
-    majority = 2 * F.max("votes") > F.sum("votes")
-    winner = F.when(majority, F.max_by("calling_code", "votes"))
-    return votes.groupBy("country").agg(winner.alias("calling_code")).dropna()
+    winner = majority(F.struct("calling_code", "national_length", "trunk_prefix")).alias("plan")
+    return codes.groupBy("country").agg(winner).dropna().select("country", "plan.*")
 
 
 def international_phones(listings: DataFrame, calling_codes: DataFrame | None = None) -> DataFrame:
     """Each listing's phone as a true E.164 number, with its extension kept apart.
 
-    A national number loses its trunk zero and gets the code of the listing's country, from
-    ``calling_codes`` (one row per ``country``) or else learned from the listings themselves.
-    ``status`` is ``international`` or ``national`` for a converted phone, or says why ``e164``
-    is null.
+    ``calling_codes`` has one row per ``country`` with its ``calling_code``, and optionally its
+    ``national_length``, ``trunk_prefix`` ('' for none) and ``exit_prefix``. By default it is learned
+    from the listings. ``status`` is ``international`` or ``national`` for a converted phone, or says
+    why ``e164`` is null. It is ``ambiguous`` if what is known of the country does not tell whether
+    the first digits are a prefix or part of the number.
     """
     if calling_codes is None:
         calling_codes = learn_calling_codes(listings)
-    codes = calling_codes.select(_country_name().alias("_country"), "calling_code").dropna()
-    dialled, international = F.col("dialled"), F.col("international")
+    unknown = report_frame(listings.sparkSession, [], StructType.fromDDL(_PLAN_COLUMNS))
+    plans = unknown.unionByName(calling_codes, allowMissingColumns=True).select(*unknown.columns)
+    plans = plans.withColumn("_country", _country_name()).drop("country").dropna(subset="_country")
+
+    dialled = F.col("dialled")
+    rows = listings.select(KEY, "country", "phone", phones.dialled_part("phone").alias("dialled"))
+    after_exit = F.coalesce(
+        phones.without_prefix(phones.phone_digits(dialled), F.nullif("exit_prefix", F.lit(""))),
+        F.when(phones.is_international(dialled), phones.digits_after_exit(dialled)),
+    )
     parts = (
-        listings.select(KEY, "country", "phone", phones.dialled_part("phone").alias("dialled"))
-        .withColumns(
-            {
-                "_country": _country_name(),
-                "international": phones.is_international(dialled),
-                "digits": phones.significant_digits(dialled),
-            }
-        )
+        lookup(rows.withColumn("_country", _country_name()), plans, ["_country"])
+        .withColumns({"abroad": after_exit, "digits": phones.phone_digits(dialled)})
+        .withColumn("number", F.when(F.isnull("abroad"), _from_national()).otherwise(_from_abroad()))
     )
-    number = F.when(international, F.col("digits")).otherwise(F.concat("calling_code", "digits"))
-    verdict = phones.digits_verdict(number)
+    verdict = phones.digits_verdict(F.col("number"))
     status = (
         F.when(F.isnull("phone"), "missing")
-        .when(F.col("digits") == "", "no_number")
-        .when(number.isNull(), "unknown_country")
+        .when(~F.col("digits").rlike("[1-9]"), "no_number")
+        .when(F.isnull("abroad") & F.isnull("calling_code"), "unknown_country")
+        .when(F.isnull("number"), "ambiguous")
         .when(verdict != "plausible", verdict)
-        .when(international, "international")
-        .otherwise("national")
+        .when(F.isnull("abroad"), "national")
+        .otherwise("international")
     )
     converted = F.col("status").isin("international", "national")
+    return parts.withColumn("status", status).select(
+        KEY,
+        *cleaned("country"),
+        "phone",
+        F.when(converted, F.concat(F.lit("+"), "number")).alias("e164"),
+        phones.extension("phone").alias("extension"),
+        "status",
+    )
+
+
+def _from_national() -> Column:
+    """The full number for ``digits`` without an exit prefix, which may yet begin with the code."""
+    digits = F.col("digits")
+    after_code = phones.without_prefix(digits, "calling_code")
+    may_hold_code = after_code.isNotNull() & ~F.equal_null("trunk_prefix", "calling_code")
+    by_length = F.coalesce(_if_usual_length(digits), _if_usual_length(after_code))
+    return F.concat("calling_code", F.when(may_hold_code, by_length).otherwise(_without_trunk(digits)))
+
+
+def _from_abroad() -> Column:
+    """The full number for the digits ``abroad``, in which a trunk zero may follow the code."""
+    own, written = (
+        phones.without_prefix("abroad", code)
+        for code in (F.col("calling_code"), phones.written_calling_code(F.col("dialled")))
+    )
     return (
-        lookup(parts, codes, ["_country"])
-        .withColumn("status", status)
-        .select(
-            KEY,
-            *cleaned("country"),
-            "phone",
-            F.when(converted, F.concat(F.lit("+"), number)).alias("e164"),
-            phones.extension("phone").alias("extension"),
-            "status",
-        )
+        F.when(own.startswith("0"), F.concat("calling_code", _without_trunk(own)))
+        .when(written.startswith("0"), None)
+        .otherwise(F.col("abroad"))
     )
 
 
+def _without_trunk(digits: Column) -> Column:
+    """A national number without its trunk prefix; null if a leading zero may or may not be one."""
+    shorter = phones.without_prefix(digits, F.coalesce("trunk_prefix", F.lit("0")))
+    return F.coalesce(
+        F.when(F.col("trunk_prefix").isin("", "0"), shorter),
+        _if_usual_length(shorter),
+        F.when(~digits.startswith("0"), F.coalesce(_if_usual_length(digits), shorter, digits)),
+    )
+
+
+def _if_usual_length(digits: Column) -> Column:
+    return F.when(F.length(digits) == F.col("national_length"), digits)
+
+
 def _country_name() -> Column:
     return F.nullif(F.lower(strip_blanks("country")), F.lit(""))
 

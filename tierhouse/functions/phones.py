@@ -60,6 +60,11 @@ def written_calling_code(dialled: Column) -> Column:
     return F.nullif(F.regexp_extract(dialled, _WRITTEN_CALLING_CODE, 1), F.lit(""))
 
 
-def significant_digits(dialled: Column) -> Column:
-    """The digits without the zeros of an exit or trunk prefix."""
-    return F.regexp_replace(phone_digits(dialled), r"\A0+", "")
+def digits_after_exit(dialled: Column) -> Column:
+    """The digits of a number, without a leading ``00``."""
+    return phone_digits(F.regexp_replace(dialled, _EXIT_PREFIX, ""))
+
+
+def without_prefix(digits: Column | str, prefix: Column | str) -> Column:
+    """What follows a prefix; null if the digits do not begin with it."""
+    return F.when(F.startswith(digits, prefix), F.substr(digits, F.length(prefix) + 1))
