@@ -176,3 +176,35 @@ def test_records_keep_their_written_form(spark):
     assert parsed == expected
     sizes = {body: len(values) for body, values in expected.items()}
     assert apply(spark, documents.count_records, expected) == sizes
+
+
+def test_a_body_cannot_break_out_of_its_envelope(spark):
+    # These bodies are corrupted on purpose.
+    bodies = [
+        '[{"id":"a"}]],"x":[[1]',
+        '[{"id":"a"}]],"closed":true} junk',
+        '[{"id":"a"}],[{}]',
+        '[{"id":"a"}],[{}]]}',
+        '[{"id":"a", 1: 2}]',
+        '[{"id": 01}]',
+    ]
+    for read in (documents.count_records, lambda body: documents.parse_records(body, RECORD_SCHEMA)):
+        assert apply(spark, read, bodies) == dict.fromkeys(bodies)
+
+
+def test_nested_numbers_keep_their_written_form(spark):
+    body = r'[{"id": "7, \"x\": 1.0]", "name": {"k": 1.50, "": [-0.0, 1E3]}, "city": 2.0}]'
+    [record] = apply(spark, lambda text: documents.parse_records(text, RECORD_SCHEMA), [body])[body]
+    assert (record["id"], record["city"]) == ('7, "x": 1.0]', "2.0")
+    assert record["name"] == '{"k":1.50,"":[-0.0,1E3]}'
+
+
+def test_undeclared_keys_keep_their_text(spark):
+    body = r"""[{"id": 1, "ID": "\u00e9", "n": 1, "n": 1.50, "gone": 1, "gone": null},
+                {"a b": [ {"c d" : "\u00e9 " } , true ], "": ""}, {}]"""
+    found = apply(spark, lambda text: documents.undeclared_fields(text, RECORD_SCHEMA), [body])
+    assert list(map(dict, found[body])) == [
+        {"ID": "é", "n": "1.50"},
+        {"a b": r'[{"c d":"\u00e9 "},true]', "": ""},
+        {},
+    ]

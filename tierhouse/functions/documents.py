@@ -2,43 +2,96 @@
 
 ``from_json`` alone is too forgiving for that. It takes a lone object for an array, ignores
 whatever follows the closing bracket and rewrites numbers (``1.50`` becomes ``1.5``), which would
-later look like a changed value. The functions here close those gaps without leaving the JVM.
+later look like a changed value. The functions here close those gaps.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 # The inside of a string, and a number, as RFC 8259 defines them.
 _TEXT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
-# A number after a key. A quote that follows a letter or digit can only be a closing one.
-_NUMBER_VALUE = rf'"(?<=[\p{{L}}\w]")[ \t\r\n]*+:[ \t\r\n]*+({_NUMBER})'
+# Everything up to the next number outside a string, and that number if it is a whole value.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 # Any string; its text is captured if it is a key.
 _KEY_OR_STRING = rf'"(?:({_TEXT})"(?=\s*+:)|{_TEXT}")'
+_STRING_OR_SPACE = r'("(?:[^"\\]|\\.)*")|\s+'
+
+# A word that no body can know. It closes the envelope, and marks numbers that were put in quotes.
+_SEAL = f"s{uuid.uuid4().hex[-15:]}"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+    "columnNameOfCorruptRecord": f"{_SEAL}_damage",
 }
 
 
 def parse_records(body: Column | str, schema: StructType) -> Column:
     """The body's objects as structs of text, or null unless it is an array of objects.
 
-    Numbers keep their written form, absent keys are null and undeclared keys are ignored.
+    Numbers keep their written form, also in a nested value, which loses only its white space and
+    needless escapes. Absent keys are null and undeclared keys are ignored.
     """
-    return _objects(F.regexp_replace(body, _NUMBER_VALUE, '":"$1"'), schema)
+    quoted = F.regexp_replace(body, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
+    fields = (
+        f"""if(contains(record.`{name}`, '{_SEAL}'),
+               regexp_replace(record.`{name}`, '"?{_SEAL}([^"]*)"?', '$1'),
+               record.`{name}`) AS `{name}`"""
+        for name in schema.names
+    )
+    unquote = F.expr(f"record -> struct({', '.join(fields)})")
+    return F.call_function("transform", _objects(quoted, _with_seal(schema)), unquote)
 
 
 def count_records(body: Column | str) -> Column:
     """The number of objects in the body, or null unless it is an array of objects."""
-    return F.array_size(_objects(body, StructType()))
+    return F.array_size(_objects(body, _with_seal(StructType())))
+
+
+def undeclared_fields(body: Column | str, schema: StructType) -> Column:
+    """Per object of a body that is an array of objects, a map of its undeclared keys.
+
+    A string gives its text, and any other value its JSON as written, without white space outside
+    strings. Null gives no entry, and of a key written twice the last value counts. No built-in
+    function keeps nested JSON as written, so this one runs in Python.
+    """
+    declared = set(schema.names)
+
+    # Nested functions travel with the task, so the executors need not have this package.
+    def members(text: str) -> list[list[tuple[str, str]]]:
+        read = json.JSONDecoder(parse_int=str).raw_decode
+        skip = re.compile(r"[\s,:]*").match
+        objects, at = [], skip(text, text.index("[") + 1).end()
+        while text[at] == "{":
+            found, at = {}, skip(text, at + 1).end()
+            while text[at] != "}":
+                key, at = read(text, at)
+                value, end = read(text, at := skip(text, at).end())
+                if key not in declared:
+                    is_text = value is None or text[at] == '"'
+                    found[key] = value if is_text else re.sub(_STRING_OR_SPACE, r"\1", text[at:end])
+                at = skip(text, end).end()
+            pairs = (pair for pair in found.items() if pair[1] is not None)
+            objects.append([tuple(part.encode(errors="replace") for part in pair) for pair in pairs])
+            at = skip(text, at + 1).end()
+        return objects
+
+    def of_bodies(bodies: pa.Array) -> pa.Array:
+        maps = pa.list_(pa.map_(pa.string(), pa.string()))
+        return pa.array(map(members, bodies.to_pylist()), maps, size=len(bodies))
+
+    return F.arrow_udf(of_bodies, "array<map<string, string>>")(body)
 
 
 def object_shapes(body: Column | str) -> Column:
@@ -68,21 +121,20 @@ def _json_type(value: Column) -> Column:
     )
 
 
-def _objects(body: Column | str, element: DataType) -> Column:
-    """Parse the body inside an envelope, whose end is reached only if the body is one value."""
-    envelope_type = (
-        StructType()
-        .add("values", ArrayType(ArrayType(element)))
-        .add("closed", BooleanType())
-        .add("damage", StringType())
-    )
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
+def _with_seal(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(_SEAL, StringType())])
+
+
+def _objects(body: Column | str, element: StructType | MapType) -> Column:
+    """Parse the body as the first item of a list. Only if it is one value is the seal the second."""
+    damage = _STRICT_JSON["columnNameOfCorruptRecord"]
+    envelope_type = StructType().add(_SEAL, ArrayType(ArrayType(element))).add(damage, StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',[{{"{_SEAL}":""}}]]}}'))
 
     def unwrap(envelope: Column) -> Column:
-        objects = F.get(envelope["values"], 0)
-        intact = envelope["closed"] & envelope["damage"].isNull()
-        single = F.array_size(envelope["values"]) == 1
-        return F.when(intact & single & F.forall(objects, F.isnotnull), objects)
+        objects, sealed = (F.get(envelope[_SEAL], item) for item in (0, 1))
+        intact = F.get(sealed, 0)[_SEAL].isNotNull() & envelope[damage].isNull()
+        return F.when(intact & F.forall(objects, F.isnotnull), objects)
 
     # Going through a one-element array parses the text once, however often it is inspected.
     return F.transform(F.array(F.from_json(wrapped, envelope_type, _STRICT_JSON)), unwrap)[0]
