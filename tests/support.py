@@ -87,6 +87,13 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark) -> int:
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:

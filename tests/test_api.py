@@ -9,13 +9,15 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tests.support import assert_same_rows, day, frame, request
-from tierhouse.errors import IncompleteFetchError
+from tierhouse.errors import IncompleteFetchError, MissingTableError
 from tierhouse.listings import RECORD_SCHEMA
 from tierhouse.plans.bronze import run_bronze
 from tierhouse.plans.lake import landing_table
 from tierhouse.plans.landing import fetch_report_table, run_landing
+from tierhouse.plans.queries import raw_json_scan
 from tierhouse.sources import pages
 from tierhouse.sources.api import REQUEST_LOG_SCHEMA, HttpApi, http_get
+from tierhouse.sources.archive import ArchivingApi, archived_download
 
 
 class FakeApi:
@@ -41,8 +43,8 @@ def fake_source(failures=None, **options) -> HttpApi:
 
 
 def landed_ids(spark, path) -> list[str]:
-    landed = landing_table(spark, str(path)).read().orderBy("fetch_id", "page", "position")
-    return [row.id for row in landed.collect()]
+    landed = landing_table(spark, str(path)).read_or_empty()
+    return [row.id for row in landed.orderBy("fetch_id", "page", "position").collect()]
 
 
 @pytest.mark.parametrize("readers", [1, 3, 8])
@@ -70,6 +72,33 @@ def test_a_landing_is_redone_after_an_outage_kept_on_restart_and_replaced_next_d
     assert landed_ids(spark, path) == [f"z{number}" for number in range(230)]
 
 
+def test_an_outage_or_a_refused_download_keeps_the_last_landing(spark, tmp_path):
+    path, two = str(tmp_path), [{"country": "a"}, {"country": "b"}]
+    assert run_landing(spark, fake_source(), path, day(0))
+    assert not run_landing(spark, fake_source({("", 1): 3}), path, day(1))
+    assert not run_landing(spark, fake_source({("b", 2): 3}, slices=two), path, day(1), True)
+    assert landed_ids(spark, path) == [str(number) for number in range(230)]
+
+
+def test_live_downloads_are_archived_and_replayed_as_they_came(spark, tmp_path):
+    archive, two = str(tmp_path / "archive"), [{"country": "a"}, {"country": "b"}]
+    sources = [fake_source({("a", 2): 2, ("b", 3): 3}, slices=two), fake_source()]
+    for number, source in enumerate(sources):
+        run_landing(spark, ArchivingApi(source, archive, day(number)), f"{tmp_path}/live", day(number))
+
+    replay = archived_download(spark, archive, day(0))
+    assert not run_landing(spark, replay, f"{tmp_path}/again", day(0), needs_all=True)
+    assert run_landing(spark, replay, f"{tmp_path}/again", day(0))
+    assert landed_ids(spark, tmp_path / "again") == [f"a{number}" for number in range(230)]
+    scanned = raw_json_scan(spark, replay.path.rpartition("/")[0])
+    assert sorted((row.fetch_id, row.page) for row in scanned.filter("corrupt").collect()) == [
+        (1, 2),
+        (2, 3),
+    ]
+    with pytest.raises(MissingTableError):
+        archived_download(spark, archive, day(2))
+
+
 def test_absent_listings_are_closed_only_after_a_whole_download(spark, tmp_path):
     def merge(number: int, countries: str, failures=None, close_absent=True):
         source = fake_source(failures, slices=[{"country": name} for name in countries])

@@ -14,8 +14,11 @@ WITHOUT_SQL = {
     "approx_distinct_ids",
     "approx_heavy_cities",
     "approx_run_durations",
+    "bronze_schema_evolution",
     "daily_catch_up",
     "geo_market_areas",
+    "lake_cleanup",
+    "late_snapshot_replay",
     "phone_full_e164",
     "run_duration_forecast",
     "run_failure_prediction",

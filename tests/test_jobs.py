@@ -278,13 +278,13 @@ def test_a_recounted_country_is_not_moved_a_second_time(spark, paths):
 
 def test_a_merge_that_another_run_overtakes_is_refused(spark, paths, monkeypatch):
     store_bronze(spark, paths, [version("a", 0)])
-    merge, overtaking = history.merge_snapshot, [version("a", 0, 1), version("a", 1, city="Oru")]
+    merge, overtaking = history.snapshot_change, [version("a", 0, 1), version("a", 1, city="Oru")]
 
     def merge_slowly(*arguments):
         store_bronze(spark, paths, overtaking)
         return merge(*arguments)
 
-    monkeypatch.setattr(history, "merge_snapshot", merge_slowly)
+    monkeypatch.setattr(history, "snapshot_change", merge_slowly)
     with pytest.raises(ConcurrentWriteError):
         load_snapshot(frame(spark, [feed_record(1, 2, "b")], FEED_SCHEMA), paths.bronze, day(2))
     assert_same_rows(bronze_table(spark, paths.bronze).read(), overtaking)

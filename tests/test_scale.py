@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, final_plan, settings
+from tests.support import day, final_plan, frame, settings, shuffled_bytes
 from tierhouse.catalog import all_queries
 from tierhouse.functions.times import moment
+from tierhouse.listings import FEED_SCHEMA
 from tierhouse.operators import running
 from tierhouse.operators.history import HistorySpec, build_history
 from tierhouse.operators.keyed import has_hot_key, latest_per_key, lookup
+from tierhouse.operators.successions import value_changes
+from tierhouse.plans.bronze import load_snapshot
+from tierhouse.plans.silver import run_silver
 from tierhouse.runtime import (
     BROADCAST_BYTES,
     CHECKPOINT_SETTING,
@@ -111,9 +115,47 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
     with settings(spark, TINY_PARTITIONS):
         table.overwrite(rows)
     assert sum("=most/" in path for path in table.read().inputFiles()) >= 4
-    assert "country_key" in re.search(
-        "PartitionFilters: .*", final_plan(table.read_partition("few"))
-    )[0]
+    assert re.search("PartitionFilters: .*country_key", final_plan(table.read_partition("few")))
+
+
+def test_a_small_merge_shuffles_no_attributes_of_unchanged_rows(spark, tmp_path):
+    def snapshot(changed: int):
+        noise = "array_join(transform(sequence(0, 15), part -> sha2(string(16 * id + part), 256)), '')"
+        values = [f"{noise} AS name", f"if(id < {changed}, 'Oru', 'Elby') AS city"]
+        rows = spark.range(5000).selectExpr("id AS record_no", "string(id) AS id", *values)
+        return frame(spark, [], FEED_SCHEMA).unionByName(rows, allowMissingColumns=True)
+
+    def run(number: int) -> None:
+        load_snapshot(snapshot(changed=10 * number), f"{tmp_path}/bronze", day(number))
+        commit = run_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", day(number))
+        assert commit.counts["updated"] == 10 * number
+
+    run(0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before = shuffled_bytes(spark)
+        run(1)
+    assert 0 < shuffled_bytes(spark) - before < 5000 * 1024 / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_latest_runs_take_one_scan_and_order_lines_one_shuffle(spark, messy_dir):
+    assert final_plan(all_queries()["run_latest_status"](spark, messy_dir)).count("FileScan") == 1
+    plan = final_plan(all_queries()["retail_by_location"](spark, messy_dir))
+    assert plan.count("Exchange hashpartitioning(l_orderkey") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_calendar_is_not_broadcast_against_the_session_limit(spark, messy_dir):
+    assert "Broadcast" not in final_plan(all_queries()["feed_missing_ids"](spark, messy_dir))
+
+
+def test_the_changes_of_one_crowded_id_are_paired_by_several_tasks(spark):
+    start = F.when(F.col("id") < 100, moment(day(0))).otherwise(moment(day(1)))
+    history = spark.range(200).select(F.lit("a").alias("key"), start.alias("start_timestamp"), "id")
+    changes = value_changes(history, "key", {"id": F.col("id")})
+    per_task = [row["count"] for row in changes.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100 * 100
+    assert max(per_task) <= sum(per_task) / 2
 
 
 @pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])

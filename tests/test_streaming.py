@@ -18,6 +18,7 @@ from tests.support import (
 from tierhouse.crosscheck import load_sql
 from tierhouse.errors import JobError
 from tierhouse.listings import BRONZE_SCHEMA, FEED_SCHEMA, GOLD_SCHEMA
+from tierhouse.plans.bronze import load_snapshot
 from tierhouse.plans.lake import bronze_table, gold_table, silver_table
 from tierhouse.plans.validation import quarantine_table
 from tierhouse.sources.feed import land_json, stream_json
@@ -148,6 +149,36 @@ def test_a_late_record_fits_into_a_history_that_batch_jobs_built(spark, target,
     assert_same_rows(bronze_table(spark, target).read(), expected)
 
 
+def test_a_record_from_before_the_last_batch_run_is_refused(spark, target, tmp_path):
+    for number in (1, 3, 4):
+        load_snapshot(frame(spark, [feed_record(number, number, "a")], FEED_SCHEMA), target, day(number))
+    late, new = feed_record(8, 2, "a", city="Late"), feed_record(9, 5, "b")
+    landing, runner = str(tmp_path / "landing"), StreamRunner(str(tmp_path / "checkpoint"))
+    land_json(frame(spark, [late, new], FEED_SCHEMA), landing)
+    layers.maintain_history(stream_json(spark, landing), target, runner).awaitTermination()
+
+    assert_same_rows(bronze_table(spark, target).read(), [version("a", 1), version("b", 5)])
+    assert_same_rows(layers.refused_table(spark, target).read(), [late])
+
+
+@pytest.mark.parametrize(
+    ("job", "result"),
+    [(layers.maintain_history, bronze_table), (layers.maintain_silver, silver_table)],
+)
+def test_one_record_rewrites_one_file(spark, target, tmp_path, job, result):
+    landing, runner = str(tmp_path / "landing"), StreamRunner(str(tmp_path / "checkpoint"))
+
+    def files_after(*records: dict) -> set[str]:
+        land_json(frame(spark, list(records), FEED_SCHEMA), landing)
+        job(stream_json(spark, landing), target, runner).awaitTermination()
+        return set(result(spark, target).read().inputFiles())
+
+    files_after(feed_record(1, 0, "a"), feed_record(2, 0, "b", country="West"))
+    before = files_after(feed_record(3, 0, "c"))
+    assert len(before) == 3
+    assert len(before - files_after(feed_record(4, 1, "a", city="Oru"))) == 1
+
+
 def test_a_stream_does_not_add_to_the_counts_of_a_batch_job(spark, messy_dir, target, tmp_path):
     gold_table(spark, target).overwrite(frame(spark, [{"count": 1}], GOLD_SCHEMA))
     with pytest.raises(JobError):

@@ -1,13 +1,20 @@
+import re
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tests.support import assert_same_rows, day, frame, version, write_parquet
+from tests.support import assert_same_rows, day, final_plan, frame, settings, version, write_parquet
 from tierhouse.errors import ConcurrentWriteError, EmptyDataError, JobError, MissingTableError
+from tierhouse.functions.times import moment
 from tierhouse.listings import BRONZE_SCHEMA
-from tierhouse.sources.tables import HistoryTable, Progress, Table
+from tierhouse.operators.changes import Change
+from tierhouse.sources import tables
+from tierhouse.sources.commits import Progress
+from tierhouse.sources.tables import HistoryTable, Table
 
 SCHEMA = StructType().add("country", StringType()).add("n", LongType())
 COUNTRIES = [
@@ -22,7 +29,9 @@ COUNTRIES = [
     "O'x=%",
     "a*b+c",
     "..",
-    "none",
+    "~null",
+    "__HIVE_DEFAULT_PARTITION__",
+    "Ost\t",
     "Ю",
     "é" * 500,
 ]
@@ -56,6 +65,23 @@ def test_partition_values_come_back_as_they_were(filled):
         assert_same_rows(filled.read_partition(row["country"]), [row])
 
 
+def test_any_filter_on_the_partition_column_prunes_folders(spark, table):
+    table.overwrite(frame(spark, ROWS, SCHEMA))
+    expected = {
+        "country = 'Ost'": ["Ost"],
+        "country IS NULL": [None],
+        "country IN ('', '01')": ["", "01"],
+        "trim(country) = 'Ost'": ["Ost", " Ost"],
+        "length(country) = 500": ["é" * 500],
+    }
+    for condition, countries in expected.items():
+        rows = table.read().filter(condition)
+        assert_same_rows(rows, [row for row in ROWS if row["country"] in countries])
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+            plan = final_plan(table.read().filter(condition))
+        assert re.search(r"DataFilters: \[\].*PartitionFilters: \[.*country_key", plan)
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(filled):
     before = filled.read()
     commit = filled.overwrite(before.withColumn("n", -F.col("n")), counts={"low": F.col("n") < -9})
@@ -87,14 +113,14 @@ def test_replacing_a_partition_leaves_the_other_files_in_place(spark, table):
     table.replace_partition(frame(spark, ROWS, SCHEMA), "Ost")
     changed = before ^ set(table.read().inputFiles())
     assert len(changed) == 2
-    assert all("=ost/" in path for path in changed)
+    assert all("=Ost/" in path for path in changed)
 
 
 @pytest.mark.parametrize("condition", ["country = 'Ost'", "true", "false"])
 def test_a_rewrite_sees_and_replaces_only_the_affected_folders(spark, table, condition):
     table.overwrite(frame(spark, ROWS, SCHEMA))
     table.rewrite(lambda rows: rows.filter(condition), lambda rows: rows.withColumn("n", F.lit(-1)))
-    seen = {"true": COUNTRIES, "false": []}.get(condition, ["Ost", " Ost", "OST"])
+    seen = {"true": COUNTRIES, "false": []}.get(condition, ["Ost"])
     expected = [{**row, "n": -1} if row["country"] in seen else row for row in ROWS]
     assert_same_rows(table.read(), expected)
 
@@ -136,6 +162,50 @@ def test_json_tables_keep_microseconds(spark, tmp_path):
     assert_same_rows(table.read(), rows)
 
 
+def test_a_change_rewrites_only_the_files_that_it_alters(spark, table):
+    for n in range(3):
+        table.append(frame(spark, [{"country": "Ost", "n": n}, {"country": "Ost", "n": 9}], SCHEMA))
+    before = set(table.read().inputFiles())
+    change = Change(
+        frame(spark, [{"country": "New", "n": 7}], SCHEMA),
+        lambda rows: rows.replace(1, -1, "n"),
+        lambda rows: rows.filter("n = 1"),
+    )
+    commit = table.merge(change)
+    assert (commit.counts["rows"], commit.size) == (3, 7)
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert sorted(row.n for row in table.read().collect()) == [-1, 0, 2, 7, 9, 9, 9]
+
+
+def test_a_growing_table_folds_its_small_files_by_itself(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_FOLD", 4)
+    table.overwrite(frame(spark, ROWS, SCHEMA))
+    alone = {path for path in table.read().inputFiles() if "=~long" not in path}
+    for number in range(3):
+        table.append(frame(spark, ROWS[-1:], SCHEMA), progress=Progress("stream", number))
+    assert (table.latest().version, table.latest().progress) == (5, {"stream": 2})
+    assert len(set(table.read().inputFiles()) - alone) == 1
+    assert table.latest().size == len(ROWS) + 3
+    assert_same_rows(table.read(), ROWS + 3 * ROWS[-1:])
+
+
+def test_a_write_expires_by_when_it_was_superseded(spark, table):
+    [first] = table.overwrite(frame(spark, ROWS, SCHEMA)).folders
+    still_in_use = datetime.now(timezone.utc).replace(tzinfo=None)
+    table.overwrite(frame(spark, ROWS, SCHEMA))
+    assert table.unused_folders(since=still_in_use) == []
+    assert table.unused_folders(still_in_use + timedelta(hours=1)) == [f"{table.path}/{first}"]
+
+
+def succession(spark, run: int) -> Change:
+    """Close all open versions on a day, and start a new one of the listing a."""
+    return Change(
+        frame(spark, [version("a", run)], BRONZE_SCHEMA),
+        lambda rows: rows.withColumn("end_timestamp", moment(day(run))),
+        lambda rows: rows,
+    )
+
+
 def test_closed_versions_are_written_once(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path / "history"), BRONZE_SCHEMA, "country")
     table.adopt(
@@ -144,9 +214,7 @@ def test_closed_versions_are_written_once(spark, tmp_path):
     closed_files = set()
     for run in (2, 3):
         assert [row.start_timestamp for row in table.read_open().collect()] == [day(run - 1)]
-        table.replace_open(
-            frame(spark, [version("a", run - 1, run), version("a", run)], BRONZE_SCHEMA)
-        )
+        table.merge(succession(spark, run))
         assert closed_files < (
             closed_files := {f for f in table.read().inputFiles() if "=closed" in f}
         )
@@ -158,9 +226,9 @@ def test_a_revision_leaves_settled_versions_in_their_files(spark, tmp_path):
     old, recent, current = version("a", 0, 1), version("a", 1, 5), version("a", 5)
     table.overwrite(frame(spark, [old, version("a", 1)], BRONZE_SCHEMA))
     settled_files = {path for path in table.read().inputFiles() if "=closed" in path}
-    table.replace_open(frame(spark, [recent, current], BRONZE_SCHEMA))
+    table.merge(succession(spark, 5))
     assert_same_rows(table.read_changed(day(5)), [recent, current])
 
-    table.revise(day(5), lambda rows: rows.withColumn("name", F.lit("New")))
+    table.revise(day(5), lambda rows: rows, lambda rows: rows.withColumn("name", F.lit("New")))
     assert settled_files < set(table.read().inputFiles())
     assert_same_rows(table.read(), [old, {**recent, "name": "New"}, {**current, "name": "New"}])

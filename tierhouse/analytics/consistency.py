@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.rows import digest
 from tierhouse.listings import COORDINATES, GOLD_DIMENSIONS, KEY, SILVER_VALUES, clean, cleaned
+from tierhouse.operators.counts import COUNT
 from tierhouse.operators.history import START, is_open
 from tierhouse.operators.keyed import has_hot_key, lookup
 from tierhouse.operators.point_in_time import trace
@@ -40,17 +41,13 @@ def reconcile(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def count_differences(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+def count_differences(gold: DataFrame, bronze: DataFrame) -> DataFrame:
     """The gold groups whose count differs from that of the open bronze rows, and by how much."""
-    counted = silver.select(*GOLD_DIMENSIONS, F.lit(True).alias("counted"))
-    current = bronze.filter(is_open()).select(*cleaned(*GOLD_DIMENSIONS), F.lit(False))
+    current = bronze.filter(is_open()).select(*cleaned(*GOLD_DIMENSIONS), F.lit(True).alias("open"))
     return (
-        counted.union(current)
+        gold.unionByName(current, allowMissingColumns=True)
         .groupBy(*GOLD_DIMENSIONS)
-        .agg(
-            F.expr("count_if(counted) AS gold_count"),
-            F.expr("count_if(NOT counted) AS bronze_count"),
-        )
+        .agg(F.zeroifnull(F.sum(COUNT)).alias("gold_count"), F.count("open").alias("bronze_count"))
         .withColumn("excess", F.expr("gold_count - bronze_count"))
         .filter("excess != 0")
     )

@@ -28,15 +28,15 @@ def order_lines_by_location(
 ) -> DataFrame:
     """Count order lines by their customer's region, nation and segment and by return flag.
 
-    Lines are counted up before each join, so a huge order or a busy customer enters the next
-    join as one row per flag.
+    The lines are shuffled once, to meet their orders. They are counted up before each later join,
+    so a busy customer enters it as one row per flag.
     """
 
     def total(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys, "l_returnflag").agg(F.sum(COUNT).alias(COUNT))
 
-    per_order = count_by(lines, ["l_orderkey", "l_returnflag"])
-    per_customer = total(per_order.join(orders, F.expr("l_orderkey = o_orderkey")), "o_custkey")
+    ordered = lines.join(orders, F.expr("l_orderkey = o_orderkey"))
+    per_customer = count_by(ordered, ["o_custkey", "l_returnflag"])
     per_nation = total(
         per_customer.join(customers, F.expr("o_custkey = c_custkey")), "c_nationkey", "c_mktsegment"
     )

@@ -18,6 +18,9 @@ from tierhouse.analytics import (
     other_schemas,
 )
 from tierhouse.operators.history import as_of, is_open
+from tierhouse.plans.gold import run_gold
+from tierhouse.plans.lake import gold_table
+from tierhouse.plans.queries import stored_lake
 from tierhouse.sources.feed import nth_snapshot
 from tierhouse.sources.inputs import BRONZE, FEED, SILVER, Input
 
@@ -124,9 +127,16 @@ def silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.reconcile(SILVER.read(spark, data_dir), BRONZE.read(spark, data_dir))
 
 
-def gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold counts that are off because silver lags behind bronze or has drifted from it."""
-    return consistency.count_differences(SILVER.read(spark, data_dir), BRONZE.read(spark, data_dir))
+def gold_reconcile(spark: SparkSession, data_dir: str, gold_path: str | None = None) -> DataFrame:
+    """The stored gold counts that differ from those of the open bronze rows.
+
+    Without a ``gold_path``, gold is first built from the folder's silver.
+    """
+    if gold_path is None:
+        paths = stored_lake(spark, data_dir)
+        run_gold(spark, paths.silver, gold_path := paths.gold)
+    gold = gold_table(spark, gold_path).read()
+    return consistency.count_differences(gold, BRONZE.read(spark, data_dir))
 
 
 def silver_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

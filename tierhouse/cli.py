@@ -6,7 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from urllib.parse import parse_qsl
 
@@ -18,14 +18,19 @@ from tierhouse.listings import FEED_SCHEMA
 from tierhouse.monitoring.dashboard import HISTORY_DAYS, publish_panels
 from tierhouse.plans.bronze import load_backlog, run_bronze
 from tierhouse.plans.catch_up import catch_up
+from tierhouse.plans.cleanup import clean_up
 from tierhouse.plans.daily import OnInvalid, run_daily
 from tierhouse.plans.gold import refresh_country, run_gold
-from tierhouse.plans.lake import LakePaths, bronze_table, gold_table, silver_table
-from tierhouse.plans.maintenance import compact, roll_back
+from tierhouse.plans.lake import LAYERS, LakePaths, landing_table
+from tierhouse.plans.maintenance import compact, roll_back, roll_back_layers
+from tierhouse.plans.release import release_quarantine
+from tierhouse.plans.replay import replay_late_snapshots
 from tierhouse.plans.silver import rebuild_silver, run_silver
-from tierhouse.plans.validation import run_validation
+from tierhouse.plans.validation import run_validation, split_silver
+from tierhouse.plans.views import offer_to_sql
 from tierhouse.runtime import build_session
 from tierhouse.sources.api import HttpApi, PageSource, RecordedApi
+from tierhouse.sources.archive import ArchivingApi
 from tierhouse.sources.feed import stream_json
 from tierhouse.sources.run_log import SchedulerDatabase
 from tierhouse.streaming.layers import maintain_gold, maintain_history, maintain_silver
@@ -33,8 +38,14 @@ from tierhouse.streaming.runner import StreamRunner
 
 logger = logging.getLogger(__name__)
 
-_LAYERS = {"bronze": bronze_table, "silver": silver_table, "gold": gold_table}
 _STREAMS = {"bronze": maintain_history, "silver": maintain_silver, "gold": maintain_gold}
+_STORED = {"landing": landing_table, **LAYERS}
+_BRONZE_FLAGS = {
+    "close_absent": "end the listings that the API no longer sends",
+    "refuse_repeats": "fail if an id comes twice",
+    "needs_all": "fail if any fetch is incomplete",
+    "track_new_fields": "keep and compare undeclared keys, from now on",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -54,23 +65,18 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = LakePaths(
         options.landing, options.bronze, options.silver, options.gold, options.quarantine
     )
+    if options.publish:
+        LAYERS["gold"](spark, options.gold).publish_at(options.publish)
     policy = OnInvalid(options.on_invalid)
-    report = run_daily(spark, _source(options), paths, options.run_time, policy)
+    report = run_daily(spark, _source(options), paths, options.run_time, policy, **_flags(options))
     report.to_frame(spark).show()
     report.raise_on_failure()
 
 
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download and land the API's records, and merge them into the history."""
-    run_bronze(
-        spark,
-        _source(options),
-        options.landing,
-        options.bronze,
-        options.run_time,
-        options.close_absent,
-        options.refuse_repeats,
-    )
+    places = (options.landing, options.bronze)
+    run_bronze(spark, _source(options), *places, options.run_time, **_flags(options))
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,7 +92,17 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the counts by location and type."""
-    run_gold(spark, options.silver, options.gold)
+    run_gold(spark, options.silver, options.gold, published_path=options.publish)
+
+
+def _split(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Divide silver into a table of valid rows and a quarantine."""
+    split_silver(spark, options.silver, options.valid, options.quarantine)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair quarantined rows from their history, move them to the valid table and recount gold."""
+    release_quarantine(spark, options.bronze, options.valid, options.quarantine, options.gold)
 
 
 def _recount(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,19 +126,37 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge all waiting snapshots of a Parquet feed into bronze in one pass."""
-    load_backlog(spark.read.schema(FEED_SCHEMA).parquet(options.feed), options.bronze)
+    load_backlog(_feed(spark, options), options.bronze, options.refuse_repeats)
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Make one whole daily run per waiting snapshot of a Parquet feed."""
-    feed = spark.read.schema(FEED_SCHEMA).parquet(options.feed)
-    journal = catch_up(feed, options.bronze, options.silver, options.gold)
+    layers = (options.bronze, options.silver, options.gold)
+    journal = catch_up(_feed(spark, options), *layers, options.refuse_repeats)
     journal.orderBy("batch_ts", ascending=False).show()
 
 
 def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Restore bronze to its state at a past moment."""
-    roll_back(spark, options.bronze, options.to)
+    """Restore bronze to its state at a past moment, and silver and gold with it if given."""
+    if bool(options.silver) != bool(options.gold):
+        raise JobError("Give both --silver and --gold, or neither")
+    if options.silver:
+        roll_back_layers(spark, options.bronze, options.silver, options.gold, options.to)
+    else:
+        roll_back(spark, options.bronze, options.to)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take in the snapshots of a Parquet feed that came after later runs, as if in order."""
+    paths = LakePaths(options.landing, options.bronze, options.silver, options.gold)
+    replay_late_snapshots(_feed(spark, options), paths)
+
+
+def _cleanup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the small files of the given layers, and list the writes that have expired."""
+    given = {name: path for name in _STORED if (path := getattr(options, name))}
+    age = None if options.older_than is None else timedelta(days=options.older_than)
+    clean_up(spark, {name: _STORED[name](spark, path) for name, path in given.items()}, age).show()
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,12 +166,12 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a layer from existing Parquet files, without copying them."""
-    _LAYERS[options.layer](spark, options.table).adopt(options.files)
+    LAYERS[options.layer](spark, options.table).adopt(options.files)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print some committed rows of a layer, and the folders that it no longer needs."""
-    table = _LAYERS[options.layer](spark, options.table)
+    table = LAYERS[options.layer](spark, options.table)
     table.read().show()
     print("Unused folders:", *table.unused_folders(), sep="\n")
 
@@ -149,9 +183,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL on the given layers; print its first rows or write all as plain Parquet."""
-    for layer, table in _LAYERS.items():
-        if path := getattr(options, layer):
-            table(spark, path).read().createOrReplaceTempView(layer)
+    offer_to_sql(spark, **{layer: getattr(options, layer) for layer in LAYERS})
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -163,10 +195,18 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _source(options: argparse.Namespace) -> PageSource:
-    if options.recorded:
-        return RecordedApi(options.recorded)
     slices = [dict(parse_qsl(query)) for query in options.slice or [""]]
-    return HttpApi(options.url, slices, options.readers)
+    live = HttpApi(options.url, slices, options.readers)
+    source = RecordedApi(options.recorded) if options.recorded else live
+    return ArchivingApi(source, options.archive, options.run_time) if options.archive else source
+
+
+def _flags(options: argparse.Namespace) -> dict[str, bool]:
+    return {name: getattr(options, name) for name in _BRONZE_FLAGS}
+
+
+def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(options.feed)
 
 
 def _utc_time(text: str) -> datetime:
@@ -189,16 +229,20 @@ def _parser() -> argparse.ArgumentParser:
     bronze = command("bronze", _bronze, "landing", "bronze")
     silver = command("silver", _silver, "bronze", "silver")
     command("validate", _validate, "silver")
-    command("gold", _gold, "silver", "gold")
+    gold = command("gold", _gold, "silver", "gold")
+    command("split", _split, "silver", "valid", "quarantine")
+    command("release", _release, "bronze", "valid", "quarantine", "gold")
     command("recount", _recount, "bronze", "gold").add_argument("--country", required=True)
     stream = command("stream", _stream, "feed", "table", "checkpoint")
     dashboard = command("dashboard", _dashboard, "connection", "output")
-    command("backfill", _backfill, "feed", "bronze")
-    command("catch-up", _catch_up, "feed", "bronze", "silver", "gold")
-    command("rollback", _rollback, "bronze").add_argument("--to", type=_utc_time, required=True)
+    backfill = command("backfill", _backfill, "feed", "bronze")
+    catching_up = command("catch-up", _catch_up, "feed", "bronze", "silver", "gold")
+    command("replay", _replay, "feed", "landing", "bronze", "silver", "gold")
+    rollback = command("rollback", _rollback, "bronze")
+    cleanup = command("cleanup", _cleanup)
     command("compact", _compact, "bronze", "output")
-    command("adopt", _adopt, "table", "files").add_argument("layer", choices=_LAYERS)
-    command("show", _show, "table").add_argument("layer", choices=_LAYERS)
+    command("adopt", _adopt, "table", "files").add_argument("layer", choices=LAYERS)
+    command("show", _show, "table").add_argument("layer", choices=LAYERS)
     query = command("query", _query, "data")
     sql = command("sql", _sql)
 
@@ -208,19 +252,29 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--recorded", metavar="PATH", help="a request log to replay instead")
         options.add_argument("--slice", action="append", help="query string of one fetch")
         options.add_argument("--readers", type=int, default=HttpApi.readers, help="per fetch")
+        options.add_argument("--archive", metavar="PATH", help="keep every answer as it came")
+        for name, purpose in _BRONZE_FLAGS.items():
+            options.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
+    for options in (backfill, catching_up):
+        options.add_argument("--refuse-repeats", action="store_true", help="fail on a repeated id")
+    for options in (daily, gold):
+        options.add_argument("--publish", metavar="PATH", help="keep gold there as plain Parquet")
     for options in (daily, bronze, silver, dashboard):
         options.add_argument("--run-time", type=_utc_time, default="now", help="ISO time, in UTC")
     daily.add_argument("--quarantine", metavar="PATH")
     daily.add_argument("--on-invalid", choices=[item.value for item in OnInvalid], default="stop")
-    bronze.add_argument("--close-absent", action="store_true", help="end what the API lacks")
-    bronze.add_argument("--refuse-repeats", action="store_true", help="fail if an id comes twice")
+    rollback.add_argument("--to", type=_utc_time, required=True)
+    cleanup.add_argument("--older-than", type=float, metavar="DAYS", help="list expired writes")
+    for options, layers in ((rollback, ("silver", "gold")), (cleanup, _STORED)):
+        for layer in layers:
+            options.add_argument(f"--{layer}", metavar="PATH")
     silver.add_argument("--rebuild", action="store_true", help="start again from bronze alone")
     stream.add_argument("layer", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; else stop when no file is left")
     dashboard.add_argument("--days", type=int, default=HISTORY_DAYS, help="of the history panel")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     sql.add_argument("statement")
-    for layer in _LAYERS:
+    for layer in LAYERS:
         sql.add_argument(f"--{layer}", metavar="PATH", help=f"the table to offer as '{layer}'")
     for options in (query, sql):
         options.add_argument("--output", metavar="PATH", help="a folder that does not exist yet")

@@ -25,6 +25,10 @@ class ConcurrentWriteError(JobError):
     """Another job committed to the table while this one was working on it."""
 
 
+class LateRunError(JobError):
+    """A run was never made, but later ones were. Only a replay can still take it in."""
+
+
 class InvalidRowsError(JobError):
     """Rows lack a value in a required column."""
 

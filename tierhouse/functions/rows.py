@@ -20,11 +20,14 @@ def packed(*names: str) -> Column:
     return F.expr(f"struct({', '.join(map(_identifier, names))})")
 
 
-def digest(names: Iterable[str], null_as: Mapping[str, str] | None = None) -> Column:
+def digest(
+    names: Iterable[str], null_as: Mapping[str, str] | None = None, map_name: str | None = None
+) -> Column:
     """A 32-byte SHA-256 stand-in for several columns, so that comparing rows shuffles little.
 
     The bytes FF and FE, which UTF-8 never uses, mark the borders between values and the nulls.
-    Null thus differs from every text, except in a column for which ``null_as`` gives one.
+    Null thus differs from every text, except in a column for which ``null_as`` gives one. Of a
+    map column, the entries count that are neither null nor empty, in any order.
     """
 
     def encoded(name: str) -> str:
@@ -32,7 +35,11 @@ def digest(names: Iterable[str], null_as: Mapping[str, str] | None = None) -> Co
         null = "FE" if stand_in is None else stand_in.encode().hex()
         return f"ifnull(binary(string({_identifier(name)})), X'{null}'), X'FF'"
 
-    return F.expr(f"unhex(sha2(concat({', '.join(map(encoded, names))}), 256))")
+    parts = list(map(encoded, names))
+    if map_name:
+        filled = f"map_filter({_identifier(map_name)}, (name, value) -> value != '')"
+        parts.append(f"binary(ifnull(to_json(array_sort(map_entries({filled}))), '[]'))")
+    return F.expr(f"unhex(sha2(concat({', '.join(parts)}), 256))")
 
 
 def size_in_memory(fields: Iterable[StructField]) -> Column:

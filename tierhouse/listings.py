@@ -87,6 +87,11 @@ REQUIRED = (KEY, *GOLD_DIMENSIONS)
 
 HISTORY = HistorySpec(KEY, ATTRIBUTES, null_as=dict.fromkeys(COORDINATES, "0"))
 
+# A widened landing and history keep the fields beyond these in one map, since their names may be
+# any text and may differ in case alone.
+NEW_FIELDS = "new_fields"
+NEW_FIELDS_COLUMN = f"{NEW_FIELDS} map<string, string>"
+
 # A feed holds one snapshot per batch time; within it a greater record number was read later.
 BATCH = "batch_ts"
 RECORD_NO = "record_no"

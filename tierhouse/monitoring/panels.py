@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.times import moment
 from tierhouse.monitoring.runs import DATE, JOB, duration_seconds, failed, finished, succeeded
 from tierhouse.operators.counts import count_by
-from tierhouse.operators.keyed import lookup
 
 PANEL_ROWS = 50
 
@@ -18,8 +17,9 @@ PANEL_ROWS = 50
 def latest_status(runs: DataFrame) -> DataFrame:
     """The runs at each job's latest execution date, newest first. Tied runs all appear."""
     dated = runs.filter(F.isnotnull(DATE)).select(JOB, DATE, "state")
-    latest = dated.groupBy(JOB).agg(F.max(DATE).alias(DATE))
-    return lookup(dated, latest, [JOB, DATE], "left_semi").orderBy(F.desc(DATE), JOB)
+    # Spark also applies this filter before the shuffle, so only each task's latest runs travel.
+    ranked = dated.withColumn("rank", F.rank().over(Window.partitionBy(JOB).orderBy(F.desc(DATE))))
+    return ranked.filter("rank = 1").drop("rank").orderBy(F.desc(DATE), JOB)
 
 
 def failures_by_date(runs: DataFrame, rows: int = PANEL_ROWS) -> DataFrame:

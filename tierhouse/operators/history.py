@@ -1,8 +1,9 @@
 """Type 2 history: one row per version of a key, valid from its start up to its exclusive end.
 
-A merge is a function from the open rows and the new records to the rows that replace the open
-ones. Closes and inserts come out of one plan with one run time, so the versions of a key touch
-without a gap and can be committed together. Closed rows are never read.
+A merge is a function from the open rows and the new records to a change. Closes and inserts have one
+run time, so the versions of a key touch without a gap and can be committed together. Closed rows
+are never read, and what changes is decided on keys and digests, so attributes are shuffled only for
+the records that are inserted.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.rows import digest, packed
 from tierhouse.functions.times import moment
+from tierhouse.operators.changes import Change
 from tierhouse.operators.keyed import gather, has_hot_key, latest_per_key, lookup
 from tierhouse.runtime import materialize, measure
 
@@ -33,16 +35,19 @@ class HistorySpec:
     """What identifies an entity, and which columns make a new version when they change.
 
     Tracked columns are compared as raw text. Null counts as ``''`` unless ``null_as`` gives
-    another text for the column.
+    another text for the column. Each key of the map column ``tracked_map`` is tracked likewise.
+    ``carried`` columns are stored with a version but never compared.
     """
 
     key: str
     tracked: tuple[str, ...]
     null_as: Mapping[str, str] = field(default_factory=dict)
+    tracked_map: str | None = None
+    carried: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return (self.key, *self.tracked)
+        return (self.key, *self.tracked, *filter(None, [self.tracked_map]), *self.carried)
 
     def differs(self, name: Column | str, one: Column, other: Column) -> Column:
         """Whether two values of the tracked column of that name count as different."""
@@ -50,7 +55,8 @@ class HistorySpec:
 
     def digest(self) -> Column:
         """Equal for two rows exactly when no tracked column differs."""
-        return digest(self.tracked, {**dict.fromkeys(self.tracked, ""), **self.null_as})
+        null_as = {**dict.fromkeys(self.tracked, ""), **self.null_as}
+        return digest(self.tracked, null_as, self.tracked_map)
 
     def _comparable(self, name: Column | str, value: Column) -> Column:
         if isinstance(name, str):
@@ -94,15 +100,15 @@ def open_versions(records: DataFrame, spec: HistorySpec, start: Column) -> DataF
     return _as_inserted(records.select(*spec.columns, start.alias(START), moment(None).alias(END)))
 
 
-def merge_snapshot(
+def snapshot_change(
     open_rows: DataFrame,
     records: DataFrame,
     spec: HistorySpec,
     order: Sequence[str],
     run_time: datetime,
     close_absent: bool = False,
-) -> DataFrame:
-    """Merge one snapshot. Returns the open rows, closed where needed, and the inserted rows.
+) -> Change:
+    """What merging one snapshot does to the open rows.
 
     Per key the last record by ``order`` counts. Each open row that differs from it is closed,
     and the record is inserted unless an open row equals it. Records without a key match
@@ -110,15 +116,14 @@ def merge_snapshot(
     ``close_absent`` declares the snapshot to be the full truth.
     """
     now, never = moment(run_time), moment(None)
-    offered = records.filter(F.isnotnull(spec.key)).withColumns({START: now, END: never})
-    merged = _merge(open_rows, offered, spec, order, absent_end=now if close_absent else never)
-    return merged.unionByName(open_versions(records.filter(F.isnull(spec.key)), spec, now))
+    offered = records.withColumns({START: now, END: never})
+    return _merge(open_rows, offered, spec, order, absent_end=now if close_absent else never)
 
 
-def merge_backlog(
+def backlog_change(
     open_rows: DataFrame, records: DataFrame, spec: HistorySpec, time: str, order: Sequence[str]
-) -> DataFrame:
-    """Merge many snapshots in one pass, as if ``merge_snapshot`` ran once per value of ``time``.
+) -> Change:
+    """What merging many snapshots does, as if one after the other by their ``time``.
 
     The snapshots are first folded into versions. Only a key's first version meets its stored
     rows; the later ones are inserted as they are.
@@ -126,8 +131,18 @@ def merge_backlog(
     versions = materialize(_versions(records, spec, time, order))
     first, later = (versions.filter(rule).drop("_first") for rule in ("_first", "NOT _first"))
     keyless = open_versions(records.filter(F.isnull(spec.key)), spec, F.col(time))
-    merged = _merge(open_rows, first, spec, [START], absent_end=moment(None))
-    return merged.unionByName(_as_inserted(later)).unionByName(keyless)
+    change = _merge(open_rows, first, spec, [START], absent_end=moment(None))
+    return change.adding(_as_inserted(later)).adding(keyless)
+
+
+def merge_snapshot(open_rows: DataFrame, *arguments, **options) -> DataFrame:
+    """The open rows after ``snapshot_change``, closed where needed, and the inserted rows."""
+    return snapshot_change(open_rows, *arguments, **options).applied_to(open_rows)
+
+
+def merge_backlog(open_rows: DataFrame, *arguments, **options) -> DataFrame:
+    """The open rows after ``backlog_change``, closed where needed, and the inserted rows."""
+    return backlog_change(open_rows, *arguments, **options).applied_to(open_rows)
 
 
 def build_history(
@@ -157,7 +172,8 @@ def restate(
     recent = known.filter(F.col(time) >= moment(since))
     earlier = recent.unionByName(stand_ins, allowMissingColumns=True)
     touched = measure(arrived.select(spec.key).dropna().distinct()).join_side
-    records = lookup(earlier, touched, [spec.key], "left_semi").unionByName(arrived)
+    records = lookup(earlier, touched, [spec.key], "left_semi")
+    records = records.unionByName(arrived, allowMissingColumns=True)
     untouched = lookup(history, touched, [spec.key], "left_anti")
     return untouched.unionByName(build_history(records, spec, time, order))
 
@@ -208,26 +224,36 @@ def _merge(
     spec: HistorySpec,
     order: Sequence[str],
     absent_end: Column,
-) -> DataFrame:
+) -> Change:
     """Continue the stored open rows with the last offered version of each key.
 
     An open row that differs from that version ends where the version starts. An equal one stands
-    in for it and ends where it would have ended.
+    in for it and ends where it would have ended. Versions without a key are all inserted.
     """
-    changes = measure(_changes(open_rows, offered, spec, order, absent_end), unjoined=["_new"])
-    end = (
-        F.when(F.isnull("_digest"), F.col("_from"))
-        .when(F.col("_digest") == spec.digest(), F.col("_until"))
-        .otherwise(F.col("_from"))
-    )
-    continued = (
-        lookup(open_rows, changes.join_side, [spec.key])
-        .withColumn(END, end)
-        .withColumn(ACTION, F.when(F.isnotnull(END), CLOSE))
-        .drop("_digest", "_from", "_until")
-    )
-    inserted = changes.rows.filter(F.isnotnull("_new")).select(spec.key, "_new.*")
-    return continued.unionByName(_as_inserted(inserted))
+    key = [spec.key]
+    changes = measure(_changes(open_rows, offered, spec, order, absent_end), F.col("_closes"))
+    closing = changes.join_side.filter("_closes").drop("_closes", "_inserts", "_order")
+    is_equal = F.isnotnull("_digest") & (F.col("_digest") == spec.digest())
+
+    def close(stored: DataFrame) -> DataFrame:
+        return (
+            lookup(stored, closing, key)
+            .withColumn(END, F.when(is_equal, F.col("_until")).otherwise(F.col("_from")))
+            .withColumn(ACTION, F.when(F.isnotnull(END), CLOSE))
+            .drop("_digest", "_from", "_until")
+        )
+
+    def affected(stored: DataFrame) -> DataFrame:
+        return lookup(stored, closing, key, "left_semi")
+
+    # What is left of a key after this are copies of one record, so none is hot any more.
+    position, keyless = packed(*order), F.isnull(spec.key)
+    new = lookup(offered, changes.join_side.filter("_inserts"), key, "inner")
+    new = new.filter(keyless | (position == F.col("_order")))
+    copy = F.row_number().over(Window.partitionBy(spec.key, *order).orderBy(START))
+    once = new.withColumn("_copy", copy).filter(keyless | (F.col("_copy") == 1))
+    inserted = _as_inserted(once.select(*spec.columns, START, END))
+    return Change(inserted, close, affected if changes.count else None, changes.small)
 
 
 def _changes(
@@ -239,37 +265,35 @@ def _changes(
 ) -> DataFrame:
     """One row per key that a merge affects, which on a usual day is a small share of them.
 
-    ``_digest``, ``_from`` and ``_until`` describe the key's last offered version. ``_new`` is
-    that version if no open row equals it. Both sides meet in two aggregations, by values and then
-    by key, so a hot key is spread over tasks at first and down to one row per task after that.
+    ``_order``, ``_digest``, ``_from`` and ``_until`` describe the key's last offered version, which
+    the merge ``_inserts`` if no open row equals it. Both sides meet in two aggregations, by values
+    and then by key, so a hot key is spread over tasks at first and down to a row per task after.
     """
-    values = spec.digest().alias("_digest")
-    version = packed(*spec.tracked, START, END).alias("version")
-    sent = offered.select(spec.key, values, packed(*order).alias("order"), version)
+    values = F.when(F.isnotnull(spec.key), spec.digest()).alias("_digest")
+    offer = F.struct(packed(*order).alias("order"), START, END).alias("offer")
     variants = (
-        sent.unionByName(open_rows.select(spec.key, values), allowMissingColumns=True)
+        offered.select(spec.key, values, offer)
+        .unionByName(open_rows.select(spec.key, values), allowMissingColumns=True)
         .groupBy(spec.key, "_digest")
-        .agg(
-            F.expr("max(order) AS order"),
-            F.expr("max_by(version, order) AS version"),
-            F.expr("bool_or(order IS NULL) AS stored"),
-        )
+        .agg(F.expr("max(offer) AS offer"), F.expr("bool_or(offer IS NULL) AS stored"))
     )
-    last_offer = f"""max_by(
-        struct(
-            _digest,
-            version.{START} AS _from,
-            version.{END} AS _until,
-            if(stored, NULL, version) AS _new
-        ),
-        order
-    )"""
+    matched = "last.offer IS NOT NULL AND last._digest IS NOT NULL"
     return (
         variants.groupBy(spec.key)
-        .agg(F.expr(f"{last_offer} AS last"), F.expr("count_if(stored) AS stored_variants"))
-        .select(spec.key, "last.*", "stored_variants")
-        .withColumn("_from", F.coalesce("_from", absent_end))
-        .filter("_from IS NOT NULL")
-        .filter("_digest IS NULL OR _new IS NOT NULL OR _until IS NOT NULL OR stored_variants > 1")
-        .drop("stored_variants")
+        .agg(
+            F.expr("max(struct(offer, _digest, stored)) AS last"),
+            F.expr("count_if(stored) AS variants"),
+        )
+        .withColumns({"matched": F.expr(matched), "absent_end": absent_end})
+        .selectExpr(
+            spec.key,
+            "last.offer.order AS _order",
+            "if(matched, last._digest, NULL) AS _digest",
+            f"if(matched, last.offer.{START}, absent_end) AS _from",
+            f"last.offer.{END} AS _until",
+            "last.offer IS NOT NULL AND NOT (matched AND last.stored) AS _inserts",
+            f"""variants > int(matched AND last.stored AND last.offer.{END} IS NULL)
+                AND (matched OR absent_end IS NOT NULL) AS _closes""",
+        )
+        .filter("_inserts OR _closes")
     )

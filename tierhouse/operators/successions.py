@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.rows import digest, packed
 from tierhouse.operators.history import START
-from tierhouse.operators.keyed import gather, has_hot_key
+from tierhouse.operators.keyed import gather, has_hot_key, lookup
 from tierhouse.operators.running import previous, with_totals
 from tierhouse.runtime import materialize, measure
 
@@ -68,8 +68,13 @@ def _counted(rows: DataFrame, key: str) -> DataFrame:
     step = [key, START, "field"]
     old = counts.filter("NOT _later").drop("_later").toDF(*step, "old", "old_rows")
     new = counts.filter("_later").drop("_later").toDF(*step, "new", "new_rows")
+    # The new values of a step are dealt into shares, so that many tasks pair up a crowded one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    new = new.withColumn("_share", F.pmod(F.xxhash64("new"), F.lit(tasks)))
+    old = lookup(old, new.select(*step, "_share").distinct(), step, "inner")
+    old, new = (side.repartition(tasks, *step, "_share") for side in (old, new))
     return (
-        old.join(new, step)
+        old.join(new.hint("merge"), [*step, "_share"])
         .filter("old IS DISTINCT FROM new")
         .selectExpr(*step, "old", "new", "old_rows * new_rows AS pairs")
     )

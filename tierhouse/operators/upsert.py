@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.rows import packed
 from tierhouse.functions.times import moment
+from tierhouse.operators.changes import Change
 from tierhouse.operators.history import ACTION, INSERT
 from tierhouse.operators.keyed import lookup
 from tierhouse.runtime import Measured, materialize, measure
@@ -20,12 +21,18 @@ UPDATE = "update"
 
 @dataclass(frozen=True)
 class Upsert:
-    """The whole new table with an ``action`` label, and the keys whose source rows disagree."""
+    """What an upsert does to the ``stored`` rows, and the keys whose source rows disagree."""
 
-    rows: DataFrame
+    stored: DataFrame
+    change: Change
     conflicts: DataFrame
     conflict_count: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """The whole new table, with an ``action`` label."""
+        return self.change.applied_to(self.stored)
+
 
 def insert_all(source: DataFrame, run_time: datetime) -> DataFrame:
     """Stamp every source row as inserted. This is the whole of a first load."""
@@ -43,21 +50,30 @@ def upsert(
     """
     values = [name for name in stored.columns if name not in (key, UPDATED)]
     sent = source.select(key, packed(*values).alias("_offer"), changed_at)
-    written = stored.filter(F.isnotnull(key)).groupBy(key).agg(F.min(UPDATED).alias("_written"))
     unknown = F.isnull("_written")
-    # On a usual day few source rows are news; only those take part in the remaining steps.
-    news = materialize(
-        lookup(sent, written, [key]).filter(unknown | (F.col(changed_at) > F.col("_written")))
-    )
+    is_news = unknown | (F.col(changed_at) > F.col("_written"))
+    # On a usual day few source rows are news. Keys and times alone tell which, and only those
+    # take part in the remaining steps.
+    written = stored.filter(F.isnotnull(key)).select(key, UPDATED)
+    times = written.unionByName(source.select(key, changed_at), allowMissingColumns=True)
+    keys = times.groupBy(key).agg(F.min(UPDATED).alias("_written"), F.max(changed_at).alias(changed_at))
+    keys = measure(keys.filter(is_news).drop(changed_at))
+    news = materialize(lookup(sent, keys.join_side, [key], "inner").filter(is_news))
     candidates, disputed = news.filter(~unknown), F.isnotnull("_disputed_at")
     offers = measure(_offers(candidates, key, changed_at), counting=disputed)
 
     outdated = F.expr(f"_offered_at > {UPDATED} AND (_disputed_at > {UPDATED}) IS NOT TRUE")
     offered = F.col("_offer").withField(UPDATED, moment(run_time))
-    refreshed = _overwrite(lookup(stored, offers.join_side, [key]), key, values, outdated, offered)
+
+    def refresh(rows: DataFrame) -> DataFrame:
+        return _overwrite(lookup(rows, offers.join_side, [key]), key, values, outdated, offered)
+
+    def affected(rows: DataFrame) -> DataFrame:
+        return lookup(rows, offers.join_side, [key], "inner").filter(outdated)
+
     inserted = insert_all(news.filter(unknown).select(key, "_offer.*"), run_time)
-    conflicts = offers.rows.filter(disputed).select(key)
-    return Upsert(refreshed.unionByName(inserted), conflicts, offers.count)
+    change = Change(inserted, refresh, None if offers.empty else affected, offers.small)
+    return Upsert(stored, change, offers.rows.filter(disputed).select(key), offers.count)
 
 
 def upsert_latest(stored: DataFrame, latest: Measured, key: str, sequence: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """The bronze jobs: keep every version of every listing.
 
-Each job commits its closes and inserts together and records its run time, so running it again
-for the same time changes nothing. Its commit counts the rows ``closed`` and ``inserted``.
+Each job commits its closes and inserts together and records its run, so making the same run again
+changes nothing. A run that was never made, but is older than one that was, is refused; see
+``tierhouse.plans.replay``. A commit counts the rows ``closed`` and ``inserted``.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,30 @@ from pyspark.sql import functions as F
 
 from tierhouse.errors import IncompleteFetchError
 from tierhouse.functions.times import moment
-from tierhouse.listings import BATCH, BRONZE_SCHEMA, HISTORY, KEY, READ_ORDER, RECORD_NO
+from tierhouse.listings import (
+    BATCH,
+    BRONZE_SCHEMA,
+    HISTORY,
+    KEY,
+    NEW_FIELDS,
+    NEW_FIELDS_COLUMN,
+    READ_ORDER,
+    RECORD_NO,
+    REQUIRED,
+)
 from tierhouse.operators import history
+from tierhouse.operators.changes import Change
 from tierhouse.operators.history import ACTION, CLOSE, INSERT
-from tierhouse.operators.quality import require_rows, require_unique
+from tierhouse.operators.quality import require_rows, require_unique, valid_rows
 from tierhouse.plans.lake import bronze_table, landing_table
-from tierhouse.plans.landing import run_landing
+from tierhouse.plans.landing import fetch_report_table, run_landing
+from tierhouse.plans.validation import set_aside_invalid
 from tierhouse.sources.api import PageSource
+from tierhouse.sources.commits import API, FEED, Commit, Run
 from tierhouse.sources.feed import snapshots
-from tierhouse.sources.tables import Commit, HistoryTable, Progress, Table, extend_schema
+from tierhouse.sources.tables import HistoryTable, Table, extend_schema
 
-logger = logging.getLogger(__name__)
+_READ_ORDER_OF = {FEED: (RECORD_NO,), API: READ_ORDER}
 
 
 def run_bronze(
@@ -36,77 +49,104 @@ def run_bronze(
     run_time: datetime,
     close_absent: bool = False,
     refuse_repeats: bool = False,
+    needs_all: bool = False,
+    track_new_fields: bool = False,
+    rejects_path: str | None = None,
 ) -> Commit:
     """Download and land the API's records, then load the landed files into bronze.
 
-    The options are those of ``load_snapshot``. ``close_absent`` needs every fetch to be complete,
-    since the listings of a broken one only seem absent.
+    The job fails, and leaves landing and table alone, if no fetch is complete; with ``needs_all``,
+    if any is not. ``close_absent`` implies that, since the listings of a broken fetch only seem
+    absent. ``track_new_fields`` widens the table by the keys that the API sends beyond the declared
+    ones, for this and all later runs. With ``rejects_path``, records that lack a critical field go
+    there instead of into bronze. The other options are those of ``load_snapshot``.
     """
-    records = fetch_records(spark, source, landing_path, run_time, needs_all=close_absent)
-    return load_snapshot(records, bronze_path, run_time, READ_ORDER, close_absent, refuse_repeats)
-
-
-def fetch_records(
-    spark: SparkSession,
-    source: PageSource,
-    landing_path: str,
-    run_time: datetime,
-    needs_all: bool = False,
-) -> DataFrame:
-    """Land a download and read it back. Fails unless some fetch, or all, are complete."""
-    if not run_landing(spark, source, landing_path, run_time, needs_all):
-        subject = "Not every" if needs_all else "No"
-        raise IncompleteFetchError(f"{subject} fetch reached its last page; see {landing_path}")
-    return landing_table(spark, landing_path).read()
+    bronze = bronze_table(spark, bronze_path)
+    stored = bronze.latest()
+    if not bronze.is_due(Run(run_time, API), stored):
+        return stored
+    needs_all, all_keys = needs_all or close_absent, track_new_fields or bool(stored.added_columns)
+    if not run_landing(spark, source, landing_path, run_time, needs_all, all_keys, stored.version):
+        subject, report = "Not every" if needs_all else "No", fetch_report_table(spark, landing_path)
+        raise IncompleteFetchError(f"{subject} fetch reached its last page; see {report.path}")
+
+    landing = landing_table(spark, landing_path)
+    if rejects_path:
+        set_aside_invalid(landing.read(), rejects_path)
+    settings = {
+        "landing": landing.latest().version,
+        "close_absent": close_absent,
+        "valid_only": bool(rejects_path),
+    }
+    run = Run(run_time, API, settings)
+    return apply_run(landed_records(landing, run), bronze, run, refuse_repeats)
+
+
+def landed_records(landing: Table, run: Run) -> DataFrame:
+    """The records that a run of the API merges, even if later downloads have landed since."""
+    records = landing.read(landing.commit(run.settings["landing"]))
+    if run.settings["valid_only"]:
+        records = valid_rows(records, REQUIRED)
+        require_rows(records, f"the valid part of {landing.path}")
+    return records
 
 
 def load_snapshot(
     records: DataFrame,
     bronze_path: str,
     run_time: datetime,
-    order: Sequence[str] = (RECORD_NO,),
     close_absent: bool = False,
     refuse_repeats: bool = False,
 ) -> Commit:
-    """Merge a snapshot into bronze, or store all its records if there is no table yet.
+    """Merge a snapshot of the feed into bronze, or store all its records if there is no table yet.
 
-    Of several records with one id a merge takes the last by ``order``; ``refuse_repeats``
-    rejects such a snapshot instead. ``close_absent`` also closes the listings that the snapshot
-    lacks, and therefore rejects an empty one.
+    Of several records with one id a merge takes the one read last; ``refuse_repeats`` rejects such
+    a snapshot instead. ``close_absent`` also closes the listings that the snapshot lacks, and
+    therefore rejects an empty one.
     """
-    bronze = bronze_table(records.sparkSession, bronze_path)
-    stored = bronze.latest()
-    if stored.covers(Progress.of_run(run_time)):
-        logger.warning("%s has had the run of %s or a later one; skipping", bronze_path, run_time)
+    run = Run(run_time, FEED, {"close_absent": close_absent})
+    return apply_run(records, bronze_table(records.sparkSession, bronze_path), run, refuse_repeats)
+
+
+def apply_run(
+    records: DataFrame, bronze: HistoryTable, run: Run, refuse_repeats: bool = False
+) -> Commit:
+    """Merge the records of one run by its settings, unless bronze has had that run."""
+    stored, close_absent = bronze.latest(), run.settings.get("close_absent", False)
+    if not bronze.is_due(run, stored):
         return stored
     if close_absent:
         require_rows(records, "the snapshot, which would close every listing")
     if refuse_repeats:
         require_unique(records, [KEY], "the snapshot")
-    if stored.version:
-        open_rows = bronze.read_open()
-        rows = history.merge_snapshot(open_rows, records, HISTORY, order, run_time, close_absent)
+    spec = HISTORY
+    if NEW_FIELDS in records.columns:
+        spec = replace(spec, tracked_map=NEW_FIELDS)
+        stored = replace(stored, added_columns=NEW_FIELDS_COLUMN)
+    if stored.holds_table:
+        open_rows, order = bronze.read_open(stored), _READ_ORDER_OF[run.source]
+        change = history.snapshot_change(open_rows, records, spec, order, run.time, close_absent)
     else:
-        rows = history.open_versions(records, HISTORY, moment(run_time))
-    return _commit(bronze, stored, rows, run_time)
+        change = Change(history.open_versions(records, spec, moment(run.time)))
+    return _commit(bronze, stored, change, [run])
 
 
-def load_backlog(feed: DataFrame, bronze_path: str) -> Commit:
-    """Merge all waiting snapshots of a feed in one pass and one commit.
+def load_backlog(feed: DataFrame, bronze_path: str, refuse_repeats: bool = False) -> Commit:
+    """Merge all snapshots of a feed that bronze has not had, in one pass and one commit.
 
     The result is that of one merge per snapshot, but bronze is read and written only once.
-    Snapshots up to the table's last run are not merged again.
     """
     bronze = bronze_table(feed.sparkSession, bronze_path)
     stored = bronze.latest()
-    run_times = (snapshot.run_time for snapshot in snapshots(feed))
-    waiting = [time for time in run_times if not stored.covers(Progress.of_run(time))]
-    if not waiting:
+    offered = (Run(snapshot.run_time) for snapshot in snapshots(feed))
+    if not (waiting := [run for run in offered if bronze.is_due(run, stored)]):
         return stored
-    open_rows = bronze.read_open() if stored.version else bronze.read_or_empty()
-    records = feed.filter(F.col(BATCH) >= moment(waiting[0]))
-    rows = history.merge_backlog(open_rows, records, HISTORY, BATCH, [RECORD_NO])
-    return _commit(bronze, stored, rows, waiting[-1])
+    records = feed.filter(F.col(BATCH) >= moment(waiting[0].time))
+    if refuse_repeats:
+        require_unique(records, [BATCH, KEY], "the snapshots")
+    open_rows = bronze.read_open(stored) if stored.version else bronze.read_or_empty()
+    change = history.backlog_change(open_rows, records, HISTORY, BATCH, [RECORD_NO])
+    return _commit(bronze, stored, change, waiting)
 
 
 def change_set_table(spark: SparkSession, path: str) -> Table:
@@ -115,20 +155,15 @@ def change_set_table(spark: SparkSession, path: str) -> Table:
 
 
 def publish_change_set(
-    records: DataFrame,
-    bronze_path: str,
-    change_set_path: str,
-    run_time: datetime,
-    order: Sequence[str] = (RECORD_NO,),
+    records: DataFrame, bronze_path: str, change_set_path: str, run_time: datetime
 ) -> Commit:
     """Write what merging a snapshot would close and insert. Bronze itself stays as it is."""
     spark = records.sparkSession
     open_rows = bronze_table(spark, bronze_path).read_open()
-    merged = history.merge_snapshot(open_rows, records, HISTORY, order, run_time)
+    merged = history.merge_snapshot(open_rows, records, HISTORY, [RECORD_NO], run_time)
     return change_set_table(spark, change_set_path).overwrite(merged.filter(F.isnotnull(ACTION)))
 
 
-def _commit(bronze: HistoryTable, stored: Commit, rows: DataFrame, run_time: datetime) -> Commit:
+def _commit(bronze: HistoryTable, stored: Commit, change: Change, runs: list[Run]) -> Commit:
     counts = {"closed": F.col(ACTION) == CLOSE, "inserted": F.col(ACTION) == INSERT}
-    progress = Progress.of_run(run_time)
-    return bronze.replace_open(rows, based_on=stored, progress=progress, counts=counts)
+    return bronze.merge(change, stored.added_columns, based_on=stored, runs=runs, counts=counts)

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierhouse.functions.times import moment
+from tierhouse.listings import BATCH
 from tierhouse.plans.bronze import load_snapshot
 from tierhouse.plans.gold import run_gold
 from tierhouse.plans.lake import report_path
 from tierhouse.plans.silver import run_silver
 from tierhouse.plans.validation import run_validation
 from tierhouse.runtime import report_frame
-from tierhouse.sources.feed import Snapshot, snapshots
-from tierhouse.sources.tables import Progress, Table
+from tierhouse.sources.commits import Run
+from tierhouse.sources.feed import snapshots
+from tierhouse.sources.tables import Table
+
+logger = logging.getLogger(__name__)
 
 _JOURNAL_COLUMNS = """
     batch_ts timestamp_ntz, bronze_closed long, bronze_inserted long, silver_inserted long,
@@ -25,37 +34,56 @@ def journal_table(spark: SparkSession, bronze_path: str) -> Table:
     return Table(spark, report_path(bronze_path, "catch_up"), StructType.fromDDL(_JOURNAL_COLUMNS))
 
 
-def catch_up(feed: DataFrame, bronze_path: str, silver_path: str, gold_path: str) -> DataFrame:
+def catch_up(
+    feed: DataFrame,
+    bronze_path: str,
+    silver_path: str,
+    gold_path: str,
+    refuse_repeats: bool = False,
+) -> DataFrame:
     """Run every snapshot of the feed that the journal does not list yet, and return the journal.
 
     A failed validation keeps gold as it is but does not hold up later runs. A run's line is
-    written last, so after a stop the work resumes with the first unfinished snapshot.
+    written last, so after a stop the work resumes with the first unfinished snapshot. Snapshots
+    that another job has merged get no line. One that is older than bronze's last run and was never
+    merged raises a ``LateRunError``.
     """
     spark = feed.sparkSession
     journal = journal_table(spark, bronze_path)
     finished = journal.latest()
     for snapshot in snapshots(feed):
-        progress = Progress.of_run(snapshot.run_time)
-        if not finished.covers(progress):
-            line = _run_snapshot(snapshot, bronze_path, silver_path, gold_path)
-            journal.append(report_frame(spark, [line], journal.schema), progress=progress)
+        if finished.applied(run := Run(snapshot.run_time)):
+            continue
+        bronze = load_snapshot(snapshot.records, bronze_path, run.time, refuse_repeats=refuse_repeats)
+        if bronze.runs_after(run) or not bronze.applied(run).counts:
+            logger.warning("Another job has merged %s; it is not journalled", run)
+            continue
+        line = _finish_run(spark, bronze.applied(run), bronze_path, silver_path, gold_path)
+        journal.append(report_frame(spark, [line], journal.schema), runs=[run])
     return journal.read_or_empty()
 
 
-def _run_snapshot(snapshot: Snapshot, bronze_path: str, silver_path: str, gold_path: str) -> dict:
-    spark, run_time = snapshot.records.sparkSession, snapshot.run_time
-    bronze = load_snapshot(snapshot.records, bronze_path, run_time).counts
-    silver = run_silver(spark, bronze_path, silver_path, run_time).counts
+def forget_journal_after(spark: SparkSession, bronze_path: str, time: datetime | None) -> None:
+    """Drop the lines of the runs after a time, or all lines, because those runs were undone."""
+    journal, time = journal_table(spark, bronze_path), time or datetime.min
+    if any(run.time > time for run in journal.latest().runs):
+        journal.restore(journal.read().filter(F.col(BATCH) <= moment(time)), time)
+
+
+def _finish_run(
+    spark: SparkSession, merged: Run, bronze_path: str, silver_path: str, gold_path: str
+) -> dict:
+    refreshed = run_silver(spark, bronze_path, silver_path, merged.time).applied(merged)
     validation = run_validation(spark, silver_path, gate=False).first()
     if validation.passed:
         run_gold(spark, silver_path, gold_path)
     return {
-        "batch_ts": run_time,
-        "bronze_closed": bronze["closed"],
-        "bronze_inserted": bronze["inserted"],
-        "silver_inserted": silver["inserted"],
-        "silver_updated": silver["updated"],
-        "silver_rows": silver["rows"],
+        "batch_ts": merged.time,
+        "bronze_closed": merged.counts["closed"],
+        "bronze_inserted": merged.counts["inserted"],
+        "silver_inserted": refreshed.counts["inserted"],
+        "silver_updated": refreshed.counts["updated"],
+        "silver_rows": validation.total_rows,
         "invalid_rows": validation.invalid_rows,
         "gold_written": validation.passed,
     }

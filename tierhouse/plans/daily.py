@@ -1,6 +1,6 @@
 """The daily run: bronze, silver, validation and gold, each reading what the step before stored.
 
-Bronze and silver remember the last run time that they committed. A stopped run is therefore
+Bronze and silver remember the runs that they committed. A stopped run is therefore
 restarted by starting it again: finished steps are skipped and the unfinished one is redone.
 """
 
@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierhouse.errors import InvalidRowsError, JobError
-from tierhouse.listings import READ_ORDER, REQUIRED
-from tierhouse.operators.quality import require_rows, valid_rows
-from tierhouse.plans.bronze import fetch_records, load_snapshot
+from tierhouse.plans.bronze import run_bronze
 from tierhouse.plans.gold import run_gold
 from tierhouse.plans.lake import LakePaths, bronze_table, silver_table
 from tierhouse.plans.silver import run_silver
@@ -77,22 +75,24 @@ def run_daily(
     paths: LakePaths,
     run_time: datetime,
     on_invalid: OnInvalid = OnInvalid.STOP,
+    **bronze_options: bool,
 ) -> RunReport:
-    """Run the steps in order until one refuses its data. Tables written before that stay."""
+    """Run the steps in order until one refuses its data. Tables written before that stay.
+
+    The ``bronze_options``, such as ``needs_all`` and ``refuse_repeats``, are those of ``run_bronze``.
+    """
     if on_invalid is not OnInvalid.STOP and not paths.quarantine:
         raise JobError(f"A quarantine path is needed to {on_invalid.value} invalid rows")
 
     def bronze() -> int:
-        records = fetch_records(spark, source, paths.landing, run_time)
-        if on_invalid is OnInvalid.REJECT:
-            set_aside_invalid(records, paths.quarantine)
-            records = valid_rows(records, REQUIRED)
-            require_rows(records, f"the valid part of {paths.landing}")
-        load_snapshot(records, paths.bronze, run_time, READ_ORDER)
-        return bronze_table(spark, paths.bronze).read().count()
+        rejects = paths.quarantine if on_invalid is OnInvalid.REJECT else None
+        places = (paths.landing, paths.bronze)
+        run_bronze(spark, source, *places, run_time, rejects_path=rejects, **bronze_options)
+        return bronze_table(spark, paths.bronze).size()
 
     def silver() -> int:
-        return run_silver(spark, paths.bronze, paths.silver, run_time).counts["rows"]
+        run_silver(spark, paths.bronze, paths.silver, run_time)
+        return silver_table(spark, paths.silver).size()
 
     def validation() -> int:
         if on_invalid is OnInvalid.QUARANTINE:

@@ -12,27 +12,34 @@ from tierhouse.functions.times import moment
 from tierhouse.listings import GOLD_DIMENSIONS, REQUIRED, cleaned
 from tierhouse.operators.counts import COUNT, adjust_counts, count_by
 from tierhouse.operators.history import as_of, valid_at
-from tierhouse.operators.quality import require_rows, valid_rows
+from tierhouse.operators.quality import valid_rows
 from tierhouse.plans.lake import bronze_table, gold_table, silver_table
 from tierhouse.runtime import materialize
-from tierhouse.sources.tables import Commit, Progress
+from tierhouse.sources.commits import Commit, Progress
 
 
 def run_gold(
-    spark: SparkSession, silver_path: str, gold_path: str, valid_only: bool = False
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    valid_only: bool = False,
+    published_path: str | None = None,
 ) -> Commit:
-    """Replace gold by the counts of silver, or of its valid rows. Fails if there are none."""
-    listings = silver_table(spark, silver_path).read()
+    """Replace gold by the counts of silver, or of its valid rows. Fails if there are none.
+
+    Once given a ``published_path``, this and every later job on gold keeps it current there.
+    """
+    gold, listings = gold_table(spark, gold_path), silver_table(spark, silver_path).read()
     if valid_only:
         listings = valid_rows(listings, REQUIRED)
-    require_rows(listings, f"{'the valid part of ' if valid_only else ''}{silver_path}")
-    counts = count_by(listings, GOLD_DIMENSIONS)
-    return gold_table(spark, gold_path).reset(counts, allow_empty=False)
+    if published_path:
+        gold.publish_at(published_path)
+    return gold.reset(count_by(listings, GOLD_DIMENSIONS), allow_empty=False)
 
 
 def refresh_country(spark: SparkSession, bronze_path: str, gold_path: str, country: str) -> Commit:
     """Recount one country from its open bronze rows. No other country is read or rewritten."""
-    open_rows = bronze_table(spark, bronze_path).read_open(near=country)
+    open_rows = bronze_table(spark, bronze_path).read_open()
     counts = count_by(open_rows.select(*cleaned(*GOLD_DIMENSIONS)), GOLD_DIMENSIONS)
     return gold_table(spark, gold_path).replace_partition(counts, country)
 

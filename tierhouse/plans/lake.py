@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import SparkSession
 
 from tierhouse.listings import BRONZE_SCHEMA, GOLD_SCHEMA, LANDING_SCHEMA, SILVER_SCHEMA
+from tierhouse.sources.published import PublishedTable
 from tierhouse.sources.tables import HistoryTable, Table
 
 PARTITION_COLUMN = "country"
@@ -48,6 +49,9 @@ def silver_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, SILVER_SCHEMA, PARTITION_COLUMN)
 
 
-def gold_table(spark: SparkSession, path: str) -> Table:
+def gold_table(spark: SparkSession, path: str) -> PublishedTable:
     """The number of listings by location and type."""
-    return Table(spark, path, GOLD_SCHEMA, PARTITION_COLUMN)
+    return PublishedTable(spark, path, GOLD_SCHEMA, PARTITION_COLUMN)
+
+
+LAYERS = {"bronze": bronze_table, "silver": silver_table, "gold": gold_table}

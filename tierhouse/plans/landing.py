@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.listings import RECORD_SCHEMA
+from tierhouse.listings import NEW_FIELDS, NEW_FIELDS_COLUMN, RECORD_SCHEMA
+from tierhouse.operators.counts import count_by
 from tierhouse.plans.lake import landing_table, report_path
 from tierhouse.sources.api import PageSource
+from tierhouse.sources.commits import Progress
 from tierhouse.sources.pages import fetch_report, fetched_records, page_outcomes
-from tierhouse.sources.tables import Progress, Table
+from tierhouse.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -27,21 +29,33 @@ def fetch_report_table(spark: SparkSession, landing_path: str) -> Table:
     return Table(spark, report_path(landing_path, "fetches"), StructType.fromDDL(_FETCH_COLUMNS))
 
 
+def new_fields_table(spark: SparkSession, landing_path: str) -> Table:
+    """The undeclared keys of the last landing that kept them, and how many records fill each."""
+    schema = StructType.fromDDL("field string, records long")
+    return Table(spark, report_path(landing_path, "new_fields"), schema)
+
+
 def run_landing(
     spark: SparkSession,
     source: PageSource,
     landing_path: str,
     run_time: datetime,
     needs_all: bool = False,
+    all_keys: bool = False,
+    bronze_version: int = 0,
 ) -> bool:
     """Land the records of the complete fetches in place of the earlier landing.
 
-    Returns whether any fetch was complete, or with ``needs_all`` every one. Only then does the run
-    count as landed, so a restart downloads again after an outage but reuses a good landing.
+    Returns whether any fetch was complete, or with ``needs_all`` every one. Otherwise the earlier
+    landing stays, so a restart downloads again after an outage but reuses a good landing.
+    ``all_keys`` also lands and reports the keys that are not declared. A landing is reused only for
+    the ``bronze_version`` that it was made for, so a run that was rolled back downloads afresh.
     """
     landing, report = landing_table(spark, landing_path), fetch_report_table(spark, landing_path)
-    progress = Progress.of_run(run_time, "all fetches" if needs_all else "some fetches")
-    if landing.latest().covers(progress):
+    demand = f"{'all' if needs_all else 'some'} fetches for version {bronze_version}"
+    progress = Progress.of_run(run_time, demand)
+    landed = landing.latest()
+    if landed.stands_at(progress) and all_keys == bool(landed.added_columns):
         return True
 
     log = source.request_log(spark)
@@ -49,8 +63,12 @@ def run_landing(
     fetches = report.overwrite(fetch_report(pages), counts={"complete": F.col("complete")}).counts
     if incomplete := fetches["rows"] - fetches["complete"]:
         logger.warning("%d fetches are incomplete and not landed; see %s", incomplete, report.path)
+    if not fetches["complete"] or (needs_all and incomplete):
+        return False
 
-    landed = fetches["complete"] > 0 and not (needs_all and incomplete)
-    records = fetched_records(log, pages, report.read(), RECORD_SCHEMA)
-    landing.reset(records, progress if landed else None)
-    return landed
+    others, widening = (NEW_FIELDS, NEW_FIELDS_COLUMN) if all_keys else (None, None)
+    landing.reset(fetched_records(log, pages, report.read(), RECORD_SCHEMA, others), progress, widening)
+    if all_keys:
+        fields = landing.read().select(F.explode(F.map_keys(NEW_FIELDS)).alias("field"))
+        new_fields_table(spark, landing_path).overwrite(count_by(fields, ["field"], "records"))
+    return True

@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tierhouse.functions.times import moment
-from tierhouse.listings import BATCH, CLEAN_SCHEMA, HISTORY, KEY, RECORD_NO, SILVER_VALUES, clean
+from tierhouse.listings import (
+    BATCH,
+    CLEAN_SCHEMA,
+    HISTORY,
+    KEY,
+    NEW_FIELDS,
+    RECORD_NO,
+    SILVER_VALUES,
+    clean,
+)
 from tierhouse.operators import history
 from tierhouse.operators.compaction import ambiguous_keys, fold_periods
 from tierhouse.operators.keyed import has_hot_key
-from tierhouse.plans.catch_up import journal_table
+from tierhouse.operators.quality import require_rows
+from tierhouse.plans.catch_up import forget_journal_after
+from tierhouse.plans.gold import run_gold
 from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, report_path
-from tierhouse.sources.tables import Commit, Progress, Table, extend_schema
+from tierhouse.plans.silver import restore_silver
+from tierhouse.runtime import measure
+from tierhouse.sources.commits import Commit, Progress
+from tierhouse.sources.tables import Table, extend_schema
 
 logger = logging.getLogger(__name__)
 
@@ -24,14 +38,26 @@ logger = logging.getLogger(__name__)
 def roll_back(spark: SparkSession, bronze_path: str, restore_point: datetime) -> Commit:
     """Restore bronze to its state at a past moment, so that the later runs can be made again.
 
-    Silver never goes back to older values on its own; follow this with ``rebuild_silver``.
+    Silver never goes back to older values on its own; ``roll_back_layers`` takes it along.
     """
-    bronze, journal = bronze_table(spark, bronze_path), journal_table(spark, bronze_path)
-    progress = Progress.of_run(restore_point)
-    restored = bronze.reset(history.restore(bronze.read(), restore_point), progress)
-    if journal.latest().covers(progress):
-        journal.reset(journal.read().filter(F.col(BATCH) <= moment(restore_point)), progress)
-    return restored
+    # The journal goes first: after a stop in between, no run seems done that is not.
+    forget_journal_after(spark, bronze_path, restore_point)
+    bronze = bronze_table(spark, bronze_path)
+    return bronze.restore(history.restore(bronze.read(), restore_point), restore_point)
+
+
+def roll_back_layers(
+    spark: SparkSession, bronze_path: str, silver_path: str, gold_path: str, restore_point: datetime
+) -> None:
+    """Restore bronze, and bring silver and gold in line with it. After a stop, start it again.
+
+    Fails before it changes anything if no listing was open at the restore point.
+    """
+    valid_then = history.as_of(bronze_table(spark, bronze_path).read(), restore_point)
+    require_rows(valid_then, f"{bronze_path} as of {restore_point}")
+    roll_back(spark, bronze_path, restore_point)
+    restore_silver(spark, bronze_path, silver_path, restore_point)
+    run_gold(spark, silver_path, gold_path)
 
 
 def compacted_table(spark: SparkSession, path: str) -> Table:
@@ -51,7 +77,7 @@ def compact(spark: SparkSession, bronze_path: str, compacted_path: str) -> Commi
 
     Ids with two different rows at one start have no clear order. They are reported, not guessed.
     """
-    versions = bronze_table(spark, bronze_path).read().filter(F.isnotnull(KEY))
+    versions = bronze_table(spark, bronze_path).read().drop(NEW_FIELDS).filter(F.isnotnull(KEY))
     report = set_aside_table(spark, compacted_path)
     if set_aside := report.overwrite(ambiguous_keys(versions, KEY)).counts["rows"]:
         logger.warning("%d ids have versions without an order; see %s", set_aside, report.path)
@@ -71,14 +97,18 @@ def apply_late_records(
 ) -> Commit:
     """Correct the stored history of the ``merged`` feed records with records that came late.
 
-    Versions that ended before the oldest late record cannot change, and stay in their files.
+    Only the files are rewritten that hold a version of one of their ids which is open, or began or
+    ended since the oldest late record.
     """
     table = bronze_table(late.sparkSession, history_path)
     since = late.agg(F.min(BATCH)).first()[0]
     if since is None:
         return table.latest()
 
+    ids = measure(late.select(KEY).distinct()).join_side
+
     def restate(recent: DataFrame) -> DataFrame:
-        return history.restate(recent, merged, late, since, HISTORY, BATCH, [RECORD_NO])
+        spec = replace(HISTORY, carried=(NEW_FIELDS,) if NEW_FIELDS in recent.columns else ())
+        return history.restate(recent, merged, late, since, spec, BATCH, [RECORD_NO])
 
-    return table.revise(since, restate, progress=progress)
+    return table.revise(since, lambda rows: rows.join(ids, KEY, "semi"), restate, progress=progress)

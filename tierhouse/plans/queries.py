@@ -7,21 +7,48 @@ tables of the data folder are adopted in place and never changed.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tierhouse.listings import KEY, RECORD_NO, RECORD_SCHEMA, SILVER_SCHEMA, clean, is_late
+from pyspark.sql import functions as F
+
+from tierhouse.listings import (
+    GOLD_DIMENSIONS,
+    KEY,
+    NEW_FIELDS,
+    RECORD_NO,
+    RECORD_SCHEMA,
+    SILVER_SCHEMA,
+    clean,
+    is_late,
+)
+from tierhouse.operators.counts import COUNT, count_by
 from tierhouse.operators.history import ACTION, corrections, is_open
-from tierhouse.plans import bronze, gold, maintenance, validation
+from tierhouse.operators.keyed import lookup
+from tierhouse.operators.quality import NULL_FIELDS
+from tierhouse.operators.upsert import UPDATED
+from tierhouse.plans import bronze, gold, maintenance, validation, views
 from tierhouse.plans.catch_up import catch_up
+from tierhouse.plans.cleanup import clean_up
 from tierhouse.plans.daily import OnInvalid, run_daily
-from tierhouse.plans.lake import LakePaths, bronze_table, gold_table, landing_table, silver_table
+from tierhouse.plans.lake import (
+    LAYERS,
+    LakePaths,
+    bronze_table,
+    gold_table,
+    landing_table,
+    silver_table,
+)
 from tierhouse.plans.landing import run_landing
+from tierhouse.plans.release import release_quarantine
+from tierhouse.plans.replay import replay_late_snapshots
 from tierhouse.plans.silver import plan_refresh, run_silver
 from tierhouse.runtime import new_work_folder
 from tierhouse.sources import pages
 from tierhouse.sources.api import RecordedApi
+from tierhouse.sources.archive import archive_download
 from tierhouse.sources.feed import land_json, nth_snapshot, read_json
 from tierhouse.sources.inputs import API_PAGES, BRONZE, FEED, SILVER
 from tierhouse.sources.tables import Table
@@ -31,6 +58,7 @@ RESTORE_POINT = datetime(2025, 4, 15, 12)
 LAST_GOLD_REFRESH = datetime(2025, 4, 23, 12)
 NEXT_GOLD_REFRESH = datetime(2025, 4, 30, 12)
 REFRESHED_COUNTRY = "Ostrelland"
+DRILLED_COUNTRIES = ("Ostrelland", "Sant'Orvia", "Kelm/Varra Union", "01", "", None)
 
 
 def stored_lake(spark: SparkSession, data_dir: str) -> LakePaths:
@@ -77,11 +105,53 @@ def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(FEED.read(spark, data_dir), paths.bronze, paths.silver, paths.gold)
 
 
+def late_snapshot_replay(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Bronze, with each id's silver rows, after the waiting snapshots came later than a daily run."""
+    paths = stored_lake(spark, data_dir)
+    run_daily(spark, recorded_api(data_dir), paths, run_time)
+    replay_late_snapshots(FEED.read(spark, data_dir), paths)
+
+    in_silver = silver_table(spark, paths.silver).read().groupBy(KEY).agg(
+        F.count("*").alias("silver_rows"), F.max(UPDATED).alias("silver_updated_at")
+    )
+    versions = bronze_table(spark, paths.bronze).read()
+    return lookup(versions, in_silver, [KEY]).fillna({"silver_rows": 0})
+
+
+def lake_cleanup(
+    spark: SparkSession, data_dir: str, older_than: timedelta = timedelta(0)
+) -> DataFrame:
+    """Per layer, after a week of runs: the files that folding saves, and the writes that expired."""
+    paths = stored_lake(spark, data_dir)
+    catch_up(FEED.read(spark, data_dir), paths.bronze, paths.silver, paths.gold)
+    tables = {layer: table(spark, getattr(paths, layer)) for layer, table in LAYERS.items()}
+    return clean_up(spark, tables, older_than)
+
+
 def raw_landing(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The records of the complete fetches, as read back from their JSON landing."""
     path = new_work_folder(spark, "landing")
     run_landing(spark, recorded_api(data_dir), path, run_time)
-    return landing_table(spark, path).read()
+    return landing_table(spark, path).read_or_empty()
+
+
+def raw_archive_replay(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Each archived request with its answer, and the records that a replay lands from it."""
+    folder = new_work_folder(spark, "archive")
+    replay = archive_download(spark, recorded_api(data_dir), f"{folder}/downloads", run_time)
+    landing = landing_table(spark, f"{folder}/landing")
+    run_landing(spark, replay, landing.path, run_time)
+
+    page = ["fetch_id", "page", "accepted"]
+    landed = landing.read_or_empty().withColumn("accepted", F.lit(True))
+    requests = spark.read.parquet(replay.path).filter("attempt > 0")
+    return lookup(requests, count_by(landed, page, "replayed_records"), page).fillna(
+        {"replayed_records": 0}
+    )
 
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +184,17 @@ def bronze_ingest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
     return bronze_table(spark, paths.bronze).read()
 
 
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Bronze after a merge that also tracks the API's new keys: a row per version and new field."""
+    paths = stored_lake(spark, data_dir)
+    source = recorded_api(data_dir)
+    bronze.run_bronze(spark, source, paths.landing, paths.bronze, run_time, track_new_fields=True)
+    new_fields = F.explode_outer(NEW_FIELDS).alias("field", "value")
+    return bronze_table(spark, paths.bronze).read().select(*BRONZE.schema.names, new_fields)
+
+
 def bronze_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new bronze table made from the first snapshot, which is landed as JSON on the way."""
     paths = LakePaths.under(new_work_folder(spark, "lake"))
@@ -202,6 +283,16 @@ def silver_upsert_conflicts(
     return plan_refresh(SILVER.read(spark, data_dir), open_rows, run_time).conflicts
 
 
+def silver_rebuild_after_rollback(
+    spark: SparkSession, data_dir: str, restore_point: datetime = RESTORE_POINT
+) -> DataFrame:
+    """Silver, with each row's gold count, after all three layers went back to a restore point."""
+    paths = stored_lake(spark, data_dir)
+    gold.run_gold(spark, paths.silver, paths.gold)
+    maintenance.roll_back_layers(spark, paths.bronze, paths.silver, paths.gold, restore_point)
+    return _with_gold_count(silver_table(spark, paths.silver).read(), paths.gold)
+
+
 def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that counts silver's nulls in critical fields and says whether it passes."""
     return validation.run_validation(spark, stored_lake(spark, data_dir).silver, gate=False)
@@ -214,6 +305,21 @@ def silver_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.quarantine_table(spark, paths.quarantine, SILVER_SCHEMA).read()
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silver row after the quarantine was worked off: valid, released or still quarantined."""
+    paths, valid = stored_lake(spark, data_dir), silver_table(spark, new_work_folder(spark, "valid"))
+    validation.split_silver(spark, paths.silver, valid.path, paths.quarantine)
+    never_held = valid.latest()
+    release_quarantine(spark, paths.bronze, valid.path, paths.quarantine, paths.gold)
+
+    parts = {"valid": valid.read(never_held), "released": valid.read_appended(never_held)}
+    labelled = (rows.withColumn("status", F.lit(status)) for status, rows in parts.items())
+    counted = _with_gold_count(reduce(DataFrame.union, labelled), paths.gold)
+    held = validation.quarantine_table(spark, paths.quarantine, SILVER_SCHEMA).read()
+    held = held.drop(NULL_FIELDS).withColumn("status", F.lit("quarantined"))
+    return counted.unionByName(held, allowMissingColumns=True)
+
+
 def gold_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after it was replaced by silver's counts by country, state, city and type."""
     paths = stored_lake(spark, data_dir)
@@ -241,3 +347,19 @@ def gold_incremental_refresh(
     paths = stored_lake(spark, data_dir)
     gold.rebuild_as_of(spark, paths.bronze, paths.gold, since)
     return gold.refresh_incrementally(spark, paths.bronze, paths.gold, since, until)
+
+
+def country_drill_through(
+    spark: SparkSession, data_dir: str, countries: Sequence[str | None] = DRILLED_COUNTRIES
+) -> DataFrame:
+    """The listings of some countries with the counts above them, each read from its own folders."""
+    paths = LakePaths.under(new_work_folder(spark, "lake"))
+    silver_table(spark, paths.silver).overwrite(SILVER.read(spark, data_dir))
+    gold.run_gold(spark, paths.silver, paths.gold)
+    views.offer_to_sql(spark, silver=paths.silver, gold=paths.gold)
+    return reduce(DataFrame.union, (views.drill_through(spark, country) for country in countries))
+
+
+def _with_gold_count(listings: DataFrame, gold_path: str) -> DataFrame:
+    counts = gold_table(listings.sparkSession, gold_path).read()
+    return lookup(listings, counts.withColumnRenamed(COUNT, "gold_count"), GOLD_DIMENSIONS)

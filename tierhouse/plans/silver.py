@@ -9,12 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tierhouse.listings import KEY, clean
+from tierhouse.functions.rows import digest
+from tierhouse.functions.times import moment
+from tierhouse.listings import CLEAN_SCHEMA, COORDINATES, KEY, clean
 from tierhouse.operators.history import ACTION, INSERT, START
+from tierhouse.operators.keyed import lookup
 from tierhouse.operators.quality import require_rows
-from tierhouse.operators.upsert import UPDATE, Upsert, insert_all, upsert
+from tierhouse.operators.upsert import UPDATE, UPDATED, Upsert, insert_all, upsert
 from tierhouse.plans.lake import bronze_table, report_path, silver_table
-from tierhouse.sources.tables import Commit, Progress, Table
+from tierhouse.runtime import measure
+from tierhouse.sources.commits import API, Commit, Run
+from tierhouse.sources.tables import HistoryTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -32,32 +37,53 @@ def run_silver(
 ) -> Commit:
     """Clean the open bronze rows and upsert them into silver, creating it if need be.
 
-    Fails if bronze is missing or has no open row. Running again for the same time changes
-    nothing. The commit counts the rows ``inserted`` and ``updated``.
+    Fails if bronze is missing or has no open row, or if silver has had a later run but not this
+    one. Making a run again changes nothing. The commit counts the rows ``inserted`` and ``updated``.
     """
-    silver = silver_table(spark, silver_path)
-    stored = silver.latest()
-    progress = Progress.of_run(run_time)
-    if stored.covers(progress):
-        logger.warning("%s has had the run of %s or a later one; skipping", silver_path, run_time)
+    silver, bronze = silver_table(spark, silver_path), bronze_table(spark, bronze_path)
+    stored, run = silver.latest(), _run_at(bronze, run_time)
+    if not silver.is_due(run, stored):
         return stored
-    if not stored.version:
+    if not stored.holds_table:
         return rebuild_silver(spark, bronze_path, silver_path, run_time)
 
-    result = plan_refresh(silver.read(), _open_rows(spark, bronze_path), run_time)
+    result = plan_refresh(silver.read(stored), _open_rows(bronze), run_time)
     _report_conflicts(result, conflict_table(spark, silver_path))
-    return silver.overwrite(
-        result.rows, based_on=stored, progress=progress, counts=_counts(), allow_empty=False
-    )
+    return silver.merge(result.change, based_on=stored, runs=[run], counts=_counts())
 
 
 def rebuild_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, run_time: datetime
 ) -> Commit:
-    """Make silver from the open bronze rows alone: the first load, or a repair after a rollback."""
-    rows = insert_all(clean(_open_rows(spark, bronze_path)), run_time)
+    """Make silver from the open bronze rows alone: the first load, or a fresh start."""
+    silver, bronze = silver_table(spark, silver_path), bronze_table(spark, bronze_path)
+    rows = insert_all(clean(_open_rows(bronze)), run_time)
+    return silver.reset(rows, runs=[_run_at(bronze, run_time)], counts=_counts(), allow_empty=False)
+
+
+def restore_silver(
+    spark: SparkSession, bronze_path: str, silver_path: str, restore_point: datetime
+) -> Commit:
+    """Make silver the open rows of a restored bronze, undoing later updates and inserts.
+
+    A row keeps the last time at which silver held just these values before the restore point.
+    Any other row is stamped with that point, so that later versions can overwrite it.
+    """
     silver = silver_table(spark, silver_path)
-    return silver.reset(rows, Progress.of_run(run_time), counts=_counts(), allow_empty=False)
+    # Adding zero turns -0.0 into 0.0, which is the same coordinate but another text.
+    axes = {f"_{axis}": F.col(axis) + 0.0 for axis in COORDINATES}
+    values = digest([*(name for name in CLEAN_SCHEMA.names if name not in COORDINATES), *axes])
+
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(axes).withColumn("_values", values).drop(*axes)
+
+    point = moment(restore_point)
+    earlier = digested(silver.read_or_empty().filter(F.col(UPDATED) <= point))
+    stamps = measure(earlier.groupBy("_values").agg(F.max(UPDATED).alias(UPDATED)))
+    rows = digested(clean(_open_rows(bronze_table(spark, bronze_path))))
+    stamped = lookup(rows, stamps.join_side, ["_values"]).drop("_values")
+    restored = stamped.withColumn(UPDATED, F.coalesce(UPDATED, point))
+    return silver.restore(restored, restore_point, allow_empty=False)
 
 
 def plan_refresh(silver: DataFrame, open_rows: DataFrame, run_time: datetime) -> Upsert:
@@ -65,9 +91,15 @@ def plan_refresh(silver: DataFrame, open_rows: DataFrame, run_time: datetime) ->
     return upsert(silver, clean(open_rows, START), KEY, START, run_time)
 
 
-def _open_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
-    rows = bronze_table(spark, bronze_path).read_open()
-    require_rows(rows, f"the open versions of {bronze_path}")
+def _run_at(bronze: HistoryTable, time: datetime) -> Run:
+    """The run that a refresh belongs to: the last that bronze had at this time, if any."""
+    sources = [run.source for run in bronze.latest().runs if run.time == time]
+    return Run(time, sources[-1] if sources else API)
+
+
+def _open_rows(bronze: HistoryTable) -> DataFrame:
+    rows = bronze.read_open()
+    require_rows(rows, f"the open versions of {bronze.path}")
     return rows
 
 

@@ -12,7 +12,8 @@ from tierhouse.listings import REQUIRED
 from tierhouse.operators.quality import NULL_FIELDS, invalid_rows, null_report, valid_rows
 from tierhouse.plans.lake import silver_table
 from tierhouse.runtime import report_frame
-from tierhouse.sources.tables import Commit, Table, extend_schema
+from tierhouse.sources.commits import Commit
+from tierhouse.sources.tables import Table, extend_schema
 
 logger = logging.getLogger(__name__)
 

@@ -8,11 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.errors import EmptyDataError
+from tierhouse.errors import EmptyDataError, JobError
 from tierhouse.functions.times import moment
 from tierhouse.listings import BATCH, FEED_SCHEMA, RECORD_NO
 from tierhouse.sources.tables import JSON_WRITE_OPTIONS
 
+# More than ten years of hourly runs. A feed with more snapshots is refused.
+MAX_SNAPSHOTS = 100_000
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -32,7 +35,9 @@ class Snapshot:
 
 def snapshots(feed: DataFrame) -> list[Snapshot]:
     """The snapshots of a feed, oldest first. There is one per scheduled run."""
-    ranges = feed.groupBy(BATCH).agg(F.min(RECORD_NO), F.max(RECORD_NO)).collect()
+    grouped = feed.groupBy(BATCH).agg(F.min(RECORD_NO), F.max(RECORD_NO))
+    if len(ranges := grouped.take(MAX_SNAPSHOTS + 1)) > MAX_SNAPSHOTS:
+        raise JobError(f"The feed has over {MAX_SNAPSHOTS} values of {BATCH}; it should name runs")
     return [Snapshot(feed, *row) for row in sorted(ranges)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -19,10 +20,23 @@ class Folder:
         """The base names of the entries that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last of ``matches``, without fetching the others."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._resolve(name))
+
+    def modified_at(self, name: str) -> datetime:
+        """When an entry last changed, in UTC."""
+        milliseconds = self._file_system.getFileStatus(self._resolve(name)).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
+    def bytes_held(self) -> int:
+        return self._file_system.getContentSummary(self._root).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename within this folder's store. Both are whole paths, and the target must be free."""
+        old, new = self._path_class(source), self._path_class(target)
+        self._file_system.mkdirs(new.getParent())
+        if self._file_system.exists(new) or not self._file_system.rename(old, new):
+            raise OSError(f"Cannot rename {source} to {target}")
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._resolve(name))

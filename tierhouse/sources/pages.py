@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.functions.documents import count_records, object_shapes, parse_records
+from tierhouse.functions.documents import (
+    count_records,
+    object_shapes,
+    parse_records,
+    undeclared_fields,
+)
 from tierhouse.operators.keyed import lookup
 from tierhouse.runtime import materialize
 from tierhouse.sources.api import FIRST_ERROR_STATUS, MAX_ATTEMPTS
@@ -95,16 +100,44 @@ def attempt_outcomes(log: DataFrame) -> DataFrame:
 
 
 def fetched_records(
-    log: DataFrame, pages: DataFrame, fetches: DataFrame, schema: StructType
+    log: DataFrame,
+    pages: DataFrame,
+    fetches: DataFrame,
+    schema: StructType,
+    others: str | None = None,
 ) -> DataFrame:
-    """The records of the complete ``fetches``, with their page and their position on it from 1."""
+    """The records of the complete ``fetches``, with their page and their position on it from 1.
+
+    The keys that the schema does not declare are dropped, or kept in a map column named ``others``.
+    """
     complete = fetches.filter("complete").selectExpr("fetch_id AS complete_id", "last_page")
     answers = pages.join(complete, F.expr("fetch_id = complete_id AND page < last_page"), "semi")
+    records, columns = parse_records("body", schema), ["col.*"]
+    if others:
+        records = F.arrays_zip(records.alias("known"), undeclared_fields("body", schema).alias(others))
+        columns = ["col.known.*", f"col.{others}"]
     return (
         log.join(answers, list(DOCUMENT), "semi")
-        .select("fetch_id", "page", F.posexplode(parse_records("body", schema)))
-        .selectExpr("fetch_id", "page", "pos + 1 AS position", "col.*")
+        .select("fetch_id", "page", F.posexplode(records))
+        .selectExpr("fetch_id", "page", "pos + 1 AS position", *columns)
+    )
+
+
+def requests_made(log: DataFrame, pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The logged requests that the paging rules make, and whether each is ``accepted`` as answer.
+
+    A fetch of which none is logged gets a row with attempt 0, so that it still shows as incomplete.
+    """
+    ends = fetch_report(pages).select("fetch_id", "last_page")
+    asked = lookup(pages, ends, ["fetch_id"], "inner").filter("page <= last_page")
+    made = (
+        log.join(asked.selectExpr("fetch_id", "page", "attempt AS answer"), ["fetch_id", "page"])
+        .filter(f"attempt BETWEEN 1 AND ifnull(answer, {max_attempts})")
+        .select(*log.columns, F.equal_null("attempt", "answer").alias("accepted"))
     )
+    unlogged = pages.filter("page = 1 AND attempt IS NULL AND failed_attempts = 0")
+    stand_ins = unlogged.selectExpr("fetch_id", "page", "0 AS attempt", "false AS accepted")
+    return made.unionByName(stand_ins, allowMissingColumns=True)
 
 
 def scan_documents(log: DataFrame, schema: StructType) -> DataFrame:

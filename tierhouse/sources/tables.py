@@ -2,77 +2,53 @@
 
 Spark's own overwrite deletes a table before it writes, so a job that stops half-way, or that
 reads the table it replaces, loses data. Here every write goes to a new folder, and a small commit
-file then names the folders that make up the table::
+file then names the folders and files that make up the table::
 
-    silver/write=000002-5f1c9a/country_key=quenmarch/part-....parquet
+    silver/write=000002-5f1c9a/country_key=Quenmarch/part-....parquet
     silver/_commits/0000000002.json
 
-Readers follow the newest commit, so they never see an unfinished write. Nothing is deleted, and
-a table has one writer at a time.
+Readers follow the newest commit, so they never see an unfinished write. A change rewrites only the
+files that hold a row which it alters. Nothing is deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timedelta
-from functools import cache, cached_property
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import replace
+from datetime import datetime
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tierhouse.errors import ConcurrentWriteError, EmptyDataError, JobError, MissingTableError
-from tierhouse.functions.text import strip_blanks
+from tierhouse.errors import (
+    ConcurrentWriteError,
+    EmptyDataError,
+    JobError,
+    LateRunError,
+    MissingTableError,
+)
+from tierhouse.operators.changes import Change, Transform
 from tierhouse.operators.history import END, START, is_open, is_unsettled
-from tierhouse.runtime import report_frame
+from tierhouse.runtime import SMALL_FILE_BYTES, report_frame
+from tierhouse.sources.commits import Commit, Progress, Run
 from tierhouse.sources.files import Folder
+from tierhouse.sources.partitions import folder_key, folder_value, long_values_of
 
 logger = logging.getLogger(__name__)
 
 # Spark's default for JSON keeps milliseconds only.
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_COMMITS = "_commits"
-_FOLDER_NAME_LENGTH = 100
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Progress:
-    """How far a writer has come. A commit records it, so repeated work can be recognised."""
-
-    writer: str
-    position: int
-
-    @classmethod
-    def of_run(cls, run_time: datetime, writer: str = "batch") -> Progress:
-        """The progress of a batch job, whose runs come in the order of their run times."""
-        return cls(writer, (run_time - datetime(1970, 1, 1)) // timedelta(microseconds=1))
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One state of a table. Version 0 stands for a table that has never been written."""
-
-    version: int = 0
-    folders: Sequence[str] = ()
-    adopted: str | None = None
-    progress: Mapping[str, int] = field(default_factory=dict)
-    counts: Mapping[str, int] = field(default_factory=dict)
-
-    def covers(self, progress: Progress) -> bool:
-        """Whether the writer has already committed this position or a later one."""
-        reached = self.progress.get(progress.writer)
-        return reached is not None and reached >= progress.position
-
-    def stands_at(self, progress: Progress) -> bool:
-        """Whether this position is the writer's last."""
-        return self.progress.get(progress.writer) == progress.position
+# A table that grows by partial writes folds its small files after every so many versions.
+VERSIONS_PER_FOLD = 16
 
 
 def extend_schema(schema: StructType, columns: str) -> StructType:
@@ -80,23 +56,6 @@ def extend_schema(schema: StructType, columns: str) -> StructType:
     return StructType([*schema, *StructType.fromDDL(columns)])
 
 
-def folder_key(value: Column) -> Column:
-    """A folder name for a partition value. Padded and re-cased spellings share one.
-
-    The value itself stays in the files, because folder names cannot tell null from ``''``.
-    """
-    name = F.url_encode(F.lower(strip_blanks(value)))
-    # What remains needs no escaping, so that the key reads the same in a row and in a path.
-    for unsafe, safe in {"+": "_", "*": "_", "%": ""}.items():
-        name = F.replace(name, F.lit(unsafe), F.lit(safe))
-    return F.coalesce(F.nullif(F.left(name, F.lit(_FOLDER_NAME_LENGTH)), F.lit("")), F.lit("none"))
-
-
-@cache
-def _folder_key_of(column: str) -> Column:
-    return folder_key(F.col(column))
-
-
 class Table:
     """A table with a declared schema, optionally partitioned by one text column.
 
@@ -104,6 +63,8 @@ class Table:
 
     ``progress``
         makes the write idempotent: it is skipped if the table already covers that progress.
+    ``runs``
+        the scheduled runs that the write applies, to be recorded with it.
     ``based_on``
         the commit that the rows were computed from. The write is refused if there is a newer one.
     ``counts``
@@ -129,25 +90,56 @@ class Table:
         self._folder = Folder(spark, self.path)
 
     def latest(self) -> Commit:
-        name = self._folder.last_match(f"{_COMMITS}/*.json")
-        if name is None:
+        """The newest commit. Versions have no gaps, so a few probes find it among any number."""
+        version, step = 0, 1
+        while self._folder.has(_commit_file(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._folder.has(_commit_file(version + step))
+        return self.commit(version)
+
+    def commit(self, version: int) -> Commit:
+        if not version:
             return Commit()
-        return Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{name}")))
+        return Commit.from_json(self._folder.read_text(_commit_file(version)))
 
     def exists(self) -> bool:
-        return self.latest().version > 0
+        return self._folder.has(_commit_file(1))
 
-    def read(self) -> DataFrame:
-        """The committed rows. Later writes do not affect the returned DataFrame."""
-        return self._read(self.latest())
+    def size(self) -> int:
+        """The number of rows, without a scan where the commit knows it."""
+        commit = self.latest()
+        return self.read(commit).count() if commit.size is None else commit.size
+
+    def is_due(self, run: Run, commit: Commit) -> bool:
+        """Whether a run has yet to be applied. Fails if later runs have come before it."""
+        if commit.applied(run):
+            logger.warning("%s has had %s; skipping it", self.path, run)
+            return False
+        if later := commit.runs_after(run):
+            raise LateRunError(f"{self.path} never had {run}, but already has {later[-1]}")
+        return True
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The committed rows. A filter on the partition column reads only the matching folders.
+
+        Later writes do not affect the returned DataFrame.
+        """
+        return self._read(commit or self.latest())
 
     def read_or_empty(self) -> DataFrame:
+        return self._read_or_empty(self.latest())
+
+    def read_appended(self, since: Commit) -> DataFrame:
+        """The rows added after a commit. Fails if any file of that commit was rewritten since."""
         commit = self.latest()
-        return self._read(commit) if commit.version else report_frame(self.spark, [], self.schema)
+        if since.adopted or not {*since.folders} <= {*commit.folders}:
+            raise JobError(f"{self.path} has not only grown since version {since.version}")
+        return self._read(replace(commit, folders=sorted({*commit.folders} - {*since.folders})))
 
     def read_partition(self, value: str | None) -> DataFrame:
-        """The rows with exactly this partition value, read from that value's folder alone."""
-        return self._read(self.latest(), self._in_folder_of(value)).filter(self._has_value(value))
+        """The rows with exactly this partition value."""
+        return self.read().filter(self._has_value(value))
 
     def adopt(self, data_path: str) -> Commit:
         """Start the table from existing files, which are neither copied nor ever changed."""
@@ -157,43 +149,104 @@ class Table:
 
     def overwrite(self, rows: DataFrame, **options) -> Commit:
         """Replace all rows."""
-        return self._commit(self.latest(), rows, [], **options)
+        return self._commit(self.latest(), self._balanced(rows), [], **options)
+
+    def reset(
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        added_columns: str | None = None,
+        **options,
+    ) -> Commit:
+        """Replace all rows and forget all progress and runs, so that they can be redone."""
+        base = Commit(self.latest().version, added_columns=added_columns)
+        return self._commit(base, self._balanced(rows), [], progress=progress, **options)
+
+    def restore(self, rows: DataFrame, time: datetime, **options) -> Commit:
+        """Replace all rows by those of a past moment, and forget the runs since then."""
+        base = self.latest()
+        earlier = [run for run in base.runs if run.time <= time]
+        base = replace(base, progress={}, runs=earlier, undone=())
+        return self._commit(base, self._balanced(rows), [], **options)
 
-    def reset(self, rows: DataFrame, progress: Progress | None = None, **options) -> Commit:
-        """Replace all rows and forget how far the writers had come, so their work can be redone."""
-        base = Commit(version=self.latest().version)
-        return self._commit(base, rows, [], progress, **options)
+    def revert(self, target: Commit) -> Commit:
+        """Point to the files of an earlier commit again. The runs since then are ``undone``."""
+        base = self.latest()
+        if base.progress != target.progress:
+            raise JobError(f"{self.path} holds later writes that cannot be made again")
+        undone = sorted({*base.runs, *base.undone} - {*target.runs})
+        return self._publish(replace(target, version=base.version + 1, undone=tuple(undone)))
 
     def append(self, rows: DataFrame, **options) -> Commit:
         """Add rows."""
+        return self.merge(Change(rows), **options)
+
+    def merge(self, change: Change, added_columns: str | None = None, **options) -> Commit:
+        """Apply a change, which may widen the table by ``added_columns``, given as DDL.
+
+        Unchanged rows that share a file with an altered one are copied without a shuffle.
+        """
         base = self.latest()
-        return self._commit(base, self._with_adopted(base, rows), base.folders, **options)
+        base = replace(base, added_columns=added_columns or base.added_columns)
+        if not base.folders:
+            rows = self._balanced(change.applied_to(self._read_or_empty(base)))
+            return self._commit(base, rows, [], **options)
+
+        rows = self._balanced(change.added).withColumn("_added", F.lit(True))
+        touched = self._files_with(change.affected, self._editable(base)) if change.affected else []
+        if touched:
+            edited = change.edit(self._read(replace(base, folders=touched)))
+            edited = edited.withColumns(self._layout) if change.in_place else self._balanced(edited)
+            rows = rows.unionByName(edited, allowMissingColumns=True)
+        return self._commit(base, rows, self._without(base, touched), **options)
 
     def replace_partition(self, rows: DataFrame, value: str | None, **options) -> Commit:
-        """Replace the rows of one partition value, leaving the files of other folders in place.
+        """Replace the rows of one partition value, leaving the files of all others in place.
 
         The table then mixes two states, so the progress of its writers is forgotten.
         """
         own = self._has_value(value)
         return self._rewrite(
             replace(self.latest(), progress={}),
-            lambda stored: stored.filter(self._in_folder_of(value)),
+            lambda stored: stored.filter(own),
             lambda stored: stored.filter(~own).unionByName(rows.filter(own)),
             **options,
         )
 
     def rewrite(self, affected: Transform, change: Transform, **options) -> Commit:
-        """Replace by ``change`` the rows of those folders in which ``affected`` finds a row.
-
-        The files of all other folders stay in place.
-        """
+        """Replace by ``change`` the rows of those files in which ``affected`` finds a row."""
         return self._rewrite(self.latest(), affected, change, **options)
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which may be expired once no job uses them."""
-        used = {folder.split("/")[0] for folder in self.latest().folders}
-        writes = self._folder.matches("write=*")
-        return [f"{self.path}/{name}" for name in writes if name not in used]
+    def fold(self) -> Commit:
+        """Join the small files of each partition that has several. The rows stay the same."""
+        base = self.latest()
+        if not base.folders:
+            return base
+        is_small = F.col("_file.file_size") < SMALL_FILE_BYTES.of(self.spark)
+        small = self._files_with(lambda rows: rows.filter(is_small), base)
+        per_partition = Counter(map(_partition_of, small))
+        if not (touched := [file for file in small if per_partition[_partition_of(file)] > 1]):
+            return base
+        rows = self._balanced(self._scan(replace(base, folders=touched)).drop("_file"))
+        return self._commit(base, rows.withColumn("_added", F.lit(False)), self._without(base, touched))
+
+    def files(self, commit: Commit) -> list[str]:
+        """The data files of a commit that lie in the table's own folder, relative to it."""
+        return list(map(self._relative, self._scan(commit).inputFiles())) if commit.folders else []
+
+    def has_files_of(self, commit: Commit) -> bool:
+        """Whether nothing that an earlier commit needs has been expired."""
+        return all(map(self._folder.has, commit.folders))
+
+    def unused_folders(self, since: datetime | None = None) -> list[str]:
+        """The superseded and unfinished writes; with ``since``, those unused from that UTC time on."""
+        commits = [self.latest()]
+        while since and commits[-1].version and self._committed_at(commits[-1]) >= since:
+            commits.append(self.commit(commits[-1].version - 1))
+        used = {folder.split("/")[0] for commit in commits for folder in commit.folders}
+        unused = (name for name in self._folder.matches("write=*") if name not in used)
+        old = (name for name in unused if not since or self._folder.modified_at(name) < since)
+        return [f"{self.path}/{name}" for name in old]
 
     @property
     def _key_column(self) -> str:
@@ -202,69 +255,93 @@ class Table:
     @cached_property
     def _layout(self) -> dict[str, Column]:
         """The folder levels below a write, outermost first."""
-        if self.partition_by is None:
-            return {}
-        return {self._key_column: _folder_key_of(self.partition_by)}
+        return {self._key_column: folder_key(self.partition_by)} if self.partition_by else {}
 
     @cached_property
     def _day_columns(self) -> dict[str, Column]:
         """Hidden dates kept in the files. Spark skips files by them, but not by zone-less times."""
         return {}
 
+    def _editable(self, commit: Commit) -> Commit:
+        """The part of a commit in which a merge may alter rows."""
+        return commit
+
     def _has_value(self, value: str | None) -> Column:
         return F.col(self.partition_by).eqNullSafe(value)
 
-    def _in_folder_of(self, value: str | None) -> Column:
-        return F.col(self._key_column) == folder_key(F.lit(value).cast("string"))
+    def _committed_at(self, commit: Commit) -> datetime:
+        return self._folder.modified_at(_commit_file(commit.version))
 
-    def _stored_schema(self, *folder_levels: str) -> StructType:
+    def _schema_of(self, commit: Commit) -> StructType:
+        added = commit.added_columns
+        return extend_schema(self.schema, added) if added else self.schema
+
+    def _stored_schema(self, commit: Commit, *folder_levels: str) -> StructType:
         days = (StructField(name, DateType()) for name in self._day_columns)
         folders = (StructField(name, StringType()) for name in folder_levels)
-        return StructType([*self.schema, *days, *folders])
+        return StructType([*self._schema_of(commit), *days, *folders])
 
     def _scan(self, commit: Commit) -> DataFrame:
-        """The rows of a commit, with their hidden dates and folder levels."""
+        """The rows of a commit, with their hidden dates, folder levels and ``_file``."""
         if not commit.version:
             raise MissingTableError(f"No table has been written to {self.path}")
         reader = self.spark.read.format(self.file_format)
         if commit.adopted:
-            rows = reader.schema(self.schema).load(commit.adopted)
+            rows = reader.schema(self._schema_of(commit)).load(commit.adopted)
             return rows.withColumns({**self._day_columns, **self._layout})
+        derived = {"_file": F.col("_metadata")}
+        if self.partition_by:
+            derived[self.partition_by] = folder_value(self._key_column, commit.long_values)
         return (
-            reader.schema(self._stored_schema("write", *self._layout))
+            reader.schema(self._stored_schema(commit, "write", *self._layout))
             .options(basePath=self.path, mode="FAILFAST")
             .load([f"{self.path}/{folder}" for folder in commit.folders])
+            .withColumns(derived)
         )
 
     def _read(self, commit: Commit, folders: Column | None = None) -> DataFrame:
         """The rows of a commit, narrowed by a condition on hidden dates and folder levels."""
         rows = self._scan(commit) if folders is None else self._scan(commit).filter(folders)
-        return rows.drop("write", *self._day_columns, *self._layout)
+        return rows.drop("_file", "write", *self._day_columns, *self._layout)
 
-    def _with_adopted(
-        self, base: Commit, rows: DataFrame, folders: Column | None = None
-    ) -> DataFrame:
-        """Add the adopted rows that a partial write keeps; they have no folders to point to yet."""
-        if not base.adopted:
-            return rows
-        return rows.unionByName(self._read(base, folders), allowMissingColumns=True)
+    def _read_or_empty(self, commit: Commit) -> DataFrame:
+        if commit.version:
+            return self._read(commit)
+        return report_frame(self.spark, [], self._schema_of(commit))
+
+    def _relative(self, file_uri: str) -> str:
+        return unquote("/".join(file_uri.split("/")[-len(self._layout) - 2 :]))
+
+    def _files_with(self, find: Transform, commit: Commit) -> list[str]:
+        """The files in which some rows are found: no more names than Spark lists for the scan."""
+        found = find(self._scan(commit)).select("_file.file_path").distinct().collect()
+        return sorted(self._relative(uri) for uri, in found)
 
-    def _partitions(self, commit: Commit) -> list[str]:
-        """The folders of a commit, with whole writes spelled out as their outermost partitions."""
-        partitions = [folder for folder in commit.folders if "/" in folder]
-        for write in (folder for folder in commit.folders if "/" not in folder):
-            partitions += [f"{write}/{name}" for name in self._folder.matches(f"{write}/*=*")]
-        return partitions
+    def _without(self, commit: Commit, files: Collection[str]) -> Sequence[str]:
+        """The other files of a commit, named by as few folders as possible."""
+        if not files:
+            return commit.folders
+        listed, broken = set(commit.folders), {path for file in files for path in _paths_to(file)}
+
+        def largest_whole(file: str) -> str | None:
+            paths = itertools.dropwhile(lambda path: path not in listed, _paths_to(file))
+            return next((path for path in paths if path not in broken), None)
+
+        return sorted(set(map(largest_whole, self.files(commit))) - {None})
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Add the folder levels, split large partitions over tasks and pack small ones together."""
+        if not self._layout:
+            return rows
+        unassigned = {name: key for name, key in self._layout.items() if name not in rows.columns}
+        return rows.withColumns(unassigned).hint("rebalance", *self._layout)
 
     def _rewrite(self, base: Commit, affected: Transform, change: Transform, **options) -> Commit:
-        if base.adopted or not base.version or not self._layout:
-            return self._commit(base, change(self.read_or_empty()), [], **options)
-        level = next(iter(self._layout))
-        found = affected(self._scan(base)).select("write", level).distinct().collect()
-        touched = [f"write={write}/{level}={value}" for write, value in found]
-        kept = [folder for folder in self._partitions(base) if folder not in touched]
-        rows = self._read(replace(base, folders=touched))
-        return self._commit(base, change(rows), kept, **options)
+        if not base.folders:
+            return self._commit(base, self._balanced(change(self._read_or_empty(base))), [], **options)
+        touched = self._files_with(affected, base)
+        rows = self._balanced(change(self._read(replace(base, folders=touched))))
+        return self._commit(base, rows, self._without(base, touched), **options)
 
     def _commit(
         self,
@@ -272,10 +349,12 @@ class Table:
         rows: DataFrame,
         kept: Sequence[str],
         progress: Progress | None = None,
+        runs: Sequence[Run] = (),
         counts: Mapping[str, Column] | None = None,
         allow_empty: bool = True,
         based_on: Commit | None = None,
     ) -> Commit:
+        """Write rows beside the ``kept`` files. ``_added`` marks those that replace no stored row."""
         if progress and base.covers(progress):
             logger.info("%s already covers %s", self.path, progress)
             return base
@@ -283,36 +362,54 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} has changed since it was read")
         version = base.version + 1
         folder = f"write={version:06d}-{uuid.uuid4().hex[:12]}"
-        counted = self._write_files(rows, folder, counts or {})
-        if not (allow_empty or counted["rows"]):
+        seen = self._write_files(rows, f"{self.path}/{folder}", base, counts or {})
+        added, long_values = seen.pop("_added", None), json.loads(seen.pop("_long", "[]"))
+        if not (allow_empty or seen["rows"]):
             raise EmptyDataError(f"Refusing to write an empty result to {self.path}")
-        reached = {**base.progress, **({progress.writer: progress.position} if progress else {})}
-        return self._publish(Commit(version, [*kept, folder], None, reached, counted))
+
+        size = seen["rows"]
+        if kept:
+            size = None if None in (base.size, added) else base.size + added
+        own_counts = {**seen, "rows": size} if len(runs) == 1 else {}
+        commit = Commit(
+            version,
+            (*kept, folder),
+            progress={**base.progress, **({progress.writer: progress.position} if progress else {})},
+            counts=seen,
+            size=size,
+            long_values={**(base.long_values if kept else {}), **dict(long_values)},
+            added_columns=base.added_columns,
+            runs=(*base.runs, *(replace(run, version=version, counts=own_counts) for run in runs)),
+            undone=tuple(run for run in base.undone if run not in runs),
+        )
+        self._publish(commit)
+        if kept and version % VERSIONS_PER_FOLD == 0:
+            self.fold()
+        return commit
 
     def _write_files(
-        self, rows: DataFrame, folder: str, counts: Mapping[str, Column]
-    ) -> dict[str, int]:
-        layout = self._layout
-        if layout:
-            unassigned = {name: value for name, value in layout.items() if name not in rows.columns}
-            # Rebalancing splits a large partition over many tasks and packs small ones together.
-            rows = rows.withColumns(unassigned).hint("rebalance", *layout)
+        self, rows: DataFrame, path: str, base: Commit, counts: Mapping[str, Column]
+    ) -> dict:
+        tallies = {name: F.count_if(condition) for name, condition in counts.items()}
+        if "_added" in rows.columns:
+            tallies["_added"] = F.count_if("_added")
+        if self.partition_by:
+            tallies["_long"] = F.to_json(long_values_of(self.partition_by, self._key_column))
         observation = Observation()
-        tallies = [F.count_if(condition).alias(name) for name, condition in counts.items()]
+        metrics = (value.alias(name) for name, value in tallies.items())
         (
-            rows.observe(observation, F.count("*").alias("rows"), *tallies)
+            rows.observe(observation, F.count("*").alias("rows"), *metrics)
             .withColumns(self._day_columns)
-            .to(self._stored_schema(*layout))
+            .to(self._stored_schema(base, *self._layout))
             .write.format(self.file_format)
             .options(**(JSON_WRITE_OPTIONS if self.file_format == "json" else {}))
-            .partitionBy(*layout)
-            .save(f"{self.path}/{folder}")
+            .partitionBy(*self._layout)
+            .save(path)
         )
         return observation.get
 
     def _publish(self, commit: Commit) -> Commit:
-        name = f"{_COMMITS}/{commit.version:010d}.json"
-        if not self._folder.publish_text(name, json.dumps(asdict(commit), indent=1)):
+        if not self._folder.publish_text(_commit_file(commit.version), commit.to_json()):
             raise ConcurrentWriteError(f"Version {commit.version} of {self.path} already exists")
         logger.info("Committed version %d of %s: %s", commit.version, self.path, commit.counts)
         return commit
@@ -321,33 +418,30 @@ class Table:
 class HistoryTable(Table):
     """A table of versions that keeps open and closed rows in separate folders.
 
-    A merge reads and rewrites the open rows only, and a correction only the recent ones. Their
-    cost follows the size of the directory, not the length of its history.
+    A merge reads the open rows only, and a correction only the recent ones. Their cost never
+    follows the length of the history.
     """
 
-    def read_open(self, near: str | None = None) -> DataFrame:
-        """The open rows; with ``near``, only those in the folder of that partition value."""
-        commit = self.latest()
-        # Leaving the closed folders out here saves Spark from even listing them.
-        listed = [folder for folder in commit.folders if not folder.endswith("=closed")]
-        folders = F.expr("validity = 'open'")
-        if near is not None:
-            folders &= self._in_folder_of(near)
-        return self._read(replace(commit, folders=listed), folders).filter(is_open())
+    def read_open(self, commit: Commit | None = None) -> DataFrame:
+        """The open rows."""
+        return self._read(self._editable(commit or self.latest())).filter(is_open())
 
     def read_changed(self, since: datetime) -> DataFrame:
         """The versions that began or ended on a time's day or later. Older files are skipped."""
         return self._read(self.latest(), F.col("changed_on") >= since.date())
 
-    def replace_open(self, rows: DataFrame, **options) -> Commit:
-        """Replace the open rows by the result of a merge, which also holds the rows it closed."""
-        base = self.latest()
-        rows = self._with_adopted(base, rows, F.expr("validity = 'closed'"))
-        kept = [folder for folder in self._partitions(base) if not folder.endswith("=open")]
-        return self._commit(base, rows, kept, **options)
+    def merge(self, change: Change, added_columns: str | None = None, **options) -> Commit:
+        """Apply a change to the open rows. Only adopted files also hold closed ones, which pass."""
+
+        def edit(rows: DataFrame) -> DataFrame:
+            edited = change.edit(rows.filter(is_open()))
+            return edited.unionByName(rows.filter(~is_open()), allowMissingColumns=True)
+
+        of_open = replace(change, edit=edit) if self.latest().adopted else change
+        return super().merge(of_open, added_columns, **options)
 
-    def revise(self, since: datetime, change: Transform, **options) -> Commit:
-        """Replace the versions that are open, or began or ended from a time on, by ``change``.
+    def revise(self, since: datetime, affected: Transform, change: Transform, **options) -> Commit:
+        """``rewrite`` the versions that are open, or began or ended from a time on.
 
         The closed ones among them get a folder of their own, so that the next revision does not
         drag older rows along again.
@@ -359,11 +453,17 @@ class HistoryTable(Table):
             versions = change(rows.filter(unsettled)).unionByName(rows.filter(~unsettled))
             return versions.withColumn("validity", validity)
 
-        return self.rewrite(lambda rows: rows.filter(recent & unsettled), revised, **options)
+        return self.rewrite(lambda rows: affected(rows.filter(recent & unsettled)), revised, **options)
 
     def replace_partition(self, rows: DataFrame, value: str | None, **options) -> Commit:
         raise JobError("The versions of a key span partitions and cannot be replaced by partition")
 
+    def _editable(self, commit: Commit) -> Commit:
+        # Leaving the closed folders out here saves Spark from even listing them.
+        whole = (f"{write}/validity=open" for write in commit.folders if "/" not in write)
+        parts = [path for path in commit.folders if "/validity=open" in path]
+        return replace(commit, folders=[*filter(self._folder.has, whole), *parts])
+
     @cached_property
     def _layout(self) -> dict[str, Column]:
         return {"validity": F.when(is_open(), "open").otherwise("closed"), **super()._layout}
@@ -371,3 +471,16 @@ class HistoryTable(Table):
     @cached_property
     def _day_columns(self) -> dict[str, Column]:
         return {"changed_on": F.greatest(START, END).cast("date")}
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+def _paths_to(file: str) -> Iterator[str]:
+    """The folders that hold a file, outermost first, and the file itself."""
+    return itertools.accumulate(file.split("/"), "{}/{}".format)
+
+
+def _partition_of(file: str) -> tuple[str, ...]:
+    return tuple(file.split("/")[1:-1])

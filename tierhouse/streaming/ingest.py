@@ -19,7 +19,8 @@ from tierhouse.operators.keyed import latest_per_key
 from tierhouse.operators.quality import invalid_rows, lacks_any, valid_rows
 from tierhouse.plans.validation import quarantine_table
 from tierhouse.runtime import materialize
-from tierhouse.sources.tables import Progress, Table
+from tierhouse.sources.commits import Progress
+from tierhouse.sources.tables import Table
 from tierhouse.streaming.runner import StreamRunner
 
 _QUALITY_COLUMNS = "hour_start timestamp_ntz, records long, invalid_records long, passed boolean"

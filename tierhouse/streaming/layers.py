@@ -6,14 +6,17 @@ number, never by arrival, so the tables end up the same however the input is spl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.errors import JobError
+from tierhouse.functions.times import moment
 from tierhouse.listings import (
     BATCH,
-    FIELDS,
+    FEED_SCHEMA,
     GOLD_DIMENSIONS,
     KEY,
     RECORD_NO,
@@ -24,23 +27,41 @@ from tierhouse.listings import (
 from tierhouse.operators.counts import COUNT, adjust_counts
 from tierhouse.operators.keyed import latest_per_key
 from tierhouse.operators.upsert import UPDATED, upsert_latest
-from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, gold_table
+from tierhouse.plans.lake import PARTITION_COLUMN, bronze_table, gold_table, report_path
 from tierhouse.plans.maintenance import apply_late_records, rebuild_history
-from tierhouse.runtime import measure
-from tierhouse.sources.tables import Progress, Table, extend_schema
+from tierhouse.runtime import is_empty, measure
+from tierhouse.sources.commits import Progress
+from tierhouse.sources.tables import Table, extend_schema
 from tierhouse.streaming.runner import StreamRunner, is_streamed, state_table
 
+logger = logging.getLogger(__name__)
+
 # The remembered places are reduced to one per id after this many micro-batches.
 _APPENDS_PER_FOLD = 8
 
 
+def refused_table(spark: SparkSession, bronze_path: str) -> Table:
+    """The records that a stream kept out of a history, because batch runs had passed their time."""
+    return Table(spark, report_path(bronze_path, "refused"), FEED_SCHEMA)
+
+
 def maintain_history(records: DataFrame, bronze_path: str, runner: StreamRunner) -> StreamingQuery:
-    """Keep a history of versions. Records without an id are ignored."""
+    """Keep a history of versions. Records without an id are ignored.
+
+    Batch runs do not remember the records that changed nothing, so the stream cannot tell what a
+    record from before their last run would undo. It refuses such records and keeps them apart;
+    a replay can take in those of snapshots that were never merged.
+    """
 
     def handle(batch: DataFrame, progress: Progress) -> None:
+        stored = bronze_table(batch.sparkSession, bronze_path).latest()
+        if stored.runs:
+            too_old = F.col(BATCH) <= moment(stored.runs[-1].time)
+            _refuse(batch.filter(too_old), refused_table(batch.sparkSession, bronze_path), progress)
+            batch = batch.filter(~too_old)
         # Records that changed nothing are kept too: a late one before them can make them matter.
         known = state_table(batch, bronze_path)
-        if bronze_table(batch.sparkSession, bronze_path).exists():
+        if stored.version:
             first_day = batch.agg(F.min("day")).first()[0]
             recent = known.read_or_empty().filter(F.col("day") >= first_day)
             apply_late_records(recent, batch, bronze_path, progress)
@@ -55,7 +76,7 @@ def maintain_history(records: DataFrame, bronze_path: str, runner: StreamRunner)
 def maintain_silver(records: DataFrame, silver_path: str, runner: StreamRunner) -> StreamingQuery:
     """Upsert cleaned records, stamped with their snapshot's time; an older one never wins.
 
-    Only the countries that hold an id of the micro-batch are rewritten. The files get one more
+    Only the files that hold an id of the micro-batch are rewritten. They get one more
     column, the record number, which settles ties within a snapshot. Readers of the usual silver
     schema do not see it.
     """
@@ -108,4 +129,10 @@ def maintain_gold(records: DataFrame, gold_path: str, runner: StreamRunner) -> S
 
 
 def _keyed(records: DataFrame) -> DataFrame:
-    return records.filter(F.isnotnull(KEY)).select(BATCH, RECORD_NO, *FIELDS)
+    return records.filter(F.isnotnull(KEY)).select(*FEED_SCHEMA.names)
+
+
+def _refuse(records: DataFrame, refused: Table, progress: Progress) -> None:
+    if not is_empty(records):
+        refused.append(records, progress=progress)
+        logger.error("Records from before the last batch run were refused; see %s", refused.path)

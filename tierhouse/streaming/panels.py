@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from tierhouse.monitoring.runs import DATE, JOB, dated_outcomes, failed, run_order, succeeded
 from tierhouse.operators.keyed import lookup
-from tierhouse.sources.tables import Progress, Table
+from tierhouse.sources.commits import Progress
+from tierhouse.sources.tables import Table
 from tierhouse.streaming.runner import StreamRunner, state_table
 
 _TREND_COLUMNS = "period_start timestamp_ntz, fail long, success long"

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.sources.tables import Commit, Progress, Table
+from tierhouse.sources.commits import Commit, Progress
+from tierhouse.sources.tables import Table
 
 _WRITER = "stream"
 
