@@ -98,7 +98,7 @@ def fit_ngram_model(
     labels: DataFrame,
     features: NgramFeatures = NgramFeatures(),
     max_rows: int = 10_000,
-    penalty: float = 1e-3,
+    penalty: float = 1e-5,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
