@@ -55,7 +55,8 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     def at(where: np.ndarray, category: Category) -> Category:
         return category[0][where], category[1]
 
-    text, role, cue = _flag(is_text), (roles[element], 4), (forest.cue, len(Cue))
+    text, role = _flag(is_text), (roles[element], 4)
+    kind, cue = (forest.kind, len(KINDS)), (forest.cue, len(Cue))
     size = _steps(chars, 8, 20, 45, 90, 180, 400, 1000)
     share, links = _steps(page_share, 0.05, 0.2, 0.5, 0.85), _steps(link_share, 0.01, 0.2, 0.5, 0.9)
     run_count, rank = _steps(runs, 2, 3, 4, 8), _steps(prose_rank[box], 0.1, 0.3, 0.6, 1)
@@ -66,7 +67,7 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     inside_frame, in_list = _flag(framed != root), _flag(listed != root)
     page_has_frame = at(root, _flag(forest.summed_up(framed != root) > 0))
     crosses = [
-        [text, (forest.kind[element], len(KINDS))],
+        [text, at(element, kind)],
         [text, role, size, _flag(ends_sentence)],
         [text, role, links, run_count],
         [text, role, at(element, cue), rank],
@@ -82,6 +83,7 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
         [text, at(first_run[box], role), at(first_run[box], links), at(box, run_count), in_list],
         [text, at(branch, role), at(branch, links), at(branch, run_count), near_best],
         [text, at(branch, cue), at(branch, role), _flag(best_box[parent[branch]])],
+        [text, at(branch, kind), at(branch, inside_frame), by_best],
         [text, at(box, links), _steps((chars / np.maximum(runs, 1))[box], 15, 40, 80, 160)],
     ]
     columns, count = [], 0
