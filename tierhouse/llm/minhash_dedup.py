@@ -31,7 +31,7 @@ from tierhouse.llm.batches import Columns, map_groups, map_text_slices
 from tierhouse.llm.rows import packed_row, unpack_row
 from tierhouse.llm.tiles import PLAN_COLUMNS, deal_into_tiles, facing_rows, plan_buckets, roots_of
 from tierhouse.llm.words import Words
-from tierhouse.operators.components import connected_components
+from tierhouse.operators.components import component_labels
 from tierhouse.operators.keyed import latest_per_key, lookup
 from tierhouse.runtime import materialize_as_parquet, measure
 
@@ -91,7 +91,7 @@ def near_duplicate_groups(
             "id long, n_shingles long, fingerprint binary, signature binary",
         )
     )
-    components = connected_components(_links(texts, signed, banding))
+    components = component_labels(_links(texts, signed, banding))
     labelled = lookup(signed, components.selectExpr("node AS id", "component"), ["id"])
     component = F.coalesce("component", "id")
     return labelled.select(
@@ -131,11 +131,15 @@ def drop_near_duplicates(
 def _links(texts: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
     """Edges ``a``, ``b`` that connect what all links would."""
     linkable = signed.filter("id IS NOT NULL AND n_shingles > 0")
-    originals = linkable.groupBy("fingerprint").agg(F.min("id").alias("node"))
-    copies = lookup(linkable, originals, ["fingerprint"], "inner").filter("id != node")
-    copies = materialize_as_parquet(copies.select("id", "node"))
-    nodes = linkable.join(copies, "id", "left_anti").selectExpr(
-        "id AS node", "id AS group", f"1 + n_shingles DIV {_SHINGLES_PER_LOAD} AS load", "signature"
+    originals = materialize_as_parquet(
+        linkable.groupBy("fingerprint", "n_shingles", "signature").agg(
+            F.min("id").alias("node"), F.expr("count(*) > 1 AS is_copied")
+        )
+    )
+    copied = originals.filter("is_copied").select("fingerprint", "node")
+    copies = linkable.join(copied, "fingerprint").select("id", "node")
+    nodes = originals.selectExpr(
+        "node", "node AS group", f"1 + n_shingles DIV {_SHINGLES_PER_LOAD} AS load", "signature"
     )
     suspects = _with_shared_halves(nodes, banding)
 
@@ -153,7 +157,7 @@ def _links(texts: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
         return map_groups(filled, "tile", partial(_confirm, banding), "a long, b long")
 
     early_links = confirmed(_tiles_around_leaders(suspects, banding))
-    groups = materialize_as_parquet(connected_components(early_links).drop("size"))
+    groups = component_labels(early_links)
     grouped = suspects.join(groups, "node", "left").selectExpr(
         "node", "ifnull(component, node) AS group", "load", "signature"
     )
