@@ -27,7 +27,8 @@ def test_the_query_reaches_the_targets_that_sql_gives(spark, data_root):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_each_stretch_of_training_follows_the_schedules_however_the_input_is_split(spark):
-    docs = spark.range(6000).selectExpr("id doc_id", "if(id % 6 = 0, 'late', 'early') source", "1 + id % 7 n")
+    source = "if(id % 6 = 0, 'late', 'early') AS source"
+    docs = spark.range(6000).selectExpr("id AS doc_id", source, "1 + id % 7 AS n")
     schedules = {"early": [(0, 2), (1, 0)], "late": [(0, 0), (0.5, 1), (1, 2)]}
     curriculum = Curriculum(schedules, max_epochs=4, lane_size=500)
     mixed, again = (
@@ -39,7 +40,8 @@ def test_each_stretch_of_training_follows_the_schedules_however_the_input_is_spl
     assert np.allclose(mixed.position, mixed.n.cumsum() - mixed.n / 2, atol=7)
 
     tenth = (10 * mixed.position // (mixed.n.sum() + 7)).astype(int)
-    late_share = (mixed.n * (mixed.source == "late")).groupby(tenth).sum() / mixed.n.groupby(tenth).sum()
+    late = mixed.n * (mixed.source == "late")
+    late_share = late.groupby(tenth).sum() / mixed.n.groupby(tenth).sum()
     assert np.allclose(late_share, np.arange(0.05, 1, 0.1), atol=0.01)
 
 

@@ -28,9 +28,10 @@ def test_links_and_groups_equal_those_from_all_pairs(spark, slice_vectors):
     ]
     vectors = random.permutation(np.vstack(clouds)) * random.uniform(0.1, 9, (370, 1))
     linked = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(370, dtype=bool)
-    first = {row["node"]: row["component"] for row in brute_force.components(np.argwhere(linked).tolist())}
+    components = brute_force.components(np.argwhere(linked).tolist())
+    first = {n: n for n in range(370)} | {row["node"]: row["component"] for row in components}
     expected = [
-        {"vec_id": n, "n_links": links, "component_id": first.get(n, n), "kept": first.get(n, n) == n}
+        {"vec_id": n, "n_links": links, "component_id": first[n], "kept": first[n] == n}
         for n, links in enumerate(linked.sum(axis=1).tolist())
     ]
     options = {"recall": 1 - 1e-7, "slice_vectors": slice_vectors}
@@ -64,7 +65,8 @@ def test_odd_vectors_ties_and_repeated_rows(spark):
         {"vec_id": number, "n_links": links, "component_id": first, "kept": first == number}
         for number, _, links, first in cases
     ]
-    assert_same_rows(near_duplicate_vectors(with_clashing_columns(table(spark, vectors, ids))), expected)
+    rows = with_clashing_columns(table(spark, vectors, ids))
+    assert_same_rows(near_duplicate_vectors(rows), expected)
     assert near_duplicate_vectors(table(spark, [])).count() == 0
 
 

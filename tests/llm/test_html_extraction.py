@@ -46,7 +46,7 @@ def model(spark):
     ("html", "blocks"),
     [
         ("<p> a\n\t<b>b</b>c <p>d<br>e</p>f", ["a bc", "d", "e", "f"]),
-        ("&lt;p&gt; &amp;amp; &#233;&#x20AC; a&nbsp;b 1 < 2<p>&nbsp;", ["<p> &amp; é€ a\xa0b 1 < 2"]),
+        ("&lt;p&gt; &amp;amp; &#233;&#x20AC;&nbsp;1 < 2<p>&nbsp;", ["<p> &amp; é€\xa01 < 2"]),
         ('<title>t</title><script>"</p>"</script><STYLE>p{}</STYLE>a<!-- <p> -->b', ["ab"]),
         ('<div title="a>b">c</div><div hidden><div>x</div>y</div>d', ["c", "d"]),
         ('a<span style="display: none"><span>x</span>y</span>b<button>z</button>', ["ab"]),
@@ -68,7 +68,8 @@ def test_messages_give_the_marginals_of_a_sum_over_all_states():
     totals = np.zeros((7, 3))
     for states in map(np.array, itertools.product(range(3), repeat=7)):
         edges = model.edge_weights[trees.kind, states[parent], states][parent >= 0]
-        totals[range(7), states] += np.exp(model.node_weights[states[:, None], trees.features].sum() + edges.sum())
+        nodes = model.node_weights[states[:, None], trees.features]
+        totals[range(7), states] += np.exp(nodes.sum() + edges.sum())
     marginals, _, log_partition = model.marginals(trees)
     assert np.allclose(marginals, totals / totals[0].sum())
     assert log_partition == pytest.approx(np.log(totals[0].sum()))
@@ -88,4 +89,5 @@ def test_empty_repeated_and_very_deep_pages(spark, model):
     assert [(row.text, row.certainty) for row in found[:3]] == 3 * [("", 1)]
     assert found[3].text == found[4].text == deep["text"]
     assert extract_main_text(rows.limit(0), model).collect() == []
-    assert {row.text for row in extract_main_text(rows, fit_content_model(rows.limit(0))).collect()} == {""}
+    untrained = fit_content_model(rows.limit(0))
+    assert {row.text for row in extract_main_text(rows, untrained).collect()} == {""}

@@ -16,18 +16,21 @@ SYLLABLES = {"north": "ka lo mi ren tu sa", "south": "ko la mi rin ta su", "east
 
 def corpus(spark, seed: int, count: int, sentences: int):
     names = list(SYLLABLES) * count
-    texts = [Writer(seed + n, SYLLABLES[name]).text(1 + n % sentences) for n, name in enumerate(names)]
+    writers = (Writer(seed + number, SYLLABLES[name]) for number, name in enumerate(names))
+    texts = [writer.text(1 + number % sentences) for number, writer in enumerate(writers)]
     return documents(spark, texts, lang=names)
 
 
 @pytest.fixture(scope="module")
 def models(spark):
-    return fit_language_models(with_clashing_columns(corpus(spark, 0, 400, 8)), false_rejections=0.02)
+    labelled = with_clashing_columns(corpus(spark, 0, 400, 8))
+    return fit_language_models(labelled, false_rejections=0.02)
 
 
 def test_entropies_equal_the_textbook_recursion(spark):
     training, text = ["Abab, cab!", "b a ccc"], "\0\0" + "cab az "
-    levels = [Counter(own[at : at + 3] for own in ("\0\0abab cab ", "\0\0b a ccc ") for at in range(len(own) - 2))]
+    padded = ["\0\0abab cab ", "\0\0b a ccc "]
+    levels = [Counter(own[at : at + 3] for own in padded for at in range(len(own) - 2))]
     levels += [Counter(gram[1:] for gram in levels[0])]
     levels += [Counter(gram[1:] for gram in levels[1])]
 
@@ -44,7 +47,8 @@ def test_entropies_equal_the_textbook_recursion(spark):
     fitted = fit_language_models(documents(spark, training, lang=["x", "x"]), order=3)
     entropies, lengths = fitted.entropies(pa.array(["CAB 12 az"]))
     assert lengths.tolist() == [7]
-    assert entropies[0, 0] == pytest.approx(np.mean([-math.log(chance(text[at : at + 3])) for at in range(7)]))
+    nats = [-math.log(chance(text[at : at + 3])) for at in range(7)]
+    assert entropies[0, 0] == pytest.approx(np.mean(nats))
 
 
 def test_new_texts_get_their_language_and_are_seldom_rejected(spark, models):
@@ -56,7 +60,8 @@ def test_new_texts_get_their_language_and_are_seldom_rejected(spark, models):
 
 def test_an_unknown_language_is_rejected_and_a_long_text_is_read_to_its_end(spark, models):
     long = Writer(1, SYLLABLES["north"]).text(3000) + Writer(1, SYLLABLES["south"]).text(30_000)
-    result = by_id(identify_language(documents(spark, [Writer(1, "pfe zwi ka qu").text(), long]), models))
+    docs = documents(spark, [Writer(1, "pfe zwi ka qu").text(), long])
+    result = by_id(identify_language(docs, models))
     assert (result[0]["language"], result[1]["best_language"]) == ("und", "south")
     assert result[0]["best_language"] in SYLLABLES
 

@@ -23,9 +23,10 @@ def groups_by_all_pairs(texts: list[str | None]) -> list[dict]:
         for (one, a), (other, b) in itertools.combinations(enumerate(sets), 2)
         if (common := len(a & b)) and 100 * common >= 75 * (len(a) + len(b) - common)
     ]
-    first = {row["node"]: row["component"] for row in brute_force.components(links)}
+    first = {number: number for number in range(len(texts))}
+    first |= {row["node"]: row["component"] for row in brute_force.components(links)}
     return [
-        {"doc_id": n, "n_shingles": len(own), "component_id": first.get(n, n), "kept": first.get(n, n) == n}
+        {"doc_id": n, "n_shingles": len(own), "component_id": first[n], "kept": first[n] == n}
         for n, own in enumerate(sets)
     ]
 
@@ -49,7 +50,8 @@ def test_groups_equal_those_from_all_pairs(spark, slice_documents, plans):
     ]
     writer.shuffle(texts)
     with settings(spark, plans):
-        result = near_duplicate_groups(documents(spark, texts), Banding(slice_documents=slice_documents))
+        banding = Banding(slice_documents=slice_documents)
+        result = near_duplicate_groups(documents(spark, texts), banding)
         assert_same_rows(result, groups_by_all_pairs(texts))
 
 
@@ -68,7 +70,8 @@ def test_one_row_of_a_group_stays_with_its_own_columns(spark):
 
 
 def test_a_huge_known_group_costs_tiles_in_proportion_to_its_size(spark):
-    entries = spark.range(20_000).selectExpr("id AS node", "least(id, 5) AS group", "0 bucket", "1 load")
+    columns = ("id AS node", "least(id, 5) AS group", "0 AS bucket", "1 AS load")
+    entries = spark.range(20_000).selectExpr(*columns)
     tiles = deal_into_tiles(plan_buckets(entries, slice_load=100)).groupBy("tile").count()
     largest, total = tiles.agg(F.max("count"), F.sum("count")).first()
     assert largest < 160

@@ -50,13 +50,15 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     for _ in range(4):
         texts = [writer.text(100), *ODD_TEXTS, "It's ΟΔΟΣ 12\r\n's"]
         ids, offsets = encoding.encode(pa.array(texts), definition, end_id=1)
-        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(definition, texts)
+        by_text = [own.tolist() for own in np.split(ids, offsets[1:-1])]
+        assert by_text == plain_ids(definition, texts)
 
 
 def test_pieces_join_to_their_documents_however_the_input_is_split(spark, packing):
     writer = Writer(2)
-    texts = [*ODD_TEXTS, "a " * 63, writer.text(3000), *(writer.text(count % 9) for count in range(200))]
-    docs, small = with_clashing_columns(documents(spark, texts)), replace(packing, window=64, pool_documents=50)
+    texts = [*ODD_TEXTS, "a " * 63, writer.text(3000), *(writer.text(n % 9) for n in range(200))]
+    docs = with_clashing_columns(documents(spark, texts))
+    small = replace(packing, window=64, pool_documents=50)
     pieces = rows_of(pack_documents(docs, small))
     assert_same_rows(pack_documents(docs.repartition(5), small), pieces)
 

@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, labelled_quality, with_clashing_columns
@@ -13,10 +14,11 @@ def folder(spark, tmp_path_factory) -> str:
     """A corpus with junk, with copies from id 1000 on, and with a shared passage from 2000 on."""
     path = tmp_path_factory.mktemp("corpus")
     docs, labels = labelled_quality(spark, 300, seed=1)
-    copies = docs.filter("doc_id < 20").selectExpr("doc_id + 1000", "text || ' More.'", "lang", "source", "n_chars + 6")
+    edited = ("doc_id + 1000", "text || ' More.'", "lang", "source", "n_chars + 6")
+    copies = docs.filter("doc_id < 20").selectExpr(*edited)
     sharing = documents(spark, [f"{Writer(n).text()}\n{PASSAGE}" for n in (20, 21)], [2000, 2001])
     corpus = docs.union(copies).union(sharing)
-    corpus = corpus.selectExpr("doc_id", "text", "lang", "if(doc_id % 7 < 5, 'a', 'b') source", "n_chars")
+    corpus = corpus.withColumn("source", F.expr("if(doc_id % 7 < 5, 'a', 'b')"))
     corpus.write.parquet(f"{path}/documents.parquet")
     labels.write.parquet(f"{path}/labels.parquet")
     return str(path)
@@ -27,7 +29,8 @@ def test_the_decisions_of_each_stage_reach_the_next(spark, folder, tmp_path):
     good, single, cut, mixed = (
         pq.read_table(tmp_path / name).to_pandas() for name, _ in corpus_pipeline.STAGES[:4]
     )
-    assert set(good.doc_id) == {n for n in (*range(300), *range(1000, 1020)) if n % 5} | {2000, 2001}
+    clean = {number for number in (*range(300), *range(1000, 1020)) if number % 5}
+    assert set(good.doc_id) == clean | {2000, 2001}
     assert set(single.doc_id) == set(good.doc_id) - set(range(1000, 1020))
     assert set(cut.doc_id) == set(single.doc_id)
     assert set(cut.text) - set(single.text) == {Writer(21).text()}

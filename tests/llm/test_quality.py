@@ -34,7 +34,7 @@ def test_new_and_odd_documents_are_scored_by_a_model_from_odd_labels(spark, fit,
     docs, labels = labelled_quality(spark, 300, seed=1)
     odd = documents(spark, ODD_TEXTS * 2, ids=[None, *range(900, 909)] * 2)
     odd_labels = spark.sql("VALUES (NULL, 0), (900, NULL), (901, 7), (1, 1), (5000, 0)")
-    model = fit(with_clashing_columns(docs.union(odd)), with_clashing_columns(labels.union(odd_labels)))
+    model = fit(*map(with_clashing_columns, (docs.union(odd), labels.union(odd_labels))))
 
     scored = rows_of(apply(labelled_quality(spark, 200, seed=2)[0], model))
     assert np.mean([(row[column] - (row["doc_id"] % 5 > 0)) ** 2 for row in scored]) < 0.01
@@ -49,7 +49,9 @@ def test_new_and_odd_documents_are_scored_by_a_model_from_odd_labels(spark, fit,
 
 
 @pytest.mark.parametrize(("fit", "apply", "column"), METHODS)
-@pytest.mark.parametrize(("known", "expected"), [("false", 1), ("quality = 0", 0), ("doc_id < 2", None)])
+@pytest.mark.parametrize(
+    ("known", "expected"), [("false", 1), ("quality = 0", 0), ("doc_id < 2", None)]
+)
 def test_few_labels_give_a_defined_score(spark, fit, apply, column, known, expected):
     docs, labels = labelled_quality(spark, 10, seed=1)
     for row in apply(docs, fit(docs, labels.filter(known))).collect():
@@ -63,7 +65,8 @@ def test_the_rules_count_as_plain_python_does(spark):
     texts = [
         *ODD_TEXTS,
         *(writer.text(count) for count in (*range(30), 20_000)),
-        *(" ".join(words) for words in (distinct, distinct[1:], distinct + ["r"] * 50, distinct + ["r"] * 51)),
+        *(" ".join(distinct[:count]) for count in (49, 50)),
+        *(" ".join(distinct + ["again"] * count) for count in (50, 51)),
     ]
     docs, labels = labelled_quality(spark, 0, seed=0)
     for row in rows_of(apply_quality_rules(documents(spark, texts), fit_ngram_model(docs, labels))):
@@ -71,18 +74,20 @@ def test_the_rules_count_as_plain_python_does(spark):
         words, lines = words_of(text), list(filter(words_of, text.split("\n")))
         windows = list(zip(words, words[1:], words[2:]))
         seen = Counter(windows)
-        repeats = {at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(3)}
+        repeats = {at + n for at, own in enumerate(windows) if seen[own] > 1 for n in range(3)}
         failed = len(words) < 50 or 2 * len(repeats) > len(words)
         assert (row["n_words"], row["word_chars"]) == (len(words), len("".join(words)))
         assert row["n_symbols"] == sum(map(text.count, "#*$%&|<>"))
-        assert (row["n_dup_lines"], row["n_repeat_words"]) == (len(lines) - len({*lines}), len(repeats))
+        assert row["n_dup_lines"] == len(lines) - len(set(lines))
+        assert row["n_repeat_words"] == len(repeats)
         assert (row["base_failed"], row["kept"]) == (failed, not failed)
 
 
 def test_the_rules_match_their_sql_and_the_labels_of_the_corpus(spark, data_root):
     folder = str(data_root / "sf0.01")
     verdicts = queries.quality_verdicts(spark, folder)
-    assert_same_rows(verdicts.drop("kept", "probability", "grade"), run_sql(folder, RULE_STATISTICS_SQL))
+    statistics = verdicts.drop("kept", "probability", "grade")
+    assert_same_rows(statistics, run_sql(folder, RULE_STATISTICS_SQL))
     passed = by_id(verdicts.filter("NOT base_failed"))
     labels = [row for row in read_table(folder, "labels") if row["doc_id"] in passed]
     assert np.mean([passed[row["doc_id"]]["kept"] == row["quality"] for row in labels]) > 0.99

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 
@@ -39,7 +40,7 @@ def surviving_words(texts: list[str | None], rule: SpanRule) -> list[list[str]]:
 @pytest.mark.parametrize(("rule", "batch"), [(SpanRule(), 10000), (SpanRule(2, 1, 12), 7)])
 def test_the_cuts_equal_those_of_a_search_over_all_runs(spark, rule, batch):
     writer = Writer(1)
-    stock = [writer.sentence(count) for count in (1, 1, 2, 5, 9, 12, 18, 33)] + ['Said "no."', "End"]
+    stock = [*map(writer.sentence, (1, 1, 2, 5, 9, 12, 18, 33)), 'Said "no."', "End"]
     texts = [
         "".join(writer.choice(stock) + writer.choice([" ", "\n", "\t "]) for _ in range(count))
         for count in writer.choices(range(12), k=120)
@@ -62,7 +63,8 @@ def test_a_passage_at_the_end_of_a_long_text_goes_and_its_lines_stay_apart(spark
     passage, long = writer.sentence(55), writer.text(20_000)
     texts = [f"{long} {passage}\n\nLast.", f"First.\n{passage}", passage, f"{passage} Rest.\n"]
     result = by_id(remove_repeated_passages(documents(spark, texts, ids=[4, -1, 5, 6])))
-    assert [result[n]["text"] for n in (4, -1, 5, 6)] == [f"{long}\n\nLast.", texts[1], "", "Rest.\n"]
+    expected = [f"{long}\n\nLast.", texts[1], "", "Rest.\n"]
+    assert [result[number]["text"] for number in (4, -1, 5, 6)] == expected
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -70,7 +72,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, [text, text, text, text, "Own.", None], ids=[1, 1, None, 2, 2, None])
     result = rows_of(remove_repeated_passages(with_clashing_columns(docs)))
     outcomes = [(1, text), (1, text), (None, ""), (2, ""), (2, "Own."), (None, None)]
-    assert sorted(((row["doc_id"], row["text"]) for row in result), key=str) == sorted(outcomes, key=str)
+    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(outcomes)
     assert all(row["cuts"] == row["row"] == row["a.b"] == "own" for row in result)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
     assert remove_repeated_passages(documents(spark, [None])).first().text is None

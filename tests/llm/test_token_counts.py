@@ -13,7 +13,8 @@ SEPARATOR = 0x0101
 @pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 7), (">u4", 64), ("<u2", 1 << 20)])
 def test_documents_are_found_again_across_any_blocks(spark, tmp_path, dtype, block_tokens):
     random, expected = np.random.default_rng(1), []
-    files = {"a b%20.bin": [0, 0, 6, 7, 900, 13, *random.integers(0, 30, 50)], "many": [0] * 5000, "none": []}
+    mixed = [0, 0, 6, 7, 900, 13, *random.integers(0, 30, 50)]
+    files = {"a b%20.bin": mixed, "many": [0] * 5000, "none": []}
     for name, lengths in files.items():
         tokens = []
         for number, length in enumerate(map(int, lengths)):

@@ -45,13 +45,13 @@ class Trees:
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Log potentials by state and feature, and by a child's kind, its parent's state and its own."""
+    """Log potentials by state and feature, and by a child's kind, parent's state and own state."""
 
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
     def marginals(self, trees: Trees) -> tuple[np.ndarray, np.ndarray, float]:
-        """Each node's state probabilities, those given its parent's state, and the log partition."""
+        """Each node's state chances, those given its parent's state, and the log partition."""
         beliefs = np.column_stack([of[trees.features].sum(axis=1) for of in self.node_weights])
         given_parent = np.exp(self.edge_weights)[trees.kind]
         for level in reversed(trees.levels):
@@ -130,7 +130,7 @@ def _extract(model: ContentModel, pages: pa.Array) -> Columns:
 
 
 def _labelled_nodes(pages: pa.Array, main_texts: pa.Array) -> Columns:
-    """Per page a matrix: each node's state, distance back to its parent, depth, kind and features."""
+    """Per page a matrix of each node's state, steps back to its parent, depth, kind, features."""
     forest = Forest(decoded(pages))
     is_content = np.zeros(len(forest.kind), bool)
     for (start, stop), main_text in zip(itertools.pairwise(forest.offsets), decoded(main_texts)):
@@ -169,7 +169,8 @@ def _most_likely_model(
             for chances in marginals.T.copy()
         ]
         pairs = marginals[trees.parent[children], :, None] * given_parent[children]
-        return np.concatenate([*of_nodes, np.bincount(edge_cells, pairs.ravel(), len(KINDS) * STATES**2)])
+        of_edges = np.bincount(edge_cells, pairs.ravel(), len(KINDS) * STATES**2)
+        return np.concatenate([*of_nodes, of_edges])
 
     certain = np.eye(STATES)[states]
     observed = counts(certain, certain[:, None])

@@ -18,7 +18,6 @@ Category = tuple[np.ndarray, int]
 _HEADINGS = [KIND_OF[f"h{level}"] for level in range(1, 7)]
 _PROSE = [KIND_OF[name] for name in ("p", "pre", "blockquote")]
 _ITEMS = [KIND_OF[name] for name in "ul ol li dl dt dd table tr td th".split()]
-_MIN_TITLE_MATCH = 8
 
 
 def node_features(forest: Forest) -> tuple[np.ndarray, int]:
@@ -135,7 +134,7 @@ def _headlines(
     """Mark the run of each page that is most likely its headline."""
     in_title = np.fromiter(
         (
-            len(text) >= min(_MIN_TITLE_MATCH, len(title)) and 3 * len(text) > len(title) and text in title
+            3 * len(text) > len(title) and text in title
             for text, title in zip(forest.texts, map(forest.titles.__getitem__, forest.page))
         ),
         bool,
@@ -143,7 +142,8 @@ def _headlines(
     tag = forest.kind[forest.parent]
     evidence = 2 * (tag == KIND_OF["h1"]) + np.isin(tag, _HEADINGS[:2]) + 2 * in_title
     is_candidate = is_text & (evidence > 0)
-    return _page_winners(forest, is_candidate * (evidence + (forest.link_chars < chars) + share_around))
+    scores = evidence + (forest.link_chars < chars) + share_around
+    return _page_winners(forest, is_candidate * scores)
 
 
 def _has_lookalikes(forest: Forest, chosen: np.ndarray) -> np.ndarray:

@@ -51,10 +51,10 @@ _CUE_WORDS = {
     Cue.HEADER: "brand branding hdr head header logo masthead topbar",
     Cue.FOOTER: "colophon contentinfo copyright foot footer ftr imprint legal",
     Cue.FORM: "contact form login newsletter search signup subscribe subscription",
-    Cue.SIDEBAR: "aside complementary popular rail recommended related side sidebar teaser trending "
-    "widget widgets",
-    Cue.MENU: "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination share "
-    "sharing skip social toolbar",
+    Cue.SIDEBAR: "aside complementary popular rail recommended related side sidebar teaser "
+    "trending widget widgets",
+    Cue.MENU: "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination "
+    "share sharing skip social toolbar",
     Cue.NOTICE: "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice "
     "notification overlay paywall popup privacy",
     Cue.ADVERT: "ad ads adsbygoogle adv advert advertisement advertising adverts banner promo "

@@ -1,9 +1,9 @@
 """Pack documents into training sequences by best-fit decreasing (Ding et al., 2024).
 
 A document is cut only if it is longer than a sequence: first into full windows, which leaves one
-remainder. The remainders are placed from the longest down, each into the open sequence that it fills
-best. That is a serial choice, so the documents are dealt into pools that tasks pack on their own.
-A pool of some thousand documents already leaves only a fraction of a percent as padding.
+remainder. The remainders are placed from the longest down, each into the open sequence that it
+fills best. That is a serial choice, so the documents are dealt into pools that tasks pack on their
+own. A pool of some thousand documents already leaves only a fraction of a percent as padding.
 
 Texts are shuffled once, before they are encoded, as they are smaller than their ids.
 """
@@ -131,7 +131,7 @@ def pack_documents(
 
 
 def part_file_number() -> Column:
-    """The number of the part file that a row is read from, or null. It tells a sorted table's order."""
+    """The number of the part file that a row is read from, which rises along a sorted table."""
     return F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("int")
 
 

@@ -76,7 +76,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     lengths = words.ends - words.starts
     upper, digit = words.between("A", "Z"), words.between("0", "9")
     stop, comma, emphasis = words.among("."), words.among(",;:"), words.among("!?")
-    usual = words.between("a", "z") | upper | digit | stop | comma | emphasis | words.among("'\"-()")
+    punctuation = stop | comma | emphasis | words.among("'\"-()")
+    usual = words.between("a", "z") | upper | digit | punctuation
     sizes = [words.counts, characters / count, words.counts / np.maximum(lines, 1)]
     shares = [
         words.count_bytes(upper) / characters,
@@ -106,7 +107,7 @@ def fit_quality_model(
     text_column: str = "text",
     label_column: str = "quality",
 ) -> QualityModel:
-    """Learn from the documents whose id has a label of 0 or 1; other labels and null ids are unused.
+    """Learn from the documents with a label of 0 or 1; other labels and null ids are unused.
 
     ``bandwidth`` is the kernel's width, relative to the typical distance of a document from the
     mean. Repeated rows count as often. If all labels agree, every document gets that label as its

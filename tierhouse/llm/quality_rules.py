@@ -115,7 +115,8 @@ def fit_ngram_model(
     sample = bounded_sample(marks.filter("id IS NOT NULL AND label IN (0, 1)"), "id", max_rows)
     texts = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"))
     examples = texts.join(F.broadcast(sample), "id").select("text", "label").distinct()
-    examples = materialize_as_parquet(examples.withColumn("held_out", lot("text") < _HELD_OUT_SHARE))
+    examples = examples.withColumn("held_out", lot("text") < _HELD_OUT_SHARE)
+    examples = materialize_as_parquet(examples)
 
     counts = examples.groupBy("label").agg(F.count_if("held_out").alias("out"), F.count("*"))
     counts = counts.collect()

@@ -58,7 +58,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document and where, in order of first use."""
     docs = DOCUMENTS.read(spark, data_dir)
-    sizes = materialize_as_parquet(docs.select("doc_id", "source", word_count("text").alias("size")))
+    size = word_count("text").alias("size")
+    sizes = materialize_as_parquet(docs.select("doc_id", "source", size))
     placed = with_positions(sizes, CURRICULUM, F.col("size"))
     return placed.selectExpr(
         "doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "positions"
@@ -85,10 +86,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, and its ids' checksum."""
     pieces = pack_documents(DOCUMENTS.read(spark, data_dir), standard_packing())
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return digested.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -107,9 +109,9 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, and whether its label was held out."""
     scored = score_quality(DOCUMENTS.read(spark, data_dir), standard_quality_model(spark, data_dir))
-    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
-    held_out = _held_out_for_quality()
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    held_out = _held_out_for_quality().alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted)
 
 
 def _held_out_for_quality() -> Column:

@@ -2,8 +2,8 @@
 
 An *entry* puts a ``node`` into a ``bucket``. Its ``load`` says how much of a tile it fills, and its
 ``group`` names nodes that are known to belong together and need no comparing. A crowded bucket is
-cut into slices, and each pair of slices is a tile. The slices of a group that holds most of a bucket
-do not meet each other, so a huge group of copies costs work in proportion to its size.
+cut into slices, and each pair of slices is a tile. The slices of a group that holds most of a
+bucket do not meet each other, so a huge group of copies costs work in proportion to its size.
 """
 
 from __future__ import annotations

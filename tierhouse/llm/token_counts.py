@@ -118,7 +118,8 @@ def _document_ends(
         content = file.read_at(size, first_byte)
     if len(content) < size:
         raise OSError(f"{path} is shorter than the {length} bytes that were listed")
-    separators = np.flatnonzero(np.frombuffer(content, layout.dtype, size // width) == layout.separator)
+    tokens = np.frombuffer(content, layout.dtype, size // width)
+    separators = np.flatnonzero(tokens == layout.separator)
     ends = separators + first_byte // width
     is_closed = len(ends) and (ends[-1] + 1) * width == length
     if first_byte + size == length and not is_closed:
