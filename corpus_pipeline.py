@@ -7,6 +7,8 @@ the Parquet files of its predecessor. The operators state what they do with odd
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tierhouse.llm.quality_classifier import drop_low_quality
 from tierhouse.llm.rows import packed_row, unpack_row
 from tierhouse.llm.substring_dedup import remove_repeated_passages
 from tierhouse.llm.words import word_count
-from tierhouse.runtime import new_work_folder
+from tierhouse.runtime import build_session, new_work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is scored as an empty one, and repeated rows stay or go together.
     """
-    return drop_low_quality(docs, queries.standard_quality_model(spark, sf_dir), queries.MIN_QUALITY)
+    model = queries.standard_quality_model(spark, sf_dir)
+    return drop_low_quality(docs, model, queries.MIN_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def follow_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sort the documents into training order, each from zero to three times, by its source's weight.
+    """Sort the documents into training order, each up to three times, by its source's weight.
 
     Null is a source of its own, and a document without words is never drawn.
     """
@@ -87,3 +90,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
