@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm import arrays
 from tierhouse.llm.batches import Columns, map_batches, map_groups
 from tierhouse.llm.tiles import deal_into_tiles, facing_rows, plan_buckets, roots_of
-from tierhouse.operators.components import connected_components
+from tierhouse.operators.components import component_labels
 from tierhouse.operators.keyed import latest_per_key, lookup
 from tierhouse.runtime import materialize_as_parquet
 
@@ -73,7 +73,7 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     cosine: float = 0.9,
     recall: float = 0.999,
-    slice_vectors: int = 512,
+    slice_vectors: int = 1024,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -82,8 +82,9 @@ def near_duplicate_vectors(
 
     Two vectors are linked if their cosine in double precision is ``cosine`` or more. A pair exactly
     at that threshold is found with the probability ``recall`` at any table size, and closer pairs
-    more surely. ``n_links`` counts a vector's own links, ``component_id`` is the smallest id that it
-    reaches, and ``kept`` marks that vector. A task compares about ``slice_vectors`` with as many.
+    more surely. ``n_links`` counts a vector's own links, ``component_id`` is the smallest id that
+    it reaches, and ``kept`` marks that vector. A task compares about ``slice_vectors`` with as
+    many.
 
     A vector links with nothing if it is null, empty or zero, or has a null or non-finite component,
     and never with one of another length. Rows that share an id are one vector, the greatest usable
@@ -98,7 +99,8 @@ def near_duplicate_vectors(
         """node IS NOT NULL AND exists(vector, x -> x != 0)
            AND forall(vector, x -> abs(double(x)) < double('inf'))"""
     )
-    hashing = HashTables.for_recall(cosine, recall, 4 * rows.count() / slice_vectors, seed)
+    # Comparing is far cheaper than shuffling, so buckets are meant to fill half a slice.
+    hashing = HashTables.for_recall(cosine, recall, 2 * rows.count() / slice_vectors, seed)
     points = materialize_as_parquet(
         map_batches(
             latest_per_key(usable, ["node"], ["vector"]),
@@ -113,7 +115,7 @@ def near_duplicate_vectors(
     within = lookup(balls, ball_sizes, ["pivot"], "inner").select("node", "links", "pivot")
     links = found.union(within)
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
+    components = component_labels(links.selectExpr("node AS a", "root AS b"))
     labelled = lookup(rows.select("node"), counts.join(components, "node"), ["node"])
     component = F.coalesce("component", "node")
     return labelled.select(
@@ -149,12 +151,13 @@ def _search(
     points: DataFrame, balls: DataFrame, hashing: HashTables, cosine: float, slice_vectors: int
 ) -> Iterator[DataFrame]:
     """For some tables at a time: the ``links`` that a ``node`` has in a tile, and its ``root``."""
-    entries = points.join(balls, "node", "left").selectExpr(
-        "node", "ifnull(pivot, node) AS group", "1 AS load", "posexplode(buckets) AS (table, bucket)"
-    )
+    grouped = points.join(balls, "node", "left").withColumn("group", F.coalesce("pivot", "node"))
     for first in range(0, hashing.tables, _TABLES_PER_PASS):
-        some = entries.filter(F.col("table").between(first, first + _TABLES_PER_PASS - 1))
-        tiles = deal_into_tiles(plan_buckets(some, slice_vectors))
+        some = F.posexplode(F.slice("buckets", first + 1, _TABLES_PER_PASS))
+        entries = grouped.select("node", "group", some).selectExpr(
+            "node", "group", "1 AS load", f"{first} + pos AS table", "col AS bucket"
+        )
+        tiles = deal_into_tiles(plan_buckets(entries, slice_vectors))
         yield materialize_as_parquet(
             map_groups(
                 tiles.join(points.drop("buckets"), "node"),
@@ -222,6 +225,6 @@ def _directions(hashing: HashTables, length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _same_cell_chance(ratio: float) -> float:
-    """How likely one projection puts two points into one cell, of ``ratio`` times their distance."""
+    """How likely a projection puts two points into one cell of ``ratio`` times their distance."""
     tail = math.sqrt(2 / math.pi) * -math.expm1(-(ratio**2) / 2) / ratio
     return math.erf(ratio / math.sqrt(2)) - tail
