@@ -15,7 +15,6 @@ def spark():
     values = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.ui.liveUpdate.period": "0",
         "spark.driver.memory": "4g",
         "spark.executorEnv.PYTHONPATH": str(PROJECT_ROOT),
     }

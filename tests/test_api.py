@@ -84,7 +84,8 @@ def test_live_downloads_are_archived_and_replayed_as_they_came(spark, tmp_path):
     archive, two = str(tmp_path / "archive"), [{"country": "a"}, {"country": "b"}]
     sources = [fake_source({("a", 2): 2, ("b", 3): 3}, slices=two), fake_source()]
     for number, source in enumerate(sources):
-        run_landing(spark, ArchivingApi(source, archive, day(number)), f"{tmp_path}/live", day(number))
+        archiving = ArchivingApi(source, archive, day(number))
+        run_landing(spark, archiving, f"{tmp_path}/live", day(number))
 
     replay = archived_download(spark, archive, day(0))
     assert not run_landing(spark, replay, f"{tmp_path}/again", day(0), needs_all=True)

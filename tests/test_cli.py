@@ -61,6 +61,24 @@ def test_history_commands(spark, call, tmp_path, capsys):
     assert compacted_table(spark, str(tmp_path / "output")).read().count() == 2
 
 
+def test_recovery_commands(spark, call, tmp_path):
+    record_api(tmp_path, listing("a", city=None), listing("b"))
+    write_parquet(tmp_path / "feed", [feed_record(1, 0, "a", city="Oru")], FEED_SCHEMA)
+    layers = "@bronze @silver @gold"
+    daily = f"daily @recorded @landing {layers} @archive @publish --needs-all --run-time 2025-05-03"
+    assert call(daily) == call(f"catch-up @feed {layers}") == 1
+    for line in (
+        f"replay @feed @landing {layers}",
+        "split @silver @valid @quarantine",
+        "release @bronze @valid @quarantine @gold",
+    ):
+        assert call(line) == 0
+    assert spark.read.parquet(f"{tmp_path}/publish").count() == 2
+    assert call(f"rollback {layers} --to 2025-05-02") == 0
+    assert call(f"cleanup {layers} --older-than 7") == 0
+    assert [row.city for row in spark.read.parquet(f"{tmp_path}/publish").collect()] == ["Oru"]
+
+
 def test_a_named_query_can_be_written(spark, call, messy_dir, tmp_path):
     assert call(f"query job_catalog --data {messy_dir} @output") == 0
     assert spark.read.parquet(str(tmp_path / "output")).count() == 50

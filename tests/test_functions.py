@@ -1,5 +1,6 @@
 import math
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,7 +189,7 @@ def test_a_body_cannot_break_out_of_its_envelope(spark):
         '[{"id":"a", 1: 2}]',
         '[{"id": 01}]',
     ]
-    for read in (documents.count_records, lambda body: documents.parse_records(body, RECORD_SCHEMA)):
+    for read in (documents.count_records, partial(documents.parse_records, schema=RECORD_SCHEMA)):
         assert apply(spark, read, bodies) == dict.fromkeys(bodies)
 
 

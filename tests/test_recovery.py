@@ -37,7 +37,7 @@ from tierhouse.plans.bronze import load_backlog, load_snapshot
 from tierhouse.plans.catch_up import catch_up, journal_table
 from tierhouse.plans.cleanup import clean_up, expired_table
 from tierhouse.plans.daily import run_daily
-from tierhouse.plans.lake import LakePaths, bronze_table, gold_table, silver_table
+from tierhouse.plans.lake import LAYERS, LakePaths, bronze_table, gold_table, silver_table
 from tierhouse.plans.landing import new_fields_table
 from tierhouse.plans.release import release_quarantine
 from tierhouse.plans.replay import replay_late_snapshots
@@ -100,6 +100,14 @@ def test_catching_up_after_a_backfill_and_a_rollback_journals_only_its_own_runs(
     assert_same_rows(bronze_table(spark, layers[0]).read(), complete)
 
 
+def test_a_silver_that_still_holds_an_undone_run_is_noticed(spark, layers):
+    catch_up(moves(spark, "A", "Wrong"), *layers)
+    maintenance.roll_back(spark, layers[0], day(0))
+    with pytest.raises(JobError, match="roll both layers back"):
+        catch_up(moves(spark, "A", "B"), *layers)
+    assert journal_table(spark, layers[0]).size() == 1
+
+
 def test_a_run_without_updates_leaves_all_files_in_place(spark, paths, run):
     def files() -> set[str]:
         tables = (bronze_table(spark, paths.bronze), silver_table(spark, paths.silver))
@@ -119,7 +127,8 @@ def test_a_run_without_updates_leaves_all_files_in_place(spark, paths, run):
 def test_the_daily_run_can_demand_a_whole_download_and_unique_ids(spark, paths, layers, run):
     report = run(0, listing("a"), also=(request(2, 1, None, status=None),), needs_all=True)
     assert isinstance(report.error, IncompleteFetchError)
-    assert isinstance(run(0, listing("a"), listing("a"), refuse_repeats=True).error, DuplicateKeyError)
+    report = run(0, listing("a"), listing("a"), refuse_repeats=True)
+    assert isinstance(report.error, DuplicateKeyError)
     twice = moves(spark, "A").union(moves(spark, "A"))
     with pytest.raises(DuplicateKeyError):
         catch_up(twice, *layers, refuse_repeats=True)
@@ -129,7 +138,7 @@ def test_the_daily_run_can_demand_a_whole_download_and_unique_ids(spark, paths,
 
 
 def test_a_replay_equals_the_runs_made_in_order(spark, messy_dir):
-    bronze, silver = read_table(messy_dir, "brewery_bronze"), read_table(messy_dir, "brewery_silver")
+    bronze, silver = (read_table(messy_dir, f"brewery_{layer}") for layer in ("bronze", "silver"))
     landed = [
         {**row, "record_no": (row["fetch_id"], row["page"], row["position"])}
         for row in run_sql(messy_dir, load_sql("raw_landing"))
@@ -156,7 +165,8 @@ def test_a_stopped_replay_is_finished_by_the_next_and_then_changes_nothing(spark
         replay_late_snapshots(feed, paths)
     assert [made.time for made in replay_late_snapshots(feed, paths)] == [day(1), day(3), day(4)]
 
-    expected = [version("a", 0, 1, city="A"), version("a", 1, 4, city="B"), version("a", 4, city="C")]
+    periods = {"A": (0, 1), "B": (1, 4), "C": (4, None)}
+    expected = [version("a", *period, city=city) for city, period in periods.items()]
     assert_same_rows(bronze.read(), [*expected, version("gone", 3, 4)])
     assert cities_in(gold_table(spark, paths.gold)) == ["C", "Elby"]
     finished = bronze.latest(), silver.latest()
@@ -209,7 +219,7 @@ def test_a_stopped_release_neither_loses_nor_doubles_a_row(spark, paths, tmp_pat
 def test_new_fields_are_tracked_from_their_first_value_on(spark, paths, run):
     run(0, listing("a"), listing("b"))
     run(1, listing("a", taps=4), listing("b", taps="", Taps=None), track_new_fields=True)
-    assert rows_of(new_fields_table(spark, paths.landing).read()) == [{"field": "taps", "records": 2}]
+    assert new_fields_table(spark, paths.landing).read().collect() == [("taps", 2)]
     load_snapshot(frame(spark, [feed_record(1, 2, "a")], FEED_SCHEMA), paths.bronze, day(2))
     run(3, listing("a", taps=4, Taps=[1]), listing("b")).raise_on_failure()
     run(4, listing("a", Taps=[1], taps="4")).raise_on_failure()
@@ -259,7 +269,8 @@ def test_every_gold_job_keeps_the_published_path_current(spark, paths, run, tmp_
     gold.run_gold(spark, paths.silver, paths.gold, published_path=f"{tmp_path}/published")
     run(1, listing("b", country="01"))
     assert published() == [("01", "Elby", 2)]
-    load_snapshot(frame(spark, [feed_record(1, 2, "c", country="01")], FEED_SCHEMA), paths.bronze, day(2))
+    records = frame(spark, [feed_record(1, 2, "c", country="01")], FEED_SCHEMA)
+    load_snapshot(records, paths.bronze, day(2))
     gold.refresh_country(spark, paths.bronze, paths.gold, "01")
     assert published() == [("01", "Elby", 3)]
     with pytest.raises(JobError):
@@ -294,7 +305,7 @@ def test_all_rows_survive_the_removal_of_what_a_cleanup_lists(spark, paths, run)
         run(number, listing(key, name=str(number)))
     with stop_before_commit(paths.silver):
         run(4, listing("d"))
-    tables = {"bronze": bronze_table(spark, paths.bronze), "silver": silver_table(spark, paths.silver)}
+    tables = {layer: LAYERS[layer](spark, getattr(paths, layer)) for layer in ("bronze", "silver")}
     before = {name: rows_of(table.read()) for name, table in tables.items()}
 
     recent = clean_up(spark, tables, timedelta(days=1)).collect()

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, final_plan, frame, settings, shuffled_bytes
+from tests.support import day, final_plan, frame, settings, shuffle_files
 from tierhouse.catalog import all_queries
 from tierhouse.functions.times import moment
 from tierhouse.listings import FEED_SCHEMA
@@ -120,7 +120,8 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
 
 def test_a_small_merge_shuffles_no_attributes_of_unchanged_rows(spark, tmp_path):
     def snapshot(changed: int):
-        noise = "array_join(transform(sequence(0, 15), part -> sha2(string(16 * id + part), 256)), '')"
+        parts = "transform(sequence(0, 15), part -> sha2(string(16 * id + part), 256))"
+        noise = f"array_join({parts}, '')"
         values = [f"{noise} AS name", f"if(id < {changed}, 'Oru', 'Elby') AS city"]
         rows = spark.range(5000).selectExpr("id AS record_no", "string(id) AS id", *values)
         return frame(spark, [], FEED_SCHEMA).unionByName(rows, allowMissingColumns=True)
@@ -132,9 +133,10 @@ def test_a_small_merge_shuffles_no_attributes_of_unchanged_rows(spark, tmp_path)
 
     run(0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        before = shuffled_bytes(spark)
+        before = shuffle_files(spark)
         run(1)
-    assert 0 < shuffled_bytes(spark) - before < 5000 * 1024 / 4
+    shuffled = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    assert 0 < shuffled < 5000 * 1024 / 4
 
 
 @pytest.mark.usefixtures("as_if_large")

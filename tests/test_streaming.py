@@ -151,7 +151,8 @@ def test_a_late_record_fits_into_a_history_that_batch_jobs_built(spark, target,
 
 def test_a_record_from_before_the_last_batch_run_is_refused(spark, target, tmp_path):
     for number in (1, 3, 4):
-        load_snapshot(frame(spark, [feed_record(number, number, "a")], FEED_SCHEMA), target, day(number))
+        snapshot = frame(spark, [feed_record(number, number, "a")], FEED_SCHEMA)
+        load_snapshot(snapshot, target, day(number))
     late, new = feed_record(8, 2, "a", city="Late"), feed_record(9, 5, "b")
     landing, runner = str(tmp_path / "landing"), StreamRunner(str(tmp_path / "checkpoint"))
     land_json(frame(spark, [late, new], FEED_SCHEMA), landing)

@@ -1,3 +1,3 @@
 """Bronze, silver and gold tables from a paged directory API, built with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

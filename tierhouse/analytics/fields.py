@@ -14,7 +14,8 @@ from tierhouse.operators.keyed import lookup
 from tierhouse.runtime import report_frame
 
 _PLAN_COLUMNS = """
-    country string, calling_code string, national_length int, trunk_prefix string, exit_prefix string
+    country string, calling_code string, national_length int,
+    trunk_prefix string, exit_prefix string
 """
 # A few zeros after the calling code are more likely slips than the country's rule.
 _MIN_KEPT_ZEROS = 3
@@ -72,10 +73,10 @@ def international_phones(listings: DataFrame, calling_codes: DataFrame | None =
     """Each listing's phone as a true E.164 number, with its extension kept apart.
 
     ``calling_codes`` has one row per ``country`` with its ``calling_code``, and optionally its
-    ``national_length``, ``trunk_prefix`` ('' for none) and ``exit_prefix``. By default it is learned
-    from the listings. ``status`` is ``international`` or ``national`` for a converted phone, or says
-    why ``e164`` is null. It is ``ambiguous`` if what is known of the country does not tell whether
-    the first digits are a prefix or part of the number.
+    ``national_length``, ``trunk_prefix`` ('' for none) and ``exit_prefix``. By default it is
+    learned from the listings. ``status`` is ``international`` or ``national`` for a converted
+    phone, or says why ``e164`` is null. It is ``ambiguous`` if what is known of the country does
+    not tell whether the first digits are a prefix or part of the number.
     """
     if calling_codes is None:
         calling_codes = learn_calling_codes(listings)
@@ -92,7 +93,7 @@ def international_phones(listings: DataFrame, calling_codes: DataFrame | None =
     parts = (
         lookup(rows.withColumn("_country", _country_name()), plans, ["_country"])
         .withColumns({"abroad": after_exit, "digits": phones.phone_digits(dialled)})
-        .withColumn("number", F.when(F.isnull("abroad"), _from_national()).otherwise(_from_abroad()))
+        .withColumn("number", F.nvl2("abroad", _from_abroad(), _from_national()))
     )
     verdict = phones.digits_verdict(F.col("number"))
     status = (
@@ -121,7 +122,8 @@ def _from_national() -> Column:
     after_code = phones.without_prefix(digits, "calling_code")
     may_hold_code = after_code.isNotNull() & ~F.equal_null("trunk_prefix", "calling_code")
     by_length = F.coalesce(_if_usual_length(digits), _if_usual_length(after_code))
-    return F.concat("calling_code", F.when(may_hold_code, by_length).otherwise(_without_trunk(digits)))
+    national = F.when(may_hold_code, by_length).otherwise(_without_trunk(digits))
+    return F.concat("calling_code", national)
 
 
 def _from_abroad() -> Column:

@@ -83,7 +83,7 @@ def undeclared_fields(body: Column | str, schema: StructType) -> Column:
                     found[key] = value if is_text else re.sub(_STRING_OR_SPACE, r"\1", text[at:end])
                 at = skip(text, end).end()
             pairs = (pair for pair in found.items() if pair[1] is not None)
-            objects.append([tuple(part.encode(errors="replace") for part in pair) for pair in pairs])
+            objects.append([tuple(of.encode(errors="replace") for of in pair) for pair in pairs])
             at = skip(text, at + 1).end()
         return objects
 
@@ -126,7 +126,7 @@ def _with_seal(schema: StructType) -> StructType:
 
 
 def _objects(body: Column | str, element: StructType | MapType) -> Column:
-    """Parse the body as the first item of a list. Only if it is one value is the seal the second."""
+    """Parse the body as the first item of a list. The seal is second only if it is one value."""
     damage = _STRICT_JSON["columnNameOfCorruptRecord"]
     envelope_type = StructType().add(_SEAL, ArrayType(ArrayType(element))).add(damage, StringType())
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',[{{"{_SEAL}":""}}]]}}'))

@@ -42,7 +42,8 @@ def forecast_durations(runs: DataFrame, trained_before: datetime) -> DataFrame:
         coming = lookup(coming, training.groupBy(JOB).agg(level), [JOB])
         seconds = F.exp(F.coalesce("level", F.lit(usual_level)) + effect)
         # Centuries of drift would leave the range of positive doubles.
-        predicted = F.least(F.greatest(seconds, F.lit(sys.float_info.min)), F.lit(sys.float_info.max))
+        least, most = F.lit(sys.float_info.min), F.lit(sys.float_info.max)
+        predicted = F.least(F.greatest(seconds, least), most)
     return coming.select("id", JOB, "actual_seconds", predicted.alias("predicted_seconds"))
 
 

@@ -1,9 +1,9 @@
 """Type 2 history: one row per version of a key, valid from its start up to its exclusive end.
 
-A merge is a function from the open rows and the new records to a change. Closes and inserts have one
-run time, so the versions of a key touch without a gap and can be committed together. Closed rows
-are never read, and what changes is decided on keys and digests, so attributes are shuffled only for
-the records that are inserted.
+A merge is a function from the open rows and the new records to a change. Closes and inserts have
+one run time, so the versions of a key touch without a gap and can be committed together. Closed
+rows are never read, and what changes is decided on keys and digests, so attributes are shuffled
+only for the records that are inserted.
 """
 
 from __future__ import annotations

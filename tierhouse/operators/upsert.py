@@ -56,7 +56,8 @@ def upsert(
     # take part in the remaining steps.
     written = stored.filter(F.isnotnull(key)).select(key, UPDATED)
     times = written.unionByName(source.select(key, changed_at), allowMissingColumns=True)
-    keys = times.groupBy(key).agg(F.min(UPDATED).alias("_written"), F.max(changed_at).alias(changed_at))
+    oldest, newest = F.min(UPDATED).alias("_written"), F.max(changed_at).alias(changed_at)
+    keys = times.groupBy(key).agg(oldest, newest)
     keys = measure(keys.filter(is_news).drop(changed_at))
     news = materialize(lookup(sent, keys.join_side, [key], "inner").filter(is_news))
     candidates, disputed = news.filter(~unknown), F.isnotnull("_disputed_at")

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.times import moment
 from tierhouse.listings import BATCH
-from tierhouse.plans.bronze import load_snapshot
+from tierhouse.plans.bronze import apply_run
 from tierhouse.plans.gold import run_gold
-from tierhouse.plans.lake import report_path
+from tierhouse.plans.lake import bronze_table, report_path
 from tierhouse.plans.silver import run_silver
 from tierhouse.plans.validation import run_validation
 from tierhouse.runtime import report_frame
@@ -54,7 +54,7 @@ def catch_up(
     for snapshot in snapshots(feed):
         if finished.applied(run := Run(snapshot.run_time)):
             continue
-        bronze = load_snapshot(snapshot.records, bronze_path, run.time, refuse_repeats=refuse_repeats)
+        bronze = apply_run(snapshot.records, bronze_table(spark, bronze_path), run, refuse_repeats)
         if bronze.runs_after(run) or not bronze.applied(run).counts:
             logger.warning("Another job has merged %s; it is not journalled", run)
             continue

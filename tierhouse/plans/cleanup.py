@@ -21,7 +21,8 @@ _REPORT_COLUMNS = """
 
 def expired_table(spark: SparkSession, table_path: str) -> Table:
     """The folders that the last cleanup found expired."""
-    return Table(spark, report_path(table_path, "expired"), StructType.fromDDL("path string, bytes long"))
+    schema = StructType.fromDDL("path string, bytes long")
+    return Table(spark, report_path(table_path, "expired"), schema)
 
 
 def clean_up(

@@ -79,7 +79,7 @@ def run_daily(
 ) -> RunReport:
     """Run the steps in order until one refuses its data. Tables written before that stay.
 
-    The ``bronze_options``, such as ``needs_all`` and ``refuse_repeats``, are those of ``run_bronze``.
+    The ``bronze_options``, such as ``needs_all``, are those of ``run_bronze``.
     """
     if on_invalid is not OnInvalid.STOP and not paths.quarantine:
         raise JobError(f"A quarantine path is needed to {on_invalid.value} invalid rows")

@@ -67,7 +67,8 @@ def run_landing(
         return False
 
     others, widening = (NEW_FIELDS, NEW_FIELDS_COLUMN) if all_keys else (None, None)
-    landing.reset(fetched_records(log, pages, report.read(), RECORD_SCHEMA, others), progress, widening)
+    records = fetched_records(log, pages, report.read(), RECORD_SCHEMA, others)
+    landing.reset(records, progress, widening)
     if all_keys:
         fields = landing.read().select(F.explode(F.map_keys(NEW_FIELDS)).alias("field"))
         new_fields_table(spark, landing_path).overwrite(count_by(fields, ["field"], "records"))

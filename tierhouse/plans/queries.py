@@ -108,7 +108,7 @@ def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_snapshot_replay(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Bronze, with each id's silver rows, after the waiting snapshots came later than a daily run."""
+    """Bronze, with each id's silver rows, after snapshots came later than a newer daily run."""
     paths = stored_lake(spark, data_dir)
     run_daily(spark, recorded_api(data_dir), paths, run_time)
     replay_late_snapshots(FEED.read(spark, data_dir), paths)
@@ -123,7 +123,7 @@ def late_snapshot_replay(
 def lake_cleanup(
     spark: SparkSession, data_dir: str, older_than: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Per layer, after a week of runs: the files that folding saves, and the writes that expired."""
+    """Per layer, after a week of runs: the files that folding saves, and the expired writes."""
     paths = stored_lake(spark, data_dir)
     catch_up(FEED.read(spark, data_dir), paths.bronze, paths.silver, paths.gold)
     tables = {layer: table(spark, getattr(paths, layer)) for layer, table in LAYERS.items()}
@@ -307,7 +307,8 @@ def silver_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver row after the quarantine was worked off: valid, released or still quarantined."""
-    paths, valid = stored_lake(spark, data_dir), silver_table(spark, new_work_folder(spark, "valid"))
+    paths = stored_lake(spark, data_dir)
+    valid = silver_table(spark, new_work_folder(spark, "valid"))
     validation.split_silver(spark, paths.silver, valid.path, paths.quarantine)
     never_held = valid.latest()
     release_quarantine(spark, paths.bronze, valid.path, paths.quarantine, paths.gold)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tierhouse.errors import JobError
 from tierhouse.functions.rows import digest
 from tierhouse.functions.times import moment
 from tierhouse.listings import CLEAN_SCHEMA, COORDINATES, KEY, clean
@@ -38,11 +39,14 @@ def run_silver(
     """Clean the open bronze rows and upsert them into silver, creating it if need be.
 
     Fails if bronze is missing or has no open row, or if silver has had a later run but not this
-    one. Making a run again changes nothing. The commit counts the rows ``inserted`` and ``updated``.
+    one. Making a run again changes nothing. The commit counts the rows ``inserted`` and
+    ``updated``.
     """
     silver, bronze = silver_table(spark, silver_path), bronze_table(spark, bronze_path)
     stored, run = silver.latest(), _run_at(bronze, run_time)
     if not silver.is_due(run, stored):
+        if stored.applied(run).settings != run.settings:
+            raise JobError(f"{silver_path} had {run} before bronze did; roll both layers back")
         return stored
     if not stored.holds_table:
         return rebuild_silver(spark, bronze_path, silver_path, run_time)
@@ -93,8 +97,8 @@ def plan_refresh(silver: DataFrame, open_rows: DataFrame, run_time: datetime) ->
 
 def _run_at(bronze: HistoryTable, time: datetime) -> Run:
     """The run that a refresh belongs to: the last that bronze had at this time, if any."""
-    sources = [run.source for run in bronze.latest().runs if run.time == time]
-    return Run(time, sources[-1] if sources else API)
+    *_, merged = [Run(time, API), *(run for run in bronze.latest().runs if run.time == time)]
+    return Run(time, merged.source, {"bronze": merged.version})
 
 
 def _open_rows(bronze: HistoryTable) -> DataFrame:

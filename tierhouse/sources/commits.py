@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 
+from tierhouse.errors import JobError
+
 # Where the records of a run come from. Of two runs at one time, that of the API is the later.
 FEED = "feed"
 API = "api"
@@ -70,10 +72,12 @@ class Commit:
     @classmethod
     def from_json(cls, text: str) -> Commit:
         values = json.loads(text)
+        if "long_values" not in values:
+            raise JobError("This table has the folders of version 0.1; export it, and adopt that")
         for name in ("runs", "undone"):
             values[name] = tuple(
                 Run(**{**run, "time": datetime.fromisoformat(run["time"])})
-                for run in values.get(name, ())
+                for run in values[name]
             )
         return cls(**{**values, "folders": tuple(values["folders"])})
 

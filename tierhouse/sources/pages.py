@@ -114,7 +114,8 @@ def fetched_records(
     answers = pages.join(complete, F.expr("fetch_id = complete_id AND page < last_page"), "semi")
     records, columns = parse_records("body", schema), ["col.*"]
     if others:
-        records = F.arrays_zip(records.alias("known"), undeclared_fields("body", schema).alias(others))
+        undeclared = undeclared_fields("body", schema).alias(others)
+        records = F.arrays_zip(records.alias("known"), undeclared)
         columns = ["col.known.*", f"col.{others}"]
     return (
         log.join(answers, list(DOCUMENT), "semi")

@@ -22,7 +22,8 @@ def folder_key(column: str) -> Column:
     return F.expr(
         f"""CASE WHEN {column} IS NULL THEN '~null'
                  WHEN {column} = '' THEN '~empty'
-                 WHEN octet_length({column}) > {_MAX_VALUE_BYTES} THEN '{_LONG}' || sha2({column}, 256)
+                 WHEN octet_length({column}) > {_MAX_VALUE_BYTES}
+                     THEN '{_LONG}' || sha2({column}, 256)
                  ELSE {spelled} END"""
     )
 

@@ -228,7 +228,8 @@ class Table:
         if not (touched := [file for file in small if per_partition[_partition_of(file)] > 1]):
             return base
         rows = self._balanced(self._scan(replace(base, folders=touched)).drop("_file"))
-        return self._commit(base, rows.withColumn("_added", F.lit(False)), self._without(base, touched))
+        rows = rows.withColumn("_added", F.lit(False))
+        return self._commit(base, rows, self._without(base, touched))
 
     def files(self, commit: Commit) -> list[str]:
         """The data files of a commit that lie in the table's own folder, relative to it."""
@@ -239,7 +240,7 @@ class Table:
         return all(map(self._folder.has, commit.folders))
 
     def unused_folders(self, since: datetime | None = None) -> list[str]:
-        """The superseded and unfinished writes; with ``since``, those unused from that UTC time on."""
+        """Superseded and unfinished writes; with ``since``, those unused from that UTC time on."""
         commits = [self.latest()]
         while since and commits[-1].version and self._committed_at(commits[-1]) >= since:
             commits.append(self.commit(commits[-1].version - 1))
@@ -338,7 +339,8 @@ class Table:
 
     def _rewrite(self, base: Commit, affected: Transform, change: Transform, **options) -> Commit:
         if not base.folders:
-            return self._commit(base, self._balanced(change(self._read_or_empty(base))), [], **options)
+            rows = self._balanced(change(self._read_or_empty(base)))
+            return self._commit(base, rows, [], **options)
         touched = self._files_with(affected, base)
         rows = self._balanced(change(self._read(replace(base, folders=touched))))
         return self._commit(base, rows, self._without(base, touched), **options)
@@ -354,7 +356,7 @@ class Table:
         allow_empty: bool = True,
         based_on: Commit | None = None,
     ) -> Commit:
-        """Write rows beside the ``kept`` files. ``_added`` marks those that replace no stored row."""
+        """Write rows beside the ``kept`` files. ``_added`` marks those that replace no row."""
         if progress and base.covers(progress):
             logger.info("%s already covers %s", self.path, progress)
             return base
@@ -370,11 +372,12 @@ class Table:
         size = seen["rows"]
         if kept:
             size = None if None in (base.size, added) else base.size + added
-        own_counts = {**seen, "rows": size} if len(runs) == 1 else {}
+        own_counts = seen if len(runs) == 1 else {}
+        reached = {progress.writer: progress.position} if progress else {}
         commit = Commit(
             version,
             (*kept, folder),
-            progress={**base.progress, **({progress.writer: progress.position} if progress else {})},
+            progress={**base.progress, **reached},
             counts=seen,
             size=size,
             long_values={**(base.long_values if kept else {}), **dict(long_values)},
@@ -453,7 +456,10 @@ class HistoryTable(Table):
             versions = change(rows.filter(unsettled)).unionByName(rows.filter(~unsettled))
             return versions.withColumn("validity", validity)
 
-        return self.rewrite(lambda rows: affected(rows.filter(recent & unsettled)), revised, **options)
+        def with_altered_rows(rows: DataFrame) -> DataFrame:
+            return affected(rows.filter(recent & unsettled))
+
+        return self.rewrite(with_altered_rows, revised, **options)
 
     def replace_partition(self, rows: DataFrame, value: str | None, **options) -> Commit:
         raise JobError("The versions of a key span partitions and cannot be replaced by partition")
