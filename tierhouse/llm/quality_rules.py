@@ -8,6 +8,7 @@ probability mean the same for every model.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +33,7 @@ _HELD_OUT_SHARE = 0.25
 # A label counts for calibration from this many held-out rows on.
 _MIN_HELD_OUT = 3
 _ITERATIONS = 30
+_ROWS_PER_TASK = 2000
 _CERTAIN_ODDS = 20.0
 
 
@@ -185,7 +187,9 @@ def _regression(examples: DataFrame, features: NgramFeatures, penalty: float) ->
         StructType().add("features", VectorUDT()).add("label", "double"),
     )
     learner = LogisticRegression(maxIter=_ITERATIONS, regParam=penalty, standardization=False)
-    fitted = learner.fit(vectors)
+    # Each task returns a whole gradient in every iteration, so it should have many rows.
+    tasks = math.ceil(examples.count() / _ROWS_PER_TASK)
+    fitted = learner.fit(materialize_as_parquet(vectors).coalesce(tasks))
     return NgramModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
