@@ -14,85 +14,128 @@ from tierhouse.llm.html_tree import KIND_OF, KINDS, TEXT, Cue, Forest
 
 # A category is its values and how many different ones there can be.
 Category = tuple[np.ndarray, int]
+Cross = list[Category]
 
+_FRAMES = [KIND_OF["article"], KIND_OF["main"]]
 _HEADINGS = [KIND_OF[f"h{level}"] for level in range(1, 7)]
 _PROSE = [KIND_OF[name] for name in ("p", "pre", "blockquote")]
 _ITEMS = [KIND_OF[name] for name in "ul ol li dl dt dd table tr td th".split()]
+_STOPS = tuple(".!?…。")
 
 
 def node_features(forest: Forest) -> tuple[np.ndarray, int]:
-    """For each node the numbers of the features that it has, and how many features exist."""
-    is_text = forest.kind == TEXT
-    nodes = np.arange(len(is_text))
-    parent, root = np.where(forest.parent < 0, nodes, forest.parent), forest.offsets[forest.page]
-    element = np.where(is_text, parent, nodes)
-    own_chars = np.fromiter(map(len, forest.texts), np.int64, len(nodes))
-    chars, linked, runs = map(forest.summed_up, (own_chars, forest.link_chars, is_text))
-    plain = chars - linked
-    page_share = plain / np.maximum(plain[root], 1)
-
-    # A unit is the largest subtree with just one run of text; its box is the element around it.
-    box = forest.nearest(runs > 1)
-    prose = np.bincount(box, (own_chars - forest.link_chars) * is_text, len(nodes))
-    prose_rank = prose / np.maximum(_page_maxima(forest, prose)[forest.page], 1)
-    best_box = _page_winners(forest, prose)
-    headline = _headlines(forest, is_text, own_chars, page_share[box])
-    holds_headline, holds_best = (forest.summed_up(node) > 0 for node in (headline, best_box))
-
-    fenced = forest.nearest(forest.cue > Cue.CONTENT)
-    hinted = forest.nearest(forest.cue >= Cue.CONTENT)
-    framed = forest.nearest(np.isin(forest.kind, [KIND_OF["article"], KIND_OF["main"]]))
-    listed = forest.nearest(_has_lookalikes(forest, runs > 1))
-    # The child through which a node hangs off the path from its page to the best box.
-    branch = forest.nearest(holds_best[parent])
-    first_run = np.minimum.accumulate(np.where(is_text, nodes, len(nodes) - 1)[::-1])[::-1]
-
-    roles = sum(n * np.isin(forest.kind, of) for n, of in enumerate((_HEADINGS, _PROSE, _ITEMS), 1))
-    ends_sentence = np.fromiter((text.endswith(tuple(".!?…。")) for text in forest.texts), bool)
-    link_share = linked / np.maximum(chars, 1)
-
-    def at(where: np.ndarray, category: Category) -> Category:
-        return category[0][where], category[1]
-
-    text, role = _flag(is_text), (roles[element], 4)
-    kind, cue = (forest.kind, len(KINDS)), (forest.cue, len(Cue))
-    size = _steps(chars, 8, 20, 45, 90, 180, 400, 1000)
-    share, links = _steps(page_share, 0.05, 0.2, 0.5, 0.85), _steps(link_share, 0.01, 0.2, 0.5, 0.9)
-    run_count, rank = _steps(runs, 2, 3, 4, 8), _steps(prose_rank[box], 0.1, 0.3, 0.6, 1)
-    by_headline = _side(forest, headline, holds_headline)
-    by_best = _side(forest, best_box, holds_best)
-    near_headline = _distance(forest, headline, holds_headline, runs)
-    near_best = _distance(forest, best_box, holds_best, runs)
-    inside_frame, in_list = _flag(framed != root), _flag(listed != root)
-    page_has_frame = at(root, _flag(forest.summed_up(framed != root) > 0))
-    crosses = [
-        [text, at(element, kind)],
-        [text, role, size, _flag(ends_sentence)],
-        [text, role, links, run_count],
-        [text, role, at(element, cue), rank],
-        [cue, share, _flag(holds_headline), _flag(holds_best)],
-        [text, at(hinted, cue), at(hinted, _flag(holds_headline)), role],
-        [text, at(fenced, cue), at(fenced, _flag(holds_headline)), at(fenced, _flag(holds_best))],
-        [text, at(fenced, cue), inside_frame, page_has_frame],
-        [text, _flag(headline), role, at(fenced, _flag(framed != root))],
-        [text, by_headline, near_headline, role],
-        [text, by_best, near_best, by_headline],
-        [text, near_headline, near_best, rank],
-        [text, in_list, at(first_run[listed], role), at(first_run[listed], size)],
-        [text, at(first_run[box], role), at(first_run[box], links), at(box, run_count), in_list],
-        [text, at(branch, role), at(branch, links), at(branch, run_count), near_best],
-        [text, at(branch, cue), at(branch, role), _flag(best_box[parent[branch]])],
-        [text, at(branch, kind), at(branch, inside_frame), by_best],
-        [text, at(box, links), _steps((chars / np.maximum(runs, 1))[box], 15, 40, 80, 160)],
-    ]
-    columns, count = [], 0
-    for cross in crosses:
-        values, sizes = zip(*cross)
+    """For each node the numbers of the features that it has, and how many features exist.
+
+    A feature is one combination of some categories. Runs of text and elements never share one.
+    """
+    nodes, columns, count = _Nodes(forest), [], 0
+    for cross in (*nodes.looks(), *nodes.hints(), *nodes.places(), *nodes.neighbours()):
+        values, sizes = zip(_flag(nodes.is_text), *cross)
         columns.append(count + np.ravel_multi_index(values, sizes))
         count += math.prod(sizes)
     return np.column_stack(columns).astype(np.int32), count
 
 
+class _Nodes:
+    """Measures of all nodes, and the categories that are crossed into features.
+
+    The *box* of a node is the closest element, itself included, that holds several runs of text.
+    The *best box* of a page has the most text of its own outside links.
+    """
+
+    def __init__(self, forest: Forest) -> None:
+        self.forest, self.is_text = forest, forest.kind == TEXT
+        self.index = np.arange(len(forest.kind))
+        self.parent = np.where(forest.parent < 0, self.index, forest.parent)
+        self.root = forest.offsets[forest.page]
+        self.element = np.where(self.is_text, self.parent, self.index)
+
+        own_chars = np.fromiter(map(len, forest.texts), np.int64, len(self.index))
+        self.chars, linked = forest.summed_up(own_chars), forest.summed_up(forest.link_chars)
+        self.runs = forest.summed_up(self.is_text)
+        plain = self.chars - linked
+        self.page_share = plain / np.maximum(plain[self.root], 1)
+
+        self.box = forest.nearest(self.runs > 1)
+        prose = np.bincount(self.box, own_chars - forest.link_chars, len(self.index))
+        self.best_box = _page_winners(forest, prose)
+        self.headline = _headlines(forest, self.is_text, own_chars, self.page_share[self.box])
+        self.holds_best = forest.summed_up(self.best_box) > 0
+        self.holds_headline = forest.summed_up(self.headline) > 0
+        self.in_frame = forest.nearest(np.isin(forest.kind, _FRAMES)) != self.root
+
+        self.kind, self.cue = (forest.kind, len(KINDS)), (forest.cue, len(Cue))
+        roles = [np.isin(forest.kind, kinds) for kinds in (_HEADINGS, _PROSE, _ITEMS)]
+        self.role = np.select(roles, [1, 2, 3])[self.element], 4
+        self.size = _steps(self.chars, 8, 20, 45, 90, 180, 400, 1000)
+        self.links = _steps(linked / np.maximum(self.chars, 1), 0.01, 0.2, 0.5, 0.9)
+        self.run_count = _steps(self.runs, 2, 3, 4, 8)
+        of_best = prose / np.maximum(_page_maxima(forest, prose)[forest.page], 1)
+        self.box_rank = _steps(of_best[self.box], 0.1, 0.3, 0.6, 1)
+        self.by_best = _side(forest, self.best_box, self.holds_best)
+        self.near_best = _distance(forest, self.best_box, self.holds_best, self.runs)
+
+    def looks(self) -> list[Cross]:
+        """A node's own tag, length, punctuation and links."""
+        stops = np.fromiter((text.endswith(_STOPS) for text in self.forest.texts), bool)
+        return [
+            [_at(self.element, self.kind)],
+            [self.role, self.size, _flag(stops)],
+            [self.role, self.links, self.run_count],
+            [self.role, _at(self.element, self.cue), self.box_rank],
+        ]
+
+    def hints(self) -> list[Cross]:
+        """The cues at and above a node. One on an element around the article may well mislead."""
+        hinted = self.forest.nearest(self.forest.cue >= Cue.CONTENT)
+        fenced = self.forest.nearest(self.forest.cue > Cue.CONTENT)
+        headed, best, framed = map(_flag, (self.holds_headline, self.holds_best, self.in_frame))
+        page_has_frame = _at(self.root, _flag(self.forest.summed_up(self.in_frame) > 0))
+        return [
+            [self.cue, _steps(self.page_share, 0.05, 0.2, 0.5, 0.85), headed, best],
+            [_at(hinted, self.cue), _at(hinted, headed), self.role],
+            [_at(fenced, self.cue), _at(fenced, headed), _at(fenced, best)],
+            [_at(fenced, self.cue), framed, page_has_frame],
+            [_flag(self.headline), self.role, _at(fenced, framed)],
+        ]
+
+    def places(self) -> list[Cross]:
+        """Where a node stands in relation to the headline and the best box."""
+        by_headline = _side(self.forest, self.headline, self.holds_headline)
+        near_headline = _distance(self.forest, self.headline, self.holds_headline, self.runs)
+        # The child through which a node hangs off the path from its page to the best box.
+        branch = self.forest.nearest(self.holds_best[self.parent])
+        role, links, cue = (_at(branch, of) for of in (self.role, self.links, self.cue))
+        return [
+            [by_headline, near_headline, self.role],
+            [self.by_best, self.near_best, by_headline],
+            [near_headline, self.near_best, self.box_rank],
+            [role, links, _at(branch, self.run_count), self.near_best],
+            [cue, role, _flag(self.best_box[self.parent[branch]])],
+            [_at(branch, self.kind), _flag(self.in_frame[branch]), self.by_best],
+        ]
+
+    def neighbours(self) -> list[Cross]:
+        """What a node's box is like, and whether it lies in one of several similar items."""
+        item = self.forest.nearest(_has_lookalikes(self.forest, self.runs > 1))
+        in_list = _flag(item != self.root)
+        later_runs = np.where(self.is_text, self.index, len(self.index) - 1)
+        first_run = np.minimum.accumulate(later_runs[::-1])[::-1]
+        item_start, box_start = first_run[item], first_run[self.box]
+        run_count = _at(self.box, self.run_count)
+        run_length = _steps((self.chars / np.maximum(self.runs, 1))[self.box], 15, 40, 80, 160)
+        return [
+            [in_list, _at(item_start, self.role), _at(item_start, self.size)],
+            [_at(box_start, self.role), _at(box_start, self.links), run_count, in_list],
+            [_at(self.box, self.links), run_length],
+        ]
+
+
+def _at(nodes: np.ndarray, category: Category) -> Category:
+    """The category of another node for each node."""
+    return category[0][nodes], category[1]
+
+
 def _flag(values: np.ndarray) -> Category:
     return values.astype(np.int64), 2
 
