@@ -47,7 +47,7 @@ def component_labels(links: DataFrame) -> DataFrame:
         stars = materialize_as_parquet(_local_stars(edges.coalesce(tasks), limit, len(steps)))
         steps.append(measure(_leaders(stars)))
         links = _contract(stars, steps[-1].join_side).select("a", "b").distinct()
-    stars = _local_stars(edges.coalesce(1), limit, seed=None)
+    stars = _local_stars(edges.coalesce(1), math.inf, seed=None)
     labels = materialize_as_parquet(stars.selectExpr("a AS node", "b AS component"))
     if not steps:
         return labels
@@ -62,7 +62,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     return lookup(labels, smallest, ["leader"], "inner").drop("leader")
 
 
-def _local_stars(edges: DataFrame, limit: int, seed: int | None) -> DataFrame:
+def _local_stars(edges: DataFrame, limit: float, seed: int | None) -> DataFrame:
     """Link each node ``a`` of a task to ``b``, the lowest in ``rank`` that it reaches there.
 
     About ``limit`` edges are held at a time. Without a seed, the lowest is the smallest node.

@@ -65,14 +65,14 @@ def replay_late_snapshots(feed: DataFrame, paths: LakePaths) -> list[Run]:
 def _before(table: Table, first: Run) -> Commit:
     """The last state of a table that holds neither this run nor a later one."""
     commit = table.latest()
-    versions = [run.version for run in commit.runs if not run < first]
-    return table.commit(min(versions) - 1) if versions else commit
+    while versions := [run.version for run in commit.runs if not run < first]:
+        commit = table.commit(min(versions) - 1)
+    return commit
 
 
 def _revert(targets: list[tuple[Table, Commit]]) -> None:
     moving = [(table, target) for table, target in targets if target != table.latest()]
     for table, target in moving:
-        if not table.has_files_of(target):
-            raise JobError(f"Version {target.version} of {table.path} has expired")
+        table.require_revertible(target)
     for table, target in moving:
         table.revert(target)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import json
 import logging
+import math
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -171,12 +172,18 @@ class Table:
 
     def revert(self, target: Commit) -> Commit:
         """Point to the files of an earlier commit again. The runs since then are ``undone``."""
+        self.require_revertible(target)
         base = self.latest()
-        if base.progress != target.progress:
-            raise JobError(f"{self.path} holds later writes that cannot be made again")
         undone = sorted({*base.runs, *base.undone} - {*target.runs})
         return self._publish(replace(target, version=base.version + 1, undone=tuple(undone)))
 
+    def require_revertible(self, target: Commit) -> None:
+        """Stop unless an earlier commit still has its files, and only runs have come since."""
+        if not all(map(self._folder.has, target.folders)):
+            raise JobError(f"Version {target.version} of {self.path} has expired")
+        if self.latest().progress != target.progress:
+            raise JobError(f"{self.path} holds later writes that cannot be made again")
+
     def append(self, rows: DataFrame, **options) -> Commit:
         """Add rows."""
         return self.merge(Change(rows), **options)
@@ -228,6 +235,8 @@ class Table:
         if not (touched := [file for file in small if per_partition[_partition_of(file)] > 1]):
             return base
         rows = self._balanced(self._scan(replace(base, folders=touched)).drop("_file"))
+        if not self._layout:
+            rows = rows.coalesce(math.ceil(len(touched) / VERSIONS_PER_FOLD))
         rows = rows.withColumn("_added", F.lit(False))
         return self._commit(base, rows, self._without(base, touched))
 
@@ -235,10 +244,6 @@ class Table:
         """The data files of a commit that lie in the table's own folder, relative to it."""
         return list(map(self._relative, self._scan(commit).inputFiles())) if commit.folders else []
 
-    def has_files_of(self, commit: Commit) -> bool:
-        """Whether nothing that an earlier commit needs has been expired."""
-        return all(map(self._folder.has, commit.folders))
-
     def unused_folders(self, since: datetime | None = None) -> list[str]:
         """Superseded and unfinished writes; with ``since``, those unused from that UTC time on."""
         commits = [self.latest()]
