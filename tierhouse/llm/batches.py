@@ -24,6 +24,11 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 SLICE_BYTES = 1 << 20
 _GROUPS_PER_BATCH = 256
 
+# Executor and worker hold several copies of a batch, which by Spark's default may have 64 MB. This
+# size applies unless the session sets its own.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into stretches of about ``size`` bytes. No text is ever divided."""
@@ -43,13 +48,15 @@ def map_batches(
     fields: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``fields``."""
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields) if isinstance(fields, str) else fields
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield _record_batch(columns, arrow_schema)
+        # A worker outlives its task, and would carry Arrow's spare memory into the next operator.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -78,7 +85,7 @@ def with_text_columns(
 
     Only the inputs travel to Python. Columns that are named like a field are replaced.
     """
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -136,8 +143,10 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _expose_package(spark: SparkSession) -> None:
-    """Let workers on this machine import a checkout that is neither installed nor shipped."""
+def _prepare_workers(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    # Let workers on this machine import a checkout that is neither installed nor shipped.
     environment = spark.sparkContext.environment
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     root = str(Path(__file__).resolve().parents[2])

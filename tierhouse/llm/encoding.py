@@ -16,7 +16,7 @@ from tierhouse.llm.batches import decoded, text_slices
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A worker starts afresh when the words that it remembers, with their ids, take this many bytes.
+# When the words that a worker remembers take this many bytes, it keeps only the latest ones.
 _MEMORY_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 13
 _PROBE = "It's  a\tsmall\n\nprobe: 12 34 café ..."
@@ -51,20 +51,26 @@ class _WordEncoder:
         # No word holds a line feed, so as a token of its own it tells the words of one call apart.
         tokenizer.add_special_tokens(["\n"])
         self._tokenizer, self._separator = tokenizer, tokenizer.token_to_id("\n")
-        self._forget()
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new = coded.dictionary[known:]
-        learnt = [self._ids_of_words(new[part]) for part in text_slices(new, _BYTES_PER_CALL)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *learnt])
-        ids, offsets = arrays.from_binary(self._ids.take(coded.indices[known:]), np.uint32)
+        coded = split.flatten().dictionary_encode()
+        ids_by_code = self._look_up(coded.dictionary)
+        ids, offsets = arrays.from_binary(ids_by_code.take(coded.indices), np.uint32)
         return ids, offsets[split.offsets.to_numpy()]
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Only these are put in a hash table, not all known ones."""
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        ids = [self._ids_of_words(new[part]) for part in text_slices(new, _BYTES_PER_CALL)]
+        learnt = pa.table({"word": new, "ids": pa.chunked_array(ids, pa.binary())}).combine_chunks()
+        needed = pa.concat_tables([met, learnt])
+        is_full = self._known.nbytes > _MEMORY_BYTES
+        self._known = needed if is_full else pa.concat_tables([self._known, learnt])
+        return needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
+
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         lines = pc.binary_join_element_wise(words, "\n", "")
         text = arrays.from_binary(lines, np.uint8)[0].tobytes().decode(errors="replace")
@@ -72,9 +78,6 @@ class _WordEncoder:
         ends = np.flatnonzero(ids == self._separator)
         return arrays.to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _TextEncoder | _WordEncoder:

@@ -24,7 +24,7 @@ from tierhouse.llm import arrays
 from tierhouse.llm.batches import Columns, map_batches, runs_of, text_slices
 from tierhouse.llm.encoding import encode
 
-_ENCODED_BYTES_AT_ONCE = 8 << 20
+_ENCODED_BYTES_AT_ONCE = 4 << 20
 # A sequence id is the number of its pool, followed by so many bits that count within the pool.
 _SEQUENCE_BITS = 32
 
