@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns, words_of
-from tests.support import AS_IF_LARGE, assert_same_rows, read_table, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, read_table, settings, shuffle_files
 from tierhouse.llm import queries
 from tierhouse.llm.minhash_dedup import Banding, drop_near_duplicates, near_duplicate_groups
 from tierhouse.llm.tiles import deal_into_tiles, plan_buckets
@@ -69,6 +69,18 @@ def test_one_row_of_a_group_stays_with_its_own_columns(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("own_words", "kept"), [(45, 6000), (2, 2)], ids=["template", "copies"])
+def test_a_crowd_is_shuffled_in_proportion_to_its_size(spark, own_words, kept):
+    shared = Writer(4).words(100)
+    own = f"array_join(transform(sequence(1, {own_words}), number -> id || '-' || number), ' ')"
+    # The first and shortest document collides with all others, but is linked to none.
+    text = f"if(id = 0, '{' '.join(shared[:75])}', '{' '.join(shared)} ' || {own}) AS text"
+    docs, before = spark.range(6000).selectExpr("id AS doc_id", text), shuffle_files(spark)
+    assert near_duplicate_groups(docs).filter("kept").count() == kept
+    shuffled = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    assert shuffled < 6000 * 10_000
+
+
 def test_a_huge_known_group_costs_tiles_in_proportion_to_its_size(spark):
     columns = ("id AS node", "least(id, 5) AS group", "0 AS bucket", "1 AS load")
     entries = spark.range(20_000).selectExpr(*columns)

@@ -6,9 +6,11 @@ By default 96 minhashes serve 256 tables of six, which would otherwise take 1,53
 
 1. Documents with the same set of shingles are represented by one of them.
 2. A half key that no other document has cannot collide, which rules out most of a corpus.
-3. Each remaining document is checked against the first one that it collides with. That joins the
+3. Each remaining document is checked against two leaders that it collides with. That joins the
    large groups of copies, with work in proportion to their size.
-4. All collisions between different groups are screened by their signatures and then checked.
+4. A document with too many shingles all its own can have no link. That rules out those which
+   collide only because of a passage or a template, however many they are.
+5. All other collisions between different groups are screened by their signatures and then checked.
 
 Every link is confirmed on the full sets. Tasks return a spanning forest, never the pairs.
 """
@@ -138,32 +140,37 @@ def _links(texts: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
     )
     copied = originals.filter("is_copied").select("fingerprint", "node")
     copies = linkable.join(copied, "fingerprint").select("id", "node")
-    nodes = originals.selectExpr(
-        "node", "node AS group", f"1 + n_shingles DIV {_SHINGLES_PER_LOAD} AS load", "signature"
-    )
-    suspects = _with_shared_halves(nodes, banding)
 
-    wanted = measure(suspects.selectExpr("node AS id"))
-    sets = materialize_as_parquet(
-        map_text_slices(
-            texts.join(wanted.join_side, "id", "left_semi").select("text", "id").distinct(),
-            lambda text, node: (node, arrays.to_binary(*_shingle_sets(text, banding))),
-            "node long, shingles binary",
-        )
+    load = F.expr(f"1 + n_shingles DIV {_SHINGLES_PER_LOAD} AS load")
+    nodes = originals.select("node", F.col("node").alias("group"), "n_shingles", load, "signature")
+    suspects = _with_shared_halves(nodes, banding)
+    sets = map_text_slices(
+        _among(texts.withColumnRenamed("id", "node"), suspects).select("text", "node").distinct(),
+        lambda text, node: (node, arrays.to_binary(*_shingle_sets(text, banding))),
+        "node long, shingles binary",
     )
+    return _links_between(suspects, materialize_as_parquet(sets), banding).union(copies)
 
+
+def _links_between(suspects: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     def confirmed(tiles: DataFrame) -> DataFrame:
         filled = lookup(tiles, sets, ["node"], "inner")
         return map_groups(filled, "tile", partial(_confirm, banding), "a long, b long")
 
-    early_links = confirmed(_tiles_around_leaders(suspects, banding))
-    groups = component_labels(early_links)
+    groups = component_labels(confirmed(_tiles_around_leaders(suspects, banding)))
     grouped = suspects.join(groups, "node", "left").selectExpr(
         "node", "ifnull(component, node) AS group", "load", "signature"
     )
-    collisions = _tiles_of_collisions(_with_shared_halves(grouped, banding), banding)
+    rivals = _with_shared_halves(grouped, banding)
+    rivals = _among(rivals, _sharing_enough(_among(sets, rivals), banding))
+    collisions = _tiles_of_collisions(rivals, banding)
     screened = map_groups(collisions, "tile", partial(_screen, banding), "tile long, node long")
-    return confirmed(screened).union(groups).union(copies)
+    return confirmed(screened).union(groups)
+
+
+def _among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of some nodes. They are shuffled only if the nodes are too many to broadcast."""
+    return rows.join(measure(nodes.select("node")).join_side, "node", "left_semi")
 
 
 def _with_shared_halves(nodes: DataFrame, banding: Banding) -> DataFrame:
@@ -183,44 +190,67 @@ def _with_shared_halves(nodes: DataFrame, banding: Banding) -> DataFrame:
     return materialize_as_parquet(nodes.join(both, "node").distinct())
 
 
+def _sharing_enough(sets: DataFrame, banding: Banding) -> DataFrame:
+    """The nodes that share enough with all other sets together to be linked to one of them."""
+    sightings = map_text_slices(
+        sets.select("shingles", "node"), _sole_holders, "shingle long, node long"
+    )
+    own = sightings.groupBy("shingle").agg(F.expr("if(count(*) = 1, max(node), NULL) AS node"))
+    sizes = sets.selectExpr("node", "length(shingles) DIV 8 AS size")
+    # The different texts of one id are counted together, which proves nothing about any of them.
+    enough = f"count(size) > 1 OR 100 * count(shingle) <= {100 - banding.percent} * sum(size)"
+    tallies = own.dropna().unionByName(sizes, allowMissingColumns=True).groupBy("node")
+    return tallies.agg(F.expr(enough).alias("enough")).filter("enough")
+
+
 def _tiles_around_leaders(suspects: DataFrame, banding: Banding) -> DataFrame:
-    """Seat each node in one tile with the first node that it meets in the diagonal tables."""
+    """Seat each node in one tile with two leaders that it meets in the diagonal tables.
+
+    The shortest joins documents that add to one text. A random one is likely to be a member of the
+    largest group of copies around.
+    """
     left, right = F.col("left"), F.col("left") + banding.halves
     bucket = F.xxhash64(banding.half_key(left), banding.half_key(right)).alias("bucket")
     entries = (
         suspects.withColumn("left", F.explode("lefts"))
         .filter(F.array_contains("rights", right))
-        .select("node", "load", bucket)
+        .select("node", "n_shingles", "load", bucket)
+    )
+    choices = entries.groupBy("bucket").agg(
+        F.expr("min(struct(n_shingles, node)) AS shortest"),
+        F.expr("min(struct(xxhash64(node), node)) AS drawn"),
     )
-    firsts = entries.groupBy("bucket").agg(F.min("node").alias("first"))
+    leaders = F.expr("array_distinct(array(min(shortest).node, min(drawn).node)) AS leaders")
     followers = materialize_as_parquet(
-        lookup(entries, firsts, ["bucket"], "inner")
+        lookup(entries, choices, ["bucket"], "inner")
         .groupBy("node")
-        .agg(F.min("first").alias("leader"), F.max("load").alias("load"))
-        .filter("leader < node")
+        .agg(leaders, F.max("load").alias("load"))
+        .filter("leaders != array(node)")
     )
-    parties = followers.groupBy("leader").agg(
-        F.ceil(F.sum("load") / banding.slice_documents).alias("slices")
+    # Only the leaders are copied into each of these slices, so the slices can be small.
+    parties = followers.groupBy("leaders").agg(
+        F.ceil(4 * F.sum("load") / banding.slice_documents).alias("slices")
     )
-    seated = lookup(followers, parties, ["leader"], "inner").selectExpr(
-        "node", "leader", "pmod(xxhash64(node), slices) AS slice"
+    seats = lookup(followers, parties, ["leaders"], "inner").selectExpr(
+        "xxhash64(leaders, pmod(xxhash64(node), slices)) AS tile",
+        "explode(array_append(leaders, node)) AS node",
     )
-    leaders = parties.selectExpr("leader AS node", "leader", "explode(sequence(0, slices - 1))")
-    return seated.union(leaders).selectExpr("xxhash64(leader, slice) AS tile", "node")
+    return seats.distinct()
 
 
 def _tiles_of_collisions(nodes: DataFrame, banding: Banding) -> DataFrame:
     """Tiles in which any two nodes of different groups that share a table key meet.
 
-    All tables with the same left half are searched in one tile as long as it has few rivals.
-    Only a crowded half is shuffled once for each right half as well.
+    All tables with the same left half are searched in the same tiles, as long as that copies a
+    node less often than shuffling it once for each of its right halves would.
     """
     by_left = nodes.withColumn("left", F.explode("lefts")).drop("lefts")
     by_left = by_left.withColumn("bucket", banding.half_key(F.col("left")))
     planned = materialize_as_parquet(plan_buckets(by_left, banding.slice_documents))
-    roomy = planned.filter("rest_slices = 1").withColumn("right", F.lit(_ANY_HALF))
+    is_crowded = F.col("rest_slices") > banding.halves // 2
+    roomy = planned.filter(~is_crowded).withColumn("right", F.lit(_ANY_HALF))
     by_table = (
-        planned.filter("rest_slices > 1")
+        planned.filter(is_crowded)
         .withColumn("right", F.explode("rights"))
         .withColumn("bucket", F.xxhash64("bucket", banding.half_key(F.col("right"))))
         .drop("rights", *PLAN_COLUMNS)
@@ -260,6 +290,16 @@ def _signatures(banding: Banding, texts: pa.Array, ids: pa.Array) -> Columns:
     return ids, sizes, fingerprints, arrays.rows_to_binary(signatures)
 
 
+def _sole_holders(sets: pa.Array, nodes: pa.Array) -> Columns:
+    """Each shingle of some sets once, with its node unless several of them have it."""
+    shingles, offsets = arrays.from_binary(sets, np.int64)
+    order = np.argsort(shingles)
+    runs = arrays.run_offsets(shingles[order])
+    first = order[runs[:-1]]
+    holders = nodes.to_numpy()[arrays.owners_of(offsets)[first]]
+    return shingles[first], pa.array(holders, mask=np.diff(runs) > 1)
+
+
 def _screen(banding: Banding, tile: pa.RecordBatch) -> Columns:
     """The nodes of a tile with a plausible partner, in the first table that the two share."""
     left, right, wanted = facing_rows(tile)
