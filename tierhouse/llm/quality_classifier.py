@@ -25,7 +25,7 @@ from tierhouse.llm.batches import Columns, map_batches, map_text_slices, with_te
 from tierhouse.llm.fitting import fit_isotonic
 from tierhouse.llm.rows import packed_row, unpack_row
 from tierhouse.llm.words import Words
-from tierhouse.runtime import materialize_as_parquet
+from tierhouse.runtime import materialize_as_parquet, measure
 
 _FOLDS = 5
 _PENALTIES = np.geomspace(1e-3, 10, 9)
@@ -113,17 +113,22 @@ def fit_quality_model(
     mean. Repeated rows count as often. If all labels agree, every document gets that label as its
     score, and without any label the score 1. Only statistics are shuffled, never texts.
     """
-    statistics = map_text_slices(
-        docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id")),
-        lambda texts, ids: (ids, arrays.rows_to_lists(text_statistics(texts))),
-        "id long, statistics array<double>",
-    )
     marks = labels.select(
         F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("double").alias("label")
     )
+    marks = measure(marks.filter("label IN (0, 1)"))
+    texts = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"))
+    # Measuring the unlabelled texts too is cheaper than shuffling all texts to leave them out.
+    if marks.small:
+        texts = texts.join(marks.join_side, "id", "left_semi")
+    statistics = map_text_slices(
+        texts.select("text", "id"),
+        lambda some, ids: (ids, arrays.rows_to_lists(text_statistics(some))),
+        "id long, statistics array<double>",
+    )
     # Copies have equal statistics and so share a fold, which keeps the held-out scores honest.
     examples = materialize_as_parquet(
-        statistics.join(marks.filter("label IN (0, 1)"), "id").selectExpr(
+        statistics.join(marks.rows.hint("merge"), "id").selectExpr(
             "statistics", "label", f"pmod(xxhash64(statistics), {_FOLDS}) AS fold"
         )
     )
