@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, with_clashing_columns
 from tests.support import read_table, rows_of
-from tierhouse.llm import queries
+from tierhouse.llm import language_id, queries
 from tierhouse.llm.language_id import fit_language_models, identify_language
 
 SYLLABLES = {"north": "ka lo mi ren tu sa", "south": "ko la mi rin ta su", "east": "да не ко ли ст"}
@@ -99,3 +99,12 @@ def test_the_held_out_documents_of_the_corpus_get_their_language(spark, data_roo
         assert row["held_out"] == (zlib.crc32(b"%d" % doc["doc_id"]) % 5 == 0)
         right += [row["lang_pred"] == doc["lang"]] * row["held_out"]
     assert np.mean(right) > 0.98
+
+
+def test_the_entropy_of_a_text_does_not_depend_on_where_it_is_cut(models, monkeypatch):
+    texts = pa.array([Writer(1).text(30), None, Writer(2).text()])
+    whole, lengths = models.entropies(texts)
+    monkeypatch.setattr(language_id, "_SLICE_BYTES", 50)
+    in_pieces, summed_lengths = models.entropies(texts)
+    assert np.allclose(in_pieces, whole)
+    assert summed_lengths.tolist() == lengths.tolist()

@@ -17,11 +17,12 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_same_rows, read_table, rows_of, run_sql
-from tierhouse.llm import queries
+from tierhouse.llm import quality_rules, queries
 from tierhouse.llm.crosscheck import RULE_STATISTICS_SQL
 from tierhouse.llm.fitting import bounded_sample, fit_isotonic, fit_sigmoid, sigmoid
 from tierhouse.llm.quality_classifier import FourierFeatures, fit_quality_model, score_quality
 from tierhouse.llm.quality_rules import apply_quality_rules, fit_ngram_model
+from tierhouse.llm.words import Words
 
 METHODS = [
     pytest.param(fit_ngram_model, apply_quality_rules, "probability", id="n-grams"),
@@ -110,6 +111,17 @@ def test_summed_normal_equations_do_not_depend_on_the_partitions(spark, request)
     assert np.allclose(whole.probabilities(texts), summed.probabilities(texts))
 
 
+@pytest.mark.parametrize("stretch", [4, 1000])
+def test_ngram_features_are_the_roots_of_each_ngrams_share(monkeypatch, stretch):
+    monkeypatch.setattr(quality_rules, "SLICE_BYTES", stretch)
+    texts = ["ab ab é ab", "", "x"]
+    _, values, offsets = quality_rules.NgramFeatures().of(Words(pa.array(texts)))
+    for text, row in zip(texts, np.split(values, offsets[1:-1])):
+        words, ended = words_of(text), text + "\n"
+        seen = Counter([*words, *zip(words, words[1:]), *zip(ended, ended[1:], ended[2:])])
+        assert sorted(row**2 * seen.total()) == pytest.approx(sorted(seen.values()))
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).standard_normal((20, 3))
     waves = FourierFeatures.around(np.ones(3), np.full(3, 2.0), 20_000, seed=0).of(points)[:, :-1]

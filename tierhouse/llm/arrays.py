@@ -6,6 +6,8 @@ A ragged array is a flat array of values plus ``offsets``: segment i runs from `
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -45,6 +47,13 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def stretches(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Cut the values into stretches: the start and stop of each, and the offsets within it."""
+    for start in range(0, offsets[-1], size):
+        stop = min(start + size, offsets[-1])
+        yield start, stop, offsets.clip(start, stop) - start
+
+
 def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     """``arange(start, start + count)`` for each pair, one after the other."""
     offsets = offsets_of(counts)

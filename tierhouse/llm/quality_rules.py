@@ -9,6 +9,7 @@ probability mean the same for every model.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.llm import arrays
-from tierhouse.llm.batches import Columns, map_text_slices, with_text_columns
+from tierhouse.llm.batches import SLICE_BYTES, Columns, map_text_slices, with_text_columns
 from tierhouse.llm.fitting import bounded_sample, fit_sigmoid, lot, sigmoid
 from tierhouse.llm.words import Words
 from tierhouse.runtime import materialize_as_parquet
@@ -57,12 +58,10 @@ class NgramFeatures:
 
     def of(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse rows as indices, values and offsets. A value is the root of a feature's share."""
-        grams = [self._character_grams(words, size) for size in self.character_sizes]
-        for size in self.word_sizes:
-            first, hashes = words.ngrams(size)
-            grams.append((words.text_of[first], hashes))
         shift = np.uint64(64 - self.bits)
-        keys = np.concatenate([text << self.bits | (of >> shift).view(int) for text, of in grams])
+        keys = np.concatenate(
+            [text << self.bits | (of >> shift).view(np.int64) for text, of in self._grams(words)]
+        )
         keys.sort()
         runs = arrays.run_offsets(keys)
         keys = keys[runs[:-1]]
@@ -70,16 +69,22 @@ class NgramFeatures:
         totals = np.repeat(np.diff(runs[offsets]), np.diff(offsets))
         return keys & (1 << self.bits) - 1, np.sqrt(np.diff(runs) / totals), offsets
 
-    @staticmethod
-    def _character_grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-        points, text_of = words.characters
-        count = max(len(points) - size + 1, 0)
-        hashes = np.full(count, size, np.uint64)
-        for step in range(size):
-            hashes += points[step : step + count]
-            hashes *= arrays.GOLDEN
-        within = text_of[:count] == text_of[size - 1 :]
-        return text_of[:count][within], hashes[within]
+    def _grams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The text and the hash of each n-gram, some at a time."""
+        for size in self.word_sizes:
+            first, hashes = words.ngrams(size)
+            yield words.text_of[first], hashes
+        points, offsets = words.characters()
+        for size in self.character_sizes:
+            for start, stop, within in arrays.stretches(offsets, SLICE_BYTES):
+                text_of, first = arrays.owners_of(within), np.arange(start, stop)
+                is_whole = first + size <= offsets[1:][text_of]
+                hashes = np.full(stop - start, size, np.uint64)
+                for step in range(size):
+                    following = points[start + step : stop + step]
+                    hashes[: len(following)] += following
+                    hashes *= arrays.GOLDEN
+                yield text_of[is_whole], hashes[is_whole]
 
 
 @dataclass(frozen=True)

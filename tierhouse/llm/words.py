@@ -52,12 +52,11 @@ class Words:
         """A 64-bit hash of each word."""
         return self._hash_spans(self.starts, self.ends)
 
-    @cached_property
     def characters(self) -> tuple[np.ndarray, np.ndarray]:
-        """The code points of all texts, and for each the number of its text."""
+        """The code points of the texts and their line feeds, as values and offsets."""
         texts = [text + "\n" for text in decoded(self._texts)]
         points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        return points, np.repeat(np.arange(len(texts)), list(map(len, texts)))
+        return points, arrays.offsets_of(list(map(len, texts)))
 
     def between(self, first: str, last: str) -> np.ndarray:
         """Which bytes are ASCII characters in this range."""
