@@ -35,7 +35,7 @@ from tierhouse.llm.tiles import PLAN_COLUMNS, deal_into_tiles, facing_rows, plan
 from tierhouse.llm.words import Words
 from tierhouse.operators.components import component_labels
 from tierhouse.operators.keyed import latest_per_key, lookup
-from tierhouse.runtime import materialize_as_parquet, measure
+from tierhouse.runtime import BROADCAST_BYTES, materialize_as_parquet, measure
 
 # A document loads a slice like one more for every so many of its shingles.
 _SHINGLES_PER_LOAD = 2048
@@ -43,6 +43,7 @@ _SHINGLES_PER_PRODUCT = 4096
 # The screen passes signatures that fall short of the threshold by so many standard deviations.
 _SCREEN_DEVIATIONS = 4
 _ANY_HALF = -1
+_BYTES_PER_NODE = 16
 
 
 @dataclass(frozen=True)
@@ -162,15 +163,16 @@ def _links_between(suspects: DataFrame, sets: DataFrame, banding: Banding) -> Da
         "node", "ifnull(component, node) AS group", "load", "signature"
     )
     rivals = _with_shared_halves(grouped, banding)
-    rivals = _among(rivals, _sharing_enough(_among(sets, rivals), banding))
+    rivals = rivals.join(_sharing_enough(_among(sets, rivals), banding), "node", "left_semi")
     collisions = _tiles_of_collisions(rivals, banding)
     screened = map_groups(collisions, "tile", partial(_screen, banding), "tile long, node long")
     return confirmed(screened).union(groups)
 
 
 def _among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows of some nodes. They are shuffled only if the nodes are too many to broadcast."""
-    return rows.join(measure(nodes.select("node")).join_side, "node", "left_semi")
+    """The rows of some stored nodes. They are shuffled only if these are too many to broadcast."""
+    fits = _BYTES_PER_NODE * nodes.count() <= BROADCAST_BYTES.of(nodes.sparkSession)
+    return rows.join(nodes.select("node").hint("broadcast" if fits else "merge"), "node", "semi")
 
 
 def _with_shared_halves(nodes: DataFrame, banding: Banding) -> DataFrame:
@@ -219,19 +221,14 @@ def _tiles_around_leaders(suspects: DataFrame, banding: Banding) -> DataFrame:
     choices = entries.groupBy("bucket").agg(
         F.expr("min(struct(n_shingles, node)) AS shortest"),
         F.expr("min(struct(xxhash64(node), node)) AS drawn"),
+        # Only the leaders are copied into each slice, so these slices can be small.
+        F.ceil(4 * F.sum("load") / banding.slice_documents).alias("slices"),
     )
-    leaders = F.expr("array_distinct(array(min(shortest).node, min(drawn).node)) AS leaders")
-    followers = materialize_as_parquet(
-        lookup(entries, choices, ["bucket"], "inner")
-        .groupBy("node")
-        .agg(leaders, F.max("load").alias("load"))
-        .filter("leaders != array(node)")
+    followers = lookup(entries, choices, ["bucket"], "inner").groupBy("node").agg(
+        F.expr("array_distinct(array(min(shortest).node, min(drawn).node)) AS leaders"),
+        F.max("slices").alias("slices"),
     )
-    # Only the leaders are copied into each of these slices, so the slices can be small.
-    parties = followers.groupBy("leaders").agg(
-        F.ceil(4 * F.sum("load") / banding.slice_documents).alias("slices")
-    )
-    seats = lookup(followers, parties, ["leaders"], "inner").selectExpr(
+    seats = followers.filter("leaders != array(node)").selectExpr(
         "xxhash64(leaders, pmod(xxhash64(node), slices)) AS tile",
         "explode(array_append(leaders, node)) AS node",
     )
