@@ -31,7 +31,7 @@ def groups_by_all_pairs(texts: list[str | None]) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize(("slice_documents", "plans"), [(256, {}), (6, AS_IF_LARGE)])
+@pytest.mark.parametrize(("slice_documents", "plans"), [(256, {}), (2, AS_IF_LARGE)])
 def test_groups_equal_those_from_all_pairs(spark, slice_documents, plans):
     writer = Writer(1)
 
