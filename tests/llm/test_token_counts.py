@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, frame
-from tierhouse.llm.token_counts import TokenFormat, count_tokens, list_token_files
+from tests.support import assert_same_rows, frame, settings
+from tierhouse.llm.token_counts import TokenFormat, count_tokens, count_tokens_at, list_token_files
 
 # Its bytes also occur across the border of two neighbouring ids.
 SEPARATOR = 0x0101
@@ -26,6 +26,25 @@ def test_documents_are_found_again_across_any_blocks(spark, tmp_path, dtype, blo
     assert_same_rows(count_tokens(listed, TokenFormat(SEPARATOR, dtype), block_tokens), expected)
 
 
+@pytest.mark.parametrize("folder", ["{}", "viewfs://tokens/mounted"], ids=["local", "spark_only"])
+def test_a_folder_is_counted_in_any_store_that_spark_reads(spark, tmp_path, folder):
+    whole = np.array([5, SEPARATOR, SEPARATOR, *[0x0100, 1] * 4, SEPARATOR, 5], "<u2").tobytes()
+    for name, content in {"whole": whole, "torn": whole[:5], "empty": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    with settings(spark, {"fs.viewfs.mounttable.tokens.link./mounted": tmp_path.as_uri()}):
+        folder, layout = folder.format(tmp_path), TokenFormat(SEPARATOR)
+        found = count_tokens_at(spark, folder, layout, block_tokens=3).collect()
+        assert count_tokens_at(spark, f"{folder}/empty", layout).collect() == []
+    assert sorted((path.rpartition("/")[2], *rest) for path, *rest in found) == [
+        ("torn", 0, 0, 1, True),
+        ("torn", 1, 2, 0, False),
+        ("whole", 0, 0, 1, True),
+        ("whole", 1, 2, 0, True),
+        ("whole", 2, 3, 8, True),
+        ("whole", 3, 12, 1, False),
+    ]
+
+
 def test_cut_off_files_and_odd_listings(spark, tmp_path):
     whole = np.array([5, SEPARATOR, 5, 5, 5], "<u2").tobytes()
     rows = [{"path": None, "length": 4}, {"path": "unsized"}]

@@ -4,10 +4,14 @@ Such a file is nothing but token ids of a fixed width, with a separator id after
 is cut into blocks that tasks read and search on their own, so a file may be of any size. A block
 cannot know where its first document began or how many came before; a prefix scan over the blocks
 of its file supplies both.
+
+Spark has no reader for a range of bytes, so tasks fetch their blocks through ``pyarrow.fs``. In a
+store that only Spark can open, a task reads a whole file and cuts it into the same blocks.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,13 +21,17 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.llm.batches import Columns, map_batches
 from tierhouse.operators.running import previous, sum_before, with_totals
 from tierhouse.runtime import materialize_as_parquet
 
+logger = logging.getLogger(__name__)
+
+BLOCK_TOKENS = 1 << 22
+
 _BLOCKS_PER_TASK = 16
 # A block that is crowded with separators reports them in several rows.
 _DOCUMENTS_PER_ROW = 4096
@@ -36,14 +44,37 @@ class TokenFormat:
     separator: int
     dtype: str = "<u2"
 
+    @property
+    def width(self) -> int:
+        return np.dtype(self.dtype).itemsize
+
+
+def count_tokens_at(
+    spark: SparkSession, path: str, layout: TokenFormat, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """``count_tokens`` for the files in a folder or matching a pattern, in any store of Spark's.
+
+    Where ``pyarrow.fs`` cannot open them, an executor must hold one whole file per task, and Spark
+    refuses files above ``spark.sql.sources.binaryFile.maxLength``, which is 2 GB at most.
+    """
+    files = _binary_files(spark, path).filter("length > 0")
+    if all(_can_open(file.path) for file in files.select("path").take(1)):
+        return count_tokens(files, layout, block_tokens)
+    block_bytes = block_tokens * layout.width
+    # Measuring the content makes Spark fetch it from the row once, not once for each block.
+    blocks = files.withColumn("first_byte", _block_starts(F.length("content"), block_bytes))
+    content = F.substring("content", F.col("first_byte") + 1, block_bytes).alias("content")
+    return _documents(blocks.select("path", "length", "first_byte", content), layout, block_bytes)
+
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``length`` of the files in a folder or matching a pattern. None is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "length")
+    return _binary_files(spark, path).select("path", "length")
 
 
-def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = 1 << 22) -> DataFrame:
+def count_tokens(
+    files: DataFrame, layout: TokenFormat, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
     """One row per document in some ``files``, which are given by ``path`` and ``length`` in bytes.
 
     Returns ``path``, ``document`` (its number there, from 0), ``start`` (the tokens before it),
@@ -54,19 +85,31 @@ def count_tokens(files: DataFrame, layout: TokenFormat, block_tokens: int = 1 <<
     Empty files and rows with a null have no documents, a file listed twice is read once, and other
     columns are ignored. Tasks read byte ranges through ``pyarrow.fs``, which must know the store.
     """
-    width = np.dtype(layout.dtype).itemsize
+    block_bytes = block_tokens * layout.width
     listed = materialize_as_parquet(
         files.filter("path IS NOT NULL AND length > 0")
         .groupBy("path")
         .agg(F.max("length").alias("length"))
     )
-    blocks = listed.selectExpr(
-        "*", f"explode(sequence(0L, length - 1, {block_tokens * width}L)) AS first_byte"
-    )
-    tasks = math.ceil(blocks.count() / _BLOCKS_PER_TASK)
+    blocks = listed.withColumn("first_byte", _block_starts(F.col("length"), block_bytes))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(blocks.count() / _BLOCKS_PER_TASK), cores)
+    return _documents(blocks.repartition(tasks), layout, block_bytes)
+
+
+def _binary_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def _block_starts(length: Column, block_bytes: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), length.cast("long") - 1, F.lit(block_bytes)))
+
+
+def _documents(blocks: DataFrame, layout: TokenFormat, block_bytes: int) -> DataFrame:
+    """Search the blocks, and stitch together the documents that cross their borders."""
     found = map_batches(
-        blocks.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism)),
-        partial(_scan_blocks, layout, block_tokens * width),
+        blocks,
+        partial(_scan_blocks, layout, block_bytes),
         """path string, last_end long,
            documents array<struct<start: long, end: long, terminated: boolean>>""",
     )
@@ -96,7 +139,8 @@ def _scan_blocks(
     """The documents that end in each block. The first of a row has no ``start`` yet."""
     for batch in batches:
         for block in batch.to_pylist():
-            ends, terminated = _document_ends(layout, block_bytes, **block)
+            content = block.get("content") or _read_block(block_bytes, **block)
+            ends, terminated = _document_ends(layout, content, block["first_byte"], block["length"])
             for first in range(0, len(ends), _DOCUMENTS_PER_ROW):
                 part = slice(first, first + _DOCUMENTS_PER_ROW)
                 count = len(ends[part])
@@ -108,16 +152,34 @@ def _scan_blocks(
                 yield [block["path"]], ends[part][-1:], as_row
 
 
-def _document_ends(
-    layout: TokenFormat, block_bytes: int, path: str, length: int, first_byte: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where in their file the documents of a block end, and whether at a separator."""
-    size, width = min(block_bytes, length - first_byte), np.dtype(layout.dtype).itemsize
+def _open(path: str) -> pa.NativeFile:
     store, name = FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
-    with store.open_input_file(name) as file:
+    return store.open_input_file(name)
+
+
+def _can_open(path: str) -> bool:
+    try:
+        _open(path).close()
+    except (OSError, pa.ArrowException) as error:
+        logger.warning("Reading whole files, as pyarrow cannot open %s: %s", path, error)
+        return False
+    return True
+
+
+def _read_block(block_bytes: int, path: str, length: int, first_byte: int) -> bytes:
+    size = min(block_bytes, length - first_byte)
+    with _open(path) as file:
         content = file.read_at(size, first_byte)
     if len(content) < size:
         raise OSError(f"{path} is shorter than the {length} bytes that were listed")
+    return content
+
+
+def _document_ends(
+    layout: TokenFormat, content: bytes, first_byte: int, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where in their file the documents of a block end, and whether at a separator."""
+    size, width = len(content), layout.width
     tokens = np.frombuffer(content, layout.dtype, size // width)
     separators = np.flatnonzero(tokens == layout.separator)
     ends = separators + first_byte // width
