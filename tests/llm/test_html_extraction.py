@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import Writer, with_clashing_columns
 from tests.support import frame
+from tierhouse.llm.html_cues import Basis, Cue, cue_of
 from tierhouse.llm.html_extraction import ContentModel, Trees, extract_main_text, fit_content_model
 from tierhouse.llm.html_tree import Forest
 
@@ -59,6 +60,27 @@ def test_blocks_are_read_as_a_browser_shows_them(html, blocks):
     assert list(filter(None, Forest([html]).texts)) == blocks
 
 
+@pytest.mark.parametrize(
+    ("tag", "attributes", "cue", "basis"),
+    [
+        ("nav", {"id": "menu"}, Cue.MENU, Basis.TAG_OR_CLASS),
+        ("div", {"id": "cookiebar"}, Cue.NOTICE, Basis.ID),
+        ("div", {"class": "xyCommentList"}, Cue.COMMENTS, Basis.PART_OF_CLASS),
+        ("section", {"id": "related-work"}, Cue.SIDEBAR, Basis.PART_OF_ID),
+        ("div", {"class": "story-body paywall"}, Cue.NOTICE, Basis.BESIDE_CONTENT_CLASS),
+        ("article", {"class": "tag-ads comments-open has-menu"}, Cue.CONTENT, Basis.TAG_OR_CLASS),
+        ("div", {"class": "address download 42"}, Cue.OTHER, Basis.TAG_OR_CLASS),
+    ],
+)
+def test_a_name_is_a_cue_only_if_it_names_a_part_of_the_page(tag, attributes, cue, basis):
+    assert cue_of(tag, attributes) == (cue, basis)
+
+
+def test_a_visible_control_marks_the_closest_element_with_text():
+    forest = Forest(["<p>a<input type=hidden></p><div>b<form><div><input></div><button>c</div>"])
+    assert [forest.texts[node + 1] for node in forest.controls] == ["b"]
+
+
 def test_messages_give_the_marginals_of_a_sum_over_all_states():
     random = np.random.default_rng(1)
     parent, depth = np.array([-1, 0, 1, 1, 0, -1, 5]), np.array([0, 1, 2, 2, 1, 0, 1])

@@ -10,14 +10,15 @@ import math
 import numpy as np
 
 from tierhouse.llm import arrays
-from tierhouse.llm.html_tree import KIND_OF, KINDS, TEXT, Cue, Forest
+from tierhouse.llm.html_cues import Basis, Cue
+from tierhouse.llm.html_tree import KIND_OF, KINDS, TEXT, Forest
 
 # A category is its values and how many different ones there can be.
 Category = tuple[np.ndarray, int]
 Cross = list[Category]
 
 _FRAMES = [KIND_OF["article"], KIND_OF["main"]]
-_HEADINGS = [KIND_OF[f"h{level}"] for level in range(1, 7)]
+_HEADINGS = [KIND_OF[f"h{level}"] for level in range(1, 7)] + [KIND_OF["summary"]]
 _PROSE = [KIND_OF[name] for name in ("p", "pre", "blockquote")]
 _ITEMS = [KIND_OF[name] for name in "ul ol li dl dt dd table tr td th".split()]
 _STOPS = tuple(".!?…。")
@@ -29,7 +30,8 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     A feature is one combination of some categories. Runs of text and elements never share one.
     """
     nodes, columns, count = _Nodes(forest), [], 0
-    for cross in (*nodes.looks(), *nodes.hints(), *nodes.places(), *nodes.neighbours()):
+    crosses = nodes.looks() + nodes.hints() + nodes.doubts() + nodes.places() + nodes.neighbours()
+    for cross in crosses:
         values, sizes = zip(_flag(nodes.is_text), *cross)
         columns.append(count + np.ravel_multi_index(values, sizes))
         count += math.prod(sizes)
@@ -40,7 +42,8 @@ class _Nodes:
     """Measures of all nodes, and the categories that are crossed into features.
 
     The *box* of a node is the closest element, itself included, that holds several runs of text.
-    The *best box* of a page has the most text of its own outside links.
+    The *best box* of a page has the most text of its own outside links. The *fence* of a node is
+    the closest element, itself included, whose cue speaks against content.
     """
 
     def __init__(self, forest: Forest) -> None:
@@ -63,6 +66,9 @@ class _Nodes:
         self.holds_best = forest.summed_up(self.best_box) > 0
         self.holds_headline = forest.summed_up(self.headline) > 0
         self.in_frame = forest.nearest(np.isin(forest.kind, _FRAMES)) != self.root
+        self.fence = forest.nearest(forest.cue > Cue.CONTENT)
+        later_runs = np.where(self.is_text, self.index, len(self.index) - 1)
+        self.first_run = np.minimum.accumulate(later_runs[::-1])[::-1]
 
         self.kind, self.cue = (forest.kind, len(KINDS)), (forest.cue, len(Cue))
         roles = [np.isin(forest.kind, kinds) for kinds in (_HEADINGS, _PROSE, _ITEMS)]
@@ -87,8 +93,7 @@ class _Nodes:
 
     def hints(self) -> list[Cross]:
         """The cues at and above a node. One on an element around the article may well mislead."""
-        hinted = self.forest.nearest(self.forest.cue >= Cue.CONTENT)
-        fenced = self.forest.nearest(self.forest.cue > Cue.CONTENT)
+        hinted, fenced = self.forest.nearest(self.forest.cue >= Cue.CONTENT), self.fence
         headed, best, framed = map(_flag, (self.holds_headline, self.holds_best, self.in_frame))
         page_has_frame = _at(self.root, _flag(self.forest.summed_up(self.in_frame) > 0))
         return [
@@ -99,6 +104,32 @@ class _Nodes:
             [_flag(self.headline), self.role, _at(fenced, framed)],
         ]
 
+    def doubts(self) -> list[Cross]:
+        """Signs that a fence is none: a weak name, unfenced twins, or a twin with the headline."""
+        forest, fence = self.forest, self.fence
+        is_fenced = fence != self.root
+        # Without a headline, the start of the best box stands in for it.
+        is_mark = np.where(self.holds_headline[self.root], self.headline, self.best_box)
+        headline = _page_maxima(forest, np.where(is_mark, self.first_run, self.root))[forest.page]
+        like_headline = is_fenced & (forest.style[fence] == forest.style[fence[headline]])
+        like_headline &= forest.cue[fence] == forest.cue[fence[headline]]
+        is_titled = (self.runs > 1) & (self.role[0][self.first_run] == 1)
+        twins = _lookalikes(forest, is_titled, forest.cue <= Cue.CONTENT)
+        basis = np.where(is_fenced, forest.basis[fence], len(Basis)), len(Basis) + 1
+        around = _flag(self.holds_headline[fence]), _flag(self.holds_best[fence])
+
+        # Unfenced text in the same article element as the headline is rarely anything else.
+        article = forest.nearest(forest.kind == KIND_OF["article"])
+        in_article = np.select([article == self.root, self.holds_headline[article]], [0, 1], 2), 3
+        is_open = _flag(~is_fenced | self.holds_headline[fence] | like_headline)
+        return [
+            [basis, *around],
+            [basis, _at(fence, self.cue), around[0]],
+            [basis, _steps(twins[fence], 1, 2), _at(fence, self.links)],
+            [_at(fence, self.cue), _flag(like_headline), *around],
+            [in_article, is_open, self.role, self.links],
+        ]
+
     def places(self) -> list[Cross]:
         """Where a node stands in relation to the headline and the best box."""
         by_headline = _side(self.forest, self.headline, self.holds_headline)
@@ -116,18 +147,25 @@ class _Nodes:
         ]
 
     def neighbours(self) -> list[Cross]:
-        """What a node's box is like, and whether it lies in one of several similar items."""
-        item = self.forest.nearest(_has_lookalikes(self.forest, self.runs > 1))
+        """A node's box, and whether it lies among similar items, at a rim or by a button."""
+        is_box = self.runs > 1
+        item = self.forest.nearest(_lookalikes(self.forest, is_box, is_box) > 1)
         in_list = _flag(item != self.root)
-        later_runs = np.where(self.is_text, self.index, len(self.index) - 1)
-        first_run = np.minimum.accumulate(later_runs[::-1])[::-1]
-        item_start, box_start = first_run[item], first_run[self.box]
+        item_start, box_start = self.first_run[item], self.first_run[self.box]
+        runs_so_far = np.cumsum(self.is_text)
+        from_start = runs_so_far - runs_so_far[self.root]
+        rim = np.select([from_start == 1, from_start == self.runs[self.root]], [1, 2]), 3
+        has_control = np.isin(self.index, self.forest.controls)
+        panel = self.forest.nearest(self.forest.summed_up(has_control) > 0)
+        is_aside = (panel != self.root) & ~(self.holds_best | self.holds_headline)[panel]
         run_count = _at(self.box, self.run_count)
         run_length = _steps((self.chars / np.maximum(self.runs, 1))[self.box], 15, 40, 80, 160)
         return [
             [in_list, _at(item_start, self.role), _at(item_start, self.size)],
             [_at(box_start, self.role), _at(box_start, self.links), run_count, in_list],
             [_at(self.box, self.links), run_length],
+            [rim, self.links, self.role],
+            [_flag(is_aside), _at(panel, self.run_count)],
         ]
 
 
@@ -189,10 +227,10 @@ def _headlines(
     return _page_winners(forest, is_candidate * scores)
 
 
-def _has_lookalikes(forest: Forest, chosen: np.ndarray) -> np.ndarray:
-    """Which chosen nodes have a chosen sibling with the same tag and classes."""
+def _lookalikes(forest: Forest, chosen: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """How many are ``counted`` among a chosen node and its chosen siblings of the same style."""
     keys = arrays.mix(forest.parent[chosen]) + forest.style[chosen].view(np.uint64)
-    _, key_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    found = np.zeros(len(chosen), bool)
-    found[chosen] = counts[key_of] > 1
+    _, key_of = np.unique(keys, return_inverse=True)
+    found = np.zeros(len(chosen), np.int64)
+    found[chosen] = np.bincount(key_of, counted[chosen])[key_of]
     return found

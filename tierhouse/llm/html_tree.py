@@ -10,12 +10,12 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
-from enum import IntEnum
 from functools import cached_property, lru_cache
 
 import numpy as np
 
 from tierhouse.llm import arrays
+from tierhouse.llm.html_cues import Basis, Cue, cue_of
 
 # The kinds of node: a page, a run of text, an inline element that stands alone, and block elements.
 KINDS = (
@@ -26,49 +26,12 @@ KINDS = (
 KIND_OF = {name: number for number, name in enumerate(KINDS)}
 PAGE, TEXT, INLINE = range(3)
 
-
-class Cue(IntEnum):
-    """What the tag, class, id or role of an element hints at. Of several hints the last wins."""
-
-    NONE = 0
-    OTHER = 1
-    CONTENT = 2
-    DETAILS = 3
-    HEADER = 4
-    FOOTER = 5
-    FORM = 6
-    SIDEBAR = 7
-    MENU = 8
-    NOTICE = 9
-    ADVERT = 10
-    COMMENTS = 11
-
-
-# The words that web authors commonly use for the parts of a page.
-_CUE_WORDS = {
-    Cue.CONTENT: "article articlebody body content entry main post prose story text",
-    Cue.DETAILS: "author bio byline date meta posted tags timestamp",
-    Cue.HEADER: "brand branding hdr head header logo masthead topbar",
-    Cue.FOOTER: "colophon contentinfo copyright foot footer ftr imprint legal",
-    Cue.FORM: "contact form login newsletter search signup subscribe subscription",
-    Cue.SIDEBAR: "aside complementary popular rail recommended related side sidebar teaser "
-    "trending widget widgets",
-    Cue.MENU: "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination "
-    "share sharing skip social toolbar",
-    Cue.NOTICE: "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice "
-    "notification overlay paywall popup privacy",
-    Cue.ADVERT: "ad ads adsbygoogle adv advert advertisement advertising adverts banner promo "
-    "promoted promotion sponsor sponsored",
-    Cue.COMMENTS: "cmt comment comments discussion feedback reactions replies reply respond "
-    "responses thread",
-}
-_CUE_OF = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
-
 # Elements without an end tag, those whose text is not prose, and those that end an open sibling.
 _VOID = {*"area base br col embed hr img input link meta source track wbr".split()}
 _UNREAD = {*"audio button canvas label noscript object select svg template video".split()}
 _ENDS = {"li": ["li"], "dt": ["dd", "dt"], "td": ["td", "th"], "tr": ["td", "th", "tr"]}
 _ENDS |= {"dd": _ENDS["dt"], "th": _ENDS["td"]}
+_CONTROLS = {"button", "input", "select"}
 
 # Every branch may end with the page, so that broken markup is never scanned twice.
 _MARKUP = re.compile(
@@ -79,25 +42,29 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NEGATIONS = {"has", "no", "with", "without"}
 _SPACES = re.compile(r"[ \t-\r]+")
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
+# An element's cue, the basis of that cue, and its style.
+_Looks = tuple[int, int, int]
+_PLAIN: _Looks = (0, 0, 0)
+
 
 class Forest:
     """Nodes in page order, so each comes after its ``parent``; that of a page is -1.
 
     ``style`` is equal for elements with the same tag and classes. Leaves have ``texts``, of which
     ``link_chars`` characters lie in links. ``offsets`` tells which nodes belong to each page.
+    ``controls`` lists the nodes that have a button or a field of a form.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
-        nodes, self.texts, self.titles = [], [], []
+        nodes, self.texts, self.controls, self.titles = [], [], [], []
         for page in pages:
-            self.titles.append(_PageReader(nodes, self.texts).read(page))
-        columns = np.array(nodes, np.int64).reshape(-1, 6).T.copy()
-        self.parent, self.depth, self.kind, self.cue, self.style, self.link_chars = columns
+            self.titles.append(_PageReader(nodes, self.texts, self.controls).read(page))
+        columns = np.array(nodes, np.int64).reshape(-1, 7).T.copy()
+        self.parent, self.depth, self.kind, self.link_chars = columns[:4]
+        self.cue, self.basis, self.style = columns[4:]
         self.offsets = np.append(np.flatnonzero(self.kind == PAGE), len(nodes))
         self.page = arrays.owners_of(self.offsets)
 
@@ -136,8 +103,8 @@ def squeeze(text: str) -> str:
 class _PageReader:
     """Appends the nodes of one page to those of a forest."""
 
-    def __init__(self, nodes: list[tuple[int, ...]], texts: list[str]) -> None:
-        self._nodes, self._texts = nodes, texts
+    def __init__(self, nodes: list[tuple[int, ...]], texts: list[str], controls: list[int]) -> None:
+        self._nodes, self._texts, self._controls = nodes, texts, controls
         # The open elements as name and node. Hidden and plain inline elements have no node.
         self._open: list[tuple[str, int | None]] = []
         self._open_names: Counter[str] = Counter()
@@ -145,7 +112,7 @@ class _PageReader:
         self._hidden_from = self._link_from = 0
         self._run: list[str] = []
         self._run_link_chars = 0
-        nodes.append((-1, 0, PAGE, Cue.NONE, 0, 0))
+        nodes.append((-1, 0, PAGE, 0, *_PLAIN))
         texts.append("")
 
     def read(self, page: str) -> str:
@@ -175,6 +142,8 @@ class _PageReader:
                 self._run_link_chars += len(text)
 
     def _start_tag(self, name: str, attributes: str) -> None:
+        if name in _CONTROLS and not (self._hidden_from or _describe(name, attributes)[2]):
+            self._note_control()
         if name in _VOID or name in ("html", "head", "body"):
             if name in ("br", "hr") and not self._hidden_from:
                 self._end_run()
@@ -190,14 +159,15 @@ class _PageReader:
         elif not kind and attributes.endswith("/"):
             return
 
-        cue, style, hidden = _describe(name, attributes)
-        if not kind and cue >= Cue.FORM and not self._run:
+        looks, stands_alone, hidden = _describe(name, attributes)
+        hidden = hidden or name in _UNREAD
+        if not kind and stands_alone and not self._run:
             kind = INLINE
         if hidden and not self._hidden_from:
             self._hidden_from = len(self._open) + 1
         if kind and not self._hidden_from:
             self._end_run()
-            self._path.append(self._add_node(kind, cue, style))
+            self._path.append(self._add_node(kind, looks))
             self._open.append((name, self._path[-1]))
         elif kind or hidden or self._open_names[name]:
             self._open.append((name, None))
@@ -229,33 +199,37 @@ class _PageReader:
                 self._link_from = 0
             if node == len(self._nodes) - 1:
                 del self._nodes[-1], self._texts[-1]
+                if self._controls[-1:] == [node]:
+                    self._controls.pop()
+                    self._note_control()
         return name
 
+    def _note_control(self) -> None:
+        if self._controls[-1:] != self._path[-1:]:
+            self._controls.append(self._path[-1])
+
     def _end_run(self) -> None:
         if self._run:
             text = squeeze("".join(self._run))
             if text and not text.isspace():
-                self._add_node(TEXT, Cue.NONE, 0, text, min(self._run_link_chars, len(text)))
+                self._add_node(TEXT, _PLAIN, text, min(self._run_link_chars, len(text)))
             self._run, self._run_link_chars = [], 0
 
-    def _add_node(self, kind: int, cue: int, style: int, text: str = "", linked: int = 0) -> int:
-        self._nodes.append((self._path[-1], len(self._path), kind, cue, style, linked))
+    def _add_node(self, kind: int, looks: _Looks, text: str = "", linked: int = 0) -> int:
+        self._nodes.append((self._path[-1], len(self._path), kind, linked, *looks))
         self._texts.append(text)
         return len(self._nodes) - 1
 
 
 @lru_cache(maxsize=1 << 12)
-def _describe(name: str, attributes: str) -> tuple[int, int, bool]:
-    """The cue and the style of an element, and whether a reader cannot see it."""
+def _describe(name: str, attributes: str) -> tuple[_Looks, bool, bool]:
+    """An element's looks, whether it is named as a part of its own, and whether it is hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    cues = [Cue.OTHER if labels else Cue.NONE]
-    for label in [name, *labels]:
-        parts = [part.lower() for part in _NAME_PART.findall(label)]
-        if _NEGATIONS.isdisjoint(parts):
-            cues += [_CUE_OF[part] for part in parts if part in _CUE_OF]
-    hidden = name in _UNREAD or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return int(max(cues)), hash((name, values.get("class"))), bool(hidden)
+    cue, basis = cue_of(name, values)
+    looks = int(cue), int(basis), hash((name, values.get("class")))
+    is_marked = "hidden" in values or values.get("type") == "hidden"
+    hidden = is_marked or _HIDING_STYLE.search(values.get("style", ""))
+    return looks, cue >= Cue.FORM and basis != Basis.PART_OF_ID, bool(hidden)
 
 
 def _unescape(text: str) -> str:
