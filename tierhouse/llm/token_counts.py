@@ -86,11 +86,8 @@ def count_tokens(
     columns are ignored. Tasks read byte ranges through ``pyarrow.fs``, which must know the store.
     """
     block_bytes = block_tokens * layout.width
-    listed = materialize_as_parquet(
-        files.filter("path IS NOT NULL AND length > 0")
-        .groupBy("path")
-        .agg(F.max("length").alias("length"))
-    )
+    filled = files.filter("path IS NOT NULL AND length > 0")
+    listed = filled.groupBy("path").agg(F.max("length").alias("length"))
     blocks = listed.withColumn("first_byte", _block_starts(F.col("length"), block_bytes))
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(blocks.count() / _BLOCKS_PER_TASK), cores)
