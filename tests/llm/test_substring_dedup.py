@@ -1,11 +1,13 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, with_clashing_columns, words_of
 from tests.support import rows_of, settings
-from tierhouse.llm.substring_dedup import SpanRule, remove_repeated_passages
+from tierhouse.llm.substring_dedup import SpanRule, ends_piece, remove_repeated_passages
+from tierhouse.llm.words import Words
 
 
 def sentences_of(text: str | None) -> list[tuple[str, ...]]:
@@ -19,10 +21,20 @@ def sentences_of(text: str | None) -> list[tuple[str, ...]]:
     return [tuple(sentence) for sentence in sentences if sentence]
 
 
+def pieces_of(sentence: tuple[str, ...], rule: SpanRule) -> list[tuple[str, ...]]:
+    pieces = [()]
+    for word in sentence:
+        pieces[-1] += (word,)
+        if len(sentence) > rule.enough_words and ends_piece(Words(pa.array([word])))[0]:
+            pieces.append(())
+    return list(filter(None, pieces))
+
+
 def surviving_words(texts: list[str | None], rule: SpanRule) -> list[list[str]]:
     """Try every run of sentences, of any length, against all earlier ones."""
     seen, results = set(), []
-    for sentences in map(sentences_of, texts):
+    for text in texts:
+        sentences = [piece for whole in sentences_of(text) for piece in pieces_of(whole, rule)]
         removed = set()
         for start in range(len(sentences)):
             for stop in range(start + 1, len(sentences) + 1):
@@ -67,6 +79,19 @@ def test_a_passage_at_the_end_of_a_long_text_goes_and_its_lines_stay_apart(spark
     assert [result[number]["text"] for number in (4, -1, 5, 6)] == expected
 
 
+def test_a_passage_is_found_in_text_without_punctuation(spark):
+    writer = Writer(4)
+    passage = writer.words(200)
+    own = [[f"{word}{number}" for word in writer.words(100)] for number in range(3)]
+    texts = [own[0][:7] + passage + own[0][7:], own[1][:60] + passage + own[1][60:], own[2]]
+    result = by_id(remove_repeated_passages(documents(spark, list(map(" ".join, texts)))))
+
+    assert [result[number]["removed_chars"] for number in (0, 2)] == [0, 0]
+    left = words_of(result[1]["text"])
+    assert [word for word in left if word not in passage] == own[1]
+    assert len(left) < len(own[1]) + len(passage) / 5
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = Writer(3).text()
     docs = documents(spark, [text, text, text, text, "Own.", None], ids=[1, 1, None, 2, 2, None])

@@ -28,6 +28,8 @@ from tierhouse.operators.keyed import lookup
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
 _LAST_ID = (1 << 63) - 1
+# In an overlong sentence, one in so many different words ends a piece.
+_WORDS_PER_PIECE = 8
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,9 @@ class SpanRule:
     """Which runs of sentences are long enough that a repeat cannot be chance.
 
     A run counts with ``sentences`` sentences and ``min_words`` words, which spares "Yes. No. Why?".
-    With ``enough_words`` it counts however few sentences they make.
+    With ``enough_words`` it counts however few sentences they make. A sentence of more words than
+    that would hide any repeat within it, as in a transcript without punctuation. It is divided
+    after each word that ``ends_piece``, and its pieces count as sentences.
     """
 
     sentences: int = 3
@@ -94,6 +98,11 @@ def remove_repeated_passages(
     return unpack_row(cleaned, {text_column: F.coalesce("cleaned", text), **results})
 
 
+def ends_piece(words: Words) -> np.ndarray:
+    """Which words end a piece. That depends on the word alone, so copies are divided alike."""
+    return words.hashes % _WORDS_PER_PIECE == 0
+
+
 def _hashed_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The spans of each batch. Those that repeat within it are marked and scattered over keys."""
     for batch in batches:
@@ -116,7 +125,7 @@ def _spans(words: Words, rule: SpanRule, first_row: int) -> Columns:
 
     One run starts and one ends at each sentence. Together they cover any longer run exactly.
     """
-    bounds = _sentence_bounds(words)
+    bounds = _sentence_bounds(words, rule.enough_words)
     sentences = np.arange(len(bounds) - 1)
     forward_stops = _shortest_stops(bounds, rule)
     backward_starts = len(sentences) - _shortest_stops(-bounds[::-1], rule)[::-1]
@@ -137,12 +146,14 @@ def _spans(words: Words, rule: SpanRule, first_row: int) -> Columns:
     return keys, first_row + text_of[starts], first_bytes << 32 | end_bytes
 
 
-def _sentence_bounds(words: Words) -> np.ndarray:
-    """The offsets of the sentences among the words."""
+def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
+    """The offsets among the words of the sentences, and of the pieces of overlong ones."""
     last = words.data[words.ends - 1]
     last = np.where(np.isin(last, _CLOSERS), words.data[words.ends - 2], last)
     is_bound = np.append(True, np.isin(last, _STOPS))
     is_bound[np.searchsorted(words.starts, np.flatnonzero(words.data == NEWLINE))] = True
+    lengths = np.diff(np.flatnonzero(is_bound))
+    is_bound[1:] |= np.repeat(lengths > longest, lengths) & ends_piece(words)
     return np.flatnonzero(is_bound)
 
 
