@@ -30,10 +30,23 @@ def pieces_of(sentence: tuple[str, ...], rule: SpanRule) -> list[tuple[str, ...]
     return list(filter(None, pieces))
 
 
+def repeated_windows(texts: list[str | None], size: int) -> list[set[int]]:
+    """For each text, which words lie in a window that occurred before."""
+    seen, results = set(), []
+    for words in map(words_of, texts):
+        results.append(set())
+        for start in range(len(words) - size + 1):
+            window = tuple(words[start : start + size])
+            if window in seen:
+                results[-1].update(range(start, start + size))
+            seen.add(window)
+    return results
+
+
 def surviving_words(texts: list[str | None], rule: SpanRule) -> list[list[str]]:
-    """Try every run of sentences, of any length, against all earlier ones."""
+    """Try every run of sentences, of any length, and every window against all earlier ones."""
     seen, results = set(), []
-    for text in texts:
+    for text, in_window in zip(texts, repeated_windows(texts, rule.window_words)):
         sentences = [piece for whole in sentences_of(text) for piece in pieces_of(whole, rule)]
         removed = set()
         for start in range(len(sentences)):
@@ -44,8 +57,9 @@ def surviving_words(texts: list[str | None], rule: SpanRule) -> list[list[str]]:
                 if (is_long or size >= rule.enough_words) and run in seen:
                     removed.update(range(start, stop))
                 seen.add(run)
-        kept = (sentence for number, sentence in enumerate(sentences) if number not in removed)
-        results.append([word for sentence in kept for word in sentence])
+        words = enumerate((n, word) for n, sentence in enumerate(sentences) for word in sentence)
+        kept = (word for at, (n, word) in words if n not in removed and at not in in_window)
+        results.append(list(kept))
     return results
 
 
@@ -92,6 +106,44 @@ def test_a_passage_is_found_in_text_without_punctuation(spark):
     assert len(left) < len(own[1]) + len(passage) / 5
 
 
+@pytest.mark.parametrize("batch", [10000, 1])
+def test_a_passage_that_begins_and_ends_inside_sentences_goes_whole(spark, batch):
+    writer, texts, expected = Writer(5), [], []
+    for length in range(50, 71):
+        passage = [f"{word}é" for word in writer.words(length)]
+        passage[24] += "."
+        passage[-25] += "."
+        for copy in range(3):
+            before, after = [f"a{len(texts)}"] * writer.randint(1, 4), [f"z{len(texts)}."]
+            texts.append(writer.choice(" \t").join(before + passage + after))
+            expected.append(before + ([] if copy and length > 50 else passage) + after)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch)}):
+        result = by_id(remove_repeated_passages(documents(spark, texts).repartition(3)))
+    assert [words_of(result[n]["text"]) for n in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize(("size", "batch"), [(51, 10000), (51, 5), (8, 5), (1, 10000)])
+def test_overlapping_excerpts_are_cut_as_by_a_search_over_all_windows(spark, size, batch):
+    writer, rule = Writer(6), SpanRule(window_words=size)
+    source = " ".join(writer.sentence(writer.randint(15, 30)) for _ in range(40)).split()
+    texts = [
+        " ".join(writer.words(n % 40) + source[at : at + 45 + n % 26] + writer.words(n % 7))
+        for n, at in enumerate(writer.choices(range(len(source)), k=150))
+    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch)}):
+        result = by_id(remove_repeated_passages(documents(spark, texts).repartition(3), rule))
+    assert [words_of(result[n]["text"]) for n in range(len(texts))] == surviving_words(texts, rule)
+
+
+def test_both_joins_share_one_shuffle_of_the_texts(spark, tmp_path):
+    documents(spark, [Writer(7).text(20)] * 3).write.parquet(f"{tmp_path}/docs")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
+        result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange [row#" in plan
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = Writer(3).text()
     docs = documents(spark, [text, text, text, text, "Own.", None], ids=[1, 1, None, 2, 2, None])

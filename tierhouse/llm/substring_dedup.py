@@ -1,8 +1,14 @@
-"""Remove passages that occurred earlier in the corpus, by sliding spans of sentences.
+"""Remove passages that occurred earlier in the corpus, by sliding spans of sentences and words.
 
 Every run of a few consecutive sentences is hashed, and one shuffle brings equal runs together. The
 first of them, by document id and position, stays. The sentences under all others are cut out.
 
+A long repeat need not respect sentences, so every window of a fixed number of words is held to the
+same test. Shuffling a hash per word would cost many times the text. Instead each window picks an
+anchor by its content (winnowing; Schleimer et al., 2003), and neighbours with the same anchor form
+a stretch. A stretch that equals an earlier one is cut whole. Otherwise it can share a window only
+with a different stretch of the same anchor, and only then are its windows hashed one by one.
+
 Each batch of documents settles its own repeats before the shuffle. A passage that a third of the
 corpus shares therefore reaches its task once per batch, not once per document.
 """
@@ -16,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm import arrays
@@ -30,6 +36,7 @@ _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
 _LAST_ID = (1 << 63) - 1
 # In an overlong sentence, one in so many different words ends a piece.
 _WORDS_PER_PIECE = 8
+_SPAN_FIELDS = "key long, doc long, checksum int, span long, is_repeat boolean"
 
 
 @dataclass(frozen=True)
@@ -40,14 +47,17 @@ class SpanRule:
     With ``enough_words`` it counts however few sentences they make. A sentence of more words than
     that would hide any repeat within it, as in a transcript without punctuation. It is divided
     after each word that ``ends_piece``, and its pieces count as sentences.
+
+    Any ``window_words`` consecutive words count too, wherever they begin and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    window_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.enough_words) < 1:
+        if min(self.sentences, self.min_words, self.enough_words, self.window_words) < 1:
             raise ValueError("A span needs at least one sentence and one word")
 
 
@@ -57,7 +67,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Cut each sentence that lies in a run which occurred before, in this or another document.
+    """Cut each word that lies in a run or window which occurred before, in any document.
 
     Returns every row with its text cleaned, plus ``removed_spans`` (``start`` and exclusive ``end``
     of each cut passage, in code points of the old text) and ``removed_chars`` (their total length).
@@ -76,14 +86,12 @@ def remove_repeated_passages(
         F.hash(text_column).alias("checksum"),
     )
     spans = map_batches(
-        keyed.select("text", "doc", "checksum"),
-        partial(_hashed_spans, rule),
-        "key long, doc long, checksum int, span long, is_repeat boolean",
+        keyed.select("text", "doc", "checksum"), partial(_hashed_spans, rule), _SPAN_FIELDS
     )
-    in_order = Window.partitionBy("key").orderBy("doc", "checksum", "span")
     cuts = (
-        spans.withColumn("occurrence", F.rank().over(in_order))
-        .filter("is_repeat OR occurrence > 1")
+        spans.union(_window_spans(keyed, rule.window_words, text_column))
+        .withColumn("is_repeat", _is_repeat("key"))
+        .filter("is_repeat")
         .groupBy("doc", "checksum")
         .agg(F.sort_array(F.collect_set("span")).alias("cuts"))
     )
@@ -103,21 +111,140 @@ def ends_piece(words: Words) -> np.ndarray:
     return words.hashes % _WORDS_PER_PIECE == 0
 
 
+def _is_repeat(*keys: str) -> Column:
+    """Whether a span was marked in its batch, or follows another one with these keys."""
+    in_order = Window.partitionBy(*keys).orderBy("doc", "checksum", "span")
+    return F.col("is_repeat") | (F.rank().over(in_order) > 1)
+
+
+def _window_spans(keyed: DataFrame, size: int, text_column: str) -> DataFrame:
+    """The stretches that repeat as a whole, and the single windows of those that may in part."""
+    stretches = map_batches(
+        keyed.select("text", "doc", "checksum"),
+        partial(_hashed_stretches, size),
+        f"{_SPAN_FIELDS}, anchor long, is_shared boolean",
+    )
+    alike = Window.partitionBy("anchor")
+    differ = F.min("key").over(alike) != F.max("key").over(alike)
+    marked = (
+        stretches.withColumn("is_shared", F.max("is_shared").over(alike) | differ)
+        .withColumn("is_repeat", _is_repeat("anchor", "key"))
+        .filter("is_repeat OR is_shared")
+        .groupBy("doc", "checksum")
+        .agg(
+            F.collect_set(F.when(F.col("is_repeat"), F.col("span"))).alias("repeated"),
+            F.collect_set(F.when(~F.col("is_repeat"), F.col("span"))).alias("shared"),
+        )
+    )
+    # The array keeps Spark from pruning the row, so this join and the one that cuts can share one
+    # shuffle of the texts. A text without a shared stretch becomes null.
+    text = F.get(F.array("row"), F.when(F.size("shared") > 0, 0))[text_column].alias("text")
+    found = lookup(keyed.drop("text"), marked, ["doc", "checksum"], "inner")
+    return map_batches(
+        found.select(text, "doc", "checksum", "repeated", "shared"),
+        partial(_hashed_windows, size),
+        _SPAN_FIELDS,
+    )
+
+
 def _hashed_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The spans of each batch. Those that repeat within it are marked and scattered over keys."""
+    """The runs of sentences of each batch."""
     for batch in batches:
-        texts, docs, checksums = batch[0], batch[1].to_numpy(), batch[2].to_numpy()
+        texts = batch["text"]
         found = [_spans(Words(texts[part]), rule, part.start) for part in text_slices(texts)]
-        keys, rows, spans = map(np.concatenate, zip(*found))
-        order = np.argsort(keys)
-        keys, rows, spans = keys[order], rows[order], spans[order]
+        yield _settled(batch, *map(np.concatenate, zip(*found)))
+
+
+def _hashed_stretches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The stretches of each batch. One per anchor speaks for it, and the others are scattered."""
+    for batch in batches:
+        texts = batch["text"]
+        found = [_stretches(Words(texts[part]), size, part.start) for part in text_slices(texts)]
+        anchors, keys, rows, spans = map(np.concatenate, zip(*found))
+        keys, docs, checksums, spans, is_repeat = _settled(batch, keys, rows, spans)
+
+        new = np.flatnonzero(~is_repeat)
+        distinct = np.unique_all(anchors[new])
+        is_shared = np.zeros(len(keys), bool)
+        is_shared[new] = distinct.counts[distinct.inverse_indices] > 1
+        anchors = keys.copy()
+        anchors[new[distinct.indices]] = distinct.values.view(np.int64)
+
+        # Monotonous text has a stretch per word, so neighbouring repeats travel as one span.
+        runs = arrays.run_offsets(np.where(is_repeat, ~rows, np.arange(len(rows))))
+        first, last = runs[:-1], runs[1:] - 1
+        spans[first] = spans[first] >> 32 << 32 | spans[last] & 0xFFFFFFFF
+        columns = keys, docs, checksums, spans, is_repeat, anchors, is_shared
+        yield [column[first] for column in columns]
+
+
+def _hashed_windows(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The ``repeated`` stretches as they are, and every window of the ``shared`` ones."""
+    for batch in (whole[part] for whole in batches for part in text_slices(whole["text"])):
+        rows, spans = _listed(batch["repeated"])
+        docs, checksums = batch["doc"].to_numpy()[rows], batch["checksum"].to_numpy()[rows]
+        keys = arrays.mix(arrays.mix(docs) + spans.view(np.uint64))
+        yield keys.view(np.int64), docs, checksums, spans, np.ones(len(spans), bool)
+
+        rows, spans = _listed(batch["shared"])
+        texts = batch["text"].cast(pa.binary()).to_pylist()
+        places = zip(rows.tolist(), (spans >> 32).tolist(), (spans & 0xFFFFFFFF).tolist())
+        words = Words(pa.array([texts[row][start:end] for row, start, end in places], pa.binary()))
+        starts, keys = words.ngrams(size)
+        stretch = words.text_of[starts]
+        shifts = spans[stretch] >> 32
+        windows = _byte_spans(words, starts, starts + size) + (shifts << 32 | shifts)
+        yield _settled(batch, keys, rows[stretch], windows)
+
+
+def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each element of a column of lists."""
+    counts = lists.value_lengths().to_numpy()
+    return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy()
+
+
+def _settled(
+    batch: pa.RecordBatch, keys: np.ndarray, rows: np.ndarray, spans: np.ndarray
+) -> Columns:
+    """The spans of a batch. Those that repeat within it are marked and scattered over keys."""
+    docs, checksums = batch["doc"].to_numpy(), batch["checksum"].to_numpy()
+    _, doc_ranks = np.unique(np.column_stack([docs, checksums]), axis=0, return_inverse=True)
+    order = np.argsort(keys)
+    places = (doc_ranks.ravel()[rows] << 32 | spans >> 32)[order]
+    runs = arrays.run_offsets(keys[order])
+    is_repeat = np.empty(len(keys), bool)
+    is_repeat[order] = places > np.repeat(np.minimum.reduceat(places, runs[:-1]), np.diff(runs))
+    keys[is_repeat] = arrays.mix(arrays.mix(docs[rows[is_repeat]]) + keys[is_repeat])
+    return keys.view(np.int64), docs[rows], checksums[rows], spans, is_repeat
+
+
+def _stretches(words: Words, size: int, first_row: int) -> Columns:
+    """The anchor, hash, row and bytes of each run of windows that pick the same anchor.
+
+    A window picks, of its runs of half its size, the first with the least hash. Equal windows pick
+    alike, so they lie in different stretches with equal anchors.
+    """
+    anchor_words = (size + 1) // 2
+    first, anchors = words.ngrams(anchor_words)
+    choices, reach = size - anchor_words + 1, 1
+    least = anchors >> 32 << 32 | np.arange(len(anchors), dtype=np.uint64)
+    while step := min(reach, choices - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+
+    text_of = words.text_of[first]
+    windows = np.flatnonzero(text_of[: len(least)] == text_of[choices - 1 :])
+    picked = least[windows].view(np.int64) & 0xFFFFFFFF
+    runs = arrays.run_offsets(picked)
+    starts, counts = first[windows[runs[:-1]]], np.diff(runs) + size - 1
+    keys = arrays.sequence_hashes(words.hashes, starts, counts)
+    spans = _byte_spans(words, starts, starts + counts)
+    return anchors[picked[runs[:-1]]], keys, first_row + words.text_of[starts], spans
+
 
-        _, doc_ranks = np.unique(np.column_stack([docs, checksums]), axis=0, return_inverse=True)
-        places = doc_ranks.ravel()[rows] << 32 | spans >> 32
-        runs = arrays.run_offsets(keys)
-        is_repeat = places > np.repeat(np.minimum.reduceat(places, runs[:-1]), np.diff(runs))
-        keys[is_repeat] = arrays.mix(arrays.mix(docs[rows[is_repeat]]) + keys[is_repeat])
-        yield keys.view(np.int64), docs[rows], checksums[rows], spans, is_repeat
+def _byte_spans(words: Words, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The bytes (start << 32 | end) that runs of words take in their texts."""
+    origins = words.byte_offsets[words.text_of[starts]]
+    return (words.starts[starts] - origins) << 32 | (words.ends[stops - 1] - origins)
 
 
 def _spans(words: Words, rule: SpanRule, first_row: int) -> Columns:
@@ -139,11 +266,8 @@ def _spans(words: Words, rule: SpanRule, first_row: int) -> Columns:
     starts, stops = starts[whole], stops[whole]
 
     sentence_hashes = arrays.sequence_hashes(words.hashes, bounds[:-1], np.diff(bounds))
-    origins = words.byte_offsets[text_of[starts]]
-    first_bytes = words.starts[bounds[starts]] - origins
-    end_bytes = words.ends[bounds[stops] - 1] - origins
     keys = arrays.sequence_hashes(sentence_hashes, starts, stops - starts)
-    return keys, first_row + text_of[starts], first_bytes << 32 | end_bytes
+    return keys, first_row + text_of[starts], _byte_spans(words, bounds[starts], bounds[stops])
 
 
 def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
