@@ -135,6 +135,21 @@ def test_overlapping_excerpts_are_cut_as_by_a_search_over_all_windows(spark, siz
     assert [words_of(result[n]["text"]) for n in range(len(texts))] == surviving_words(texts, rule)
 
 
+@pytest.mark.parametrize("batch", [10000, 1])
+def test_a_passage_is_found_among_few_words_that_end_no_piece(spark, batch):
+    writer = Writer(8)
+    stock = sorted(set(writer.words(30)))
+    stock = [word for word, ends in zip(stock, ends_piece(Words(pa.array(stock)))) if not ends]
+    # Junk made up for the test: one word over and over, a loop, and two words in random order.
+    passages = [stock[:1] * 546, stock[1:4] * 40, writer.choices(stock[4:6], k=300)]
+    texts = [" ".join([f"a{n}", *passage, f"z{n}"]) for n, passage in enumerate(passages * 2)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch)}):
+        result = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    assert [result[n]["text"] for n in (3, 4, 5)] == ["a3 z3", "a4 z4", "a5 z5"]
+    assert [words_of(result[n]["text"]) for n in range(6)] == surviving_words(texts, SpanRule())
+
+
 def test_both_joins_share_one_shuffle_of_the_texts(spark, tmp_path):
     documents(spark, [Writer(7).text(20)] * 3).write.parquet(f"{tmp_path}/docs")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
