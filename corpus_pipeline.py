@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm import queries
 from tierhouse.llm.curriculum import mix_sources
 from tierhouse.llm.minhash_dedup import drop_near_duplicates
-from tierhouse.llm.packing import pack_documents, part_file_number
+from tierhouse.llm.packing import pack_documents, with_phases
 from tierhouse.llm.quality_classifier import drop_low_quality
 from tierhouse.llm.rows import packed_row, unpack_row
 from tierhouse.llm.substring_dedup import remove_repeated_passages
@@ -61,11 +61,13 @@ def follow_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and pack every row, repeats too. Sequence ids follow the order of the input's files.
+    """Encode and pack every row, repeats too. Sequence ids follow the rows' order, phase by phase.
 
     A null or empty text is just the id that ends a document.
     """
-    return pack_documents(docs, queries.standard_packing(), phase=part_file_number())
+    packing = queries.standard_packing()
+    phased = with_phases(docs.select("doc_id", "text"), packing.pool_documents)
+    return pack_documents(phased, packing, phase=F.col("phase"))
 
 
 STAGES = [

@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns
 from tests.support import assert_same_rows, read_table, rows_of
 from tierhouse.llm import encoding, queries
-from tierhouse.llm.packing import best_fit_decreasing, pack_documents
+from tierhouse.llm.packing import best_fit_decreasing, pack_documents, with_phases
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,14 @@ def test_repeated_rows_are_each_packed_and_phases_keep_their_order(spark, packin
     assert pack_documents(docs.limit(0), packing).count() == 0
 
 
+def test_phases_count_rows_across_files_in_the_order_of_their_numbers(spark, tmp_path):
+    for part, ids in {99998: range(7), 99999: range(7, 10), 100000: range(10, 100)}.items():
+        pq.write_table(pa.table({"id": list(ids)}), tmp_path / f"part-{part}.parquet", 8)
+    rows = spark.read.parquet(str(tmp_path))
+    assert dict(with_phases(rows, 4).collect()) == {n: n // 4 for n in range(100)}
+    assert dict(with_phases(rows, 8192).collect()) == {n: n // 10 for n in range(100)}
+
+
 def test_the_corpus_is_packed_with_little_padding(spark, data_root, packing):
     folder = str(data_root / "sf0.01")
     ids = plain_ids(packing.tokenizer, [row["text"] for row in read_table(folder, "documents")])

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, labelled_quality, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 PASSAGE = Writer(7).text(8)
 
@@ -51,6 +51,20 @@ def test_sequences_follow_the_order_of_the_mixed_files(spark, folder, tmp_path):
     assert ranks.doc_id.corr(ranks.sequence_id) > 0.95
 
 
+def test_sequences_follow_the_training_order_however_it_is_stored(spark, folder, tmp_path):
+    ordered = spark.read.parquet(f"{folder}/documents.parquet").orderBy(F.desc("doc_id"))
+    ordered.coalesce(1).write.parquet(f"{tmp_path}/one")
+    ordered.write.option("maxRecordsPerFile", 23).parquet(f"{tmp_path}/many")
+    one, many, unstored = (
+        corpus_pipeline.pack_sequences(spark, docs, folder).drop("ids")
+        for docs in (*map(spark.read.parquet, (f"{tmp_path}/one", f"{tmp_path}/many")), ordered)
+    )
+    ranks = one.toArrow().to_pandas().rank()
+    assert ranks.doc_id.corr(ranks.sequence_id) < -0.95
+    assert_same_rows(many, one)
+    assert_same_rows(unstored, one)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     texts = [*ODD_TEXTS, Writer(1).text(5000), *[Writer(2).text()] * 3]

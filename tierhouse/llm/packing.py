@@ -11,6 +11,7 @@ Texts are shuffled once, before they are encoded, as they are smaller than their
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -19,10 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierhouse.llm import arrays
 from tierhouse.llm.batches import Columns, map_batches, runs_of, text_slices
 from tierhouse.llm.encoding import encode
+from tierhouse.llm.rows import packed_row, unpack_row
+from tierhouse.runtime import materialize_as_parquet, report_frame
 
 _ENCODED_BYTES_AT_ONCE = 4 << 20
 # A sequence id is the number of its pool, followed by so many bits that count within the pool.
@@ -130,9 +134,38 @@ def pack_documents(
     return pieces.withColumnRenamed("id", id_column)
 
 
-def part_file_number() -> Column:
-    """The number of the part file that a row is read from, which rises along a sorted table."""
-    return F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("int")
+def with_phases(docs: DataFrame, phase_rows: int, min_phases: int = 10) -> DataFrame:
+    """Add or replace ``phase``, which numbers equal runs of at most ``phase_rows`` rows in order.
+
+    A small table is divided into about ``min_phases``, as one phase would lose its order. Rows that
+    come straight from Parquet count in the order of their files' names and their places in them,
+    so it does not matter how a sorted table was split. Any others are first stored in their order.
+    """
+    if not _is_parquet_scan(docs):
+        docs = materialize_as_parquet(docs)
+    origin = docs.metadataColumn("_metadata")
+    placed = docs.select(
+        packed_row(), origin["file_path"].alias("file"), origin["row_index"].alias("index")
+    )
+    counts = dict(placed.groupBy("file").agg(F.max("index") + 1).collect())
+    files = sorted(counts, key=partial(re.sub, r"\d+", lambda number: number[0].zfill(20)))
+    *starts, total = arrays.offsets_of([counts[file] for file in files]).tolist()
+    size = math.ceil((total or 1) / max(math.ceil(total / phase_rows), min_phases, 1))
+    before = report_frame(
+        docs.sparkSession,
+        [{"file": file, "start": start} for file, start in zip(files, starts)],
+        StructType.fromDDL("file string, start long"),
+    )
+    phase = F.expr(f"(start + index) div {size}")
+    return unpack_row(placed.join(F.broadcast(before), "file"), {"phase": phase})
+
+
+def _is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether rows are in their stored order. ``_metadata`` also resolves above a sort or join."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
 def _pack_pools(packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
