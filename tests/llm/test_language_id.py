@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, with_clashing_columns
-from tests.support import read_table, rows_of
+from tests.support import assert_same_rows, read_table, rows_of
 from tierhouse.llm import language_id, queries
 from tierhouse.llm.language_id import fit_language_models, identify_language
 
@@ -86,9 +87,43 @@ def test_ties_go_to_the_first_name_and_nothing_is_learnt_from_nulls(spark):
 
 
 def test_too_many_ngrams_shrink_the_sample_of_texts(spark):
+    """The limit decides only where the models are kept: no text or n-gram is left out."""
     fitted = fit_language_models(corpus(spark, 0, 100, 2), max_ngrams=1500)
     assert list(fitted.models) == sorted(SYLLABLES)
-    assert 500 < sum(len(model.chances[-1].hashes) for model in fitted.models.values()) <= 1500
+    expected = set()
+    for row in rows_of(corpus(spark, 0, 100, 2)):
+        text = "\0" * 4 + " ".join(re.findall(r"[^\W\d_]+", row["text"].lower())) + " "
+        expected |= {(row["lang"], text[at : at + 5]) for at in range(len(text) - 4)}
+    grams = rows_of(fitted.models.values.filter("length(part) = 20"))
+    learnt = {(name, row["part"].decode("utf-32-le")) for row in grams for name, _ in row["value"]}
+    assert len(expected) > 1500
+    assert learnt == expected
+
+
+def test_models_in_a_table_give_the_results_of_those_in_memory(spark):
+    labelled = corpus(spark, 0, 30, 2)
+    texts = [*ODD_TEXTS, Writer(1, "pfe zwi").text(), *2 * [Writer(1, SYLLABLES["east"]).text()]]
+    docs = with_clashing_columns(documents(spark, texts))
+    in_table = fit_language_models(labelled, order=3, max_ngrams=100)
+    in_memory = fit_language_models(labelled, order=3)
+    assert in_table.tolerance == pytest.approx(in_memory.tolerance)
+    assert_same_rows(identify_language(docs, in_table), identify_language(docs, in_memory))
+
+
+def test_the_thresholds_come_from_every_distinct_text(spark):
+    labelled = corpus(spark, 0, 30, 4)
+    own = []
+    for half in ("xxhash64(text) < 0", "xxhash64(text) >= 0"):
+        others = fit_language_models(labelled.filter(f"NOT {half}"))
+        for row in rows_of(labelled.filter(half).select("text", "lang").distinct()):
+            [entropies], [length] = others.entropies(pa.array([row["text"]]))
+            own.append((row["lang"], entropies[sorted(SYLLABLES).index(row["lang"])], length))
+    typical = {name: np.median([row[1] for row in own if row[0] == name]) for name in SYLLABLES}
+    excess = [(nats - typical[name]) * language_id._evidence(length) for name, nats, length in own]
+
+    fitted = fit_language_models(labelled, false_rejections=0.05)
+    assert fitted.typical == pytest.approx(typical, abs=1e-4)
+    assert fitted.tolerance == pytest.approx(np.quantile(excess, 0.95, method="higher"), abs=3e-3)
 
 
 def test_the_held_out_documents_of_the_corpus_get_their_language(spark, data_root):

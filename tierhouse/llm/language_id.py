@@ -1,9 +1,10 @@
 """Identify the language of a text with one Kneser-Ney character model per language.
 
-Spark counts the character n-grams of labelled texts. From these counts each language gets an
-interpolated Kneser-Ney model, held in sorted arrays of hashes. A text is given the language whose
-model needs the fewest nats per character. Texts that were kept out of the counts then tell how sure
-such a choice is, and how many nats are too many for a text that really is in that language.
+Spark counts the character n-grams of all labelled texts. From these counts each language gets an
+interpolated Kneser-Ney model, held in sorted arrays of hashes, or in a table if it is too large for
+that. A text is given the language whose model needs the fewest nats per character. Scoring each
+half of the labelled texts by the counts of the other tells how sure such a choice is, and how many
+nats are too many for a text that really is in that language.
 
 The models see lower-case letters and their marks. Any run of other characters is one space.
 """
@@ -13,9 +14,10 @@ from __future__ import annotations
 import itertools
 import math
 import unicodedata
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +27,18 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm import arrays
 from tierhouse.llm.batches import Columns, decoded, map_batches, text_slices, with_text_columns
-from tierhouse.llm.fitting import lot
-from tierhouse.runtime import report_frame
+from tierhouse.llm.language_tables import UNSEEN_CHANCE, ModelTable
+from tierhouse.runtime import materialize, materialize_as_parquet
 
 UNDETERMINED = "und"
 # Every text is scored under every model. More labels than there are languages are refused.
 MAX_LANGUAGES = 10_000
 
 _PADDING, _SPACE = 0, ord(" ")
-# Below the shortest context, every character of a plane of Unicode is equally likely.
-_UNSEEN_CHANCE = 2.0**-16
 _SLICE_BYTES = 2 << 20
 _COUNTS_PER_TASK = 500_000
-_HELD_OUT_SHARE = 0.1
 _MIN_CALIBRATION_TEXTS = 20
+_SHARPNESSES = np.geomspace(0.05, 50, 61)
 # Texts differ in topic, so beyond about this many characters their entropy gets no steadier.
 _STEADY_LENGTH = 1000
 
@@ -91,13 +91,16 @@ class LanguageModels:
     """
 
     order: int
-    models: Mapping[str, CharacterModel]
+    models: Mapping[str, CharacterModel] | ModelTable
     sharpness: float = 1.0
     typical: Mapping[str, float] = field(default_factory=dict)
     tolerance: float = math.inf
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The nats per character of each text under each model, and its number of characters."""
+        """The nats per character of each text under each model, and its number of characters.
+
+        This needs models in memory; ``identify_language`` also applies those in a table.
+        """
         nats, lengths = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
         for grams, gram_at, offsets in _ngrams(texts, self.order):
             is_character = grams[:, -1] != _PADDING
@@ -115,7 +118,7 @@ class LanguageModels:
             for ends in (grams[:, -size:] for size in range(1, self.order + 1))
         ]
         for model in self.models.values():
-            chance = _UNSEEN_CHANCE
+            chance = UNSEEN_CHANCE
             for size, ((hashes, hash_of), (contexts, context_of)) in enumerate(wanted):
                 held_back = model.backoffs[size].get(contexts, 1.0)[context_of]
                 chance = model.chances[size].get(hashes, 0.0)[hash_of] + held_back * chance
@@ -126,40 +129,38 @@ def fit_language_models(
     labelled: DataFrame,
     order: int = 5,
     false_rejections: float = 0.005,
-    max_bytes: int = 1 << 30,
     max_ngrams: int = 4_000_000,
-    calibration_texts: int = 2000,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModels:
-    """Learn from the rows that have a language and a text with a letter. Repeats count as often.
+    """Learn from all rows that have a language and a text with a letter. Repeats count as often.
 
-    A language with more than ``max_bytes`` of text is learnt from a sample of whole texts of about
-    that size. While the sample has more than ``max_ngrams`` different n-grams, it is halved; this
-    bounds what is sent to every task, and no n-gram of the sample is ever dropped.
+    Models of up to ``max_ngrams`` different n-grams in all are sent to every task. Larger ones stay
+    in a table and are applied by joins, which is slower and gives the same results.
 
-    A tenth of each language, up to about ``calibration_texts``, is first held out. Rejection is set
-    so that it hits the share ``false_rejections`` of them. With too few, nothing is rejected.
+    Every distinct text is also scored by models that have not seen it. Rejection is set so that it
+    hits the share ``false_rejections`` of them. With too few, nothing is rejected.
     """
     rows = labelled.select(
         F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("language")
     ).dropna()
-    sizes = rows.groupBy("language").agg(
-        F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")
-    )
-    if len(languages := sizes.take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
+    if rows.select("language").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
-    listed = report_frame(rows.sparkSession, [row.asDict() for row in languages], sizes.schema)
-    rows = rows.join(F.broadcast(listed), "language")
-    held_out_share = F.least(F.lit(_HELD_OUT_SHARE), calibration_texts / F.col("texts"))
-    rows = rows.withColumn("held_out", lot("language", "text") < held_out_share)
+    # Copies fall into the same half, so no text is scored by a model that knows it.
+    rows = rows.withColumn("in_first", F.xxhash64("text") < 0)
+
+    counts = _all_counts(rows, order)
+    estimate = _models if counts.count() <= max_ngrams else ModelTable.from_counts
 
-    max_bytes = min(max_bytes, max((row.bytes for row in languages), default=0))
-    while (counts := _sample_counts(rows, max_bytes, order, max_ngrams)) is None:
-        max_bytes //= 2
-    provisional = LanguageModels(order, _models(counts, "held_in", order))
-    calibrated = _calibrate(provisional, rows.filter("held_out"), false_rejections)
-    return replace(calibrated, models=_models(counts, "all", order))
+    def learnt_from(count: str) -> LanguageModels:
+        seen = counts.selectExpr("language", "gram", f"{count} AS count").filter("count > 0")
+        return LanguageModels(order, estimate(seen, order))
+
+    halves = [
+        _held_out_scores(rows.filter("in_first"), learnt_from("total - in_first")),
+        _held_out_scores(rows.filter("NOT in_first"), learnt_from("in_first")),
+    ]
+    return _calibrate(learnt_from("total"), halves, false_rejections)
 
 
 def identify_language(
@@ -174,18 +175,34 @@ def identify_language(
     so repeats agree.
     """
     fields = "best_language string, confidence double, cross_entropy double, language string"
+    if isinstance(models.models, ModelTable):
+        scores = f"_{uuid.uuid4().hex}"
+        judge = partial(_judge, replace(models, models={}), list(models.models))
+        width = len(models.models)
+
+        def judge_rows(_: pa.Array, entropies: pa.Array, lengths: pa.Array) -> Columns:
+            return judge(arrays.lists_to_rows(entropies, width), lengths.to_numpy())
+
+        scored = _joined_scores(docs, models.models, text_column, scores)
+        inputs = [text_column, f"{scores}.entropies", f"{scores}.length"]
+        return with_text_columns(scored, inputs, judge_rows, fields).drop(scores)
     return with_text_columns(docs, [text_column], partial(_identify, models), fields, _SLICE_BYTES)
 
 
 def _identify(models: LanguageModels, texts: pa.Array) -> Columns:
     if not models.models:
         return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None, UNDETERMINED)]
-    entropies, lengths = models.entropies(texts)
+    return _judge(models, list(models.models), *models.entropies(texts))
+
+
+def _judge(
+    models: LanguageModels, languages: Sequence[str], entropies: np.ndarray, lengths: np.ndarray
+) -> Columns:
     best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-    typical = np.array([models.typical.get(name, math.inf) for name in models.models])
+    typical = np.array([models.typical.get(name, math.inf) for name in languages])
     fits = (lowest - typical[best]) * _evidence(np.maximum(lengths, 1)) <= models.tolerance
     confidence = np.exp(_log_posteriors(entropies, lengths, models.sharpness).max(axis=1))
-    names = np.where(lengths > 0, np.array(list(models.models), object)[best], UNDETERMINED)
+    names = np.where(lengths > 0, np.array(languages, object)[best], UNDETERMINED)
     return (
         names,
         confidence * (lengths > 0),
@@ -194,39 +211,80 @@ def _identify(models: LanguageModels, texts: pa.Array) -> Columns:
     )
 
 
-def _calibrate(models: LanguageModels, held_out: DataFrame, rejected: float) -> LanguageModels:
-    names = list(models.models)
+def _joined_scores(docs: DataFrame, table: ModelTable, text_column: str, result: str) -> DataFrame:
+    """Add the ``entropies`` and ``length`` of each text as a struct."""
+    docs = materialize(docs.withColumn(result, F.monotonically_increasing_id()))
+    count, fields = partial(_ngrams_by_text, table.order), "text long, gram binary, count long"
+    grams = map_batches(docs.select(text_column, result), count, fields)
+    found = f"{result}_found"
+    scores = table.entropies(grams).select("text", F.struct("entropies", "length"))
+    blank = F.expr(f"struct(array_repeat(0D, {len(table)}) AS entropies, 0L AS length)")
+    joined = docs.join(scores.toDF(result, found), result, "left")
+    return joined.withColumn(result, F.coalesce(found, blank)).drop(found)
+
+
+def _held_out_scores(rows: DataFrame, models: LanguageModels) -> DataFrame | None:
+    """Score each distinct text of a known language, whose place among the models is ``truth``."""
+    if not (names := list(models.models)):
+        return None
 
     def score(texts: pa.Array) -> Columns:
         entropies, lengths = models.entropies(texts)
         return arrays.rows_to_lists(entropies), lengths
 
-    # Copies are held out together, so only the distinct texts are as few as was asked for.
-    texts = held_out.filter(F.col("language").isin(names)).select("text", "language").distinct()
-    scored = with_text_columns(texts, ["text"], score, "entropies array<double>, length long")
-    table = scored.filter("length > 0").drop("text").toArrow()
-    if len(table) < _MIN_CALIBRATION_TEXTS:
+    texts = rows.filter(F.col("language").isin(names))
+    if isinstance(models.models, ModelTable):
+        scored = _joined_scores(texts, models.models, "text", "scores").select("*", "scores.*")
+    else:
+        fields = "entropies array<double>, length long"
+        scored = with_text_columns(texts, ["text"], score, fields, _SLICE_BYTES)
+    return materialize_as_parquet(
+        scored.filter("length > 0")
+        .selectExpr("language", "entropies", "length", "unhex(sha2(text, 256)) AS digest")
+        .dropDuplicates(["language", "digest"])
+        .drop("digest")
+        .withColumn("truth", F.array_position(F.lit(names), F.col("language")).cast("int") - 1)
+    )
+
+
+def _calibrate(
+    models: LanguageModels, halves: Sequence[DataFrame | None], rejected: float
+) -> LanguageModels:
+    halves = [half for half in halves if half is not None]
+    if (texts := sum(half.count() for half in halves)) < _MIN_CALIBRATION_TEXTS:
         return models
-    entropies = arrays.lists_to_rows(table["entropies"].combine_chunks(), len(names))
-    lengths = table["length"].to_numpy()
-    truth = pc.index_in(table["language"], pa.array(names)).to_numpy()
-    own = np.arange(len(truth)), truth
-
-    def squared_error(sharpness: float) -> float:
-        chances = np.exp(_log_posteriors(entropies, lengths, sharpness))
-        chances[own] -= len(truth) / (len(truth) + 1)
-        return (chances**2).sum()
-
-    typical = {number: np.median(entropies[truth == number, number]) for number in set(truth)}
-    excess = (entropies[own] - [typical[number] for number in truth]) * _evidence(lengths)
+    sums = partial(_squared_errors, texts / (texts + 1))
+    errors = (map_batches(half, sums, "sharpness double, error double") for half in halves)
+    totals = reduce(DataFrame.union, errors).groupBy("sharpness").agg(F.sum("error").alias("error"))
+
+    # A percentile holds a counter for each distinct value, so rounding bounds its memory.
+    own = reduce(DataFrame.union, halves).withColumn("entropy", F.expr("entropies[truth]"))
+    medians = own.groupBy("language").agg(F.median(F.round("entropy", 4)).alias("typical"))
+    evidence = F.sqrt(F.col("length") / (1 + F.col("length") / _STEADY_LENGTH))
+    excess = F.ceil((F.col("entropy") - F.col("typical")) * evidence * 1000) / 1000
+    excesses = own.join(F.broadcast(medians), "language").select(excess.alias("excess"))
+    quantile = f"percentile_disc({1 - rejected}D) WITHIN GROUP (ORDER BY excess)"
     return replace(
         models,
-        sharpness=min(np.geomspace(0.05, 50, 61), key=squared_error),
-        typical={names[number]: entropy for number, entropy in typical.items()},
-        tolerance=np.quantile(excess, 1 - rejected, method="higher"),
+        sharpness=totals.orderBy("error", "sharpness").first().sharpness,
+        typical=dict(medians.collect()),
+        tolerance=excesses.selectExpr(quantile).first()[0],
     )
 
 
+def _squared_errors(target: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per sharpness, how far the posteriors are from giving the true language ``target``."""
+    errors = np.zeros(len(_SHARPNESSES))
+    for batch in batches:
+        entropies = arrays.lists_to_rows(batch["entropies"], len(batch["entropies"][0]))
+        own = np.arange(len(batch)), batch["truth"].to_numpy()
+        for number, sharpness in enumerate(_SHARPNESSES):
+            chances = np.exp(_log_posteriors(entropies, batch["length"].to_numpy(), sharpness))
+            chances[own] -= target
+            errors[number] += (chances**2).sum()
+    yield _SHARPNESSES, errors
+
+
 def _evidence(lengths: np.ndarray) -> np.ndarray:
     """One over the spread that the mean entropy of so many characters has."""
     return np.sqrt(lengths / (1 + lengths / _STEADY_LENGTH))
@@ -237,37 +295,45 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float
     return odds - np.logaddexp.reduce(odds, axis=1, keepdims=True)
 
 
-def _models(counts: pa.Table, column: str, order: int) -> dict[str, CharacterModel]:
-    seen, models = counts.filter(pc.field(column) > 0), {}
+def _models(counts: DataFrame, order: int) -> dict[str, CharacterModel]:
+    seen, models = counts.toArrow(), {}
     for name in sorted(seen["language"].unique().to_pylist()):
         own = seen.filter(pc.field("language") == name)
         grams, _ = arrays.from_binary(own["gram"].combine_chunks(), np.uint32)
-        models[name] = CharacterModel.from_counts(grams.reshape(-1, order), own[column].to_numpy())
+        models[name] = CharacterModel.from_counts(grams.reshape(-1, order), own["count"].to_numpy())
     return models
 
 
-def _sample_counts(rows: DataFrame, max_bytes: int, order: int, limit: int) -> pa.Table | None:
-    """The n-gram counts of about so much text of each language, unless they exceed the limit."""
-    sample = rows.filter(lot("text") * F.col("bytes") < max_bytes)
+def _all_counts(rows: DataFrame, order: int) -> DataFrame:
+    """How often each n-gram occurs in each language: in ``total``, and in the first half."""
     counted = map_batches(
-        sample.select("text", "language", "held_out"),
+        rows.select("text", "language", "in_first"),
         partial(_count_ngrams, order),
-        "language string, held_out boolean, gram binary, count long",
+        "language string, in_first boolean, gram binary, count long",
     )
     totals = counted.groupBy("language", "gram").agg(
-        F.sum("count").alias("all"), F.expr("sum(if(held_out, 0, count)) AS held_in")
+        F.sum("count").alias("total"), F.expr("sum(if(in_first, count, 0)) AS in_first")
     )
-    try:
-        return totals.toArrow() if totals.persist().count() <= limit else None
-    finally:
-        totals.unpersist()
+    return materialize_as_parquet(totals)
+
+
+def _ngrams_by_text(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The n-gram counts of numbered texts. A long text is counted stretch by stretch."""
+    for batch in batches:
+        for part in text_slices(batch.column(0)):
+            texts, numbers = batch[part].columns
+            for grams, gram_at, offsets in _ngrams(texts, order):
+                pairs = arrays.owners_of(offsets) * len(grams) + gram_at
+                pairs, counts = np.unique(pairs[grams[gram_at, -1] != _PADDING], return_counts=True)
+                owners, own = np.divmod(pairs, len(grams))
+                yield numbers.take(owners), arrays.rows_to_binary(grams[own]), counts
 
 
 def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Sum the n-gram counts of a task, and send them on whenever they grow too many to hold."""
 
     def summed(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by(["language", "held_out", "gram"], False)
+        groups = pa.concat_tables(tables).group_by(["language", "in_first", "gram"], False)
         return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
     held: list[pa.Table] = []
@@ -282,15 +348,15 @@ def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
 
 
 def _counts_in(batch: pa.RecordBatch, order: int) -> Iterator[pa.Table]:
-    """The n-gram counts of stretches of text, by language and by whether it is held out."""
+    """The n-gram counts of stretches of text, by language and half."""
     _, names, folds = batch.columns
-    for name, held_out in set(zip(names.to_pylist(), folds.to_pylist())):
-        texts = batch["text"].filter(pc.and_(pc.equal(names, name), pc.equal(folds, held_out)))
+    for name, in_first in set(zip(names.to_pylist(), folds.to_pylist())):
+        texts = batch["text"].filter(pc.and_(pc.equal(names, name), pc.equal(folds, in_first)))
         parts = (_ngrams(texts[part], order) for part in text_slices(texts, _SLICE_BYTES))
         for grams, gram_at, _ in itertools.chain.from_iterable(parts):
             columns = {
                 "language": pa.repeat(name, len(grams)),
-                "held_out": pa.repeat(held_out, len(grams)),
+                "in_first": pa.repeat(in_first, len(grams)),
                 "gram": arrays.rows_to_binary(grams),
                 "count": np.bincount(gram_at),
             }
