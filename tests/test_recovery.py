@@ -137,6 +137,33 @@ def test_the_daily_run_can_demand_a_whole_download_and_unique_ids(spark, paths,
     assert not bronze_table(spark, paths.bronze).exists()
 
 
+def one_move_a_day(spark, listings: int, days: int):
+    """A feed of whole snapshots, in which listing n moves on day n."""
+    records = [
+        feed_record(today * listings + n, today, str(n), city="Oru" if n <= today else "Elby")
+        for today in range(days)
+        for n in range(listings)
+    ]
+    return frame(spark, records, FEED_SCHEMA)
+
+
+def test_catching_up_rewrites_only_the_listings_that_change(spark, paths, layers, run):
+    run(-1, *(listing(str(n)) for n in range(100)))
+    journal = catch_up(one_move_a_day(spark, listings=100, days=3), *layers)
+    assert {row[1:] for row in journal.collect()} == {(1, 1, 0, 1, 100, 0, True)}
+    for table in (bronze_table(spark, paths.bronze), silver_table(spark, paths.silver)):
+        assert max(made.counts["rows"] for made in table.latest().runs[1:]) <= 4
+        assert table.size() == table.read().count()
+
+
+def test_a_fold_between_runs_does_not_disturb_catching_up(spark, paths, layers, run, monkeypatch):
+    monkeypatch.setattr("tierhouse.sources.tables.VERSIONS_PER_FOLD", 3)
+    run(-1, *(listing(str(n)) for n in range(5)))
+    journal = catch_up(one_move_a_day(spark, listings=5, days=2), *layers)
+    assert {row[1:] for row in journal.collect()} == {(1, 1, 0, 1, 5, 0, True)}
+    assert cities_in(silver_table(spark, paths.silver)) == 3 * ["Elby"] + 2 * ["Oru"]
+
+
 def test_a_replay_equals_the_runs_made_in_order(spark, messy_dir):
     bronze, silver = (read_table(messy_dir, f"brewery_{layer}") for layer in ("bronze", "silver"))
     landed = [

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.rows import digest, packed
 from tierhouse.functions.times import moment
 from tierhouse.operators.changes import Change
-from tierhouse.operators.keyed import gather, has_hot_key, latest_per_key, lookup
+from tierhouse.operators.keyed import KeyFilter, gather, has_hot_key, latest_per_key, lookup
 from tierhouse.runtime import materialize, measure
 
 START = "start_timestamp"
@@ -135,6 +135,33 @@ def backlog_change(
     return change.adding(_as_inserted(later)).adding(keyless)
 
 
+def without_repetitions(
+    open_rows: DataFrame, records: DataFrame, spec: HistorySpec, time: str, order: Sequence[str]
+) -> DataFrame:
+    """The records that matter when snapshots are merged one after the other by their ``time``.
+
+    After a merge all open rows of a key equal its last record, so a snapshot that delivers those
+    values again does nothing to the key. That is not so for merges that close absent keys.
+    """
+    values = spec.digest().alias("_digest")
+    offered = records.select(spec.key, time, *order, values)
+    states = offered.unionByName(open_rows.select(spec.key, values), allowMissingColumns=True)
+    # The open rows have no time and so come first. If they disagree, any record closes some.
+    held = F.when(F.isnotnull(time) | (F.col("_least") == F.col("_last")), F.col("_last"))
+    changes = (
+        gather(states, [spec.key], has_hot_key(states, [spec.key]))
+        .groupBy(spec.key, time)
+        .agg(
+            F.max(packed(*order, "_digest"))["_digest"].alias("_last"),
+            F.min("_digest").alias("_least"),
+        )
+        .withColumn("_before", F.lag(held).over(Window.partitionBy(spec.key).orderBy(time)))
+        .filter(F.isnull(spec.key) | ~F.equal_null("_last", "_before"))
+        .filter(F.isnotnull(time))
+    )
+    return KeyFilter.of(changes, [spec.key, time]).matching(records)
+
+
 def merge_snapshot(open_rows: DataFrame, *arguments, **options) -> DataFrame:
     """The open rows after ``snapshot_change``, closed where needed, and the inserted rows."""
     return snapshot_change(open_rows, *arguments, **options).applied_to(open_rows)

@@ -3,17 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.runtime import HOT_KEY_ROWS
+from tierhouse.runtime import HOT_KEY_ROWS, measure
 
 # A key with this share of all rows is hot however few they are.
 _HOT_SHARE = 0.2
 _COUNTERS = 1024
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """Divides rows by a set of keys, held as hashes so that millions can still be broadcast.
+
+    A few other keys may match too, but the rows of one key are never divided.
+    """
+
+    keys: Sequence[str]
+    hashes: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        hashes = rows.select(F.xxhash64(*keys).alias("_hash")).distinct()
+        return cls(keys, measure(hashes).join_side)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hashes, F.xxhash64(*self.keys) == F.col("_hash"), "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hashes, F.xxhash64(*self.keys) == F.col("_hash"), "left_anti")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order`` (nulls lowest). Rows that tie should be copies.
 

@@ -51,15 +51,10 @@ def upsert(
     values = [name for name in stored.columns if name not in (key, UPDATED)]
     sent = source.select(key, packed(*values).alias("_offer"), changed_at)
     unknown = F.isnull("_written")
-    is_news = unknown | (F.col(changed_at) > F.col("_written"))
     # On a usual day few source rows are news. Keys and times alone tell which, and only those
     # take part in the remaining steps.
-    written = stored.filter(F.isnotnull(key)).select(key, UPDATED)
-    times = written.unionByName(source.select(key, changed_at), allowMissingColumns=True)
-    oldest, newest = F.min(UPDATED).alias("_written"), F.max(changed_at).alias(changed_at)
-    keys = times.groupBy(key).agg(oldest, newest)
-    keys = measure(keys.filter(is_news).drop(changed_at))
-    news = materialize(lookup(sent, keys.join_side, [key], "inner").filter(is_news))
+    keys = measure(pending_keys(stored, source, key, changed_at))
+    news = materialize(lookup(sent, keys.join_side, [key], "inner").filter(_is_news(changed_at)))
     candidates, disputed = news.filter(~unknown), F.isnotnull("_disputed_at")
     offers = measure(_offers(candidates, key, changed_at), counting=disputed)
 
@@ -77,6 +72,14 @@ def upsert(
     return Upsert(stored, change, offers.rows.filter(disputed).select(key), offers.count)
 
 
+def pending_keys(stored: DataFrame, source: DataFrame, key: str, changed_at: str) -> DataFrame:
+    """The keys that an upsert has work for, and when their oldest stored row was ``_written``."""
+    written = stored.filter(F.isnotnull(key)).select(key, UPDATED)
+    times = written.unionByName(source.select(key, changed_at), allowMissingColumns=True)
+    oldest, newest = F.min(UPDATED).alias("_written"), F.max(changed_at).alias(changed_at)
+    return times.groupBy(key).agg(oldest, newest).filter(_is_news(changed_at)).drop(changed_at)
+
+
 def upsert_latest(stored: DataFrame, latest: Measured, key: str, sequence: str) -> DataFrame:
     """Upsert one record per key, which may be older than what is stored.
 
@@ -95,6 +98,10 @@ def upsert_latest(stored: DataFrame, latest: Measured, key: str, sequence: str)
     return refreshed.unionByName(unknown.withColumn(ACTION, F.lit(INSERT)))
 
 
+def _is_news(changed_at: str) -> Column:
+    return F.isnull("_written") | (F.col(changed_at) > F.col("_written"))
+
+
 def _offers(candidates: DataFrame, key: str, changed_at: str) -> DataFrame:
     """Per key the newest values, their time, and the time of the newest values that differ.
 

@@ -30,7 +30,7 @@ from tierhouse.operators import history
 from tierhouse.operators.changes import Change
 from tierhouse.operators.history import ACTION, CLOSE, INSERT
 from tierhouse.operators.quality import require_rows, require_unique, valid_rows
-from tierhouse.plans.lake import bronze_table, landing_table
+from tierhouse.plans.lake import EVERYTHING, Scope, bronze_table, landing_table
 from tierhouse.plans.landing import fetch_report_table, run_landing
 from tierhouse.plans.validation import set_aside_invalid
 from tierhouse.sources.api import PageSource
@@ -110,7 +110,11 @@ def load_snapshot(
 
 
 def apply_run(
-    records: DataFrame, bronze: HistoryTable, run: Run, refuse_repeats: bool = False
+    records: DataFrame,
+    bronze: HistoryTable,
+    run: Run,
+    refuse_repeats: bool = False,
+    scope: Scope = EVERYTHING,
 ) -> Commit:
     """Merge the records of one run by its settings, unless bronze has had that run."""
     stored, close_absent = bronze.latest(), run.settings.get("close_absent", False)
@@ -125,11 +129,12 @@ def apply_run(
         spec = replace(spec, tracked_map=NEW_FIELDS)
         stored = replace(stored, added_columns=NEW_FIELDS_COLUMN)
     if stored.holds_table:
-        open_rows, order = bronze.read_open(stored), _READ_ORDER_OF[run.source]
+        open_rows = scope.narrow(bronze.read_open(stored.outside(scope.settled)))
+        order = _READ_ORDER_OF[run.source]
         change = history.snapshot_change(open_rows, records, spec, order, run.time, close_absent)
     else:
         change = Change(history.open_versions(records, spec, moment(run.time)))
-    return _commit(bronze, stored, change, [run])
+    return _commit(bronze, stored, change, [run], scope)
 
 
 def load_backlog(feed: DataFrame, bronze_path: str, refuse_repeats: bool = False) -> Commit:
@@ -165,6 +170,9 @@ def publish_change_set(
     return change_set_table(spark, change_set_path).overwrite(merged.filter(F.isnotnull(ACTION)))
 
 
-def _commit(bronze: HistoryTable, stored: Commit, change: Change, runs: list[Run]) -> Commit:
+def _commit(
+    bronze: HistoryTable, stored: Commit, change: Change, runs: list[Run], scope: Scope = EVERYTHING
+) -> Commit:
     counts = {"closed": F.col(ACTION) == CLOSE, "inserted": F.col(ACTION) == INSERT}
-    return bronze.merge(change, stored.added_columns, based_on=stored, runs=runs, counts=counts)
+    options = {"settled": scope.settled, "based_on": stored, "runs": runs, "counts": counts}
+    return bronze.merge(change, stored.added_columns, **options)

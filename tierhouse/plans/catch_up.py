@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.functions.times import moment
-from tierhouse.listings import BATCH
+from tierhouse.listings import BATCH, KEY
+from tierhouse.operators.quality import require_unique
 from tierhouse.plans.bronze import apply_run
 from tierhouse.plans.gold import run_gold
-from tierhouse.plans.lake import bronze_table, report_path
+from tierhouse.plans.lake import Scope, bronze_table, report_path, silver_table
+from tierhouse.plans.series import prepared_runs
 from tierhouse.plans.silver import run_silver
 from tierhouse.plans.validation import run_validation
 from tierhouse.runtime import report_frame
@@ -51,14 +53,17 @@ def catch_up(
     spark = feed.sparkSession
     journal = journal_table(spark, bronze_path)
     finished = journal.latest()
-    for snapshot in snapshots(feed):
-        if finished.applied(run := Run(snapshot.run_time)):
-            continue
-        bronze = apply_run(snapshot.records, bronze_table(spark, bronze_path), run, refuse_repeats)
-        if bronze.runs_after(run) or not bronze.applied(run).counts:
+    offered = {Run(snapshot.run_time): snapshot for snapshot in snapshots(feed)}
+    waiting = {run: snapshot for run, snapshot in offered.items() if not finished.applied(run)}
+    bronze, silver = bronze_table(spark, bronze_path), silver_table(spark, silver_path)
+    for run, records, scope in prepared_runs(waiting, bronze, silver):
+        if refuse_repeats and bronze.is_due(run, bronze.latest()):
+            require_unique(waiting[run].records, [KEY], "the snapshot")
+        merged = apply_run(records, bronze, run, scope=scope)
+        if merged.runs_after(run) or not merged.applied(run).counts:
             logger.warning("Another job has merged %s; it is not journalled", run)
             continue
-        line = _finish_run(spark, bronze.applied(run), bronze_path, silver_path, gold_path)
+        line = _finish_run(spark, merged.applied(run), scope, bronze_path, silver_path, gold_path)
         journal.append(report_frame(spark, [line], journal.schema), runs=[run])
     return journal.read_or_empty()
 
@@ -71,9 +76,14 @@ def forget_journal_after(spark: SparkSession, bronze_path: str, time: datetime |
 
 
 def _finish_run(
-    spark: SparkSession, merged: Run, bronze_path: str, silver_path: str, gold_path: str
+    spark: SparkSession,
+    merged: Run,
+    scope: Scope,
+    bronze_path: str,
+    silver_path: str,
+    gold_path: str,
 ) -> dict:
-    refreshed = run_silver(spark, bronze_path, silver_path, merged.time).applied(merged)
+    refreshed = run_silver(spark, bronze_path, silver_path, merged.time, scope).applied(merged)
     validation = run_validation(spark, silver_path, gate=False).first()
     if validation.passed:
         run_gold(spark, silver_path, gold_path)

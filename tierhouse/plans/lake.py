@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import SparkSession
 
 from tierhouse.listings import BRONZE_SCHEMA, GOLD_SCHEMA, LANDING_SCHEMA, SILVER_SCHEMA
+from tierhouse.operators.changes import Transform
 from tierhouse.sources.published import PublishedTable
 from tierhouse.sources.tables import HistoryTable, Table
 
@@ -29,6 +30,17 @@ class LakePaths:
         return cls(**{item.name: f"{root}/{item.name}" for item in fields(cls)})
 
 
+@dataclass(frozen=True)
+class Scope:
+    """What a run can alter: the listings that ``narrow`` keeps. No ``settled`` folder holds any."""
+
+    narrow: Transform
+    settled: frozenset[str]
+
+
+EVERYTHING = Scope(lambda rows: rows, frozenset())
+
+
 def report_path(table_path: str, name: str) -> str:
     """Where a job keeps a report about the table that it writes."""
     return f"{table_path.rstrip('/')}/reports/{name}"

@@ -17,8 +17,8 @@ from tierhouse.operators.history import ACTION, INSERT, START
 from tierhouse.operators.keyed import lookup
 from tierhouse.operators.quality import require_rows
 from tierhouse.operators.upsert import UPDATE, UPDATED, Upsert, insert_all, upsert
-from tierhouse.plans.lake import bronze_table, report_path, silver_table
-from tierhouse.runtime import measure
+from tierhouse.plans.lake import EVERYTHING, Scope, bronze_table, report_path, silver_table
+from tierhouse.runtime import is_empty, measure
 from tierhouse.sources.commits import API, Commit, Run
 from tierhouse.sources.tables import HistoryTable, Table
 
@@ -34,7 +34,11 @@ def conflict_table(spark: SparkSession, silver_path: str) -> Table:
 
 
 def run_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, run_time: datetime
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    run_time: datetime,
+    scope: Scope = EVERYTHING,
 ) -> Commit:
     """Clean the open bronze rows and upsert them into silver, creating it if need be.
 
@@ -51,9 +55,12 @@ def run_silver(
     if not stored.holds_table:
         return rebuild_silver(spark, bronze_path, silver_path, run_time)
 
-    result = plan_refresh(silver.read(stored), _open_rows(bronze), run_time)
+    in_scope = scope.narrow(silver.read(stored.outside(scope.settled)))
+    result = plan_refresh(in_scope, _open_rows(bronze, scope), run_time)
     _report_conflicts(result, conflict_table(spark, silver_path))
-    return silver.merge(result.change, based_on=stored, runs=[run], counts=_counts())
+    return silver.merge(
+        result.change, settled=scope.settled, based_on=stored, runs=[run], counts=_counts()
+    )
 
 
 def rebuild_silver(
@@ -101,10 +108,11 @@ def _run_at(bronze: HistoryTable, time: datetime) -> Run:
     return Run(time, merged.source, {"bronze": merged.version})
 
 
-def _open_rows(bronze: HistoryTable) -> DataFrame:
-    rows = bronze.read_open()
-    require_rows(rows, f"the open versions of {bronze.path}")
-    return rows
+def _open_rows(bronze: HistoryTable, scope: Scope = EVERYTHING) -> DataFrame:
+    rows = bronze.read_open(bronze.latest().outside(scope.settled))
+    if is_empty(rows):
+        require_rows(bronze.read_open(), f"the open versions of {bronze.path}")
+    return scope.narrow(rows)
 
 
 def _counts() -> dict[str, Column]:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 
 from tierhouse.errors import JobError
@@ -104,3 +105,13 @@ class Commit:
 
     def runs_after(self, run: Run) -> list[Run]:
         return [known for known in self.runs if run < known]
+
+    def outside(self, folders: Collection[str]) -> Commit:
+        """The part of this state that lies in none of these folders."""
+        rest = [own for own in self.folders if not any(path in folders for path in paths_to(own))]
+        return replace(self, folders=rest)
+
+
+def paths_to(file: str) -> Iterator[str]:
+    """The folders that hold a file, outermost first, and the file itself."""
+    return itertools.accumulate(file.split("/"), "{}/{}".format)

@@ -19,7 +19,7 @@ import logging
 import math
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
@@ -38,8 +38,8 @@ from tierhouse.errors import (
 )
 from tierhouse.operators.changes import Change, Transform
 from tierhouse.operators.history import END, START, is_open, is_unsettled
-from tierhouse.runtime import SMALL_FILE_BYTES, report_frame
-from tierhouse.sources.commits import Commit, Progress, Run
+from tierhouse.runtime import LISTING_SETTING, SMALL_FILE_BYTES, report_frame, tuned
+from tierhouse.sources.commits import Commit, Progress, Run, paths_to
 from tierhouse.sources.files import Folder
 from tierhouse.sources.partitions import folder_key, folder_value, long_values_of
 
@@ -188,10 +188,18 @@ class Table:
         """Add rows."""
         return self.merge(Change(rows), **options)
 
-    def merge(self, change: Change, added_columns: str | None = None, **options) -> Commit:
+    def merge(
+        self,
+        change: Change,
+        added_columns: str | None = None,
+        settled: Collection[str] = (),
+        **options,
+    ) -> Commit:
         """Apply a change, which may widen the table by ``added_columns``, given as DDL.
 
-        Unchanged rows that share a file with an altered one are copied without a shuffle.
+        Unchanged rows that share a file with an altered one are copied without a shuffle. The
+        ``settled`` folders are known to hold no altered row, and are not searched for one. The rows
+        outside them are packed with the added ones, so that merge after merge adds no small files.
         """
         base = self.latest()
         base = replace(base, added_columns=added_columns or base.added_columns)
@@ -199,12 +207,16 @@ class Table:
             rows = self._balanced(change.applied_to(self._read_or_empty(base)))
             return self._commit(base, rows, [], **options)
 
-        rows = self._balanced(change.added).withColumn("_added", F.lit(True))
-        touched = self._files_with(change.affected, self._editable(base)) if change.affected else []
+        added = change.added.withColumn("_added", F.lit(True))
+        rows = self._balanced(added)
+        searched = self._editable(base.outside(settled))
+        touched = self._files_with(change.affected, searched) if change.affected else []
         if touched:
             edited = change.edit(self._read(replace(base, folders=touched)))
-            edited = edited.withColumns(self._layout) if change.in_place else self._balanced(edited)
-            rows = rows.unionByName(edited, allowMissingColumns=True)
+            if change.in_place and not settled:
+                rows = rows.unionByName(edited.withColumns(self._layout), allowMissingColumns=True)
+            else:
+                rows = self._balanced(added.unionByName(edited, allowMissingColumns=True))
         return self._commit(base, rows, self._without(base, touched), **options)
 
     def replace_partition(self, rows: DataFrame, value: str | None, **options) -> Commit:
@@ -224,6 +236,28 @@ class Table:
         """Replace by ``change`` the rows of those files in which ``affected`` finds a row."""
         return self._rewrite(self.latest(), affected, change, **options)
 
+    def set_apart(self, moving: Transform, others: Transform) -> Sequence[str]:
+        """Give the rows that coming merges may alter files of their own. The rows stay the same.
+
+        ``others`` keeps exactly the rows that ``moving`` drops. Returns the folders that those
+        merges can treat as settled.
+        """
+        source = base = self.latest()
+        kept = []
+        if base.folders:
+            if not (touched := self._files_with(moving, self._editable(base))):
+                return base.folders
+            source, kept = replace(base, folders=touched), self._without(base, touched)
+        rows, folder = self._read(source), _write_folder(base.version + 1)
+        seen = self._write_files(self._balanced(others(rows)), f"{self.path}/{folder}", base, {})
+        if not kept:
+            long_values = dict(json.loads(seen.get("_long", "[]")))
+            base = replace(base, size=seen["rows"], long_values=long_values)
+        moved = self._balanced(moving(rows)).withColumn("_added", F.lit(not kept))
+        settled = [*kept, folder] if seen["rows"] else kept
+        self._commit(base, moved, settled)
+        return settled
+
     def fold(self) -> Commit:
         """Join the small files of each partition that has several. The rows stay the same."""
         base = self.latest()
@@ -298,12 +332,13 @@ class Table:
         derived = {"_file": F.col("_metadata")}
         if self.partition_by:
             derived[self.partition_by] = folder_value(self._key_column, commit.long_values)
-        return (
-            reader.schema(self._stored_schema(commit, "write", *self._layout))
-            .options(basePath=self.path, mode="FAILFAST")
-            .load([f"{self.path}/{folder}" for folder in commit.folders])
-            .withColumns(derived)
-        )
+        with tuned(self.spark, LISTING_SETTING):
+            return (
+                reader.schema(self._stored_schema(commit, "write", *self._layout))
+                .options(basePath=self.path, mode="FAILFAST")
+                .load([f"{self.path}/{folder}" for folder in commit.folders])
+                .withColumns(derived)
+            )
 
     def _read(self, commit: Commit, folders: Column | None = None) -> DataFrame:
         """The rows of a commit, narrowed by a condition on hidden dates and folder levels."""
@@ -327,13 +362,14 @@ class Table:
         """The other files of a commit, named by as few folders as possible."""
         if not files:
             return commit.folders
-        listed, broken = set(commit.folders), {path for file in files for path in _paths_to(file)}
+        listed, broken = set(commit.folders), {path for file in files for path in paths_to(file)}
 
         def largest_whole(file: str) -> str | None:
-            paths = itertools.dropwhile(lambda path: path not in listed, _paths_to(file))
+            paths = itertools.dropwhile(lambda path: path not in listed, paths_to(file))
             return next((path for path in paths if path not in broken), None)
 
-        return sorted(set(map(largest_whole, self.files(commit))) - {None})
+        divided = self.files(replace(commit, folders=sorted(listed & broken)))
+        return sorted({*(listed - broken), *map(largest_whole, divided)} - {None})
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Add the folder levels, split large partitions over tasks and pack small ones together."""
@@ -368,7 +404,7 @@ class Table:
         if based_on and based_on.version != base.version:
             raise ConcurrentWriteError(f"{self.path} has changed since it was read")
         version = base.version + 1
-        folder = f"write={version:06d}-{uuid.uuid4().hex[:12]}"
+        folder = _write_folder(version)
         seen = self._write_files(rows, f"{self.path}/{folder}", base, counts or {})
         added, long_values = seen.pop("_added", None), json.loads(seen.pop("_long", "[]"))
         if not (allow_empty or seen["rows"]):
@@ -484,13 +520,12 @@ class HistoryTable(Table):
         return {"changed_on": F.greatest(START, END).cast("date")}
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}.json"
+def _write_folder(version: int) -> str:
+    return f"write={version:06d}-{uuid.uuid4().hex[:12]}"
 
 
-def _paths_to(file: str) -> Iterator[str]:
-    """The folders that hold a file, outermost first, and the file itself."""
-    return itertools.accumulate(file.split("/"), "{}/{}".format)
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
 
 
 def _partition_of(file: str) -> tuple[str, ...]:
