@@ -164,6 +164,16 @@ def test_a_fold_between_runs_does_not_disturb_catching_up(spark, paths, layers,
     assert cities_in(silver_table(spark, paths.silver)) == 3 * ["Elby"] + 2 * ["Oru"]
 
 
+def test_a_replay_rewrites_only_the_listings_that_change(spark, paths, run):
+    for number in (-1, 2):
+        run(number, *(listing(str(n)) for n in range(100)))
+    assert len(replay_late_snapshots(one_move_a_day(spark, listings=100, days=2), paths)) == 3
+    bronze, silver = bronze_table(spark, paths.bronze), silver_table(spark, paths.silver)
+    assert (cities_in(bronze), cities_in(silver)) == (102 * ["Elby"] + 2 * ["Oru"], 100 * ["Elby"])
+    for table in (bronze, silver):
+        assert max(made.counts["rows"] for made in table.latest().runs[1:]) <= 4
+
+
 def test_a_replay_equals_the_runs_made_in_order(spark, messy_dir):
     bronze, silver = (read_table(messy_dir, f"brewery_{layer}") for layer in ("bronze", "silver"))
     landed = [

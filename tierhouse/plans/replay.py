@@ -15,6 +15,7 @@ from tierhouse.plans.bronze import apply_run, landed_records
 from tierhouse.plans.catch_up import forget_journal_after
 from tierhouse.plans.gold import run_gold
 from tierhouse.plans.lake import LakePaths, bronze_table, landing_table, silver_table
+from tierhouse.plans.series import prepared_runs
 from tierhouse.plans.silver import run_silver
 from tierhouse.plans.validation import run_validation
 from tierhouse.sources.commits import API, Commit, Run
@@ -34,7 +35,7 @@ def replay_late_snapshots(feed: DataFrame, paths: LakePaths) -> list[Run]:
     spark = feed.sparkSession
     bronze, silver = bronze_table(spark, paths.bronze), silver_table(spark, paths.silver)
     stored = bronze.latest()
-    records = {Run(snapshot.run_time): snapshot.records for snapshot in snapshots(feed)}
+    records = {Run(snapshot.run_time): snapshot for snapshot in snapshots(feed)}
     # Of equal runs the recorded one comes first, as it knows its settings.
     waiting = sorted({*stored.undone, *records} - {*stored.runs})
 
@@ -53,10 +54,10 @@ def replay_late_snapshots(feed: DataFrame, paths: LakePaths) -> list[Run]:
     for run in bronze.latest().runs[-1:]:
         if not silver.latest().runs_after(run):
             run_silver(spark, paths.bronze, paths.silver, run.time)
-    for run in waiting:
+    for run, news, scope in prepared_runs({run: records[run] for run in waiting}, bronze, silver):
         logger.info("Making %s", run)
-        apply_run(records[run], bronze, run)
-        run_silver(spark, paths.bronze, paths.silver, run.time)
+        apply_run(news, bronze, run, scope=scope)
+        run_silver(spark, paths.bronze, paths.silver, run.time, scope)
     if silver.exists() and run_validation(spark, paths.silver, gate=False).first().passed:
         run_gold(spark, paths.silver, paths.gold)
     return waiting
